@@ -1,0 +1,16 @@
+"""DataFrames of a few control values, such as batch times and id offsets."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """``rows`` as a constant of the plan. ``createDataFrame`` would start Python workers."""
+    struct = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows], default=str)
+    parsed = F.from_json(F.lit(text), ArrayType(struct), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
