@@ -5,50 +5,50 @@ table side by side and add to each part the size of the parts before it.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import hash_bucket
 from tillhouse.session import checkpointed
 from tillhouse.sources.literal import literal_rows
 
-ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 65_536
+MIN_ROWS_PER_PART = 250_000
+MAX_PARTS = 65_536
+
+
+def parts_needed(rows: int, of_all: int) -> int:
+    """Into how many parts to divide so many ``rows``, out ``of_all`` that are being numbered."""
+    return math.ceil(rows / max(MIN_ROWS_PER_PART, of_all / MAX_PARTS))
 
 
 def number_rows(
-    rows: DataFrame, key: str, name: str, *, about: int, after: int = 0, batch: str | None = None
-) -> tuple[DataFrame, int]:
-    """``rows`` numbered from ``after + 1`` in no particular order, and how many they are.
+    rows: DataFrame, parts: Sequence[str], key: str, name: str, after: int = 0
+) -> tuple[DataFrame, Counter[int]]:
+    """``rows`` numbered from ``after + 1``, and their count per value of the first part column.
 
-    ``key`` identifies a row, and ``about`` is a rough row count that sets the parallelism. If
-    ``batch`` names a column, rows with a lower value in it get lower numbers. A row's number
-    follows from the keys alone, so a retried task or a rerun gives the same one.
+    ``parts`` are whole-number columns that cut the rows into pieces fit for one task each; see
+    :func:`parts_needed`. Numbers rise by part, and within a part by the unique ``key``. They
+    follow from the rows alone, so a retried task or a rerun gives the same ones.
     """
-    buckets = min(max(math.ceil(about / ROWS_PER_BUCKET), 1), MAX_BUCKETS)
-    parts = ["_batch", "_bucket"]
-    divided = rows.withColumns(
-        {
-            "_batch": F.col(batch) if batch else F.lit(0).cast("bigint"),
-            "_bucket": hash_bucket(key, buckets),
-        }
-    )
-    sizes = sorted(divided.groupBy(parts).count().collect())
-    *offsets, last = accumulate((size["count"] for size in sizes), initial=after)
+    sizes = sorted(rows.groupBy(*parts).count().collect())
+    offsets = accumulate((size["count"] for size in sizes), initial=after)
     starts = literal_rows(
         rows.sparkSession,
-        [(*size[:2], offset) for size, offset in zip(sizes, offsets, strict=True)],
-        "_batch bigint, _bucket bigint, _offset bigint",
+        [(*size[:-1], offset) for size, offset in zip(sizes, offsets, strict=False)],
+        ", ".join(f"{column} bigint" for column in (*parts, "_offset")),
     )
     numbered = (
-        divided.withColumn("_place", F.row_number().over(Window.partitionBy(parts).orderBy(key)))
-        .join(starts, parts)
+        rows.withColumn("_place", F.row_number().over(Window.partitionBy(*parts).orderBy(key)))
+        .join(starts, list(parts))
         .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
     )
-    return numbered, last - after
+    counts = Counter()
+    for size in sizes:
+        counts[size[0]] += size["count"]
+    return numbered, counts
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,20 @@ def new_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return batch.join(matched_rows(target.select(key), batch, key), key, "left_anti")
 
 
+def net_effect(batches: DataFrame, key: str, order: str, from_first: Sequence[str]) -> DataFrame:
+    """Several batches as one that does the same: each key's last row in ``order``.
+
+    The columns named in ``from_first``, which only an insert sets, come from its first row.
+    """
+    history = Window.partitionBy(key).orderBy(order)
+    firsts = {name: F.first(name).over(history) for name in from_first}
+    return (
+        batches.withColumns(firsts | {"_is_last": F.lead(order).over(history).isNull()})
+        .where("_is_last")
+        .drop("_is_last")
+    )
+
+
 def overwrite_matches(
     target: DataFrame, batch: DataFrame, key: str, columns: Sequence[str]
 ) -> DataFrame:

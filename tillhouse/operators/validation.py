@@ -89,7 +89,8 @@ def batch_findings(staged: DataFrame, entity: Entity) -> DataFrame:
     rules = column_rules(entity, entity.key)
     tests = {f"{rule.column} {rule.problem}": rule.broken for rule in rules}
     faults = {name: F.count_if(test) for name, test in tests.items()}
-    faults[f"{entity.key} repeated"] = F.count(entity.key) - F.count_distinct(entity.key)
+    source_id = F.col(entity.key).cast("bigint")
+    faults[f"{entity.key} repeated"] = F.count(source_id) - F.count_distinct(source_id)
     complaints = [
         F.when(rows > 0, F.format_string(f"{fault} in %d row(s)", rows))
         for fault, rows in faults.items()

@@ -150,7 +150,7 @@ def resume_stopped_load(
     source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
     stops = (
         lambda step: step.reached == loading.LOGGED,
-        lambda step: step.reached == loading.PUBLISHED and not step.waiting,
+        lambda step: step.reached == loading.PUBLISHED and step.is_last,
     )
     for should_stop in stops:
         load = EntityLoad(Warehouse(spark, warehouse.folder), SALES, loading.LENIENT)
@@ -177,10 +177,8 @@ def sales_issue_log(
 ) -> DataFrame:
     """Log each bad line of every loadable sales batch with its first issue; publishes nothing."""
     source, log = Source(spark, source_dir), Warehouse(spark, warehouse_dir).issue_log
-    batches = source.batches(SALES)
-    staged = stage(source.all_copies(SALES), SALES, batches)
-    verdicts = batch_verdicts(staged, SALES)
-    log.add(staged, [batch for batch in batches if not verdicts[batch.batch_id].error], verdicts)
+    staged = stage(source.all_copies(SALES), SALES, source.batches(SALES))
+    log.add(staged, batch_verdicts(staged, SALES))
     return log.read()
 
 
@@ -190,8 +188,7 @@ def sales_check_log(
     """Log Pass or Fail for the strict checks of every loadable sales batch; publishes nothing."""
     source, log = Source(spark, source_dir), Warehouse(spark, warehouse_dir).check_log
     batches = source.batches(SALES)
-    verdicts = batch_verdicts(stage(source.all_copies(SALES), SALES, batches), SALES)
-    log.add([batch for batch in batches if not verdicts[batch.batch_id].error], verdicts)
+    log.add(batches, batch_verdicts(stage(source.all_copies(SALES), SALES, batches), SALES))
     return log.read()
 
 

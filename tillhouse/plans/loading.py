@@ -56,11 +56,11 @@ def usual_policy(entity: Entity) -> Policy:
 
 
 class Step(NamedTuple):
-    """A point that a batch has reached, and how many loadable batches wait behind it."""
+    """A point that a batch has reached, and whether it is the run's last batch to publish."""
 
     batch_id: int
     reached: str
-    waiting: int
+    is_last: bool
 
 
 class EntityLoad:
@@ -68,12 +68,22 @@ class EntityLoad:
 
     Each step is stored before the next begins and is harmless to repeat. The load can therefore
     be stopped anywhere, and a later run finishes it from what the warehouse holds.
+
+    Up to ``batches_per_upsert`` waiting batches are published together, with the same result as
+    one after another, so that a backlog rewrites the table once rather than once per batch.
     """
 
-    def __init__(self, warehouse: Warehouse, entity: Entity, policy: Policy | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        entity: Entity,
+        policy: Policy | None = None,
+        batches_per_upsert: int = 32,
+    ):
         self.warehouse = warehouse
         self.entity = entity
         self.policy = policy or usual_policy(entity)
+        self.batches_per_upsert = batches_per_upsert
         self._staging = warehouse.staging(entity)
 
     def run(self, copies: DataFrame, batches: Sequence[Batch]) -> None:
@@ -85,75 +95,87 @@ class EntityLoad:
         """The same as :meth:`run`, pausing after every step so that the caller can stop."""
         finished = self.warehouse.audit.finished_batches(self.entity)
         pending = sorted(batch for batch in batches if batch.batch_id not in finished)
+        unfinished = {batch.batch_id for batch in pending}
         for batch in pending:
-            self._record(batch, STARTED)
+            self._record(batch.batch_id, STARTED)
         try:
-            verdicts = self._stage_and_validate(copies, pending)
-            errors = {batch: self._rejection(verdicts[batch.batch_id]) for batch in pending}
-            for batch, error in errors.items():
-                waiting = sum(not errors[later] for later in pending[1:])
-                for reached in self._load_batch(batch, verdicts, error):
-                    yield Step(batch.batch_id, reached, waiting)
-                pending.remove(batch)
+            for step in self._load(copies, pending):
+                if step.reached in (SUCCEEDED, FAILED):
+                    unfinished.remove(step.batch_id)
+                yield step
         except Exception as problem:
-            for batch in pending:
-                self._record(batch, INTERRUPTED, error=str(problem))
+            for batch_id in sorted(unfinished):
+                self._record(batch_id, INTERRUPTED, error=str(problem))
             raise
 
-    def _stage_and_validate(
-        self, copies: DataFrame, batches: Sequence[Batch]
-    ) -> Mapping[int, Verdict]:
+    def _load(self, copies: DataFrame, batches: Sequence[Batch]) -> Iterator[Step]:
+        verdicts = self._stage_and_check(copies, batches)
+        accepted = []
+        for batch in batches:
+            verdict = verdicts[batch.batch_id]
+            if error := self._rejection(verdict):
+                self._record(batch.batch_id, FAILED, error=error, source_rows=verdict.source_rows)
+                yield Step(batch.batch_id, FAILED, is_last=False)
+            else:
+                accepted.append(batch.batch_id)
+        for group in self._upsert_groups(accepted):
+            for batch_id, reached in self._publish({member: verdicts[member] for member in group}):
+                yield Step(batch_id, reached, is_last=batch_id == accepted[-1])
+
+    def _stage_and_check(self, copies: DataFrame, batches: Sequence[Batch]) -> Mapping[int, Verdict]:
         """One pass over the source stages all batches, and one over staging judges them."""
-        unstaged = [batch for batch in batches if not self._staging.holds(batch.batch_id)]
-        if unstaged:
+        if unstaged := [batch for batch in batches if not self._staging.holds(batch.batch_id)]:
             self._staging.overwrite_partitions(stage(copies, self.entity, unstaged))
-        return batch_verdicts(self._staging.read(b.batch_id for b in batches), self.entity)
+        verdicts = batch_verdicts(self._staging.read(b.batch_id for b in batches), self.entity)
+        if self.policy.require_filled:
+            self.warehouse.check_log.add(batches, verdicts)
+        return verdicts
 
     def _rejection(self, verdict: Verdict) -> str | None:
         if verdict.error or not self.policy.require_filled:
             return verdict.error
         return next((check.failure for check in strict_checks(verdict) if check.failure), None)
 
-    def _load_batch(
-        self, batch: Batch, verdicts: Mapping[int, Verdict], error: str | None
-    ) -> Iterator[str]:
-        verdict = verdicts[batch.batch_id]
-        if self.policy.require_filled and not verdict.error:
-            self.warehouse.check_log.add([batch], verdicts)
-        if error:
-            self._record(batch, FAILED, error=error, source_rows=verdict.source_rows)
-            yield FAILED
-            return
-
-        rows, size = self._staging.read([batch.batch_id]), verdict.source_rows
+    def _upsert_groups(self, batch_ids: list[int]) -> Iterator[list[int]]:
+        """The first copy goes alone: it dwarfs the rest, and by itself needs no merging."""
+        start = int(FIRST_BATCH.batch_id in batch_ids)
+        if start:
+            yield batch_ids[:start]
+        for at in range(start, len(batch_ids), self.batches_per_upsert):
+            yield batch_ids[at : at + self.batches_per_upsert]
+
+    def _publish(self, verdicts: Mapping[int, Verdict]) -> Iterator[tuple[int, str]]:
+        rows = self._staging.read(verdicts)
         if self.policy.log_issues:
-            self.warehouse.issue_log.add(rows, [batch], verdicts)
-        if self.policy.quarantine_issues and verdict.flagged:
-            held_back = rows.where(has_issue()).withColumn("issue", first_issue())
-            self.warehouse.quarantine.overwrite_partitions(held_back)
-            rows, size = rows.where(~has_issue()), size - verdict.flagged
-        yield LOGGED
+            self.warehouse.issue_log.add(rows, verdicts)
+        if self.policy.quarantine_issues:
+            bad_lines = rows.withColumn("issue", first_issue()).dropna(subset="issue")
+            self.warehouse.quarantine.overwrite_partitions(bad_lines)
+            rows = rows.where(~has_issue())
+        for batch_id in verdicts:
+            yield batch_id, LOGGED
 
         if self.policy.fill_defaults:
             rows = fill_defaults(rows, self.entity)
         inserted = self.warehouse.published(self.entity).upsert(
-            publishable(rows, self.entity), batch.batch_id, size, self.policy.restamp
+            publishable(rows, self.entity), list(verdicts), self.policy.restamp
         )
-        yield PUBLISHED
-
-        self._staging.drop_partitions([batch.batch_id])
-        self._record(
-            batch,
-            SUCCEEDED,
-            source_rows=verdict.source_rows,
-            inserted=inserted,
-            updated=size - inserted,
-            flagged=verdict.flagged,
-        )
-        yield SUCCEEDED
-
-    def _record(self, batch: Batch, status: str, **details) -> None:
-        self.warehouse.audit.record(self.entity, batch.batch_id, status, **details)
+        for batch_id, verdict in verdicts.items():
+            yield batch_id, PUBLISHED
+            held_back = verdict.flagged if self.policy.quarantine_issues else 0
+            self._staging.drop_partitions([batch_id])
+            self._record(
+                batch_id,
+                SUCCEEDED,
+                source_rows=verdict.source_rows,
+                inserted=inserted[batch_id],
+                updated=verdict.source_rows - held_back - inserted[batch_id],
+                flagged=verdict.flagged,
+            )
+            yield batch_id, SUCCEEDED
+
+    def _record(self, batch_id: int, status: str, **details) -> None:
+        self.warehouse.audit.record(self.entity, batch_id, status, **details)
 
 
 def load_entities(source: Source, warehouse: Warehouse, policies: Mapping[Entity, Policy]) -> None:
@@ -180,4 +202,4 @@ def adopt_unchecked(source: Source, warehouse: Warehouse, entity: Entity) -> Non
     if published.table.partitions:
         return
     rows = publishable(stage(source.first_copy(entity), entity, [FIRST_BATCH]), entity)
-    published.upsert(rows, FIRST_BATCH.batch_id, source.rows(entity).count())
+    published.upsert(rows, [FIRST_BATCH.batch_id])

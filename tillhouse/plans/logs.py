@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_KEY, Batch
+from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.sales_rules import first_issue, has_issue
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.numbering import number_rows, parts_needed
 from tillhouse.operators.validation import Verdict
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
@@ -39,7 +40,8 @@ def strict_checks(verdict: Verdict) -> Iterator[Check]:
 class _BatchLog:
     """A log with one partition per batch and ids that rise from batch to batch.
 
-    A batch that has entries is never logged again, so a restarted load repeats nothing.
+    A batch with broken keys or lengths never reaches a policy, and logs nothing. One that has
+    entries is never logged again, so a restarted load repeats nothing.
     """
 
     def __init__(self, table: StoredTable):
@@ -48,15 +50,14 @@ class _BatchLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _unlogged(self, batches: Sequence[Batch]) -> list[Batch]:
-        return [batch for batch in batches if not self.table.holds(batch.batch_id)]
+    def _is_due(self, batch_id: int, verdict: Verdict) -> bool:
+        return not verdict.error and not self.table.holds(batch_id)
 
-    def _append(self, entries: DataFrame, key: str, most_per_batch: int) -> None:
+    def _append(self, entries: DataFrame, key: str, size: int) -> None:
         last_id = self.table.note.get("last_id", 0)
-        numbered, added = number_rows(
-            entries, key, "log_id", about=most_per_batch, after=last_id, batch="batch_id"
-        )
-        self.table.overwrite_partitions(numbered, note={"last_id": last_id + added})
+        divided = entries.withColumn("part", hash_bucket(key, parts_needed(size, size)))
+        numbered, added = number_rows(divided, ["batch_id", "part"], key, "log_id", after=last_id)
+        self.table.overwrite_partitions(numbered, note={"last_id": last_id + added.total()})
 
 
 class IssueLog(_BatchLog):
@@ -64,11 +65,9 @@ class IssueLog(_BatchLog):
 
     SCHEMA = "batch_id bigint, row_key string, issue string, logged_at timestamp_ntz, log_id bigint"
 
-    def add(
-        self, staged: DataFrame, batches: Sequence[Batch], verdicts: Mapping[int, Verdict]
-    ) -> None:
-        """Log the bad lines that ``staged`` holds for the given batches."""
-        flagged = {b.batch_id: verdicts[b.batch_id].flagged for b in self._unlogged(batches)}
+    def add(self, staged: DataFrame, verdicts: Mapping[int, Verdict]) -> None:
+        """Log the bad lines that ``staged`` holds for the batches judged in ``verdicts``."""
+        flagged = {key: found.flagged for key, found in verdicts.items() if self._is_due(key, found)}
         if not any(flagged.values()):
             return
         entries = staged.where(F.col("row_batch").isin(list(flagged)) & has_issue()).select(
@@ -77,7 +76,7 @@ class IssueLog(_BatchLog):
             first_issue().alias("issue"),
             F.col("row_created").alias("logged_at"),
         )
-        self._append(entries, ROW_KEY, max(flagged.values()))
+        self._append(entries, ROW_KEY, sum(flagged.values()))
 
 
 class CheckLog(_BatchLog):
@@ -92,9 +91,10 @@ class CheckLog(_BatchLog):
         """Log the checks of the given batches."""
         entries = [
             (batch.batch_id, name, "Fail" if failure else "Pass", failure, batch.started_at, step)
-            for batch in self._unlogged(batches)
+            for batch in batches
+            if self._is_due(batch.batch_id, verdicts[batch.batch_id])
             for step, (name, failure) in enumerate(strict_checks(verdicts[batch.batch_id]))
         ]
         if entries:
             schema = self.SCHEMA.replace("log_id", "step")
-            self._append(literal_rows(self.table.spark, entries, schema), "step", most_per_batch=2)
+            self._append(literal_rows(self.table.spark, entries, schema), "step", len(entries))

@@ -1,18 +1,22 @@
 """A dimension or fact as the warehouse publishes it."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_ID, Entity
-from tillhouse.functions.keys import key_range
-from tillhouse.operators.numbering import number_rows
-from tillhouse.operators.upsert import new_rows, overwrite_matches
+from tillhouse.functions.keys import hash_bucket, key_range
+from tillhouse.operators.numbering import number_rows, parts_needed
+from tillhouse.operators.upsert import net_effect, new_rows, overwrite_matches
+from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
 
 KEY_RANGE = "key_range"
 
+_STAMPS = ("row_batch", "row_created", "row_modified")
+
 
 class PublishedTable:
     """An entity's current rows, one per key, stored in ranges of that key.
@@ -28,27 +32,50 @@ class PublishedTable:
     def read(self) -> DataFrame:
         return self.table.read().drop(KEY_RANGE)
 
-    def upsert(self, rows: DataFrame, batch_id: int, size: int, restamp: Sequence[str] = ()) -> int:
-        """Publish one batch of ``size`` rows, all or nothing; returns how many were new.
+    def upsert(
+        self, rows: DataFrame, batch_ids: Sequence[int], restamp: Sequence[str] = ()
+    ) -> dict[int, int]:
+        """Publish batches in one step, all or nothing; returns how many keys each inserted.
 
-        ``rows`` have the published shape without ``row_id``, and each key once. A known key
-        takes the batch's attributes and the stamps named in ``restamp``; it keeps its id. New
-        keys get the next ids. Publishing the same batch again changes nothing.
+        ``rows`` have the published shape without ``row_id``, and hold a key once per batch. A
+        known key takes the newest batch's attributes and the stamps named in ``restamp``, and
+        keeps its id. New keys get the next ids, those of earlier batches first. Batches that
+        the last step already published are passed over, so repeating a step changes nothing.
         """
-        note = self.table.note
-        if note.get("batch_id") == batch_id:
-            return note["inserted"]
-        if not size:
-            return 0
-        key, last_id = self.entity.key, note.get("last_id", 0)
-        batch = rows.withColumn(KEY_RANGE, key_range(F.col(key)))
-        target = self.table.read(self.table.partitions_of(batch) if last_id else [])
-        updated = overwrite_matches(target, batch, key, [*self.entity.attribute_names, *restamp])
-        added, inserted = number_rows(
-            new_rows(target, batch, key), key, ROW_ID, about=size, after=last_id
+        done = dict(self.table.note.get("inserted", []))
+        inserted = {batch_id: done[batch_id] for batch_id in batch_ids if batch_id in done}
+        due = [batch_id for batch_id in batch_ids if batch_id not in done]
+        key, last_id = self.entity.key, self.table.note.get("last_id", 0)
+        incoming = rows.where(F.col("row_batch").isin(due)).withColumns(
+            {KEY_RANGE: key_range(F.col(key)), "first_batch": F.col("row_batch")}
         )
+        range_sizes = dict(incoming.groupBy(KEY_RANGE).count().collect())
+        if not range_sizes:
+            return inserted | dict.fromkeys(due, 0)
+
+        target = self.table.read(range_sizes)
+        new = new_rows(target, incoming, key)
+        if len(due) > 1:
+            set_once = ["first_batch", *(stamp for stamp in _STAMPS if stamp not in restamp)]
+            incoming, new = (net_effect(r, key, "row_batch", set_once) for r in (incoming, new))
+        updated = overwrite_matches(target, incoming, key, [*self.entity.attribute_names, *restamp])
+        added, counts = self._numbered(new, range_sizes, last_id)
+        inserted |= {batch_id: counts[batch_id] for batch_id in due}
         self.table.overwrite_partitions(
-            self.table.clustered(updated.union(added.select(updated.columns)), key),
-            note={"batch_id": batch_id, "inserted": inserted, "last_id": last_id + inserted},
+            self.table.clustered(updated, key).union(added.select(updated.columns)),
+            note={"inserted": list(inserted.items()), "last_id": last_id + counts.total()},
         )
         return inserted
+
+    def _numbered(
+        self, new: DataFrame, range_sizes: Mapping[int, int], last_id: int
+    ) -> tuple[DataFrame, Counter[int]]:
+        """New rows with their ids. Parts lie within key ranges, so one shuffle also files them."""
+        key, all_rows = self.entity.key, sum(range_sizes.values())
+        part_counts = literal_rows(
+            self.table.spark,
+            [(start, parts_needed(size, all_rows)) for start, size in range_sizes.items()],
+            f"{KEY_RANGE} bigint, parts int",
+        )
+        divided = new.join(part_counts, KEY_RANGE).withColumn("part", hash_bucket(key, F.col("parts")))
+        return number_rows(divided, ["first_batch", KEY_RANGE, "part"], key, ROW_ID, after=last_id)
