@@ -1,4 +1,4 @@
-"""Holding a job's result to its plain SQL."""
+"""Looking at what a job returns: its rows, its plan, and what its plain SQL gives."""
 
 import math
 from pathlib import Path
@@ -7,15 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.entities import ENTITIES
-
-TABLES = [name for e in ENTITIES for name in (e.first_table, e.batch_table)] + ["load_batches"]
+from tests.tables import SCHEMAS
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The statement's result over the source tables in ``folder``."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
@@ -56,3 +54,10 @@ def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
         values = zip(found[name].to_pylist(), expected[name].to_pylist(), strict=True)
         for at, pair in enumerate(values):
             assert _same(*pair), (found.slice(at, 1).to_pylist(), expected.slice(at, 1).to_pylist())
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that Spark settled on while running the frame."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().finalPhysicalPlan().toString()

@@ -13,12 +13,13 @@ from tillhouse.session import checkpointed
 MAX_PACKED_LINES = 256
 
 
-def basket_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
+def basket_lines(sales: DataFrame) -> DataFrame:
     """``basket`` and ``product_id`` of each purchase; a basket is a store, date and receipt."""
-    purchases = sales.where((F.col("units_sold") > 0) & ~is_blank("receipt"))
-    return of_listed_products(purchases.dropna(subset=["store_id", "sale_date"]), products).select(
-        F.concat_ws("|", "store_id", F.unix_date("sale_date"), "receipt").alias("basket"),
-        "product_id",
+    basket = F.concat_ws("|", "store_id", F.unix_date("sale_date"), "receipt")
+    return (
+        sales.where((F.col("units_sold") > 0) & ~is_blank("receipt"))
+        .dropna(subset=["store_id", "sale_date"])
+        .select(basket.alias("basket"), "product_id")
     )
 
 
@@ -41,16 +42,21 @@ class Baskets:
         cls, sales: DataFrame, products: DataFrame, max_packed: int = MAX_PACKED_LINES
     ) -> "Baskets":
         # Sizes are counted per hash. A collision can only leave an ordinary basket loose.
-        lines = basket_lines(sales, products).withColumn("hash", F.xxhash64("basket"))
+        lines = basket_lines(sales).withColumn("hash", F.xxhash64("basket"))
         sizes = lines.groupBy("hash").count()
         oversized = key_set(sizes.where(F.col("count") > max_packed).select("hash"))
         has_loose = not oversized.isEmpty()
         packed = (
-            lines.join(oversized, "hash", "left_anti")
+            of_listed_products(lines.join(oversized, "hash", "left_anti"), products)
             .groupBy("basket")
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
         )
-        loose = lines.join(oversized, "hash", "left_semi").drop("hash").distinct()
+        loose = (
+            lines.join(oversized, "hash", "left_semi")
+            .select("basket", "product_id")
+            .distinct()
+            .transform(of_listed_products, products)
+        )
         return cls(
             checkpointed(packed),
             checkpointed(loose) if has_loose else loose.limit(0),

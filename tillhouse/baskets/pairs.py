@@ -7,7 +7,7 @@ from tillhouse.baskets.contents import Baskets
 from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.large_groups import over_whole_group, sum_of
+from tillhouse.operators.large_groups import over_whole_group, row_count
 from tillhouse.session import checkpointed
 
 PAIR = ["product_a", "product_b"]
@@ -22,7 +22,7 @@ def packed_pairs(baskets: Baskets) -> DataFrame:
 
 
 def _with_size(members: DataFrame) -> DataFrame:
-    return over_whole_group(members, ["basket"], "product_id", size=sum_of(F.lit(1)))
+    return over_whole_group(members, ["basket"], "product_id", size=row_count())
 
 
 def _tiled_pairs(members: DataFrame, block_size: int) -> DataFrame:
@@ -134,5 +134,5 @@ def product_groups(
     grouped = products.join(roots, "product_id", "left").select(
         "product_id", F.coalesce("root", "product_id").alias("group_id")
     )
-    sized = over_whole_group(grouped, ["group_id"], "product_id", group_size=sum_of(F.lit(1)))
+    sized = over_whole_group(grouped, ["group_id"], "product_id", group_size=row_count())
     return sized.select("product_id", "group_id", "group_size")

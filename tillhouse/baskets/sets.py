@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.contents import Baskets
 from tillhouse.baskets.pairs import PAIR, frequent_pairs, packed_pairs
 from tillhouse.operators.combine import union_all
-from tillhouse.operators.large_groups import over_whole_group, sum_of
+from tillhouse.operators.large_groups import over_whole_group, row_count
 from tillhouse.session import checkpointed
 
 
@@ -28,7 +28,7 @@ def _anchored(pairs: DataFrame) -> DataFrame:
     )
     rarer_end = F.min(F.struct("partners", "anchor", "partner"))
     return (
-        over_whole_group(ends, ["anchor"], "partner", partners=sum_of(F.lit(1)))
+        over_whole_group(ends, ["anchor"], "partner", partners=row_count())
         .groupBy(PAIR)
         .agg(rarer_end.alias("end"))
         .select(*PAIR, "end.anchor", "end.partner")

@@ -5,12 +5,15 @@ declarations, so a new column or limit is a change to this file alone.
 """
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 ROW_KEY = "row_key"
 ROW_ID = "row_id"
 MAX_RECEIPT_LENGTH = 200
 
+# A product in a store: the columns on which the two facts meet.
+SHELF = ["store_id", "product_id"]
+
 
 @dataclass(frozen=True)
 class Attribute:
@@ -96,6 +99,10 @@ class Batch:
     batch_id: int
     started_at: datetime
 
+    @classmethod
+    def starting_now(cls, batch_id: int) -> "Batch":
+        return cls(batch_id, datetime.now(UTC).replace(tzinfo=None))
+
 
 FIRST_BATCH = Batch(0, datetime(2023, 1, 1))
 
@@ -173,3 +180,10 @@ INVENTORY = Entity(
 )
 
 ENTITIES = (CALENDAR, PRODUCTS, STORES, SALES, INVENTORY)
+
+
+def entity_named(name: str) -> Entity:
+    for entity in ENTITIES:
+        if entity.name == name:
+            return entity
+    raise ValueError(f"{name!r} is not one of {[entity.name for entity in ENTITIES]}.")

@@ -10,11 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.large_groups import over_whole_group, sum_of
+from tillhouse.entities import SHELF
+from tillhouse.learning.demand import purchases
+from tillhouse.operators.large_groups import over_whole_group, row_count
 from tillhouse.operators.numbering import number_in_order
+from tillhouse.reports.joins import in_listed_stores, of_listed_products
 from tillhouse.session import checkpointed
 
-_PAIR = ["store_id", "product_id"]
 _RANGES_PER_PRODUCT = 8
 _HASHES_PER_RANGE = 3
 # A store carries a range if it sells this share of it. Less is no evidence for the rest.
@@ -37,30 +39,31 @@ def _product_profiles(assortments: DataFrame) -> DataFrame:
 
 def _range_evidence(assortments: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each product of a range that a store carries, the ``share`` of it that it sells."""
-    members = profiles.select("product_id", F.explode("ranges").alias("range"))
-    members = checkpointed(over_whole_group(members, ["range"], "product_id", size=sum_of(F.lit(1))))
+    placed = profiles.select("product_id", F.explode("ranges").alias("range"))
+    members = checkpointed(over_whole_group(placed, ["range"], "product_id", size=row_count()))
     return (
         assortments.join(members, "product_id")
         .groupBy("store_id", "range")
         .agg((F.count("*") / F.max("size")).alias("share"))
         .where((F.col("share") >= _CARRIED_SHARE) & (F.col("share") < 1))
         .join(members, "range")
-        .select(*_PAIR, "share")
+        .select(*SHELF, "share")
     )
 
 
 def _widely_sold(assortments: DataFrame, profiles: DataFrame, places: int) -> DataFrame:
     """Per store, enough of the most widely sold products that ``places`` must be new to it."""
     ranked = number_in_order(profiles.drop("ranges"), [F.desc("stores"), "product_id"], "rank")
-    depth, start = F.col("count") + places, F.col("start")
+    depth = F.col("count") + places
+    end = F.least(F.col("start") + _RANKS_PER_TASK - 1, depth)
     return (
         assortments.groupBy("store_id")
         .count()
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
         .repartition("store_id", "start")
-        .withColumn("rank", F.explode(F.sequence(start, F.least(start + _RANKS_PER_TASK - 1, depth))))
+        .withColumn("rank", F.explode(F.sequence("start", end)))
         .join(ranked, "rank")
-        .select(*_PAIR, F.lit(0.0).alias("share"))
+        .select(*SHELF, F.lit(0.0).alias("share"))
     )
 
 
@@ -71,16 +74,15 @@ def recommend(assortments: DataFrame, places: int) -> DataFrame:
     widely sold. All products outside those ranges rank by that alone, so the most widely sold
     ones complete the list exactly as scoring every product would.
     """
-    assortments = checkpointed(assortments)
     profiles = checkpointed(_product_profiles(assortments))
     popularity = _CARRIED_SHARE * F.col("stores") / (F.col("stores") + 1)
     best_first = Window.partitionBy("store_id").orderBy(F.desc("score"), "product_id")
     return (
         _range_evidence(assortments, profiles)
         .union(_widely_sold(assortments, profiles, places))
-        .groupBy(_PAIR)
+        .groupBy(SHELF)
         .agg(F.sum(F.col("share").cast("decimal(8,6)")).alias("evidence"))
-        .join(assortments, _PAIR, "left_anti")
+        .join(assortments, SHELF, "left_anti")
         .join(profiles, "product_id")
         .withColumn("score", F.col("evidence") + popularity)
         .select("store_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
@@ -88,13 +90,20 @@ def recommend(assortments: DataFrame, places: int) -> DataFrame:
     )
 
 
-def recommend_and_check(lines: DataFrame, cutoff: date, places: int) -> DataFrame:
+def recommend_and_check(
+    sales: DataFrame, stores: DataFrame, products: DataFrame, cutoff: date, places: int
+) -> DataFrame:
     """Recommendations from the lines before ``cutoff``, and whether each was ``sold_later``."""
-    earlier = lines.where(F.col("sale_date") < cutoff).select(_PAIR).distinct()
-    later = lines.where(F.col("sale_date") >= cutoff).select(_PAIR).distinct()
+    sold = checkpointed(
+        purchases(sales)
+        .select(*SHELF, (F.col("sale_date") >= cutoff).alias("sold_later"))
+        .distinct()
+        .transform(in_listed_stores, stores)
+        .transform(of_listed_products, products)
+    )
     return (
-        recommend(earlier, places)
-        .join(later.withColumn("sold_later", F.lit(True)), _PAIR, "left")
+        recommend(sold.where(~F.col("sold_later")).select(SHELF), places)
+        .join(sold.where("sold_later"), SHELF, "left")
         .select("store_id", "place", "product_id", "score", "sold_later")
         .fillna(False)
     )

@@ -21,7 +21,7 @@ def _company_kept(sales: DataFrame, labelled: DataFrame) -> DataFrame:
     Labels are counted per basket first, so the products of a basket are never paired.
     """
     members = checkpointed(
-        basket_lines(sales, labelled)
+        basket_lines(sales)
         .distinct()
         .join(labelled.select("product_id", "training_label"), "product_id")
     )

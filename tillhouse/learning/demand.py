@@ -1,20 +1,21 @@
 """The sale lines that models learn from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.reports.joins import in_listed_stores, of_listed_products
-
 _BULK_QUANTILE = 0.995
 
 
-def purchases(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with positive units, of listed stores and products."""
-    positive = sales.where(F.col("units_sold") > 0)
-    return of_listed_products(in_listed_stores(positive, stores), products)
+def purchases(sales: DataFrame) -> DataFrame:
+    """The lines with positive units."""
+    return sales.where(F.col("units_sold") > 0)
+
 
+def tamed_units(lines: DataFrame, frequency: Column | int = 1) -> Column:
+    """``units_sold``, with a quantity that is huge among ``lines`` counted as a large normal one.
 
-def with_bulk_tamed(lines: DataFrame) -> DataFrame:
-    """Lines with the rare huge quantity, a bulk order or a slip, counted as a large normal one."""
-    large = lines.agg(F.percentile("units_sold", _BULK_QUANTILE)).scalar()
-    return lines.withColumn("units_sold", F.least("units_sold", large))
+    One bulk order or slip of the finger would otherwise outweigh weeks of ordinary demand.
+    ``frequency`` says how many lines each row stands for.
+    """
+    large = lines.agg(F.percentile("units_sold", _BULK_QUANTILE, frequency)).scalar()
+    return F.least("units_sold", large)

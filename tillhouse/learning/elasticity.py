@@ -14,23 +14,24 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import group_label
-from tillhouse.learning.demand import with_bulk_tamed
+from tillhouse.operators.versions import first_per_key
 from tillhouse.reports.products import with_prices_in_force
 from tillhouse.session import checkpointed
 
-_MAX_NEWTON_STEPS = 12
-_LARGEST_STEP = 2.0
-_CONVERGED_BELOW = 1e-3
+# The likelihood is evaluated at elasticities from -10 to 10 in steps of a quarter.
+_GRID_STEP = 0.25
+_GRID_STEPS_EACH_WAY = 40
+_FLAT = 1e-9
 
 
-def price_levels(sales: DataFrame, changes: DataFrame, products: DataFrame) -> DataFrame:
+def price_levels(purchases: DataFrame, changes: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and price it has had, the ``units`` sold and its category's ``traffic``.
 
     Only products with several prices and some sales are kept; the others tell nothing.
     """
     categories = products.select("product_id", group_label("category").alias("category"))
     daily = checkpointed(
-        with_bulk_tamed(sales.where(F.col("units_sold") > 0).dropna(subset="sale_date"))
+        purchases.dropna(subset="sale_date")
         .groupBy("product_id", F.col("sale_date").alias("day"))
         .agg(F.sum("units_sold").alias("units"))
         .join(categories, "product_id")
@@ -66,52 +67,57 @@ def price_levels(sales: DataFrame, changes: DataFrame, products: DataFrame) -> D
     )
 
 
-def _newton_step(levels: DataFrame) -> DataFrame:
-    """Improve each category's ``elasticity`` once. Product effects are solved out exactly."""
+def _likelihood_slopes(levels: DataFrame) -> DataFrame:
+    """Per category and ``trial`` elasticity, the likelihood's ``score`` and ``information``.
+
+    Product effects are solved out exactly, so the sums run over products one by one.
+    """
+    grid = F.sequence(F.lit(-_GRID_STEPS_EACH_WAY), F.lit(_GRID_STEPS_EACH_WAY))
     log_price = F.log("price")
-    weight = F.col("traffic") * F.exp(F.col("elasticity") * log_price)
+    weight = F.col("traffic") * F.exp(F.col("trial") * log_price)
     mean = F.sum(weight * log_price) / F.sum(weight)
     variance = F.sum(weight * log_price * log_price) / F.sum(weight) - mean * mean
-    step = F.try_divide(F.sum("score"), F.sum("information"))
     return (
-        levels.groupBy("category", "elasticity", "product_id")
+        levels.withColumn("trial", F.explode(F.transform(grid, lambda step: step * _GRID_STEP)))
+        .groupBy("category", "trial", "product_id")
         .agg(
             F.count("*").alias("price_levels"),
             F.sum("units").alias("units_seen"),
-            (F.sum(F.col("units") * log_price) - F.sum("units") * mean).alias("score"),
+            (F.sum(F.col("units") * log_price) - F.sum("units") * mean).alias("own_score"),
             (F.sum("units") * variance).alias("information"),
         )
-        .groupBy("category", "elasticity")
+        .groupBy("category", "trial")
         .agg(
             F.count("*").alias("products"),
             F.sum("price_levels").alias("price_levels"),
             F.sum("units_seen").cast("bigint").alias("units"),
-            F.greatest(F.least(step, F.lit(_LARGEST_STEP)), F.lit(-_LARGEST_STEP)).alias("step"),
-            F.try_divide(F.sqrt(F.sum(F.col("score") ** 2)), F.sum("information")).alias("error"),
+            F.sum("own_score").alias("score"),
+            F.sum(F.col("own_score") ** 2).alias("scatter"),
+            F.sum("information").alias("information"),
         )
-        .withColumn("elasticity", F.col("elasticity") + F.col("step"))
     )
 
 
 def elasticities(levels: DataFrame) -> DataFrame:
     """Per category, the percent change in units for one percent in price, with its error.
 
-    The standard error allows for each product's sales varying more than Poisson counts do. Both
-    are null where the data has no finite answer, as when only the lowest prices ever sold.
+    The likelihood has one peak. A single pass evaluates it on a grid, and one Newton step from
+    the flattest point finishes the job, so nothing iterates. The standard error allows for sales
+    varying more than Poisson counts do. Both are null if the peak lies beyond the grid, as when
+    only the lowest prices ever sold.
     """
-    levels = checkpointed(levels)
-    converged = F.abs("step") < _CONVERGED_BELOW
-    current = levels.withColumn("elasticity", F.lit(0.0))
-    for _ in range(_MAX_NEWTON_STEPS):
-        fit = checkpointed(_newton_step(current))
-        if fit.where(~converged).isEmpty():
-            break
-        current = levels.join(fit.select("category", "elasticity"), "category")
-    return fit.select(
+    score, information = F.col("score"), F.col("information")
+    on_grid = Window.partitionBy("category")
+    has_peak = (F.max(score).over(on_grid) > _FLAT) & (F.min(score).over(on_grid) < -_FLAT)
+    slopes = _likelihood_slopes(levels).withColumn("has_peak", has_peak)
+    error = F.when(F.col("products") > 1, F.try_divide(F.sqrt("scatter"), information))
+    return first_per_key(slopes, ["category"], [F.abs(score), "trial"]).select(
         "category",
         "products",
         "price_levels",
         "units",
-        F.when(converged, F.col("elasticity")).alias("elasticity"),
-        F.when(converged & (F.col("products") > 1), F.col("error")).alias("standard_error"),
+        F.when(F.col("has_peak"), F.col("trial") + F.try_divide(score, information)).alias(
+            "elasticity"
+        ),
+        F.when(F.col("has_peak"), error).alias("standard_error"),
     )

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
-from tillhouse.learning.demand import with_bulk_tamed
+from tillhouse.learning.demand import purchases, tamed_units
+from tillhouse.reports.joins import in_listed_stores, of_listed_products
 from tillhouse.session import checkpointed
 from tillhouse.sources.literal import literal_rows
 
@@ -21,15 +21,13 @@ _FITTING_PASSES = 2
 _UNITS_MISSED_WHEN_CLOSED = 30
 
 
-def _weekly_units(lines: DataFrame, first_week: date) -> DataFrame:
-    """Units per store and ``week``, which counts from 0 at the first week to forecast."""
-    week = F.floor(F.datediff("sale_date", F.lit(first_week)) / 7).cast("int")
-    return lines.groupBy("store_id", week.alias("week")).agg(F.sum("units_sold").alias("units"))
+def _weekly_units(quantities: DataFrame, units: Column) -> DataFrame:
+    return quantities.groupBy("store_id", "week").agg(F.sum(units * F.col("count")).alias("units"))
 
 
 def _with_index(weekly: DataFrame, index: Mapping[int, float]) -> DataFrame:
     table = literal_rows(weekly.sparkSession, index.items(), "week int, index double")
-    return weekly.join(table, "week")
+    return weekly.join(F.broadcast(table), "week")
 
 
 def _fit_index(history: DataFrame) -> dict[int, float]:
@@ -58,15 +56,29 @@ def project_index(index: Mapping[int, float], weeks: int) -> dict[int, float]:
 
 
 def forecast_weekly_units(
-    lines: DataFrame, learn_from: date, first_week: date, weeks: int
+    sales: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    learn_from: date,
+    first_week: date,
+    weeks: int,
 ) -> DataFrame:
     """Forecasts from ``first_week`` on, beside the actual units and a recent-mean baseline.
 
-    Only lines from ``learn_from`` to the day before ``first_week`` affect the forecasts.
+    Only lines from ``learn_from`` to the day before ``first_week`` affect the forecasts. The fact
+    is read once, into line counts per store, quantity and week; ``first_week`` is week 0.
     """
-    day = F.col("sale_date")
-    training = lines.where((day >= learn_from) & (day < first_week))
-    history = checkpointed(_weekly_units(with_bulk_tamed(training), first_week))
+    last_day = first_week + timedelta(weeks=weeks, days=-1)
+    week = F.floor(F.datediff("sale_date", F.lit(first_week)) / 7).cast("int")
+    quantities = checkpointed(
+        of_listed_products(purchases(sales), products)
+        .where(F.col("sale_date").between(learn_from, last_day))
+        .groupBy("store_id", week.alias("week"), "units_sold")
+        .count()
+        .transform(in_listed_stores, stores)
+    )
+    training = quantities.where(F.col("week") < 0)
+    history = checkpointed(_weekly_units(training, tamed_units(training, F.col("count"))))
     index = _fit_index(history)
 
     recency = F.pow(0.5, -F.col("week") / _LEVEL_HALF_LIFE_WEEKS)
@@ -78,13 +90,11 @@ def forecast_weekly_units(
         .agg(F.when(closed, 0.0).otherwise(level).alias("level"))
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     )
-    actual = _weekly_units(
-        lines.where((day >= first_week) & (day < first_week + timedelta(weeks=weeks))), first_week
-    )
+    actual = _weekly_units(quantities, F.col("units_sold"))
     baseline = (
-        lines.where((day >= first_week - timedelta(weeks=_BASELINE_WEEKS)) & (day < first_week))
+        actual.where(F.col("week").between(-_BASELINE_WEEKS, -1))
         .groupBy("store_id")
-        .agg((total("units_sold") / _BASELINE_WEEKS).alias("baseline_units"))
+        .agg((F.sum("units") / _BASELINE_WEEKS).alias("baseline_units"))
     )
     return (
         _with_index(ahead, project_index(index, weeks))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import PRODUCTS, SALES
 from tillhouse.learning import assortment, categories, elasticity, forecast, segments
-from tillhouse.learning.demand import purchases
+from tillhouse.learning.demand import purchases, tamed_units
 from tillhouse.plans.warehouse import open_star
 from tillhouse.reports.products import price_changes
 from tillhouse.sources.copies import Source
@@ -22,15 +22,16 @@ def forecast_weekly_units(
 ) -> DataFrame:
     """Each store's forecast units per week, beside what it sold and a recent-mean baseline."""
     star = open_star(spark, folder)
-    lines = purchases(star.sales, star.stores, star.products)
-    return forecast.forecast_weekly_units(lines, learn_from, first_week, weeks)
+    return forecast.forecast_weekly_units(
+        star.sales, star.stores, star.products, learn_from, first_week, weeks
+    )
 
 
 def segment_stores(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """Stores sorted into segments with similar category mixes."""
     star = open_star(spark, folder)
-    lines = purchases(star.sales, star.stores, star.products)
-    return segments.segment_stores(segments.category_mixes(lines, star.products), count)
+    mixes = segments.category_mixes(star.sales, star.stores, star.products)
+    return segments.segment_stores(mixes, count)
 
 
 def recommend_assortment(
@@ -38,8 +39,7 @@ def recommend_assortment(
 ) -> DataFrame:
     """Further products for each store, learned before the cutoff and checked against later."""
     star = open_star(spark, folder)
-    lines = purchases(star.sales, star.stores, star.products)
-    return assortment.recommend_and_check(lines, cutoff, places)
+    return assortment.recommend_and_check(star.sales, star.stores, star.products, cutoff, places)
 
 
 def predict_missing_categories(
@@ -57,8 +57,12 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     Sales dated after the newest sales copy cannot have happened yet and are left out.
     """
     source = Source(spark, source_dir)
-    last_copied = source.all_copies(SALES).agg(F.max(F.to_date("copied_at"))).scalar()
-    sales = source.newest_rows(SALES).where(F.col("sale_date") <= last_copied)
+    copies = source.all_copies(SALES)
+    sales = (
+        purchases(source.newest_rows(SALES))
+        .where(F.col("sale_date") <= copies.agg(F.max(F.to_date("copied_at"))).scalar())
+        .withColumn("units_sold", tamed_units(purchases(copies)))
+    )
     changes = price_changes(source.products, source.later_copies(PRODUCTS))
     levels = elasticity.price_levels(sales, changes, source.newest_rows(PRODUCTS))
     return elasticity.elasticities(levels)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import group_label
+from tillhouse.learning.demand import purchases
+from tillhouse.reports.joins import in_listed_stores
 from tillhouse.session import checkpointed
 
 _SEEDS = (11, 23)
@@ -17,13 +19,15 @@ _TOLERANCE = 1e-12
 Centres = list[list[float]]
 
 
-def category_mixes(lines: DataFrame, products: DataFrame) -> DataFrame:
+def category_mixes(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each store's ``units`` and its ``mix``: the share of every category, in a common order."""
     categories = products.select("product_id", group_label("category").alias("category"))
     sold = checkpointed(
-        lines.join(categories, "product_id")
+        purchases(sales)
+        .join(categories, "product_id")
         .groupBy("store_id", "category")
         .agg(F.sum("units_sold").alias("units"))
+        .transform(in_listed_stores, stores)
     )
     shares = F.transform(
         "categories", lambda name: or_zero(F.try_element_at("by_category", name)) / F.col("units")

@@ -29,6 +29,10 @@ def sum_of(value: Column | str) -> Fold:
     return Fold(value, F.sum, lambda left, right: or_zero(left) + or_zero(right))
 
 
+def row_count() -> Fold:
+    return sum_of(F.lit(1))
+
+
 def min_of(value: Column | str) -> Fold:
     return Fold(value, F.min, F.least)
 
@@ -78,7 +82,7 @@ def over_earlier_rows(
         .select(
             F.struct(*piece).alias("_piece"),
             F.count("*").over(earlier_slices).alias("_earlier_slices"),
-            *(fold.aggregate(name).over(earlier_slices).alias(name) for name, fold in folds.items()),
+            *(f.aggregate(name).over(earlier_slices).alias(name) for name, f in folds.items()),
         )
         .where(F.col("_earlier_slices") > 0)
     )

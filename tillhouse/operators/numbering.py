@@ -42,7 +42,7 @@ def number_rows(
     )
     numbered = (
         rows.withColumn("_place", F.row_number().over(Window.partitionBy(*parts).orderBy(key)))
-        .join(starts, list(parts))
+        .join(F.broadcast(starts), list(parts))
         .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
     )
     counts = Counter()
@@ -69,6 +69,6 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -
         [(part, first - start) for (part, start, _), first in zip(slices, firsts, strict=False)],
         "_slice int, _shift bigint",
     )
-    return ordered.join(shifts, "_slice").select(
+    return ordered.join(F.broadcast(shifts), "_slice").select(
         *rows.columns, (F.col("_at") + F.col("_shift")).alias(name)
     )

@@ -23,7 +23,7 @@ def stage(copies: DataFrame, entity: Entity, batches: Sequence[Batch]) -> DataFr
     )
     # The filter repeats the join's condition in a form that reaches the scan.
     wanted = copies.where(F.col("batch_id").isin([batch.batch_id for batch in batches]))
-    return wanted.join(stamps, "batch_id").select(
+    return wanted.join(F.broadcast(stamps), "batch_id").select(
         F.col(entity.source_key).cast(entity.key_type).alias(entity.key),
         *(F.col(a.name).cast(a.staged_type) for a in entity.attributes),
         F.col("batch_id").alias("row_batch"),

@@ -1,23 +1,26 @@
-"""Merging a batch into a table on a key that each side holds once."""
+"""Merging batches into a table that holds each key once."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import checkpointed
+
 
 def matched_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``target`` whose key the batch holds.
+    """The rows of ``target`` whose key the batch holds, however often it holds it.
 
     An outer or anti join cannot broadcast the side that it keeps. Narrowing the target first
     lets Spark broadcast a batch that is small enough, and leave the target unshuffled.
     """
-    return target.join(batch.select(key), key, "left_semi")
+    return target.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def new_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose key the target lacks."""
-    return batch.join(matched_rows(target.select(key), batch, key), key, "left_anti")
+    """The rows of ``batch`` whose key the target lacks. Keys must not repeat much in it."""
+    known = target.select(key).join(batch.select(key), key, "left_semi")
+    return batch.join(known, key, "left_anti")
 
 
 def net_effect(batches: DataFrame, key: str, order: str, from_first: Sequence[str]) -> DataFrame:
@@ -68,8 +71,9 @@ def classify_changes(
         .otherwise("unchanged")
     )
     known = matched_rows(target, batch, key).select(key, F.struct(*columns).alias("_stored"))
+    # With both sides freshly shuffled, Spark can split the rows of a key that floods the batch.
     return (
-        batch.join(known, key, "left")
+        batch.join(checkpointed(known), key, "left")
         .withColumn("outcome", outcome)
         .withColumn("changed_columns", F.when(F.col("outcome") == "changed", differing))
         .drop("_stored")

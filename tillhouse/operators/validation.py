@@ -110,3 +110,8 @@ def batch_verdicts(staged: DataFrame, entity: Entity) -> Mapping[int, Verdict]:
     for row in batch_findings(staged, entity).collect():
         verdicts[row.batch_id] = Verdict(row.source_rows, row.flagged, row.unfilled, row.error)
     return verdicts
+
+
+def loadable(verdicts: Mapping[int, Verdict]) -> list[int]:
+    """The ids of the judged batches that break no rule, oldest first."""
+    return sorted(batch_id for batch_id, verdict in verdicts.items() if not verdict.error)

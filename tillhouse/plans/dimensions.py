@@ -67,9 +67,8 @@ def dimension_members(listed: DataFrame, fact: DataFrame, source_key: str, role:
     members = listed.withColumn(placeholder, F.lit(False)).unionByName(
         unlisted.withColumn(placeholder, F.lit(True)), allowMissingColumns=True
     )
-    unknown = literal_rows(
-        listed.sparkSession, [(UNKNOWN_MEMBER, False)], f"{member_key} bigint, {placeholder} boolean"
-    )
+    schema = f"{member_key} bigint, {placeholder} boolean"
+    unknown = literal_rows(listed.sparkSession, [(UNKNOWN_MEMBER, False)], schema)
     numbered = number_in_order(members, [placeholder, source_key], member_key)
     return numbered.unionByName(unknown, allowMissingColumns=True)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.entities import (
     CALENDAR,
     ENTITIES,
-    FIRST_BATCH,
     INVENTORY,
     PRODUCTS,
     ROW_ID,
@@ -23,20 +22,21 @@ from tillhouse.entities import (
     Entity,
 )
 from tillhouse.functions.dates import month_label
-from tillhouse.functions.numbers import total
+from tillhouse.functions.numbers import amount, total
 from tillhouse.operators.combine import union_all
-from tillhouse.operators.staging import stage
-from tillhouse.operators.validation import batch_verdicts
+from tillhouse.operators.staging import fill_defaults, stage
+from tillhouse.operators.validation import batch_verdicts, loadable
 from tillhouse.plans import dimensions, loading, recovery
 from tillhouse.plans.incremental import CurrentRows
 from tillhouse.plans.loading import EntityLoad, Policy, load_entities, usual_policy
 from tillhouse.plans.monthly import MONTH, MonthlyFact, monthly_units_summary
 from tillhouse.plans.warehouse import Warehouse, open_star
-from tillhouse.reports.joins import sales_star
+from tillhouse.reports.joins import inventory_star, sales_star
 from tillhouse.reports.receipts import turnover_summary
 from tillhouse.sources.copies import Source
 from tillhouse.sources.database import DatabaseTable, read_database_table
 from tillhouse.sources.literal import literal_rows
+from tillhouse.sources.stored import StoredTable
 
 
 def _load(
@@ -119,12 +119,11 @@ def load_warehouse(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    sales_policy: str = "lenient",
+    sales_policy: Policy = loading.LENIENT,
 ) -> DataFrame:
     """Load all outstanding batches of all five entities; returns the outcome of each batch."""
     warehouse = Warehouse(spark, warehouse_dir)
-    policies = {entity: usual_policy(entity) for entity in ENTITIES}
-    policies[SALES] = loading.SALES_POLICIES[sales_policy]
+    policies = {entity: usual_policy(entity) for entity in ENTITIES} | {SALES: sales_policy}
     load_entities(Source(spark, source_dir), warehouse, policies)
     return warehouse.audit.outcomes()
 
@@ -198,10 +197,9 @@ def stage_and_clear_sales(
     """Stage the valid registered sales batches side by side, then clear the oldest of them."""
     source, staging = Source(spark, source_dir), Warehouse(spark, warehouse_dir).staging(SALES)
     staged = stage(source.later_copies(SALES), SALES, source.registered_batches(SALES))
-    valid = [key for key, verdict in batch_verdicts(staged, SALES).items() if not verdict.error]
-    if valid:
+    if valid := loadable(batch_verdicts(staged, SALES)):
         staging.overwrite_partitions(staged.where(F.col("row_batch").isin(valid)))
-        staging.drop_partitions([min(valid)])
+        staging.drop_partitions(valid[:1])
     return staging.read().select("row_batch", ROW_KEY, *SALES.attribute_names, "row_created")
 
 
@@ -209,29 +207,52 @@ def stage_database_table(
     spark: SparkSession,
     table: DatabaseTable,
     entity: Entity,
-    batch: Batch = FIRST_BATCH,
+    batch_id: int,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Copy a whole database table into staging as one batch; returns the staged rows."""
     staging = Warehouse(spark, warehouse_dir).staging(entity)
-    copy = read_database_table(spark, table, entity).withColumn("batch_id", F.lit(batch.batch_id))
-    staging.overwrite_partitions(stage(copy, entity, [batch]), [batch.batch_id])
-    return staging.read([batch.batch_id])
+    copy = read_database_table(spark, table, entity).withColumn("batch_id", F.lit(batch_id))
+    staging.overwrite_partitions(stage(copy, entity, [Batch.starting_now(batch_id)]), [batch_id])
+    return staging.read([batch_id])
 
 
 def load_database_table(
     spark: SparkSession,
     table: DatabaseTable,
     entity: Entity,
-    batch: Batch,
     warehouse_dir: str,
-    policy: Policy | None = None,
+    batch_id: int | None = None,
+    sales_policy: Policy = loading.LENIENT,
 ) -> DataFrame:
-    """Load a whole database table into the warehouse as one batch; returns its outcome."""
+    """Load a whole database table into the warehouse as one batch; returns its outcome.
+
+    Without a ``batch_id`` it takes the number after the entity's last finished batch, so a run
+    that follows an interrupted one completes that batch.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    copy = read_database_table(spark, table, entity).withColumn("batch_id", F.lit(batch.batch_id))
-    EntityLoad(warehouse, entity, policy).run(copy, [batch])
-    return warehouse.audit.outcomes(entity).where(F.col("batch_id") == batch.batch_id)
+    if batch_id is None:
+        batch_id = max(warehouse.audit.finished_batches(entity), default=-1) + 1
+    copy = read_database_table(spark, table, entity).withColumn("batch_id", F.lit(batch_id))
+    load = EntityLoad(warehouse, entity, sales_policy if entity == SALES else None)
+    load.run(copy, [Batch.starting_now(batch_id)])
+    return warehouse.audit.outcomes(entity).where(F.col("batch_id") == batch_id)
+
+
+def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """All current rows of a stored table, such as dim_calendar or sales_issue_log."""
+    return StoredTable.open(spark, f"{warehouse_dir}/{name}").read()
+
+
+def load_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every recorded start, end, failure and interruption of a batch, newest first."""
+    return Warehouse(spark, warehouse_dir).audit.events().orderBy(F.desc("recorded_at"))
+
+
+def unused_folders(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """The folders of a stored table that hold no current rows. It lists them and removes none."""
+    paths = StoredTable.open(spark, f"{warehouse_dir}/{name}").unused_paths()
+    return literal_rows(spark, [(path,) for path in paths], "path string")
 
 
 def _table_sizes(warehouse: Warehouse) -> dict[str, tuple[int, int | None]]:
@@ -293,6 +314,34 @@ def product_history(
     return Warehouse(spark, warehouse_dir).save("product_history", history)
 
 
+def store_history(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store every name and place that each store has had, with the batches they held for."""
+    history = dimensions.version_history(Source(spark, source_dir).all_copies(STORES), STORES)
+    return Warehouse(spark, warehouse_dir).save("store_history", history)
+
+
+def export_inventory_star(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Export the stock rows with their store and product attributes as one wide table."""
+    star = open_star(spark, source_dir)
+    wide = inventory_star(star.inventory, star.stores, fill_defaults(star.products, PRODUCTS))
+    valued = wide.select(
+        "inventory_id",
+        "store_id",
+        *STORES.attribute_names,
+        "product_id",
+        "product_name",
+        "category",
+        F.col("in_stock").cast("int"),
+        amount("in_stock", "unit_cost").alias("value_at_cost"),
+        amount("in_stock", "unit_price").alias("value_at_price"),
+    )
+    return Warehouse(spark, warehouse_dir).save("inventory_star", valued)
+
+
 def export_sales_star(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -48,10 +48,16 @@ LENIENT = Policy(restamp=(), log_issues=True)
 QUARANTINE = Policy(restamp=(), quarantine_issues=True)
 STRICT = Policy(require_filled=True)
 
-SALES_POLICIES = {"lenient": LENIENT, "strict": STRICT, "plain": PLAIN, "quarantine": QUARANTINE}
+
+def sales_policy_named(name: str) -> Policy:
+    policies = {"lenient": LENIENT, "strict": STRICT, "plain": PLAIN, "quarantine": QUARANTINE}
+    if name not in policies:
+        raise ValueError(f"{name!r} is not one of {list(policies)}.")
+    return policies[name]
 
 
 def usual_policy(entity: Entity) -> Policy:
+    """Sales load leniently, and calendar rows name the last batch that held them."""
     return {CALENDAR: PLAIN, SALES: LENIENT}.get(entity, STANDARD)
 
 
@@ -122,7 +128,9 @@ class EntityLoad:
             for batch_id, reached in self._publish({member: verdicts[member] for member in group}):
                 yield Step(batch_id, reached, is_last=batch_id == accepted[-1])
 
-    def _stage_and_check(self, copies: DataFrame, batches: Sequence[Batch]) -> Mapping[int, Verdict]:
+    def _stage_and_check(
+        self, copies: DataFrame, batches: Sequence[Batch]
+    ) -> Mapping[int, Verdict]:
         """One pass over the source stages all batches, and one over staging judges them."""
         if unstaged := [batch for batch in batches if not self._staging.holds(batch.batch_id)]:
             self._staging.overwrite_partitions(stage(copies, self.entity, unstaged))

@@ -67,7 +67,11 @@ class IssueLog(_BatchLog):
 
     def add(self, staged: DataFrame, verdicts: Mapping[int, Verdict]) -> None:
         """Log the bad lines that ``staged`` holds for the batches judged in ``verdicts``."""
-        flagged = {key: found.flagged for key, found in verdicts.items() if self._is_due(key, found)}
+        flagged = {
+            batch_id: verdict.flagged
+            for batch_id, verdict in verdicts.items()
+            if self._is_due(batch_id, verdict)
+        }
         if not any(flagged.values()):
             return
         entries = staged.where(F.col("row_batch").isin(list(flagged)) & has_issue()).select(

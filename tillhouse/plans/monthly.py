@@ -1,6 +1,8 @@
 """Sales tables that are stored with one folder per month."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES
@@ -11,6 +13,7 @@ from tillhouse.operators.upsert import matched_rows
 from tillhouse.operators.versions import latest_versions, overlay
 from tillhouse.plans.incremental import CurrentRows, Summary
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import checkpointed
 from tillhouse.sources.literal import literal_rows
 
 MONTH = "sale_month"
@@ -25,9 +28,20 @@ def _with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(MONTH, F.coalesce(month_label("sale_date"), F.lit(NO_MONTH)))
 
 
-def month_tallies(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per month, how many of the batch's sales are new there, stay, enter and leave."""
-    held = matched_rows(fact, batch, "sale_id").select("sale_id", F.col(MONTH).alias("old_month"))
+def with_old_month(batches: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each batch's sales with the ``old_month`` that it will find them in; null for a new sale.
+
+    Months do not tell where an id is, so this takes a scan of the fact's keys. One scan serves
+    all batches, because each later batch finds a sale where the one before has put it.
+    """
+    held = matched_rows(fact, batches, "sale_id").select("sale_id", F.col(MONTH).alias("old_month"))
+    moved_to = F.lag(MONTH).over(Window.partitionBy("sale_id").orderBy("batch_id"))
+    located = batches.join(held, "sale_id", "left")
+    return located.withColumn("old_month", F.coalesce(moved_to, "old_month"))
+
+
+def month_tallies(batches: DataFrame) -> DataFrame:
+    """Per batch and month, how many sales are new there, stay, enter and leave."""
     old, new = F.col("old_month"), F.col(MONTH)
     events = (
         F.when(old.isNull(), F.create_map(new, F.lit("inserted")))
@@ -35,9 +49,8 @@ def month_tallies(fact: DataFrame, batch: DataFrame) -> DataFrame:
         .otherwise(F.create_map(new, F.lit("moved_in"), old, F.lit("moved_out")))
     )
     return (
-        batch.join(held, "sale_id", "left")
-        .select(F.explode(events).alias(MONTH, "event"))
-        .groupBy(MONTH)
+        batches.select("batch_id", F.explode(events).alias(MONTH, "event"))
+        .groupBy("batch_id", MONTH)
         .agg(*(F.count_if(F.col("event") == event).alias(event) for event in _EVENTS))
     )
 
@@ -53,7 +66,7 @@ class MonthlyFact:
         self.table = warehouse.table("sales_by_month", schema, MONTH)
         self.log = warehouse.table("sales_by_month_log", _LOG_SCHEMA, "batch_id")
         self._staging = warehouse.table(
-            "sales_by_month_staging", f"{schema}, batch_id bigint", "batch_id"
+            "sales_by_month_staging", f"{schema}, old_month string, batch_id bigint", "batch_id"
         )
 
     def start_from(self, sales: DataFrame) -> None:
@@ -65,20 +78,21 @@ class MonthlyFact:
         """Apply, oldest first, the batches in ``copies`` that are newer than the last applied."""
         self._log_last_batch()
         fresh = copies.where(F.col("batch_id") > self.table.note.get("batch_id", 0))
-        self._staging.overwrite(
-            self._staging.clustered(_with_month(latest_versions(fresh, "batch_id", "sale_id")))
-        )
-        for batch_id in sorted(map(int, self._staging.partitions)):
-            self._merge_batch(batch_id)
+        batches = checkpointed(_with_month(latest_versions(fresh, "batch_id", "sale_id")))
+        self._staging.overwrite(self._staging.clustered(with_old_month(batches, self.table.read())))
+        tallies = defaultdict(list)
+        for batch_id, *tally in month_tallies(self._staging.read()).collect():
+            tallies[batch_id].append(tally)
+        for batch_id in sorted(tallies):
+            self._merge_batch(batch_id, tallies[batch_id])
             self._log_last_batch()
         self._staging.reset()
 
-    def _merge_batch(self, batch_id: int) -> None:
-        batch = self._staging.read([batch_id])
-        tallies = [list(tally) for tally in month_tallies(self.table.read(), batch).collect()]
+    def _merge_batch(self, batch_id: int, tallies: list[list]) -> None:
         months = [month for month, *_ in tallies]
-        merged = self.table.clustered(overlay(self.table.read(months), batch, "sale_id"))
-        self.table.overwrite_partitions(merged, months, {"batch_id": batch_id, "tallies": tallies})
+        merged = overlay(self.table.read(months), self._staging.read([batch_id]), "sale_id")
+        note = {"batch_id": batch_id, "tallies": tallies}
+        self.table.overwrite_partitions(self.table.clustered(merged), months, note)
 
     def _log_last_batch(self) -> None:
         """Log the last merge from the note stored with it, and from the months as they now are."""

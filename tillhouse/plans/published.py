@@ -77,5 +77,6 @@ class PublishedTable:
             [(start, parts_needed(size, all_rows)) for start, size in range_sizes.items()],
             f"{KEY_RANGE} bigint, parts int",
         )
-        divided = new.join(part_counts, KEY_RANGE).withColumn("part", hash_bucket(key, F.col("parts")))
+        part = hash_bucket(key, F.col("parts"))
+        divided = new.join(F.broadcast(part_counts), KEY_RANGE).withColumn("part", part)
         return number_rows(divided, ["first_batch", KEY_RANGE, "part"], key, ROW_ID, after=last_id)

@@ -9,7 +9,7 @@ from tillhouse.entities import SALES
 from tillhouse.functions.sales_rules import has_long_receipt
 from tillhouse.operators.staging import stage
 from tillhouse.operators.upsert import matched_rows
-from tillhouse.operators.validation import batch_verdicts
+from tillhouse.operators.validation import batch_verdicts, loadable
 from tillhouse.operators.versions import latest_versions, overlay
 from tillhouse.plans.incremental import CurrentRows
 from tillhouse.plans.warehouse import Warehouse
@@ -82,13 +82,13 @@ def replay_rejected(source: Source, warehouse: Warehouse, fact: CurrentRows) ->
     copies, batches = source.later_copies(SALES), source.registered_batches(SALES)
     verdicts = batch_verdicts(stage(copies, SALES, batches), SALES)
     listed = copies.where(F.col("batch_id").isin([batch.batch_id for batch in batches]))
-    was_rejected = F.col("batch_id").isin([key for key, found in verdicts.items() if found.error])
-    accepted = latest_versions(listed.where(~was_rejected), "sale_id")
+    was_accepted = F.col("batch_id").isin(loadable(verdicts))
+    accepted = latest_versions(listed.where(was_accepted), "sale_id")
     fact.replace(overlay(source.first_copy(SALES), accepted, "sale_id"))
 
     schema = f"{SALES.batch_schema}, outcome string"
     replay_log = warehouse.table("sales_replay_log", schema)
-    replay_log.overwrite(sort_out_rejected(listed.where(was_rejected), fact.read()))
+    replay_log.overwrite(sort_out_rejected(listed.where(~was_accepted), fact.read()))
     replayed = replay_log.read()
     quarantine = warehouse.table("sales_replay_quarantine", schema)
     quarantine.overwrite(replayed.where(F.col("outcome").isin(*_UNUSABLE)))

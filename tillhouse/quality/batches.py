@@ -1,11 +1,12 @@
 """Looking at copies of the source before they are published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.combine import union_all
+from tillhouse.functions.sales_rules import first_issue
+from tillhouse.operators.combine import key_set, union_all
 from tillhouse.operators.upsert import new_rows
 from tillhouse.operators.versions import first_per_key
 
@@ -54,7 +55,8 @@ def arrival_delays(known: DataFrame, copies: DataFrame, late_after: int = 30) ->
 
     The median keeps one counter per distinct delay, so a store's size does not matter to it.
     """
-    first_rows = first_per_key(copies.dropna(subset="sale_id"), ["sale_id"], ["copied_at", "row_no"])
+    keyed = copies.dropna(subset="sale_id")
+    first_rows = first_per_key(keyed, ["sale_id"], ["copied_at", "row_no"])
     delay = F.datediff(F.to_date("copied_at"), "sale_date")
     return (
         new_rows(known, first_rows, "sale_id")
@@ -68,3 +70,38 @@ def arrival_delays(known: DataFrame, copies: DataFrame, late_after: int = 30) ->
             F.count_if(delay < 0).alias("future_sales"),
         )
     )
+
+
+def batch_states(register: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each batch that is registered or has ``copies``: 'copied', 'empty' or 'unregistered'."""
+    landed = copies.groupBy("entity", "batch_id").agg(
+        F.count("*").alias("copied_rows"),
+        F.min("copied_at").alias("first_copied_at"),
+        F.max("copied_at").alias("last_copied_at"),
+    )
+    state = (
+        F.when(F.col("started_at").isNull(), "unregistered")
+        .when(F.col("copied_rows").isNull(), "empty")
+        .otherwise("copied")
+    )
+    known = register.join(landed, ["entity", "batch_id"], "full")
+    return known.withColumn("state", state).fillna(0)
+
+
+def issue_resolution(accepted: DataFrame) -> DataFrame:
+    """Per batch and issue, the ``flagged`` lines and how many of those sales are ``mended``.
+
+    ``accepted`` holds the rows of accepted sales batches. A sale is mended if its newest version
+    has no issue at all. Only sales that were ever flagged have their versions compared.
+    """
+    versions = accepted.select("batch_id", "sale_id", first_issue().alias("issue"))
+    ever_flagged = key_set(versions.dropna().select("sale_id").distinct())
+    newest_issue = F.first("issue").over(Window.partitionBy("sale_id").orderBy(F.desc("batch_id")))
+    return (
+        versions.join(ever_flagged, "sale_id", "left_semi")
+        .withColumn("is_mended", newest_issue.isNull())
+        .dropna(subset="issue")
+        .groupBy("batch_id", "issue")
+        .agg(F.count("*").alias("flagged"), F.count_if("is_mended").alias("mended"))
+        .withColumn("still_open", F.col("flagged") - F.col("mended"))
+    )

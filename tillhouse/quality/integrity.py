@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import SALES
+from tillhouse.entities import SALES, SHELF
+from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import total
+from tillhouse.functions.text import folded, to_smallint
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.staging import fill_defaults
+from tillhouse.reports.joins import in_listed_stores, of_listed_products
 from tillhouse.sources.copies import Star
 
 
@@ -84,7 +87,9 @@ def calendar_coverage(calendar: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), total("units_sold").alias("units"))
     )
     times = F.col("calendar_rows")
-    problem = F.when(times.isNull(), "outside").when(times == 0, "missing").when(times > 1, "repeated")
+    problem = (
+        F.when(times.isNull(), "outside").when(times == 0, "missing").when(times > 1, "repeated")
+    )
     return (
         days.join(sold, "sale_date", "full")
         .select(
@@ -97,3 +102,60 @@ def calendar_coverage(calendar: DataFrame, sales: DataFrame) -> DataFrame:
         .dropna(subset="problem")
         .fillna(0)
     )
+
+
+def calendar_label_faults(calendar: DataFrame) -> DataFrame:
+    """Calendar labels that are missing or contradict their row's date. Weeks are ISO weeks.
+
+    Labels are compared as the reports read them: numbers by value, the month's name without
+    regard to case and trailing spaces, and the other two exactly.
+    """
+    day = F.col("cal_date")
+    numbers = {"cal_year": F.year(day), "month_no": F.month(day), "week_no": F.weekofyear(day)}
+    iso_week = F.format_string("%04d-%02d", F.extract(F.lit("yearofweek"), day), F.weekofyear(day))
+    as_read_and_due = {
+        **{name: (to_smallint(F.col(name).cast("string")), due) for name, due in numbers.items()},
+        "month_name": (folded("month_name"), F.lower(F.date_format(day, "MMMM"))),
+        "yyyy_mm": (F.col("yyyy_mm"), month_label(day)),
+        "yyyy_ww": (F.col("yyyy_ww"), iso_week),
+    }
+    return union_all(
+        calendar.where(day.isNotNull() & ~as_read.eqNullSafe(due)).select(
+            "datekey",
+            "cal_date",
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("label"),
+            due.cast("string").alias("expected"),
+        )
+        for name, (as_read, due) in as_read_and_due.items()
+    )
+
+
+def shared_names(dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """Names that several rows bear, ignoring case and trailing spaces, as lookups by name do."""
+    return (
+        dimension.dropna(subset=name)
+        .groupBy(folded(name).alias("name"))
+        .agg(
+            F.count("*").alias("bearers"),
+            F.count_distinct(name).alias("spellings"),
+            F.min(key).alias("least_id"),
+            F.max(key).alias("greatest_id"),
+        )
+        .where(F.col("bearers") > 1)
+    )
+
+
+def unstocked_sales(star: Star) -> DataFrame:
+    """Listed stores and products that have sale lines together but no stock row."""
+    return (
+        star.sales.groupBy(SHELF)
+        .agg(
+            F.count("*").alias("lines"),
+            total("units_sold").alias("units"),
+            F.max("sale_date").alias("last_sale_date"),
+        )
+        .join(star.inventory.select(SHELF).distinct(), SHELF, "left_anti")
+        .transform(of_listed_products, star.products)
+        .transform(in_listed_stores, star.stores)
+    )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, INVENTORY, PRODUCTS, SALES, STORES, Entity
 from tillhouse.operators.combine import union_all
+from tillhouse.operators.staging import stage
 from tillhouse.operators.upsert import classify_changes
-from tillhouse.operators.validation import repeated_keys, rule_violations
+from tillhouse.operators.validation import batch_verdicts, loadable, repeated_keys, rule_violations
 from tillhouse.plans.warehouse import open_star
 from tillhouse.quality import batches, integrity, lines, returns
 from tillhouse.sources.copies import Source
@@ -38,9 +39,11 @@ def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preview of an upsert: each incoming sale line as new, changed (and where) or unchanged."""
     source = Source(spark, source_dir)
-    incoming = source.later_copies(SALES).drop("copied_at")
-    classified = classify_changes(source.sales, incoming, "sale_id", SALES.attribute_names)
-    return classified.select("row_no", "batch_id", "sale_id", "outcome", "changed_columns").distinct()
+    return (
+        classify_changes(source.sales, source.later_copies(SALES), "sale_id", SALES.attribute_names)
+        .select("row_no", "batch_id", "sale_id", "outcome", "changed_columns")
+        .distinct()
+    )
 
 
 def profile_sales_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,6 +66,21 @@ def sales_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return batches.arrival_delays(source.sales, source.later_copies(SALES))
 
 
+def reconcile_batch_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The register of loads against the rows that landed; no load takes an unregistered batch."""
+    source = Source(spark, source_dir)
+    copies = _for_each(ENTITIES, lambda e: source.later_copies(e).select("batch_id", "copied_at"))
+    return batches.batch_states(source.register, copies)
+
+
+def sales_issue_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each batch's logged issues later batches have mended, and how many are open."""
+    source = Source(spark, source_dir)
+    copies = source.all_copies(SALES)
+    verdicts = batch_verdicts(stage(copies, SALES, source.batches(SALES)), SALES)
+    return batches.issue_resolution(copies.where(F.col("batch_id").isin(loadable(verdicts))))
+
+
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Store, product and date values in the two facts that no dimension row has."""
     return integrity.orphan_keys(open_star(spark, folder))
@@ -80,6 +98,22 @@ def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.calendar_coverage(star.calendar, star.sales)
 
 
+def calendar_label_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar labels that contradict their date, and so put sales into the wrong period."""
+    return integrity.calendar_label_faults(open_star(spark, folder).calendar)
+
+
+def ambiguous_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and product names for which a lookup by name finds more than one."""
+    star, names = open_star(spark, folder), {STORES: "store_name", PRODUCTS: "product_name"}
+    return _for_each(names, lambda e: integrity.shared_names(star.rows(e), e.source_key, names[e]))
+
+
+def unstocked_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that a store has sold but has no stock row for, which stock reports overlook."""
+    return integrity.unstocked_sales(open_star(spark, folder))
+
+
 def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's sales data scored by month under the lenient and the strict policy."""
     return lines.scorecard(open_star(spark, folder).sales)

@@ -9,9 +9,10 @@ from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.combine import key_set
-from tillhouse.operators.large_groups import min_of, over_earlier_rows, sum_of
+from tillhouse.operators.large_groups import min_of, over_earlier_rows, row_count
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.joins import in_listed_stores, within_calendar
+from tillhouse.session import checkpointed
 
 
 def scorecard(sales: DataFrame) -> DataFrame:
@@ -76,12 +77,12 @@ def double_posted_lines(sales: DataFrame) -> DataFrame:
     values = SALES.attribute_names
     lines = sales.where(~is_blank("receipt")).withColumn("fingerprint", F.xxhash64(*values))
     repeated = lines.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = lines.join(key_set(repeated), "fingerprint", "left_semi")
+    suspects = checkpointed(lines.join(key_set(repeated), "fingerprint", "left_semi"))
     ranked = over_earlier_rows(
         suspects,
         group=["fingerprint", *values],
         order=["sale_id"],
-        earlier=sum_of(F.lit(1)),
+        earlier=row_count(),
         original_sale_id=min_of("sale_id"),
     )
     return ranked.where(F.col("earlier") > 0).select(

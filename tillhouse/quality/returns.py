@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.entities import SHELF
 from tillhouse.functions.keys import hash_bucket
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.combine import key_set
+from tillhouse.session import checkpointed, shuffle_partitions
 
-_PAIR = ["store_id", "product_id"]
 # Returns that agree in the first four have the same match. The salt divides a mass of them.
-_CLAIM = [*_PAIR, "return_date", "returned_units", "salt"]
+_CLAIM = [*SHELF, "return_date", "returned_units", "salt"]
 
 
 def match_returns(sales: DataFrame, within_days: int = 30) -> DataFrame:
@@ -23,23 +24,27 @@ def match_returns(sales: DataFrame, within_days: int = 30) -> DataFrame:
     """
     returns = sales.where(F.col("units_sold") < 0).select(
         F.col("sale_id").alias("return_sale_id"),
-        *_PAIR,
+        *SHELF,
         F.col("sale_date").alias("return_date"),
         (-F.col("units_sold").cast("int")).alias("returned_units"),
         hash_bucket("sale_id", shuffle_partitions(sales.sparkSession)).alias("salt"),
     )
-    claims = returns.select(_CLAIM).dropna().distinct()
+    claims = checkpointed(returns.select(_CLAIM).dropna().distinct())
     covered_days = F.sequence(F.date_sub("return_date", within_days), "return_date")
     probes = claims.select(
         "*", F.explode(covered_days).alias("sale_date"), F.col("returned_units").alias("units_sold")
     )
+    # Most sales are nowhere near a return. A hash of pair and stretch of time filters them out.
+    stretch = F.floor(F.unix_date("sale_date") / (within_days + 1))
+    vicinity = F.xxhash64(*SHELF, stretch).alias("vicinity")
     offers = (
         sales.where(F.col("units_sold") > 0)
-        .join(claims, _PAIR, "left_semi")
-        .groupBy(*_PAIR, "sale_date", "units_sold")
+        .select("*", vicinity)
+        .join(key_set(probes.select(vicinity).distinct()), "vicinity", "left_semi")
+        .groupBy(*SHELF, "sale_date", "units_sold")
         .agg(F.max("sale_id").alias("sale_id"))
     )
-    large_enough = Window.partitionBy(*_PAIR, "sale_date").orderBy(F.desc("units_sold"))
+    large_enough = Window.partitionBy(*SHELF, "sale_date").orderBy(F.desc("units_sold"))
     matches = (
         probes.unionByName(offers, allowMissingColumns=True)
         .withColumn("best_of_day", F.max("sale_id").over(large_enough))

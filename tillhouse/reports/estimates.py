@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tillhouse.entities import SALES
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.text import group_label
+from tillhouse.operators.quantiles import estimated_quantiles
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.receipts import baskets
 
 # 2^14 registers: 16 KB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1_000
 # A frequent-items sketch miscounts by at most this many times the rows per counter.
 _MISCOUNT_FACTOR = 3.5
 
@@ -51,13 +50,12 @@ def basket_quantiles(
 ) -> DataFrame:
     """Quantiles of basket value across the chain per month, each the value of a real basket."""
     dated = sales.dropna(subset="sale_date").withColumn("month", month_start("sale_date"))
-    quantiles = F.percentile_approx("turnover", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    values = baskets(dated, products, within=["month"])
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
     return (
-        baskets(dated, products, within=["month"])
-        .groupBy("month")
-        .agg(F.count("*").alias("baskets"), quantiles.alias("basket_value"))
-        .withColumn("percent", F.lit(list(percents)))
-        .select("month", "baskets", F.inline(F.arrays_zip("percent", "basket_value")))
+        estimated_quantiles(values, "month", "turnover", percents)
+        .select("*", F.explode(by_percent).alias("percent", "basket_value"))
+        .withColumnRenamed("count", "baskets")
         .select(month_label("month").alias("sale_month"), "percent", "baskets", "basket_value")
     )
 

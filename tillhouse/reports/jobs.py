@@ -4,14 +4,17 @@ A ``folder`` is either a loaded warehouse or a source folder, whose first copies
 reported on directly. Reports that compare successive copies take a ``source_dir``.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.entities import INVENTORY, PRODUCTS, SALES
+from tillhouse.functions.text import group_label
 from tillhouse.operators.versions import latest_versions
 from tillhouse.plans.warehouse import Warehouse, open_star
 from tillhouse.reports import estimates, periods, products, receipts, stock, stores
+from tillhouse.reports.joins import GRAINS
 from tillhouse.sources.copies import Source
 
 LAST_DAY_OF_HISTORY = date(2022, 12, 31)
@@ -71,6 +74,24 @@ def turnover_cost_by_period(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_breakdown(
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("category",),
+    grains: Sequence[str] = GRAINS,
+) -> DataFrame:
+    """Units, turnover and cost per period by any of store_id, product_id and product attributes."""
+    star = open_star(spark, folder)
+    return periods.sales_report(
+        star.sales,
+        star.calendar,
+        star.products.withColumn("category", group_label("category")),
+        measures=["units", "turnover", "goods_cost"],
+        grains=grains,
+        by=by,
+    )
+
+
 def average_period_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's mean turnover per year, month, week and day in which it sold."""
     star = open_star(spark, folder)

@@ -11,8 +11,6 @@ from tillhouse.functions.text import text_equals
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.joins import GRAINS, with_calendar, with_money, with_periods, year_label
 
-_MEASURED_COLUMNS = {"units": "units_sold", "turnover": "turnover", "goods_cost": "goods_cost"}
-
 
 def of_store(sales: DataFrame, store_id: int) -> DataFrame:
     return sales.where(F.col("store_id") == store_id)
@@ -46,16 +44,24 @@ def sales_report(
 ) -> DataFrame:
     """Sums of 'units', 'turnover' or 'goods_cost' per grain, period and the ``by`` columns.
 
-    Money and product attributes need ``products``, which also drops unlisted products' lines.
+    ``by`` may hold ``store_id``, ``product_id`` and product attributes. Attributes and money need
+    ``products``, which also drops the lines of unlisted products.
+
+    Lines are summed per day first, and a store and product's days are then brought together, so
+    no shuffle carries a row once per grain. Prices come last: whole numbers sum faster.
     """
-    lines = fill_defaults(sales, SALES)
+    needed = {*by} if products is None else {*by, "product_id"}
+    ids = [name for name in ("store_id", "product_id") if name in needed]
+    units = F.sum("units_sold").alias("units_sold")
+    daily = fill_defaults(sales, SALES).groupBy("sale_date", *ids).agg(units)
+    dated = with_periods(daily.repartition(*ids) if ids else daily, calendar, grains)
+    report = dated.groupBy("grain", "period", *ids).agg(units)
     if products is not None:
-        lines = with_money(lines, products)
-    return (
-        with_periods(lines, calendar, grains)
-        .groupBy("grain", "period", *by)
-        .agg(*(F.sum(_MEASURED_COLUMNS[measure]).alias(measure) for measure in measures))
-    )
+        report = with_money(report, products)
+    report = report.withColumnRenamed("units_sold", "units")
+    if set(by).issuperset(ids):
+        return report.select("grain", "period", *by, *measures)
+    return report.groupBy("grain", "period", *by).agg(*(F.sum(m).alias(m) for m in measures))
 
 
 def average_period_turnover(

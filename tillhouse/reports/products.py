@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numbers import MONEY, amount, or_zero, ratio, total
 from tillhouse.functions.text import group_label
-from tillhouse.operators.large_groups import over_earlier_rows, sum_of
+from tillhouse.operators.large_groups import over_earlier_rows, row_count, sum_of
 from tillhouse.operators.versions import first_per_key
 from tillhouse.reports.joins import in_listed_stores, with_money
 
@@ -57,7 +57,7 @@ def abc_classes(
         earned,
         group=[],
         order=[F.desc("turnover"), "product_id"],
-        ahead=sum_of(F.lit(1)),
+        ahead=row_count(),
         gain_ahead=sum_of("gain"),
     )
     whole, ahead = F.col("all_gain"), F.col("gain_ahead")
@@ -104,7 +104,8 @@ def margin_breakdown(sales: DataFrame, stores: DataFrame, products: DataFrame) -
 def price_changes(products: DataFrame, later_copies: DataFrame) -> DataFrame:
     """Each product's price from each ``day`` on which it was copied; null for its first price."""
     copied = later_copies.dropna(subset="product_id").withColumn("day", F.to_date("copied_at"))
-    last_of_day = first_per_key(copied, ["product_id", "day"], [F.desc("copied_at"), F.desc("row_no")])
+    latest_first = [F.desc("copied_at"), F.desc("row_no")]
+    last_of_day = first_per_key(copied, ["product_id", "day"], latest_first)
     return products.unionByName(last_of_day, allowMissingColumns=True).select(
         "product_id", "day", or_zero("unit_price").alias("unit_price")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES
 from tillhouse.functions.numbers import ratio, total
-from tillhouse.operators.large_groups import over_earlier_rows, over_whole_group, sum_of
+from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.joins import in_listed_stores, with_money
 
@@ -68,22 +68,12 @@ def basket_value_percentiles(
     products: DataFrame,
     percents: Sequence[int] = (25, 50, 75, 99),
 ) -> DataFrame:
-    """Exact percentiles of basket value per store, without interpolation.
-
-    Spark's own exact percentile holds a store's values in one task's memory. This counts the
-    baskets below each distinct value instead, which a large store does over many tasks.
-    """
-    values = (
-        baskets(in_listed_stores(sales, stores), products, within=["store_id"])
-        .groupBy("store_id", "turnover")
-        .agg(F.count("*").alias("equal"))
-    )
-    placed = over_earlier_rows(values, ["store_id"], ["turnover"], below=sum_of("equal"))
-    sized = over_whole_group(placed, ["store_id"], "turnover", baskets=sum_of("equal"))
-    percentiles = [
-        F.max(F.when(F.col("below") * 100 < F.col("baskets") * p, F.col("turnover"))).alias(f"p{p}")
-        for p in percents
-    ]
-    return sized.groupBy("store_id", "baskets").agg(
-        *percentiles, F.max("turnover").alias("max_value")
+    """Exact percentiles of basket value per store, without interpolation, and the maximum."""
+    values = baskets(sales, products, within=["store_id"])
+    names = [*(f"p{percent}" for percent in percents), "max_value"]
+    spread = exact_quantiles(values, "store_id", "turnover", [*percents, 100])
+    return in_listed_stores(spread, stores).select(
+        "store_id",
+        F.col("count").alias("baskets"),
+        *(F.col("quantiles")[at].alias(name) for at, name in enumerate(names)),
     )

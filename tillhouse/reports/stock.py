@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Batch
+from tillhouse.entities import SHELF, Batch
 from tillhouse.functions.numbers import amount, or_zero, ratio, total
 from tillhouse.functions.text import folded, text_equals
 from tillhouse.operators.large_groups import max_of, over_earlier_rows, sum_of
@@ -14,8 +14,6 @@ from tillhouse.operators.versions import latest_versions
 from tillhouse.reports.joins import in_listed_stores, inventory_star
 from tillhouse.sources.literal import literal_rows
 
-PAIR = ["store_id", "product_id"]
-
 
 def stock_lookup(
     inventory: DataFrame, stores: DataFrame, products: DataFrame, store_name: str, product_name: str
@@ -24,7 +22,7 @@ def stock_lookup(
     return (
         inventory_star(inventory, stores, products)
         .where(text_equals("store_name", store_name) & text_equals("product_name", product_name))
-        .select("inventory_id", *PAIR, F.col("in_stock").cast("int"))
+        .select("inventory_id", *SHELF, F.col("in_stock").cast("int"))
     )
 
 
@@ -40,19 +38,19 @@ def stock_report(inventory: DataFrame, stores: DataFrame, products: DataFrame) -
         inventory_star(inventory, stores, products)
         .groupingSets([store + product, store, product], *store, *product)
         .agg(F.sum("in_stock").alias("in_stock"))
-        .select(breakdown.alias("breakdown"), *PAIR, "store_name", "product_name", "in_stock")
+        .select(breakdown.alias("breakdown"), *SHELF, "store_name", "product_name", "in_stock")
     )
 
 
 def _stock_and_demand(inventory: DataFrame, sales: DataFrame, until: date, days: int) -> DataFrame:
     """Each stocked pair's ``in_stock``, and its ``recent_units`` in the days ending ``until``."""
-    stock = inventory.dropna(subset=PAIR).groupBy(PAIR).agg(total("in_stock").alias("in_stock"))
+    stock = inventory.dropna(subset=SHELF).groupBy(SHELF).agg(total("in_stock").alias("in_stock"))
     demand = (
         sales.where(F.col("sale_date").between(until - timedelta(days - 1), until))
-        .groupBy(PAIR)
+        .groupBy(SHELF)
         .agg(total("units_sold").alias("recent_units"))
     )
-    return stock.join(demand, PAIR, "left").fillna({"recent_units": 0})
+    return stock.join(demand, SHELF, "left").fillna({"recent_units": 0})
 
 
 def stock_cover(
@@ -71,7 +69,7 @@ def stock_cover(
         in_listed_stores(_stock_and_demand(inventory, sales, until, days), stores)
         .join(products, "product_id")
         .select(
-            *PAIR,
+            *SHELF,
             "in_stock",
             amount("in_stock", "unit_cost").alias("stock_value"),
             "recent_units",
@@ -137,29 +135,29 @@ def stock_movements(copies: DataFrame, batches: Sequence[Batch], sales: DataFram
     )
     counts = (
         latest_versions(copies, "batch_id", "inventory_id")
-        .dropna(subset=[*PAIR, "in_stock"])
-        .join(count_days, "batch_id")
-        .select(*PAIR, "day", "batch_id", "in_stock")
+        .dropna(subset=[*SHELF, "in_stock"])
+        .join(F.broadcast(count_days), "batch_id")
+        .select(*SHELF, "day", "batch_id", "in_stock")
     )
-    sold = sales.select(*PAIR, F.col("sale_date").alias("day"), "units_sold").dropna()
+    sold = sales.select(*SHELF, F.col("sale_date").alias("day"), "units_sold").dropna()
     earlier_days = (
-        Window.partitionBy(PAIR)
+        Window.partitionBy(SHELF)
         .orderBy(F.unix_date("day"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
 
     def previous(name: str):
-        return F.lag(name).over(Window.partitionBy(PAIR).orderBy("batch_id"))
+        return F.lag(name).over(Window.partitionBy(SHELF).orderBy("batch_id"))
 
     sold_between = F.when(previous("day") < F.col("day"), F.col("sold") - previous("sold"))
     return (
         counts.unionByName(sold, allowMissingColumns=True)
-        .groupBy(*PAIR, "day", "batch_id")
+        .groupBy(*SHELF, "day", "batch_id")
         .agg(F.sum("in_stock").alias("closing_stock"), F.sum("units_sold").alias("units"))
         .withColumn("sold", or_zero(F.sum("units").over(earlier_days)))
         .dropna(subset="batch_id")
         .select(
-            *PAIR,
+            *SHELF,
             "batch_id",
             previous("batch_id").alias("previous_batch"),
             previous("closing_stock").alias("opening_stock"),

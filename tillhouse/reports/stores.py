@@ -7,6 +7,7 @@ from tillhouse.functions.dates import month_label, month_start, week_start
 from tillhouse.functions.numbers import or_zero, ratio, total
 from tillhouse.operators.large_groups import over_whole_group, sum_of
 from tillhouse.reports.joins import in_listed_stores, with_money, within_calendar
+from tillhouse.session import checkpointed
 
 
 def same_store_growth(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def same_store_growth(sales: DataFrame, stores: DataFrame, products: DataFrame)
     )
     month_number = F.year("month") * 12 + F.month("month")
     year_before = Window.partitionBy("store_id").orderBy(month_number).rangeBetween(-12, -12)
-    comparable = (
+    comparable = checkpointed(
         in_listed_stores(monthly, stores)
         .withColumn("prior_turnover", F.max("turnover").over(year_before))
         .dropna(subset="prior_turnover")

@@ -95,10 +95,15 @@ class Source(Star):
         pattern = f"{self.folder}/{{{entity.batch_table}.parquet}}"
         return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(pattern)
 
+    @property
+    def register(self) -> DataFrame:
+        """One row per later load: its ``batch_id``, ``entity`` and ``started_at``."""
+        return self._read(_REGISTER, _REGISTER_SCHEMA)
+
     def registered_batches(self, entity: Entity) -> list[Batch]:
-        """The entity's later loads, oldest first. The register has one row per load."""
-        register = self._read(_REGISTER, _REGISTER_SCHEMA).where(F.col("entity") == entity.name)
-        return sorted(Batch(row.batch_id, row.started_at) for row in register.collect())
+        """The entity's later loads, oldest first."""
+        loads = self.register.where(F.col("entity") == entity.name)
+        return sorted(Batch(row.batch_id, row.started_at) for row in loads.collect())
 
     def batches(self, entity: Entity) -> list[Batch]:
         """The first copy and then the registered loads."""

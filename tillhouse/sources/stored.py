@@ -56,7 +56,9 @@ class StoredTable:
     with the change or not at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.entities import INVENTORY, SALES
+from tillhouse.entities import INVENTORY, SALES, SHELF
 from tillhouse.functions.numbers import total
 from tillhouse.operators.combine import key_set, union_all
 from tillhouse.operators.large_groups import max_of, over_earlier_rows
 from tillhouse.operators.upsert import matched_rows
-from tillhouse.operators.versions import VERSION_ORDER, latest_versions
+from tillhouse.operators.versions import VERSION_ORDER, first_per_key, overlay
 from tillhouse.plans.incremental import CurrentRows
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.reports.stock import PAIR
+from tillhouse.session import checkpointed
 from tillhouse.sources.copies import Source
 from tillhouse.streaming.feed_job import FeedJob
 
@@ -65,14 +65,10 @@ class StockoutAlerts(FeedJob):
         arrival = F.lit(self._history.version + 1)
         self._history.overwrite_partitions(counts.withColumn("arrival", arrival))
 
-        opening = self.source.first_copy(INVENTORY).dropna(subset="in_stock")
         latest = matched_rows(self._latest.read(), counts, _KEY)
         late_ids = key_set(self._ids_out_of_order(counts, latest))
-        known = [counts, latest_versions(matched_rows(opening, counts, _KEY).unionByName(latest), _KEY)]
-        if not late_ids.isEmpty():
-            history = opening.unionByName(self._history.read().drop("arrival"))
-            known.append(matched_rows(history, late_ids, _KEY))
-        found = zero_crossings(union_all(known).distinct()).select(self._alerts.columns)
+        known = counts.unionByName(self._earlier_counts(counts, latest, late_ids))
+        found = zero_crossings(known.distinct()).select(self._alerts.columns)
 
         open_batches = [batch for batch in self._alerts.partitions if int(batch) >= first_batch]
         standing = self._alerts.read(open_batches).join(late_ids, _KEY, "left_anti")
@@ -83,29 +79,48 @@ class StockoutAlerts(FeedJob):
     @staticmethod
     def _ids_out_of_order(counts: DataFrame, latest: DataFrame) -> DataFrame:
         version = F.struct(*VERSION_ORDER)
-        reached = latest.select(_KEY, version.alias("reached"))
-        return counts.join(reached, _KEY).where(version < F.col("reached")).select(_KEY).distinct()
+        return (
+            first_per_key(counts, [_KEY], VERSION_ORDER)
+            .join(latest.select(_KEY, version.alias("reached")), _KEY)
+            .where(version < F.col("reached"))
+            .select(_KEY)
+        )
+
+    def _earlier_counts(
+        self, counts: DataFrame, latest: DataFrame, late_ids: DataFrame
+    ) -> DataFrame:
+        """The last known count of each arriving row, and all counts of those with a late one."""
+        opening = self.source.first_copy(INVENTORY).dropna(subset="in_stock")
+        last_known = overlay(matched_rows(opening, counts, _KEY), latest, _KEY)
+        if late_ids.isEmpty():
+            return last_known
+        history = opening.unionByName(self._history.read().drop("arrival"))
+        return last_known.unionByName(history.join(late_ids, _KEY, "left_semi"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
 
-def stock_positions(counts: DataFrame, sales: DataFrame) -> DataFrame:
-    """Per store and product, the counted stock less the sales from the day of the count on."""
+def stock_positions(
+    counts: DataFrame, sales: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """Per store and product, or ``only`` some: the count less the sales from its day on."""
     count_date = F.to_date("copied_at")
     counted = (
-        counts.dropna(subset=PAIR)
-        .groupBy(PAIR)
+        counts.dropna(subset=SHELF)
+        .groupBy(SHELF)
         .agg(F.max(count_date).alias("count_date"), total("in_stock").alias("counted_stock"))
     )
+    if only is not None:
+        counted = counted.join(only, SHELF, "left_semi")
     daily = (
-        sales.where(F.col("sale_date") >= counts.agg(F.min(count_date)).scalar())
-        .groupBy(*PAIR, "sale_date")
+        sales.where(F.col("sale_date") >= counted.agg(F.min("count_date")).scalar())
+        .groupBy(*SHELF, "sale_date")
         .agg(F.sum("units_sold").alias("units"))
     )
     since_count = F.when(F.col("sale_date") >= F.col("count_date"), F.col("units"))
     return (
-        counted.join(daily, PAIR, "left")
+        counted.join(daily, SHELF, "left")
         .groupBy(counted.columns)
         .agg(total(since_count).alias("sold_since"))
         .withColumn("on_hand", F.col("counted_stock") - F.col("sold_since"))
@@ -150,9 +165,9 @@ class StockPosition(FeedJob):
         if any(change is None for change in changes):
             self._positions.overwrite(stock_positions(counts, sales), revisions)
             return
-        affected = union_all(change.select(PAIR) for change in changes).distinct()
-        fresh = stock_positions(*(rows.join(affected, PAIR, "left_semi") for rows in (counts, sales)))
-        unaffected = self._positions.read().join(affected, PAIR, "left_anti")
+        affected = checkpointed(union_all(change.select(SHELF) for change in changes).distinct())
+        fresh = stock_positions(counts, sales, only=affected)
+        unaffected = self._positions.read().join(affected, SHELF, "left_anti")
         self._positions.overwrite(unaffected.unionByName(fresh).hint("rebalance"), revisions)
 
     def result(self) -> DataFrame:
