@@ -35,6 +35,10 @@ class _Maker:
         minutes = self.pick([0, 5, 7.5, 10, 24 * 60 - 0.01])
         return datetime(2023, 1, 1) + timedelta(days=self.random.randrange(45), minutes=minutes)
 
+    def start_of(self, batch_id: int) -> datetime:
+        """A time around the start of February that does not rise with the batch number."""
+        return datetime(2023, 2, 1) + timedelta(hours=5 * batch_id * (-1) ** batch_id)
+
     def money(self) -> Decimal | None:
         usual = Decimal(self.random.randrange(1, 8) * 125) / 100
         return self.maybe(usual, Decimal(0), Decimal("-3.10"), Decimal("9999999999999999.99"))
@@ -117,7 +121,7 @@ class _Maker:
         for name, rows in zip(names, [*plans, sound(), sound()], strict=True):
             batch_id = next(self.batch_ids)
             if name:
-                self.register.append((batch_id, name, self.moment()))
+                self.register.append((batch_id, name, self.start_of(batch_id)))
             batch = [(next(row_numbers), batch_id, self.moment(), *row) for row in rows]
             copies += batch + (batch[:5] * 2 if rows is resent or not name else [])
         self.random.shuffle(copies)

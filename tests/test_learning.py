@@ -32,7 +32,7 @@ def test_forecasts_come_with_exact_actuals_and_baselines(spark, folder):
     expected = f"""{PURCHASES}
         SELECT store_id, monday::DATE,
             coalesce(sum(units_sold) FILTER (date_trunc('week', sale_date) = monday), 0),
-            coalesce(sum(units_sold) FILTER (sale_date BETWEEN '2022-09-05' AND '2022-10-30'), 0) / 8
+            sum(if(sale_date BETWEEN '2022-09-05' AND '2022-10-30', units_sold, 0)) / 8
         FROM purchases, range(DATE '2022-10-31', DATE '2022-12-26', INTERVAL 7 DAY) weeks (monday)
         GROUP BY ALL HAVING bool_or(sale_date BETWEEN '2021-01-04' AND '2022-10-30') ORDER BY ALL"""
     found = rows_of(jobs.forecast_weekly_units(spark, folder))

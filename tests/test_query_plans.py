@@ -29,6 +29,7 @@ def flooded(sample, configure) -> DataFrame:
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
         }
     )
     return sample.sales.repartition(8).selectExpr(

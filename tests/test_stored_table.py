@@ -79,11 +79,12 @@ def test_dropping_a_partition_removes_the_files_written_in_this_run(table, tmp_p
 def test_files_of_an_earlier_run_are_listed_as_unused_but_kept(table, reopen, rows, tmp_path):
     earlier_files, earlier_paths = data_files(tmp_path), table.paths()
     later_run = reopen()
-    later_run.overwrite(rows(("horn", 1)))
+    later_run.overwrite_partitions(rows(("horn", 1)))
+    assert later_run.unused_paths() == earlier_paths[:1]
     later_run.reset()
     assert later_run.read().count() == 0
     assert data_files(tmp_path) == earlier_files
-    assert later_run.unused_paths() == earlier_paths
+    assert later_run.unused_paths() == [str(Path(earlier_paths[0]).parent)]
 
 
 def test_only_a_reset_changes_the_schema(spark, table, tmp_path):

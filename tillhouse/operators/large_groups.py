@@ -68,11 +68,12 @@ def over_earlier_rows(
     """``rows`` with each named fold taken over the rows before it in its group.
 
     For a group's first row a sum is 0, and a minimum or maximum is null. The rows are cut into
-    even slices along group and order, so a large group spreads over many tasks.
+    even slices along group and order, so a large group spreads over many tasks. Without group
+    columns all rows are one group.
     """
-    sliced = checkpointed(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    marks = {"_slice": F.spark_partition_id(), "_everything": F.lit(True)}
+    sliced = checkpointed(rows.repartitionByRange(*group, *order).withColumns(marks))
+    group = group or ["_everything"]
     piece = ["_slice", *group]
     before = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(*before)

@@ -1,6 +1,7 @@
 """The load audit: when each batch started, and how it ended."""
 
 import json
+import re
 import uuid
 from datetime import UTC, datetime
 
@@ -16,6 +17,7 @@ INTERRUPTED = "interrupted"
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
+_FINAL_EVENT = re.compile(rf"(?P<batch_id>\d+)-({SUCCEEDED}|{FAILED})-")
 _COUNTS = ("source_rows", "inserted", "updated", "flagged")
 _SCHEMA = (
     "entity string, batch_id bigint, status string, source_rows bigint, inserted bigint, "
@@ -71,7 +73,9 @@ class LoadAudit:
         )
 
     def finished_batches(self, entity: Entity) -> set[int]:
-        return {row.batch_id for row in self.outcomes(entity).select("batch_id").collect()}
+        """The batches that are over. The files' names tell, so this needs no Spark job."""
+        events = map(_FINAL_EVENT.match, self._folder.names(self._chapter(entity)))
+        return {int(event["batch_id"]) for event in events if event}
 
     def _chapter(self, entity: Entity, ahead: int = 0) -> str:
         """The folder of the entity's events; starting over opens the next."""

@@ -30,11 +30,13 @@ from tillhouse.plans import dimensions, loading, recovery
 from tillhouse.plans.incremental import CurrentRows
 from tillhouse.plans.loading import EntityLoad, Policy, load_entities, usual_policy
 from tillhouse.plans.monthly import MONTH, MonthlyFact, monthly_units_summary
+from tillhouse.plans.published import KEY_RANGE
 from tillhouse.plans.warehouse import Warehouse, open_star
 from tillhouse.reports.joins import inventory_star, sales_star
 from tillhouse.reports.receipts import turnover_summary
+from tillhouse.session import side_by_side
 from tillhouse.sources.copies import Source
-from tillhouse.sources.database import DatabaseTable, read_database_table
+from tillhouse.sources.database import DatabaseTable, read_database_table, write_database_table
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
 
@@ -241,7 +243,16 @@ def load_database_table(
 
 def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     """All current rows of a stored table, such as dim_calendar or sales_issue_log."""
-    return StoredTable.open(spark, f"{warehouse_dir}/{name}").read()
+    return StoredTable.open(spark, f"{warehouse_dir}/{name}").read().drop(KEY_RANGE)
+
+
+def export_to_database(
+    spark: SparkSession, warehouse_dir: str, name: str, table: DatabaseTable
+) -> DataFrame:
+    """Copy a stored table into a new database table, for tools that speak only SQL."""
+    rows = read_table(spark, warehouse_dir, name)
+    write_database_table(rows, table)
+    return rows
 
 
 def load_audit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -275,8 +286,7 @@ def reset_warehouse(
 ) -> DataFrame:
     """Fill all five tables, make both facts anew and refill the sales; returns their sizes."""
     source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
-    for entity in ENTITIES:
-        loading.adopt_unchecked(source, warehouse, entity)
+    side_by_side(spark, lambda entity: loading.adopt_unchecked(source, warehouse, entity), ENTITIES)
     before = _table_sizes(warehouse)
     for fact in (SALES, INVENTORY):
         warehouse.reset(fact)

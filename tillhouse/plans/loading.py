@@ -2,11 +2,9 @@
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from tillhouse.entities import CALENDAR, FIRST_BATCH, SALES, Batch, Entity
@@ -16,6 +14,7 @@ from tillhouse.operators.validation import Verdict, batch_verdicts
 from tillhouse.plans.audit import FAILED, INTERRUPTED, STARTED, SUCCEEDED
 from tillhouse.plans.logs import strict_checks
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import side_by_side
 from tillhouse.sources.copies import Source
 
 logger = logging.getLogger(__name__)
@@ -99,6 +98,7 @@ class EntityLoad:
 
     def steps(self, copies: DataFrame, batches: Sequence[Batch]) -> Iterator[Step]:
         """The same as :meth:`run`, pausing after every step so that the caller can stop."""
+        self.warehouse.create(self.entity)
         finished = self.warehouse.audit.finished_batches(self.entity)
         pending = sorted(batch for batch in batches if batch.batch_id not in finished)
         unfinished = {batch.batch_id for batch in pending}
@@ -192,13 +192,11 @@ def load_entities(source: Source, warehouse: Warehouse, policies: Mapping[Entity
     Facts refer to source ids, so no entity waits for another and they load side by side.
     """
 
-    @inheritable_thread_target(source.spark)
     def load(entity: Entity) -> None:
         entity_load = EntityLoad(warehouse, entity, policies[entity])
         entity_load.run(source.all_copies(entity), source.batches(entity))
 
-    with ThreadPoolExecutor(len(policies)) as threads:
-        list(threads.map(load, policies))
+    side_by_side(source.spark, load, policies)
 
 
 def adopt_unchecked(source: Source, warehouse: Warehouse, entity: Entity) -> None:
@@ -206,8 +204,11 @@ def adopt_unchecked(source: Source, warehouse: Warehouse, entity: Entity) -> Non
 
     This takes over history that predates the rules which later batches must meet.
     """
-    published = warehouse.published(entity)
-    if published.table.partitions:
+    audit, batch_id = warehouse.audit, FIRST_BATCH.batch_id
+    if audit.finished_batches(entity):
         return
+    warehouse.create(entity)
+    audit.record(entity, batch_id, STARTED)
     rows = publishable(stage(source.first_copy(entity), entity, [FIRST_BATCH]), entity)
-    published.upsert(rows, [FIRST_BATCH.batch_id])
+    adopted = warehouse.published(entity).upsert(rows, [batch_id])[batch_id]
+    audit.record(entity, batch_id, SUCCEEDED, source_rows=adopted, inserted=adopted)

@@ -61,6 +61,11 @@ class Warehouse(Star):
         """Whole sale lines that a load held back, each with its first issue."""
         return self.table("sales_quarantine", f"{SALES.staged_schema}, issue string", "row_batch")
 
+    def create(self, entity: Entity) -> None:
+        """Make the entity's published table from its declared schema, unless it exists."""
+        if not (table := self.published(entity).table).version:
+            table.reset()
+
     def reset(self, entity: Entity) -> None:
         """Make the entity's tables anew and empty, so that it loads from scratch, ids from 1."""
         self.audit.start_over(entity)

@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,3 +63,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` computed once and kept in shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Collection) -> None:
+    """Run the action's Spark jobs for all items at once, and raise the first error among them."""
+    with ThreadPoolExecutor(len(items)) as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    for run in runs:
+        run.result()

@@ -48,6 +48,15 @@ def _newest_version(folder: Folder, known: _Version) -> _Version:
     return _Version(**json.loads(folder.read_text(f"{_VERSIONS}/{max(numbers)}.json")))
 
 
+def _unused(writes: dict[str, dict[str, str]], *versions: _Version) -> set[str]:
+    """The folders of these writes that no version needs; a whole write where that is all."""
+    needed = {folder for version in versions for folder in version.folders.values()}
+    unused = set()
+    for write, folders in writes.items():
+        unused |= {write} if needed.isdisjoint(folders.values()) else set(folders.values()) - needed
+    return unused
+
+
 class StoredTable:
     """A table with a declared schema, optionally divided by one column.
 
@@ -65,7 +74,7 @@ class StoredTable:
         self._struct = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
         self._known = _Version()
-        self._written_here: set[str] = set()
+        self._written_here: dict[str, dict[str, str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -105,10 +114,9 @@ class StoredTable:
         return [f"{self._folder.path}/{folders[partition]}" for partition in sorted(wanted)]
 
     def unused_paths(self) -> list[str]:
-        """Folders left by earlier runs that hold no current rows, for a retention job."""
-        writes = [name for name in self._folder.names() if name.startswith("write=")]
-        stored = {folder for write in writes for folder in self._folders_in(write).values()}
-        unused = stored - set(self._current().folders.values())
+        """Folders that hold no current rows, for a retention job that runs between loads."""
+        names = [name for name in self._folder.names() if name.startswith("write=")]
+        unused = _unused({name: self._folders_in(name) for name in names}, self._current())
         return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
@@ -133,7 +141,7 @@ class StoredTable:
         """Replace the whole table."""
         base = self._current()
         self._commit(base, self._write(rows, base), note)
-        self._discard_unused(sparing=base)
+        self._discard_unused(base)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition] = (), note: dict | None = None
@@ -141,7 +149,7 @@ class StoredTable:
         """Replace the partitions that ``rows`` fall into, and empty the other ones named."""
         base = self._current()
         self._commit(base, self._without(base, partitions) | self._write(rows, base), note)
-        self._discard_unused(sparing=base)
+        self._discard_unused(base)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Empty the given partitions without touching the others."""
@@ -169,9 +177,8 @@ class StoredTable:
         name = f"write={base.number + 1}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in self._struct])
         typed.write.parquet(f"{self._folder.path}/{name}", partitionBy=self.partition_by)
-        folders = self._folders_in(name)
-        self._written_here.update(folders.values())
-        return folders
+        self._written_here[name] = self._folders_in(name)
+        return self._written_here[name]
 
     def _folders_in(self, write: str) -> dict[str, str]:
         if not self.partition_by:
@@ -185,12 +192,16 @@ class StoredTable:
         self._folder.add_text(f"{_VERSIONS}/{version.number}.json", json.dumps(asdict(version)))
         self._known = version
 
-    def _discard_unused(self, sparing: _Version | None = None) -> None:
+    def _discard_unused(self, *spared: _Version) -> None:
         """Remove what this object wrote and has since replaced; nothing else is ever removed.
 
         An overwrite spares the version before it, which running queries may still be reading.
         """
-        needed = {*self._known.folders.values(), *(sparing.folders.values() if sparing else ())}
-        for folder in self._written_here - needed:
+        unused = _unused(self._written_here, self._known, *spared)
+        for folder in unused:
             self._folder.discard(folder)
-        self._written_here &= needed
+        self._written_here = {
+            write: {value: folder for value, folder in folders.items() if folder not in unused}
+            for write, folders in self._written_here.items()
+            if write not in unused
+        }

@@ -66,7 +66,7 @@ class FeedJob(ABC):
         with _state_on_disk(self.source.spark):
             return writer.start()
 
-    def catch_up(self, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
-        """Process all that has arrived, and return the result."""
-        self.start(bytes_per_trigger=bytes_per_trigger).awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start the stream, wait until it has caught up or is stopped, and return the result."""
+        self.start(every).awaitTermination()
         return self.result()

@@ -1,8 +1,6 @@
-"""Checking sale lines as they arrive.
-
-A row can be sent again at any time, so both jobs keep every ``row_no`` in Spark's state store.
-"""
+"""Checking sale lines as they arrive."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,6 +14,21 @@ MISSING_KEY = "Missing key"
 RECEIPT_TOO_LONG = "Receipt too long"
 
 
+def without_repeats(feed: DataFrame) -> DataFrame:
+    """Each row once. One can be sent again at any time, so the state keeps every ``row_no``.
+
+    Spark shuffles a stream before it drops duplicates, which would send all copies of a row to
+    one task. They are thinned out first, within each block of rows as it is read.
+    """
+
+    def thin_out(blocks):
+        for block in blocks:
+            _, first_places = np.unique(block["row_no"], return_index=True)
+            yield block.take(first_places)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["row_no"])
+
+
 def routed(lines: DataFrame) -> DataFrame:
     """Each line with its first ``issue`` and its ``route``: 'quarantine' with one, or 'staging'."""
     issue = F.coalesce(
@@ -41,7 +54,7 @@ class SalesRouter(FeedJob):
         return f"{self.warehouse.folder}/{self.name}"
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        writer = routed(lines.dropDuplicates(["row_no"])).writeStream
+        writer = routed(without_repeats(lines)).writeStream
         return writer.format("parquet").partitionBy("route").option("path", self.path)
 
     def result(self) -> DataFrame:
@@ -71,7 +84,7 @@ class QualityMonitor(FeedJob):
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         counts = (
             lines.select("row_no", "batch_id", "copied_at", has_issue().alias("has_issue"))
-            .dropDuplicates(["row_no"])
+            .transform(without_repeats)
             .groupBy("batch_id", F.window("copied_at", self.WINDOW, self.SLIDE))
             .agg(F.count("*").alias("lines"), F.count_if("has_issue").alias("flagged"))
             .select("batch_id", F.col("window.start").alias("window_start"), "lines", "flagged")

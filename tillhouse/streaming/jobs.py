@@ -1,7 +1,7 @@
 """Entry points that run each stream over all that has arrived and return its stored result.
 
-Call one again with the same ``warehouse_dir`` to take in only the files added since. To keep a
-stream running, use ``start(every=...)`` on its class.
+Call one again with the same ``warehouse_dir`` to take in only the files added since. With an
+interval such as ``every="1 minute"``, it keeps running until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,42 +14,42 @@ from tillhouse.streaming.stock import StockoutAlerts, StockPosition
 
 
 def stream_route_sales(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Route each sale line to staging or quarantine exactly once, however often it is sent."""
-    return SalesRouter(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
+    return SalesRouter(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).run(every)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Watch the sales feed in sliding windows, alerting where over a tenth of lines are bad."""
-    return QualityMonitor(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
+    return QualityMonitor(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).run(every)
 
 
 def stream_sales_upsert(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a sales fact current from new and corrected lines; the newest version always wins."""
-    return SalesUpsert(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
+    return SalesUpsert(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).run(every)
 
 
 def stream_daily_turnover(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep units and turnover per store and day current, taking back corrected lines."""
-    return DailyTurnover(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
+    return DailyTurnover(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).run(every)
 
 
 def stream_stockout_alerts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow stock counts and report each time a stock row runs out or is replenished."""
-    return StockoutAlerts(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
+    return StockoutAlerts(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).run(every)
 
 
 def stream_stock_position(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Estimate live stock per store and product: the latest count less the sales since."""
-    return StockPosition(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).catch_up()
+    return StockPosition(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).run(every)

@@ -47,7 +47,11 @@ class SalesUpsert(FeedJob):
 
 
 class DailyTurnover(FeedJob):
-    """Lines, units and turnover per store and day; a correction takes back what it replaces."""
+    """Lines, units and turnover per store and day; a correction takes back what it replaces.
+
+    Prices come from the products' first copy. It never changes, so a line is always taken back
+    at the price it was added at.
+    """
 
     name = "daily_turnover"
     entities = (SALES,)
