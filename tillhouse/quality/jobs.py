@@ -39,11 +39,9 @@ def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preview of an upsert: each incoming sale line as new, changed (and where) or unchanged."""
     source = Source(spark, source_dir)
-    return (
-        classify_changes(source.sales, source.later_copies(SALES), "sale_id", SALES.attribute_names)
-        .select("row_no", "batch_id", "sale_id", "outcome", "changed_columns")
-        .distinct()
-    )
+    incoming = source.later_copies(SALES).distinct()
+    classified = classify_changes(source.sales, incoming, "sale_id", SALES.attribute_names)
+    return classified.select("row_no", "batch_id", "sale_id", "outcome", "changed_columns")
 
 
 def profile_sales_batches(spark: SparkSession, source_dir: str) -> DataFrame:
