@@ -23,11 +23,12 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-                f"-Dderby.stream.error.file={os.devnull}"
+                f"-Xmn512m -Dderby.stream.error.file={os.devnull}"
             ),
         },
     )

@@ -78,6 +78,13 @@ def test_a_summary_catches_up_with_changes_that_it_missed(spark, summary, missed
     assert rows_of(summary.table.read()) == [(2, 1, "2021-04", 2, 2 + 10 * missed)]
 
 
+def test_a_summary_is_rebuilt_after_its_rows_are_replaced(spark, summary):
+    summary.merge(literal_rows(spark, [], SALES.batch_schema))
+    summary.rows.replace(literal_rows(spark, [MOVE_TO_MAY], SALES.batch_schema))
+    summary.refresh()
+    assert rows_of(summary.table.read()) == [(2, 1, "2021-05", 1, 7)]
+
+
 def test_an_export_has_a_folder_per_month_and_replaces_the_one_before(spark, warehouse, tmp_path):
     days = [(key, day, *[None] * 6) for key, day in enumerate([MARCH, APRIL])]
     dimensions = {"calendar_days": days, "products": [(1, "Kite", None, None, None)]}

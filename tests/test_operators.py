@@ -118,8 +118,8 @@ def test_the_net_effect_has_the_last_values_and_the_first_stamps(spark):
 
 @pytest.mark.parametrize(("keys", "is_broadcast"), [(10, True), (11, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys, keys, is_broadcast):
-    monkeypatch.setattr(combine, "MAX_BROADCAST_KEYS", 10)
-    joined = spark.range(100).join(combine.key_set(spark.range(keys)), "id", "left_semi")
+    monkeypatch.setattr(combine, "MAX_BROADCAST_NUMBERS", 10)
+    joined = spark.range(100).join(combine.broadcast_if_small(spark.range(keys)), "id", "left_semi")
     joined.explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
     assert joined.count() == keys

@@ -87,7 +87,7 @@ def test_files_of_an_earlier_run_are_listed_as_unused_but_kept(table, reopen, ro
     assert later_run.unused_paths() == [str(Path(earlier_paths[0]).parent)]
 
 
-def test_only_a_reset_changes_the_schema(spark, table, tmp_path):
+def test_another_schema_is_refused_until_the_table_is_made_anew(spark, table, tmp_path):
     widened = StoredTable(spark, str(tmp_path), f"{SCHEMA}, colour string", "shelf")
     with pytest.raises(ValueError, match="another schema"):
         widened.read()
@@ -95,6 +95,14 @@ def test_only_a_reset_changes_the_schema(spark, table, tmp_path):
     assert StoredTable.open(spark, str(tmp_path)).read().columns == ["item", "shelf", "colour"]
 
 
+def test_a_change_based_on_an_outdated_version_is_refused(table, reopen, rows):
+    seen = table.version
+    reopen().drop_partitions([1])
+    with pytest.raises(FileExistsError, match="another job"):
+        table.overwrite_partitions(rows(("horn", 1)), based_on=seen)
+    assert table.partitions == ["2", "3"]
+
+
 def test_opening_a_missing_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable.open(spark, str(tmp_path))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.combine import key_set
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.reports.joins import of_listed_products
 from tillhouse.session import checkpointed
 
@@ -44,7 +44,7 @@ class Baskets:
         # Sizes are counted per hash. A collision can only leave an ordinary basket loose.
         lines = basket_lines(sales).withColumn("hash", F.xxhash64("basket"))
         sizes = lines.groupBy("hash").count()
-        oversized = key_set(sizes.where(F.col("count") > max_packed).select("hash"))
+        oversized = broadcast_if_small(sizes.where(F.col("count") > max_packed).select("hash"))
         has_loose = not oversized.isEmpty()
         packed = (
             of_listed_products(lines.join(oversized, "hash", "left_anti"), products)

@@ -7,7 +7,7 @@ from tillhouse.baskets.contents import Baskets
 from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.large_groups import over_whole_group, row_count
+from tillhouse.operators.large_groups import over_whole_group, row_count, spread_out
 from tillhouse.session import checkpointed
 
 PAIR = ["product_a", "product_b"]
@@ -34,10 +34,12 @@ def _tiled_pairs(members: DataFrame, block_size: int) -> DataFrame:
         .agg(F.collect_list("product_id").alias("products"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_block)))
     )
-    across = blocks.select("basket", "block", "partner", F.col("products").alias("across"))
-    down = blocks.select("basket", "partner", "block", "products")
+    tile = ["basket", "block", "partner"]
+    across = blocks.select(*tile, "products").toDF(*tile, "across")
+    down = blocks.select("basket", "partner", "block", "products").toDF(*tile, "down")
     return (
-        across.join(down.toDF("basket", "block", "partner", "down"), ["basket", "block", "partner"])
+        spread_out(across, *tile)
+        .join(spread_out(down, *tile), tile)
         .select("basket", "down", F.explode("across").alias("product_a"))
         .select("basket", "product_a", F.explode("down").alias("product_b"))
         .where(F.col("product_a") < F.col("product_b"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.baskets.contents import Baskets
 from tillhouse.baskets.pairs import PAIR, frequent_pairs, packed_pairs
-from tillhouse.operators.combine import union_all
+from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.large_groups import over_whole_group, row_count
 from tillhouse.session import checkpointed
 
@@ -87,7 +87,8 @@ def _pruned(level: DataFrame, min_baskets: int) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_baskets: int = 20) -> DataFrame:
     """Every set of two or more products that at least ``min_baskets`` baskets hold in full."""
     pairs = checkpointed(frequent_pairs(baskets, min_baskets))
-    levels = [checkpointed(_grown(_single_products(baskets, checkpointed(_anchored(pairs)))))]
+    links = broadcast_if_small(_anchored(pairs))
+    levels = [checkpointed(_grown(_single_products(baskets, links)))]
     while not levels[-1].where(F.size("options") > 1).isEmpty():
         levels.append(checkpointed(_grown(_pruned(levels[-1], min_baskets))))
 

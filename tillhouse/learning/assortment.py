@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import SHELF
 from tillhouse.learning.demand import purchases
-from tillhouse.operators.large_groups import over_whole_group, row_count
+from tillhouse.operators.large_groups import over_whole_group, row_count, spread_out
 from tillhouse.operators.numbering import number_in_order
 from tillhouse.reports.joins import in_listed_stores, of_listed_products
 from tillhouse.session import checkpointed
@@ -60,7 +60,7 @@ def _widely_sold(assortments: DataFrame, profiles: DataFrame, places: int) -> Da
         assortments.groupBy("store_id")
         .count()
         .withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK))))
-        .repartition("store_id", "start")
+        .transform(spread_out, "store_id", "start")
         .withColumn("rank", F.explode(F.sequence("start", end)))
         .join(ranked, "rank")
         .select(*SHELF, F.lit(0.0).alias("share"))

@@ -105,7 +105,7 @@ def forecast_weekly_units(
             F.date_add(F.lit(first_week), F.col("week") * 7).alias("week_start"),
             F.col("units").alias("actual_units"),
             "baseline_units",
-            (F.col("level") * F.col("index")).alias("forecast_units"),
+            F.round(F.col("level") * F.col("index"), 3).alias("forecast_units"),
         )
         .fillna(0)
     )

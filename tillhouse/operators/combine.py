@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import checkpointed
 
-# 16 MB of keys, and a few times that as a hash table.
-MAX_BROADCAST_KEYS = 2_000_000
+# 16 MB of numbers, and a few times that as a hash table.
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,11 +17,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """A single bigint column, prepared for a semi or anti join with a far larger table.
+def broadcast_if_small(numbers: DataFrame) -> DataFrame:
+    """A table of bigint columns, prepared for a join with a far larger one.
 
     Spark cannot foresee how few rows survive a filter on an aggregate, so it would shuffle the
-    large table just in case. The keys are counted first and broadcast only if they are few.
+    large table just in case. The rows are counted first: few are broadcast, many are sorted.
     """
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    numbers = checkpointed(numbers)
+    is_small = numbers.count() * len(numbers.columns) <= MAX_BROADCAST_NUMBERS
+    return F.broadcast(numbers) if is_small else numbers.hint("merge")

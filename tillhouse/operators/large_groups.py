@@ -96,3 +96,11 @@ def over_earlier_rows(
             for name, fold in folds.items()
         ),
     )
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` over all tasks, for a step that makes many rows of each.
+
+    Spark sizes tasks by their input, and would otherwise give so few rows to a single one.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -51,18 +51,18 @@ class CurrentRows:
         if not self.revision:
             self.replace(latest_versions(arrivals, self._key))
             return
-        changes = self._changes.clustered(self._changes_from(arrivals))
-        self._changes.overwrite(changes, note={"since": self.revision})
+        step = {"since": self.revision}
+        self._changes.overwrite(self._changes.clustered(self._changes_from(arrivals)), step)
         if touched := self._changes.partitions:
             winners = self._changes.read().where(F.col(SIGN) > 0)
             merged = overlay(self._table.read(touched), winners, self._key)
-            self._table.overwrite_partitions(self._table.clustered(merged, self._key))
+            self._table.overwrite_partitions(self._table.clustered(merged, self._key), note=step)
 
     def changes_since(self, revision: int) -> DataFrame | None:
         """The rows that came (``sign`` 1) and went (-1) since; None if that is not on record."""
         if revision == self.revision:
             return self._changes.read([])
-        if revision + 1 == self.revision and self._changes.note.get("since") == revision:
+        if self._table.note == self._changes.note == {"since": revision}:
             return self._changes.read()
         return None
 

@@ -10,6 +10,7 @@ from tillhouse.entities import ROW_ID, Entity
 from tillhouse.functions.keys import hash_bucket, key_range
 from tillhouse.operators.numbering import number_rows, parts_needed
 from tillhouse.operators.upsert import net_effect, new_rows, overwrite_matches
+from tillhouse.session import checkpointed
 from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
 
@@ -42,28 +43,29 @@ class PublishedTable:
         keeps its id. New keys get the next ids, those of earlier batches first. Batches that
         the last step already published are passed over, so repeating a step changes nothing.
         """
-        done = dict(self.table.note.get("inserted", []))
-        inserted = {batch_id: done[batch_id] for batch_id in batch_ids if batch_id in done}
+        version, note = self.table.version, self.table.note
+        done, last_id = dict(note.get("inserted", [])), note.get("last_id", 0)
+        inserted = {batch_id: done.get(batch_id, 0) for batch_id in batch_ids}
         due = [batch_id for batch_id in batch_ids if batch_id not in done]
-        key, last_id = self.entity.key, self.table.note.get("last_id", 0)
+        key = self.entity.key
         incoming = rows.where(F.col("row_batch").isin(due)).withColumns(
             {KEY_RANGE: key_range(F.col(key)), "first_batch": F.col("row_batch")}
         )
         range_sizes = dict(incoming.groupBy(KEY_RANGE).count().collect())
         if not range_sizes:
-            return inserted | dict.fromkeys(due, 0)
-
-        target = self.table.read(range_sizes)
-        new = new_rows(target, incoming, key)
+            return inserted
         if len(due) > 1:
             set_once = ["first_batch", *(stamp for stamp in _STAMPS if stamp not in restamp)]
-            incoming, new = (net_effect(r, key, "row_batch", set_once) for r in (incoming, new))
+            incoming = checkpointed(net_effect(incoming, key, "row_batch", set_once))
+
+        target = self.table.read(range_sizes)
         updated = overwrite_matches(target, incoming, key, [*self.entity.attribute_names, *restamp])
-        added, counts = self._numbered(new, range_sizes, last_id)
-        inserted |= {batch_id: counts[batch_id] for batch_id in due}
+        added, counts = self._numbered(new_rows(target, incoming, key), range_sizes, last_id)
+        inserted.update(counts)
         self.table.overwrite_partitions(
             self.table.clustered(updated, key).union(added.select(updated.columns)),
             note={"inserted": list(inserted.items()), "last_id": last_id + counts.total()},
+            based_on=version,
         )
         return inserted
 

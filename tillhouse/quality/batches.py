@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.sales_rules import first_issue
-from tillhouse.operators.combine import key_set, union_all
+from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.upsert import new_rows
 from tillhouse.operators.versions import first_per_key
 
@@ -95,7 +95,7 @@ def issue_resolution(accepted: DataFrame) -> DataFrame:
     has no issue at all. Only sales that were ever flagged have their versions compared.
     """
     versions = accepted.select("batch_id", "sale_id", first_issue().alias("issue"))
-    ever_flagged = key_set(versions.dropna().select("sale_id").distinct())
+    ever_flagged = broadcast_if_small(versions.dropna().select("sale_id").distinct())
     newest_issue = F.first("issue").over(Window.partitionBy("sale_id").orderBy(F.desc("batch_id")))
     return (
         versions.join(ever_flagged, "sale_id", "left_semi")

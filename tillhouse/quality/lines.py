@@ -8,7 +8,7 @@ from tillhouse.functions import sales_rules
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.combine import key_set
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.operators.large_groups import min_of, over_earlier_rows, row_count
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.joins import in_listed_stores, within_calendar
@@ -52,7 +52,7 @@ def receipt_collisions(sales: DataFrame) -> DataFrame:
     spread = (F.min("store_id") < F.max("store_id")) | (F.min("sale_date") < F.max("sale_date"))
     suspects = lines.groupBy("fingerprint").agg(spread.alias("spread")).where("spread")
     return (
-        lines.join(key_set(suspects.select("fingerprint")), "fingerprint", "left_semi")
+        lines.join(broadcast_if_small(suspects.select("fingerprint")), "fingerprint", "left_semi")
         .groupBy("receipt", "store_id", "sale_date")
         .count()
         .groupBy("receipt")
@@ -77,7 +77,7 @@ def double_posted_lines(sales: DataFrame) -> DataFrame:
     values = SALES.attribute_names
     lines = sales.where(~is_blank("receipt")).withColumn("fingerprint", F.xxhash64(*values))
     repeated = lines.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = checkpointed(lines.join(key_set(repeated), "fingerprint", "left_semi"))
+    suspects = checkpointed(lines.join(broadcast_if_small(repeated), "fingerprint", "left_semi"))
     ranked = over_earlier_rows(
         suspects,
         group=["fingerprint", *values],

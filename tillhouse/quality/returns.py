@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import SHELF
 from tillhouse.functions.keys import hash_bucket
-from tillhouse.operators.combine import key_set
+from tillhouse.operators.combine import broadcast_if_small
 from tillhouse.session import checkpointed, shuffle_partitions
 
 # Returns that agree in the first four have the same match. The salt divides a mass of them.
@@ -40,7 +40,7 @@ def match_returns(sales: DataFrame, within_days: int = 30) -> DataFrame:
     offers = (
         sales.where(F.col("units_sold") > 0)
         .select("*", vicinity)
-        .join(key_set(probes.select(vicinity).distinct()), "vicinity", "left_semi")
+        .join(broadcast_if_small(probes.select(vicinity).distinct()), "vicinity", "left_semi")
         .groupBy(*SHELF, "sale_date", "units_sold")
         .agg(F.max("sale_id").alias("sale_id"))
     )

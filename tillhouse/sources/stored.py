@@ -40,7 +40,7 @@ class _Version:
 
 
 def _newest_version(folder: Folder, known: _Version) -> _Version:
-    if not folder.has(f"{_VERSIONS}/{known.number + 1}.json") and known.number:
+    if known.number and not folder.has(f"{_VERSIONS}/{known.number + 1}.json"):
         return known
     numbers = [int(n.removesuffix(".json")) for n in folder.names(_VERSIONS) if n.endswith(".json")]
     if not numbers:
@@ -138,16 +138,25 @@ class StoredTable:
         return rebalanced.sortWithinPartitions(self.partition_by, *order)
 
     def overwrite(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Replace the whole table."""
-        base = self._current()
+        """Replace the whole table, and with it the schema that it was stored with."""
+        base = _newest_version(self._folder, self._known)
         self._commit(base, self._write(rows, base), note)
         self._discard_unused(base)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition] = (), note: dict | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] = (),
+        note: dict | None = None,
+        based_on: int | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the other ones named."""
+        """Replace the partitions that ``rows`` fall into, and empty the other ones named.
+
+        Rows that are ``based_on`` a version of this table are refused once it has a newer one.
+        """
         base = self._current()
+        if based_on not in (None, base.number):
+            raise FileExistsError(f"{self._folder.path} was changed by another job.")
         self._commit(base, self._without(base, partitions) | self._write(rows, base), note)
         self._discard_unused(base)
 
@@ -165,7 +174,7 @@ class StoredTable:
     def _current(self) -> _Version:
         self._known = _newest_version(self._folder, self._known)
         if self._known.number and self._known.schema != self.schema:
-            raise ValueError(f"{self._folder.path} has another schema; reset it to change that.")
+            raise ValueError(f"{self._folder.path} has another schema; reset or overwrite it.")
         return self._known
 
     @staticmethod

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.entities import INVENTORY, SALES, SHELF
 from tillhouse.functions.numbers import total
-from tillhouse.operators.combine import key_set, union_all
+from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.large_groups import max_of, over_earlier_rows
 from tillhouse.operators.upsert import matched_rows
 from tillhouse.operators.versions import VERSION_ORDER, first_per_key, overlay
@@ -66,7 +66,7 @@ class StockoutAlerts(FeedJob):
         self._history.overwrite_partitions(counts.withColumn("arrival", arrival))
 
         latest = matched_rows(self._latest.read(), counts, _KEY)
-        late_ids = key_set(self._ids_out_of_order(counts, latest))
+        late_ids = broadcast_if_small(self._ids_out_of_order(counts, latest))
         known = counts.unionByName(self._earlier_counts(counts, latest, late_ids))
         found = zero_crossings(known.distinct()).select(self._alerts.columns)
 
