@@ -1,9 +1,10 @@
 """Every job with an exact result equals its plain SQL: on sample, odd and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tillhouse.catalog import JOBS
@@ -46,21 +47,36 @@ PARTLY_FREE = {
 UNSCALABLE = r"EvalPython|CartesianProduct|BroadcastNestedLoopJoin|Window.*\n.*\n?.*SinglePartition"
 
 
+def assert_equals_its_sql(spark: SparkSession, job: str, folder: str, has_rows: bool) -> None:
+    result = JOBS[job](spark, folder)
+    assert not re.search(UNSCALABLE, result._jdf.queryExecution().executedPlan().toString())
+    statement = job
+    if job in PARTLY_FREE:
+        statement, free_column, check_free_column = PARTLY_FREE[job]
+        check_free_column(result)
+        result = result.drop(free_column)
+    expected = run_sql(SQL[statement], folder)
+    assert expected.num_rows or not has_rows
+    assert_same_table(result, expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all selected comparisons in a pool; a tiny Spark job alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    threads, started = ThreadPoolExecutor(6), {}
+    for item in selected:
+        job, tables = item.callspec.params["job"], item.callspec.params["tables"]
+        arguments = spark, job, request.getfixturevalue(tables), tables != "empty_dir"
+        started[job, tables] = threads.submit(assert_equals_its_sql, *arguments)
+    yield started
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("job", [name for name in JOBS if name in SQL or name in PARTLY_FREE])
-def test_job_equals_its_sql(spark, side_by_side, job, sample_dir, odd_dir, empty_dir):
-    def check(folder: str) -> None:
-        result = JOBS[job](spark, folder)
-        assert not re.search(UNSCALABLE, result._jdf.queryExecution().executedPlan().toString())
-        statement = job
-        if job in PARTLY_FREE:
-            statement, free_column, check_free_column = PARTLY_FREE[job]
-            check_free_column(result)
-            result = result.drop(free_column)
-        expected = run_sql(SQL[statement], folder)
-        assert expected.num_rows or folder == empty_dir
-        assert_same_table(result, expected)
-
-    side_by_side(check, [sample_dir, odd_dir, empty_dir])
+def test_job_equals_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 def test_every_statement_belongs_to_a_job():
