@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tillhouse.baskets.contents import Baskets
 from tillhouse.baskets.pairs import affinity, frequent_pairs
 from tillhouse.baskets.sets import frequent_sets
-from tillhouse.sources.literal import literal_rows
+from tillhouse.functions.literals import literal_rows
 
 _draw = random.Random(5)
 CONTENTS = [set(_draw.sample(range(14), _draw.randint(1, 11))) for _ in range(40)]

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, run_sql, sql_rows
+from tillhouse.functions.literals import literal_rows
 from tillhouse.learning import assortment, categories, elasticity, forecast, jobs, segments
 from tillhouse.sources.copies import Source
-from tillhouse.sources.literal import literal_rows
 
 PURCHASES = """
     WITH purchases AS (

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from tests.comparing import rows_of
 from tillhouse.entities import CALENDAR, PRODUCTS, SALES, STORES, Batch, Entity
+from tillhouse.functions.literals import literal_rows
 from tillhouse.plans import loading
 from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.loading import EntityLoad
 from tillhouse.plans.published import PublishedTable
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.literal import literal_rows
 
 DAY = date(2021, 4, 1)
 KITE = (1, "Kite", "Outdoor", "4.00", "10.00")

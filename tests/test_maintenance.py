@@ -8,10 +8,10 @@ import pytest
 from tests.comparing import rows_of, sql_rows
 from tests.tables import write_source
 from tillhouse.entities import SALES
+from tillhouse.functions.literals import literal_rows
 from tillhouse.plans import jobs
 from tillhouse.plans.monthly import MonthlyFact, monthly_units_summary
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.literal import literal_rows
 
 MARCH, APRIL, MAY = (date(2021, month, 15) for month in (3, 4, 5))
 COPIED = datetime(2023, 2, 1)

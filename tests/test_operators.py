@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tillhouse.functions.keys import hash_bucket
+from tillhouse.functions.literals import literal_rows
 from tillhouse.operators import combine
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.large_groups import (
@@ -22,7 +23,6 @@ from tillhouse.operators.large_groups import (
 )
 from tillhouse.operators.numbering import MAX_PARTS, number_in_order, number_rows, parts_needed
 from tillhouse.operators.upsert import net_effect, new_rows, overwrite_matches
-from tillhouse.sources.literal import literal_rows
 
 
 @pytest.fixture

@@ -1,6 +1,6 @@
 """Reports from a loaded warehouse, on a shop small enough to check by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -84,6 +84,20 @@ def test_published_number_labels_are_no_faults(spark, loaded):
     assert JOBS["calendar_label_faults"](spark, loaded).count() == 0
 
 
+def test_reconciling_finds_what_the_warehouse_has_not_taken_in(spark, loaded, tmp_path):
+    renamed, added = (2, "Quay Toys", "Northport", "Downtown"), (6, "New Toys", "Southby", "Mall")
+    later = [(row_no, 4, datetime(2023, 1, 8), *row) for row_no, row in enumerate([renamed, added])]
+    source_dir = write_source(tmp_path, **SHOP, store_batches=later)
+    assert rows_of(JOBS["reconcile_warehouse"](spark, source_dir, loaded)) == [
+        ("calendar", 0, 5, 0, 0),
+        ("inventory", 0, 3, 0, 0),
+        ("products", 0, 3, 0, 0),
+        ("sales", 0, 9, 0, 0),
+        ("stores", 0, 2, 0, 0),
+        ("stores", 4, 2, 1, 1),
+    ]
+
+
 def test_the_command_line_prints_a_report(loaded, capsys):
     cli.main(["units_store_month", loaded, "--store-id", "3", "--year", "2022"])
     assert "|1    |" in capsys.readouterr().out

@@ -7,8 +7,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tillhouse.functions.literals import literal_rows
 from tillhouse.sources.files import Folder
-from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
 
 SCHEMA = "item string, shelf bigint"

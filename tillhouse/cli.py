@@ -8,30 +8,43 @@ from datetime import date, datetime
 from typing import get_args, get_origin
 
 from tillhouse.catalog import JOBS
-from tillhouse.entities import Entity, entity_named
-from tillhouse.plans.loading import Policy, sales_policy_named
+from tillhouse.entities import ENTITIES, Entity
+from tillhouse.plans.loading import SALES_POLICIES, Policy
 from tillhouse.session import build_session
 from tillhouse.sources.database import DatabaseTable
 
 _FROM_TEXT = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    Entity: entity_named,
-    Policy: sales_policy_named,
     DatabaseTable: DatabaseTable.from_file,
 }
+_CHOSEN_BY_NAME = {Entity: ENTITIES, Policy: SALES_POLICIES}
+
+
+def _choice_settings(options: Sequence[Entity | Policy]) -> dict:
+    by_name = {option.name: option for option in options}
+
+    def choose(name: str) -> Entity | Policy:
+        if name not in by_name:
+            raise argparse.ArgumentTypeError(f"{name!r} is not one of {', '.join(by_name)}")
+        return by_name[name]
+
+    return {"type": choose, "metavar": "|".join(by_name)}
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     settings = {"type": _FROM_TEXT.get(kind, kind)}
+    if kind in _CHOSEN_BY_NAME:
+        settings = _choice_settings(_CHOSEN_BY_NAME[kind])
     if get_origin(parameter.annotation) is Sequence:
         settings["nargs"] = "*"
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **settings)
     else:
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=parameter.default, help="%(default)s", **settings)
+        hint = "optional" if parameter.default is None else "default: %(default)s"
+        command.add_argument(option, default=parameter.default, help=hint, **settings)
 
 
 def _add_job(commands, name: str, job: Callable) -> None:

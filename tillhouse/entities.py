@@ -180,10 +180,3 @@ INVENTORY = Entity(
 )
 
 ENTITIES = (CALENDAR, PRODUCTS, STORES, SALES, INVENTORY)
-
-
-def entity_named(name: str) -> Entity:
-    for entity in ENTITIES:
-        if entity.name == name:
-            return entity
-    raise ValueError(f"{name!r} is not one of {[entity.name for entity in ENTITIES]}.")

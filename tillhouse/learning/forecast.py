@@ -7,10 +7,10 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import literal_rows
 from tillhouse.learning.demand import purchases, tamed_units
 from tillhouse.reports.joins import in_listed_stores, of_listed_products
 from tillhouse.session import checkpointed
-from tillhouse.sources.literal import literal_rows
 
 _WEEKS_PER_YEAR = 52
 _BASELINE_WEEKS = 8

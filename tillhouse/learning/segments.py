@@ -3,9 +3,12 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from tillhouse.functions.literals import literal_array
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import group_label
 from tillhouse.learning.demand import purchases
@@ -46,8 +49,9 @@ def category_mixes(sales: DataFrame, stores: DataFrame, products: DataFrame) ->
 def _nearest(mixes: DataFrame, centres: Centres) -> DataFrame:
     """The mixes with the ``segment`` of the nearest centre and their ``distance`` to it."""
 
-    def candidate(segment: int, centre: list[float]):
-        squares = F.zip_with("mix", F.lit(centre), lambda own, mean: (own - mean) * (own - mean))
+    def candidate(segment: int, centre: list[float]) -> Column:
+        means = literal_array(centre, DoubleType())
+        squares = F.zip_with("mix", means, lambda own, mean: (own - mean) * (own - mean))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, term: so_far + term))
         return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
 
@@ -61,11 +65,10 @@ def _settled(mixes: DataFrame, centres: Centres, segments: int) -> Centres:
     MLlib stops short of convergence and may leave a segment empty, in which case the worst
     served mix starts a new one.
     """
+    summary = Summarizer.mean(array_to_vector(F.col("mix"))), F.max(F.struct("distance", "mix"))
     for _ in range(_MAX_PASSES):
-        means = F.array(*(F.avg(F.col("mix")[i]) for i in range(len(centres[0]))))
-        worst = F.max(F.struct("distance", "mix"))
-        found = _nearest(mixes, centres).groupBy("segment").agg(means, worst).collect()
-        previous, centres = centres, sorted(mean for _, mean, _ in found)
+        found = _nearest(mixes, centres).groupBy("segment").agg(*summary).collect()
+        previous, centres = centres, sorted(mean.toArray().tolist() for _, mean, _ in found)
         distance, mix = max(worst for _, _, worst in found)
         if len(centres) < segments and distance > _TOLERANCE:
             centres.append(mix)

@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.literals import literal_rows
 from tillhouse.session import checkpointed
-from tillhouse.sources.literal import literal_rows
 
 MIN_ROWS_PER_PART = 250_000
 MAX_PARTS = 65_536

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Batch, Entity
+from tillhouse.functions.literals import literal_rows
 from tillhouse.functions.text import to_smallint
-from tillhouse.sources.literal import literal_rows
 
 
 def stage(copies: DataFrame, entity: Entity, batches: Sequence[Batch]) -> DataFrame:
@@ -37,7 +37,12 @@ def fill_defaults(rows: DataFrame, entity: Entity, only: Sequence[str] | None =
     return rows.fillna({name: defaults[name] for name in only or defaults})
 
 
+def convert_labels(rows: DataFrame, entity: Entity) -> DataFrame:
+    """``rows`` with the entity's number labels as numbers."""
+    labels = [attribute.name for attribute in entity.attributes if attribute.number_label]
+    return rows.withColumns({name: to_smallint(F.col(name)) for name in labels})
+
+
 def publishable(staged: DataFrame, entity: Entity) -> DataFrame:
     """Staged rows in the published shape, except for the surrogate id."""
-    numbers = {a.name: to_smallint(F.col(a.name)) for a in entity.attributes if a.number_label}
-    return staged.withColumns(numbers | {"row_modified": F.col("row_created")})
+    return convert_labels(staged, entity).withColumn("row_modified", F.col("row_created"))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import checkpointed
-
 
 def matched_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``target`` whose key the batch holds, however often it holds it.
@@ -70,10 +68,8 @@ def classify_changes(
         .when(differing != "", "changed")
         .otherwise("unchanged")
     )
-    known = matched_rows(target, batch, key).select(key, F.struct(*columns).alias("_stored"))
-    # With both sides freshly shuffled, Spark can split the rows of a key that floods the batch.
     return (
-        batch.join(checkpointed(known), key, "left")
+        batch.join(target.select(key, F.struct(*columns).alias("_stored")), key, "left")
         .withColumn("outcome", outcome)
         .withColumn("changed_columns", F.when(F.col("outcome") == "changed", differing))
         .drop("_stored")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ENTITIES, Entity
+from tillhouse.functions.literals import literal_rows
 from tillhouse.sources.files import Folder
-from tillhouse.sources.literal import literal_rows
 
 STARTED = "started"
 INTERRUPTED = "interrupted"

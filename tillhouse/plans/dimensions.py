@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import PRODUCTS, ROW_ID, ROW_KEY, STORES, Entity
+from tillhouse.functions.literals import literal_rows
 from tillhouse.operators.numbering import number_in_order
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.operators.versions import latest_versions
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import checkpointed
 from tillhouse.sources.copies import Star
-from tillhouse.sources.literal import literal_rows
 
 UNKNOWN_MEMBER = 0
 

@@ -14,7 +14,6 @@ from tillhouse.entities import (
     ENTITIES,
     INVENTORY,
     PRODUCTS,
-    ROW_ID,
     ROW_KEY,
     SALES,
     STORES,
@@ -22,9 +21,8 @@ from tillhouse.entities import (
     Entity,
 )
 from tillhouse.functions.dates import month_label
-from tillhouse.functions.numbers import amount, total
-from tillhouse.operators.combine import union_all
-from tillhouse.operators.staging import fill_defaults, stage
+from tillhouse.functions.literals import literal_rows
+from tillhouse.operators.staging import stage
 from tillhouse.operators.validation import batch_verdicts, loadable
 from tillhouse.plans import dimensions, loading, recovery
 from tillhouse.plans.incremental import CurrentRows
@@ -32,12 +30,12 @@ from tillhouse.plans.loading import EntityLoad, Policy, load_entities, usual_pol
 from tillhouse.plans.monthly import MONTH, MonthlyFact, monthly_units_summary
 from tillhouse.plans.published import KEY_RANGE
 from tillhouse.plans.warehouse import Warehouse, open_star
-from tillhouse.reports.joins import inventory_star, sales_star
+from tillhouse.reports.joins import sales_star
 from tillhouse.reports.receipts import turnover_summary
+from tillhouse.reports.stock import valued_stock
 from tillhouse.session import side_by_side
 from tillhouse.sources.copies import Source
 from tillhouse.sources.database import DatabaseTable, read_database_table, write_database_table
-from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
 
 
@@ -143,34 +141,10 @@ def load_and_report(
 def resume_stopped_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Recovery drill: stop a lenient sales load twice in mid-batch, restart it, and count up.
-
-    The stops are the two worst moments: a batch logged but not published, and a batch published
-    but not recorded as ended. Each restart knows nothing but the warehouse's folder.
-    """
+    """Recovery drill: stop a lenient sales load twice in mid-batch, restart it, and count up."""
     source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
-    stops = (
-        lambda step: step.reached == loading.LOGGED,
-        lambda step: step.reached == loading.PUBLISHED and step.is_last,
-    )
-    for should_stop in stops:
-        load = EntityLoad(Warehouse(spark, warehouse.folder), SALES, loading.LENIENT)
-        for step in load.steps(source.all_copies(SALES), source.batches(SALES)):
-            if should_stop(step):
-                break
-    fact = _load(source_dir, warehouse, SALES, loading.LENIENT)
-
-    inserted = fact.groupBy(F.col("row_batch").alias("batch_id")).agg(
-        F.count("*").alias("fact_rows"), total("units_sold").alias("fact_units")
-    )
-    logged = warehouse.issue_log.read().groupBy("batch_id").agg(F.count("*").alias("log_rows"))
-    return (
-        warehouse.audit.outcomes(SALES)
-        .select("batch_id", "status")
-        .join(inserted, "batch_id", "left")
-        .join(logged, "batch_id", "left")
-        .fillna(0)
-    )
+    recovery.load_with_stops(source, warehouse.folder)
+    return recovery.batch_footprints(warehouse)
 
 
 def sales_issue_log(
@@ -266,33 +240,18 @@ def unused_folders(spark: SparkSession, warehouse_dir: str, name: str) -> DataFr
     return literal_rows(spark, [(path,) for path in paths], "path string")
 
 
-def _table_sizes(warehouse: Warehouse) -> dict[str, tuple[int, int | None]]:
-    """Each published table's row count and greatest id, as stored right now."""
-    sizes = union_all(
-        warehouse.published(entity)
-        .read()
-        .agg(
-            F.lit(entity.published_table).alias("name"),
-            F.count("*").alias("rows"),
-            F.max(ROW_ID if entity.numbered else F.lit(None).cast("bigint")).alias("last_id"),
-        )
-        for entity in ENTITIES
-    )
-    return {name: (rows, last_id) for name, rows, last_id in sizes.collect()}
-
-
 def reset_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fill all five tables, make both facts anew and refill the sales; returns their sizes."""
     source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
     side_by_side(spark, lambda entity: loading.adopt_unchecked(source, warehouse, entity), ENTITIES)
-    before = _table_sizes(warehouse)
+    before = warehouse.sizes()
     for fact in (SALES, INVENTORY):
         warehouse.reset(fact)
-    after_reset = _table_sizes(warehouse)
+    after_reset = warehouse.sizes()
     loading.adopt_unchecked(source, warehouse, SALES)
-    at_end = _table_sizes(warehouse)
+    at_end = warehouse.sizes()
     return literal_rows(
         spark,
         [(name, before[name][0], after_reset[name][0], *at_end[name]) for name in at_end],
@@ -337,18 +296,7 @@ def export_inventory_star(
 ) -> DataFrame:
     """Export the stock rows with their store and product attributes as one wide table."""
     star = open_star(spark, source_dir)
-    wide = inventory_star(star.inventory, star.stores, fill_defaults(star.products, PRODUCTS))
-    valued = wide.select(
-        "inventory_id",
-        "store_id",
-        *STORES.attribute_names,
-        "product_id",
-        "product_name",
-        "category",
-        F.col("in_stock").cast("int"),
-        amount("in_stock", "unit_cost").alias("value_at_cost"),
-        amount("in_stock", "unit_price").alias("value_at_price"),
-    )
+    valued = valued_stock(star.inventory, star.stores, star.products)
     return Warehouse(spark, warehouse_dir).save("inventory_star", valued)
 
 
@@ -393,7 +341,11 @@ def back_out_sales_batches(
     started_from: datetime = datetime(2023, 2, 1),
     started_before: datetime = datetime(2023, 3, 1),
 ) -> DataFrame:
-    """Write the sales fact without the loads of a given time; returns the sales this alters."""
+    """Write the sales without the loads of a given time; returns the sales that this alters.
+
+    The result goes to ``corrected_sales``, so that it can be checked before anything replaces
+    the published fact.
+    """
     source = Source(spark, source_dir)
     withdrawn = [
         batch.batch_id
@@ -407,7 +359,10 @@ def back_out_sales_batches(
 def replay_rejected_batches(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Salvage the usable lines of rejected sales batches; returns what became of each line."""
+    """Salvage the usable lines of rejected sales batches; returns what became of each line.
+
+    The repaired fact is ``recovered_sales``; unusable lines go to ``sales_replay_quarantine``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     fact = CurrentRows(warehouse, "recovered_sales", SALES)
     return recovery.replay_rejected(Source(spark, source_dir), warehouse, fact)

@@ -34,25 +34,24 @@ class Policy:
     require_filled: reject a batch with no rows or an empty field, and write the check log.
     """
 
+    name: str
     restamp: tuple[str, ...] = ("row_modified",)
     fill_defaults: bool = True
     log_issues: bool = False
     quarantine_issues: bool = False
     require_filled: bool = False
 
+    def __str__(self) -> str:
+        return self.name
 
-STANDARD = Policy()
-PLAIN = Policy(restamp=("row_batch", "row_modified"), fill_defaults=False)
-LENIENT = Policy(restamp=(), log_issues=True)
-QUARANTINE = Policy(restamp=(), quarantine_issues=True)
-STRICT = Policy(require_filled=True)
 
+STANDARD = Policy("standard")
+PLAIN = Policy("plain", restamp=("row_batch", "row_modified"), fill_defaults=False)
+LENIENT = Policy("lenient", restamp=(), log_issues=True)
+QUARANTINE = Policy("quarantine", restamp=(), quarantine_issues=True)
+STRICT = Policy("strict", require_filled=True)
 
-def sales_policy_named(name: str) -> Policy:
-    policies = {"lenient": LENIENT, "strict": STRICT, "plain": PLAIN, "quarantine": QUARANTINE}
-    if name not in policies:
-        raise ValueError(f"{name!r} is not one of {list(policies)}.")
-    return policies[name]
+SALES_POLICIES = (LENIENT, QUARANTINE, STRICT, PLAIN)
 
 
 def usual_policy(entity: Entity) -> Policy:

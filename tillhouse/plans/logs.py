@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_KEY, Batch
 from tillhouse.functions.keys import hash_bucket
+from tillhouse.functions.literals import literal_rows
 from tillhouse.functions.sales_rules import first_issue, has_issue
 from tillhouse.operators.numbering import number_rows, parts_needed
 from tillhouse.operators.validation import Verdict
-from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
 
 # Names and failure texts of the strict policy's checks, in the order in which they run.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES
 from tillhouse.functions.dates import month_label
+from tillhouse.functions.literals import literal_rows
 from tillhouse.functions.numbers import total
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.operators.upsert import matched_rows
@@ -14,7 +15,6 @@ from tillhouse.operators.versions import latest_versions, overlay
 from tillhouse.plans.incremental import CurrentRows, Summary
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import checkpointed
-from tillhouse.sources.literal import literal_rows
 
 MONTH = "sale_month"
 NO_MONTH = "none"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_ID, Entity
 from tillhouse.functions.keys import hash_bucket, key_range
+from tillhouse.functions.literals import literal_rows
 from tillhouse.operators.numbering import number_rows, parts_needed
 from tillhouse.operators.upsert import net_effect, new_rows, overwrite_matches
 from tillhouse.session import checkpointed
-from tillhouse.sources.literal import literal_rows
 from tillhouse.sources.stored import StoredTable
 
 KEY_RANGE = "key_range"

@@ -1,4 +1,4 @@
-"""Repairs after a load went wrong: withdrawing bad batches and salvaging rejected ones."""
+"""When a load goes wrong: restarting it, withdrawing bad batches, salvaging rejected ones."""
 
 from collections.abc import Collection
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import SALES
+from tillhouse.functions.numbers import total
 from tillhouse.functions.sales_rules import has_long_receipt
 from tillhouse.operators.staging import stage
 from tillhouse.operators.upsert import matched_rows
 from tillhouse.operators.validation import batch_verdicts, loadable
 from tillhouse.operators.versions import latest_versions, overlay
 from tillhouse.plans.incremental import CurrentRows
+from tillhouse.plans.loading import LENIENT, LOGGED, PUBLISHED, EntityLoad
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.copies import Source
 
@@ -19,6 +21,42 @@ _UNUSABLE = ("no_key", "too_long")
 _RECOVERED = ("updated", "inserted")
 
 
+def load_with_stops(source: Source, warehouse_dir: str) -> None:
+    """Load the sales in three runs, of which the first two stop at the worst moments.
+
+    Those are a batch logged but not published, and a batch published but not recorded as ended.
+    Each run knows nothing of the one before but what it finds in the warehouse.
+    """
+    stops = (
+        lambda step: step.reached == LOGGED,
+        lambda step: step.reached == PUBLISHED and step.is_last,
+        lambda step: False,
+    )
+    for should_stop in stops:
+        load = EntityLoad(Warehouse(source.spark, warehouse_dir), SALES, LENIENT)
+        for step in load.steps(source.all_copies(SALES), source.batches(SALES)):
+            if should_stop(step):
+                break
+
+
+def batch_footprints(warehouse: Warehouse) -> DataFrame:
+    """Each finished sales batch with the fact rows it inserted, their units, and its log rows."""
+    inserted = (
+        warehouse.published(SALES)
+        .read()
+        .groupBy(F.col("row_batch").alias("batch_id"))
+        .agg(F.count("*").alias("fact_rows"), total("units_sold").alias("fact_units"))
+    )
+    logged = warehouse.issue_log.read().groupBy("batch_id").agg(F.count("*").alias("log_rows"))
+    return (
+        warehouse.audit.outcomes(SALES)
+        .select("batch_id", "status")
+        .join(inserted, "batch_id", "left")
+        .join(logged, "batch_id", "left")
+        .fillna(0)
+    )
+
+
 def back_out(source: Source, fact: CurrentRows, batch_ids: Collection[int]) -> DataFrame:
     """Write ``fact`` as if the given batches had never come; returns the sales that this alters.
 

@@ -1,9 +1,11 @@
 """The warehouse: a folder of stored tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.entities import ENTITIES, SALES, Entity
+from tillhouse.entities import ENTITIES, ROW_ID, SALES, Entity
 from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.logs import CheckLog, IssueLog
 from tillhouse.plans.published import KEY_RANGE, PublishedTable
@@ -74,6 +76,17 @@ class Warehouse(Star):
         for table in tables + (logs if entity == SALES else []):
             table.reset()
 
+    def sizes(self) -> dict[str, tuple[int, int | None]]:
+        """Each published table's row count and greatest ``row_id``, as stored right now."""
+
+        def size(entity: Entity) -> DataFrame:
+            row_id = ROW_ID if entity.numbered else F.lit(None).cast("bigint")
+            rows = self.published(entity).read()
+            return rows.agg(F.lit(entity.published_table), F.count("*"), F.max(row_id))
+
+        sizes = reduce(DataFrame.union, map(size, ENTITIES))
+        return {name: (rows, last_id) for name, rows, last_id in sizes.collect()}
+
     def rows(self, entity: Entity) -> DataFrame:
         """The published rows under their source ids, which are what the facts refer to."""
         source_id = F.col(entity.key).cast("bigint").alias(entity.source_key)

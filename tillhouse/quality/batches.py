@@ -7,7 +7,8 @@ from tillhouse.entities import Entity
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.sales_rules import first_issue
 from tillhouse.operators.combine import broadcast_if_small, union_all
-from tillhouse.operators.upsert import new_rows
+from tillhouse.operators.staging import convert_labels, fill_defaults
+from tillhouse.operators.upsert import classify_changes, new_rows
 from tillhouse.operators.versions import first_per_key
 
 
@@ -105,3 +106,21 @@ def issue_resolution(accepted: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("flagged"), F.count_if("is_mended").alias("mended"))
         .withColumn("still_open", F.col("flagged") - F.col("mended"))
     )
+
+
+def unpublished_versions(newest: DataFrame, published: DataFrame, entity: Entity) -> DataFrame:
+    """Per batch, the keys it has the ``newest`` version of, and how many are missing or stale.
+
+    Defaults are filled on both sides, so the result does not depend on the load's policy.
+    """
+    outcome = F.col("outcome")
+    target, due = (fill_defaults(r, entity) for r in (published, convert_labels(newest, entity)))
+    return (
+        classify_changes(target, due, entity.source_key, entity.attribute_names)
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("newest"),
+            F.count_if(outcome == "new").alias("missing"),
+            F.count_if(outcome == "changed").alias("stale"),
+        )
+    )

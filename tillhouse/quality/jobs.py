@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES, INVENTORY, PRODUCTS, SALES, STORES, Entity
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.staging import stage
-from tillhouse.operators.upsert import classify_changes
+from tillhouse.operators.upsert import classify_changes, matched_rows
 from tillhouse.operators.validation import batch_verdicts, loadable, repeated_keys, rule_violations
-from tillhouse.plans.warehouse import open_star
+from tillhouse.plans.warehouse import Warehouse, open_star
 from tillhouse.quality import batches, integrity, lines, returns
+from tillhouse.session import checkpointed
 from tillhouse.sources.copies import Source
 
 
@@ -39,8 +40,10 @@ def check_column_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def match_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preview of an upsert: each incoming sale line as new, changed (and where) or unchanged."""
     source = Source(spark, source_dir)
-    incoming = source.later_copies(SALES).distinct()
-    classified = classify_changes(source.sales, incoming, "sale_id", SALES.attribute_names)
+    incoming = source.later_copies(SALES)
+    # With both sides freshly shuffled, Spark can split the rows of a key that floods the feed.
+    known = checkpointed(matched_rows(source.sales, incoming, "sale_id"))
+    classified = classify_changes(known, incoming.distinct(), "sale_id", SALES.attribute_names)
     return classified.select("row_no", "batch_id", "sale_id", "outcome", "changed_columns")
 
 
@@ -71,6 +74,17 @@ def reconcile_batch_register(spark: SparkSession, source_dir: str) -> DataFrame:
     return batches.batch_states(source.register, copies)
 
 
+def reconcile_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Where a loaded warehouse lags behind its source, and in which batches the cause lies."""
+    source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
+
+    def lag(entity: Entity) -> DataFrame:
+        newest, published = source.newest_rows(entity), warehouse.rows(entity)
+        return batches.unpublished_versions(newest, published, entity)
+
+    return _for_each(ENTITIES, lag)
+
+
 def sales_issue_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of each batch's logged issues later batches have mended, and how many are open."""
     source = Source(spark, source_dir)

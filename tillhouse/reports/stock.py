@@ -6,13 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import SHELF, Batch
+from tillhouse.entities import PRODUCTS, SHELF, STORES, Batch
+from tillhouse.functions.literals import literal_rows
 from tillhouse.functions.numbers import amount, or_zero, ratio, total
 from tillhouse.functions.text import folded, text_equals
 from tillhouse.operators.large_groups import max_of, over_earlier_rows, sum_of
+from tillhouse.operators.staging import fill_defaults
 from tillhouse.operators.versions import latest_versions
 from tillhouse.reports.joins import in_listed_stores, inventory_star
-from tillhouse.sources.literal import literal_rows
 
 
 def stock_lookup(
@@ -42,6 +43,21 @@ def stock_report(inventory: DataFrame, stores: DataFrame, products: DataFrame) -
     )
 
 
+def valued_stock(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Each stock row with its store's and product's attributes, valued at cost and at price."""
+    return inventory_star(inventory, stores, fill_defaults(products, PRODUCTS)).select(
+        "inventory_id",
+        "store_id",
+        *STORES.attribute_names,
+        "product_id",
+        "product_name",
+        "category",
+        F.col("in_stock").cast("int"),
+        amount("in_stock", "unit_cost").alias("value_at_cost"),
+        amount("in_stock", "unit_price").alias("value_at_price"),
+    )
+
+
 def _stock_and_demand(inventory: DataFrame, sales: DataFrame, until: date, days: int) -> DataFrame:
     """Each stocked pair's ``in_stock``, and its ``recent_units`` in the days ending ``until``."""
     stock = inventory.dropna(subset=SHELF).groupBy(SHELF).agg(total("in_stock").alias("in_stock"))

@@ -85,8 +85,8 @@ class Source(Star):
 
     def newest_rows(self, entity: Entity) -> DataFrame:
         """Each key's newest version in any copy, whether or not a load would accept its batch."""
-        key = entity.source_key
-        return overlay(self.rows(entity), latest_versions(self.later_copies(entity), key), key)
+        corrected = latest_versions(self.later_copies(entity), entity.source_key)
+        return overlay(self.first_copy(entity), corrected, entity.source_key)
 
     def feed(self, entity: Entity, bytes_per_trigger: int) -> DataFrame:
         """The later copies as a stream that picks up new files."""
