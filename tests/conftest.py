@@ -15,11 +15,12 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session that gives a failed task a second attempt, as a cluster does."""
+    """A local session that refuses cross joins and, like a cluster, retries a failed task."""
     session = build_session(
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.artifact.isolation.enabled": "false",

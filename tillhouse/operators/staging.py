@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from tillhouse.entities import Batch, Entity
-from tillhouse.functions.literals import literal_rows
+from tillhouse.functions.literals import literal_array
 from tillhouse.functions.text import to_smallint
 
 
@@ -16,18 +17,16 @@ def stage(copies: DataFrame, entity: Entity, batches: Sequence[Batch]) -> DataFr
     ``copies`` holds source rows with a ``batch_id``. Types only widen here, so staging cannot
     fail on a value, and a rejected batch can be inspected as it came.
     """
-    stamps = literal_rows(
-        copies.sparkSession,
-        [(batch.batch_id, batch.started_at) for batch in batches],
-        "batch_id bigint, row_created timestamp_ntz",
+    ids = [batch.batch_id for batch in batches]
+    start_times = F.map_from_arrays(
+        literal_array(ids, LongType()),
+        literal_array([batch.started_at for batch in batches], TimestampNTZType()),
     )
-    # The filter repeats the join's condition in a form that reaches the scan.
-    wanted = copies.where(F.col("batch_id").isin([batch.batch_id for batch in batches]))
-    return wanted.join(F.broadcast(stamps), "batch_id").select(
+    return copies.where(F.col("batch_id").isin(ids)).select(
         F.col(entity.source_key).cast(entity.key_type).alias(entity.key),
         *(F.col(a.name).cast(a.staged_type) for a in entity.attributes),
         F.col("batch_id").alias("row_batch"),
-        "row_created",
+        start_times[F.col("batch_id")].alias("row_created"),
     )
 
 
