@@ -46,6 +46,7 @@ def test_a_store_report_filters_and_prunes_in_the_scan_and_broadcasts(spark, sam
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(JOBS["cost_store_month"](spark, sample_dir))
     assert "EqualTo(store_id,2)" in plan
+    assert "In(sale_date, [2021-05-01," in plan
     assert "ReadSchema: struct<sale_date:date,store_id:bigint,product_id:bigint>" in plan
     assert plan.count("BroadcastHashJoin") == 2
     assert "hashpartitioning" not in plan

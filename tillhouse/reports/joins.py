@@ -1,6 +1,7 @@
 """The joins of the star. Facts meet dimensions on source ids, and the calendar on the date."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ def year_label() -> Column:
     return F.trim(F.col("cal_year").cast("string"))
 
 
+def on_days(sales: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The lines of the given days, as a filter that lets the scan skip most of the fact.
+
+    Parquet checks a list against each row group's dictionary. It checks a range only against the
+    group's extremes, and a single line dated 2099 defeats that.
+    """
+    return sales.where(F.col("sale_date").isin(*days))
+
+
 def with_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each line once per calendar row of its date; null and unlisted dates drop out."""
     return sales.join(calendar.withColumnRenamed("cal_date", "sale_date"), "sale_date")

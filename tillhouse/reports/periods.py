@@ -9,7 +9,14 @@ from tillhouse.entities import SALES
 from tillhouse.functions.numbers import MONEY, ratio, total
 from tillhouse.functions.text import text_equals
 from tillhouse.operators.staging import fill_defaults
-from tillhouse.reports.joins import GRAINS, with_calendar, with_money, with_periods, year_label
+from tillhouse.reports.joins import (
+    GRAINS,
+    on_days,
+    with_calendar,
+    with_money,
+    with_periods,
+    year_label,
+)
 
 
 def of_store(sales: DataFrame, store_id: int) -> DataFrame:
@@ -19,7 +26,8 @@ def of_store(sales: DataFrame, store_id: int) -> DataFrame:
 def in_month(sales: DataFrame, calendar: DataFrame, year: int, month_name: str) -> DataFrame:
     """The lines that the calendar places in the named month, whatever the name's case."""
     days = calendar.where((year_label() == str(year)) & text_equals("month_name", month_name))
-    return with_calendar(sales, days)
+    dates = [row.cal_date for row in days.select("cal_date").dropna().distinct().collect()]
+    return with_calendar(on_days(sales, dates), days)
 
 
 def units_total(sales: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.functions.text import folded, text_equals
 from tillhouse.operators.large_groups import max_of, over_earlier_rows, sum_of
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.operators.versions import latest_versions
-from tillhouse.reports.joins import in_listed_stores, inventory_star
+from tillhouse.reports.joins import in_listed_stores, inventory_star, on_days
 
 
 def stock_lookup(
@@ -62,7 +62,7 @@ def _stock_and_demand(inventory: DataFrame, sales: DataFrame, until: date, days:
     """Each stocked pair's ``in_stock``, and its ``recent_units`` in the days ending ``until``."""
     stock = inventory.dropna(subset=SHELF).groupBy(SHELF).agg(total("in_stock").alias("in_stock"))
     demand = (
-        sales.where(F.col("sale_date").between(until - timedelta(days - 1), until))
+        on_days(sales, (until - timedelta(back) for back in range(days)))
         .groupBy(SHELF)
         .agg(total("units_sold").alias("recent_units"))
     )
