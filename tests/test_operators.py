@@ -22,7 +22,7 @@ from tillhouse.operators.large_groups import (
     sum_of,
 )
 from tillhouse.operators.numbering import MAX_PARTS, number_in_order, number_rows, parts_needed
-from tillhouse.operators.upsert import net_effect, new_rows, overwrite_matches
+from tillhouse.operators.upsert import near_keys_of, net_effect, new_rows, overwrite_matches
 
 
 @pytest.fixture
@@ -107,6 +107,15 @@ def test_an_incoming_null_overwrites_and_absent_rows_stay(spark):
     assert rows_of(new_rows(target, batch, "id")) == [(3, "ball", 1)]
 
 
+def test_the_filter_near_a_batch_keeps_all_its_keys_and_drops_the_widest_gaps(spark):
+    keys = [-(2**63), *(4**power for power in range(30)), 2**50 - 1, 2**63 - 1]
+    batch = literal_rows(spark, [(key,) for key in [*keys, None]], "id bigint")
+    others = literal_rows(spark, [(-(2**62),), (2**62,), (3 * 4**28,)], "id bigint")
+    kept = batch.union(others).where(near_keys_of(batch, "id"))
+    assert rows_of(kept) == [(key,) for key in sorted(keys)]
+    assert batch.where(near_keys_of(batch.limit(0), "id")).isEmpty()
+
+
 def test_the_net_effect_has_the_last_values_and_the_first_stamps(spark):
     versions = [(1, 5, "old", 50), (1, 9, None, 90), (1, 7, "mid", 70), (2, 7, "only", 70)]
     batches = literal_rows(spark, versions, "id bigint, batch int, name string, created int")

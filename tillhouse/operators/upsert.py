@@ -1,10 +1,33 @@
 """Merging batches into a table that holds each key once."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import key_range
+
+_MAX_STRETCHES = 8
+
+
+def near_keys_of(batch: DataFrame, key: str) -> Column:
+    """A filter of a few stretches of ``key`` that together hold all the batch's keys.
+
+    A batch's keys cluster in recent history. Used on a table stored in key order, the filter
+    lets the scan skip most files, and keeps their rows out of a join's shuffle.
+    """
+    ranges = batch.dropna(subset=key).groupBy(key_range(F.col(key))).agg(F.min(key), F.max(key))
+    spans = sorted((least, greatest) for _, least, greatest in ranges.collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+    bounds = sorted([spans[0][0], spans[-1][1], *(bound for gap in widest for bound in gap)])
+    return reduce(or_, map(F.col(key).between, bounds[::2], bounds[1::2]))
+
 
 def matched_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``target`` whose key the batch holds, however often it holds it.
@@ -15,6 +38,11 @@ def matched_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return target.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def look_up(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """:func:`matched_rows` of a whole large table, reading only what is near the batch's keys."""
+    return matched_rows(table.where(near_keys_of(batch, key)), batch, key)
+
+
 def new_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``batch`` whose key the target lacks. Keys must not repeat much in it."""
     known = target.select(key).join(batch.select(key), key, "left_semi")

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import month_label
 from tillhouse.functions.literals import literal_rows
 from tillhouse.functions.numbers import total
 from tillhouse.operators.staging import fill_defaults
-from tillhouse.operators.upsert import matched_rows
+from tillhouse.operators.upsert import look_up
 from tillhouse.operators.versions import latest_versions, overlay
 from tillhouse.plans.incremental import CurrentRows, Summary
 from tillhouse.plans.warehouse import Warehouse
@@ -31,10 +31,10 @@ def _with_month(sales: DataFrame) -> DataFrame:
 def with_old_month(batches: DataFrame, fact: DataFrame) -> DataFrame:
     """Each batch's sales with the ``old_month`` that it will find them in; null for a new sale.
 
-    Months do not tell where an id is, so this takes a scan of the fact's keys. One scan serves
+    Months do not tell where an id is, so this takes a look into every month. One look serves
     all batches, because each later batch finds a sale where the one before has put it.
     """
-    held = matched_rows(fact, batches, "sale_id").select("sale_id", F.col(MONTH).alias("old_month"))
+    held = look_up(fact, batches, "sale_id").select("sale_id", F.col(MONTH).alias("old_month"))
     moved_to = F.lag(MONTH).over(Window.partitionBy("sale_id").orderBy("batch_id"))
     located = batches.join(held, "sale_id", "left")
     return located.withColumn("old_month", F.coalesce(moved_to, "old_month"))

@@ -9,9 +9,9 @@ from tillhouse.entities import SALES
 from tillhouse.functions.numbers import total
 from tillhouse.functions.sales_rules import has_long_receipt
 from tillhouse.operators.staging import stage
-from tillhouse.operators.upsert import matched_rows
+from tillhouse.operators.upsert import look_up
 from tillhouse.operators.validation import batch_verdicts, loadable
-from tillhouse.operators.versions import latest_versions, overlay
+from tillhouse.operators.versions import latest_versions
 from tillhouse.plans.incremental import CurrentRows
 from tillhouse.plans.loading import LENIENT, LOGGED, PUBLISHED, EntityLoad
 from tillhouse.plans.warehouse import Warehouse
@@ -65,11 +65,10 @@ def back_out(source: Source, fact: CurrentRows, batch_ids: Collection[int]) -> D
     """
     copies = source.later_copies(SALES)
     withdrawn = F.col("batch_id").isin(list(batch_ids))
-    in_force = latest_versions(copies.where(~withdrawn), "sale_id")
-    fact.replace(overlay(source.first_copy(SALES), in_force, "sale_id"))
+    fact.replace(source.newest_rows(SALES, among=~withdrawn))
 
     altered = latest_versions(copies, "sale_id").where(withdrawn)
-    restored = matched_rows(fact.read(), copies.where(withdrawn), "sale_id")
+    restored = look_up(fact.read(), copies.where(withdrawn), "sale_id")
     return (
         altered.select("sale_id", F.col("batch_id").alias("withdrawn_batch"))
         .join(restored, "sale_id", "left")
@@ -91,7 +90,7 @@ def sort_out_rejected(rejected: DataFrame, fact: DataFrame) -> DataFrame:
     """
     fault = F.when(F.col("sale_id").isNull(), "no_key").when(has_long_receipt(), "too_long")
     usable = rejected.where(fault.isNull())
-    stored = matched_rows(fact, usable, "sale_id").select(
+    stored = look_up(fact, usable, "sale_id").select(
         "sale_id", F.col("batch_id").alias("stored_batch")
     )
     recovery = F.when(F.col("stored_batch").isNull(), "inserted").when(
@@ -121,8 +120,7 @@ def replay_rejected(source: Source, warehouse: Warehouse, fact: CurrentRows) ->
     verdicts = batch_verdicts(stage(copies, SALES, batches), SALES)
     listed = copies.where(F.col("batch_id").isin([batch.batch_id for batch in batches]))
     was_accepted = F.col("batch_id").isin(loadable(verdicts))
-    accepted = latest_versions(listed.where(was_accepted), "sale_id")
-    fact.replace(overlay(source.first_copy(SALES), accepted, "sale_id"))
+    fact.replace(source.newest_rows(SALES, among=was_accepted))
 
     schema = f"{SALES.batch_schema}, outcome string"
     replay_log = warehouse.table("sales_replay_log", schema)

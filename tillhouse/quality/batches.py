@@ -8,7 +8,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.sales_rules import first_issue
 from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.staging import convert_labels, fill_defaults
-from tillhouse.operators.upsert import classify_changes, new_rows
+from tillhouse.operators.upsert import classify_changes, near_keys_of, new_rows
 from tillhouse.operators.versions import first_per_key
 
 
@@ -60,7 +60,7 @@ def arrival_delays(known: DataFrame, copies: DataFrame, late_after: int = 30) ->
     first_rows = first_per_key(keyed, ["sale_id"], ["copied_at", "row_no"])
     delay = F.datediff(F.to_date("copied_at"), "sale_date")
     return (
-        new_rows(known, first_rows, "sale_id")
+        new_rows(known.where(near_keys_of(copies, "sale_id")), first_rows, "sale_id")
         .dropna(subset="sale_date")
         .groupBy(or_zero("store_id").alias("store_id"))
         .agg(

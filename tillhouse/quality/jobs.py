@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES, INVENTORY, PRODUCTS, SALES, STORES, Entity
 from tillhouse.operators.combine import union_all
 from tillhouse.operators.staging import stage
-from tillhouse.operators.upsert import classify_changes, matched_rows
+from tillhouse.operators.upsert import classify_changes, look_up
 from tillhouse.operators.validation import batch_verdicts, loadable, repeated_keys, rule_violations
 from tillhouse.plans.warehouse import Warehouse, open_star
 from tillhouse.quality import batches, integrity, lines, returns
@@ -42,7 +42,7 @@ def match_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Source(spark, source_dir)
     incoming = source.later_copies(SALES)
     # With both sides freshly shuffled, Spark can split the rows of a key that floods the feed.
-    known = checkpointed(matched_rows(source.sales, incoming, "sale_id"))
+    known = checkpointed(look_up(source.sales, incoming, "sale_id"))
     classified = classify_changes(known, incoming.distinct(), "sale_id", SALES.attribute_names)
     return classified.select("row_no", "batch_id", "sale_id", "outcome", "changed_columns")
 

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import (
@@ -15,6 +15,7 @@ from tillhouse.entities import (
     Batch,
     Entity,
 )
+from tillhouse.operators.upsert import near_keys_of
 from tillhouse.operators.versions import latest_versions, overlay
 
 _REGISTER = "load_batches"
@@ -83,10 +84,18 @@ class Source(Star):
         """The first and the later copies together, each row with its batch and row number."""
         return self.first_copy(entity).unionByName(self.later_copies(entity))
 
-    def newest_rows(self, entity: Entity) -> DataFrame:
-        """Each key's newest version in any copy, whether or not a load would accept its batch."""
-        corrected = latest_versions(self.later_copies(entity), entity.source_key)
-        return overlay(self.first_copy(entity), corrected, entity.source_key)
+    def newest_rows(self, entity: Entity, among: Column | None = None) -> DataFrame:
+        """Each key's newest version in the first copy and the later ones, or ``among`` some.
+
+        Whether a load would accept a batch plays no part. Stretches of the first copy that no
+        later row comes near pass through without a join.
+        """
+        key, first, later = entity.source_key, self.first_copy(entity), self.later_copies(entity)
+        if among is not None:
+            later = later.where(among)
+        near = near_keys_of(later, key)
+        corrected = overlay(first.where(near), latest_versions(later, key), key)
+        return first.where(~near).unionByName(corrected)
 
     def feed(self, entity: Entity, bytes_per_trigger: int) -> DataFrame:
         """The later copies as a stream that picks up new files."""
