@@ -21,6 +21,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.artifact.isolation.enabled": "false",
