@@ -80,6 +80,18 @@ def test_stock_is_found_through_source_ids(spark, loaded):
     assert rows_of(jobs.stock_lookup(spark, loaded, "harbour toys", "kite")) == [(1, 2, 1, 12)]
 
 
+def test_sql_over_the_views_compares_names_as_the_reports_do(spark, loaded):
+    units = """
+        SELECT sum(units_sold) FROM fact_sales JOIN dim_calendar ON sale_date = cal_date
+        WHERE store_id = 3 AND cal_year = 2021 AND month_name = 'april'"""
+    stock = """
+        SELECT store_name, in_stock
+        FROM fact_inventory JOIN dim_store USING (store_id) JOIN dim_product USING (product_id)
+        WHERE store_name = 'HARBOUR TOYS ' AND product_name = 'kite'"""
+    assert rows_of(jobs.query(spark, loaded, units)) == [(7,)]
+    assert rows_of(jobs.query(spark, loaded, stock)) == [("Harbour Toys", 12)]
+
+
 def test_published_number_labels_are_no_faults(spark, loaded):
     assert JOBS["calendar_label_faults"](spark, loaded).count() == 0
 

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, and across stops and crashes."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -24,11 +26,18 @@ def source_without_feeds(folder: Path) -> str:
 
 
 def deliver(source_dir: str, third: int) -> None:
-    """Add the oldest, middle or newest third of each feed, with some rows of the next."""
+    """Add the oldest, middle or newest third of each feed, with some rows of the next.
+
+    Each file is dated a year after the one before, however late it is delivered.
+    """
     for feed in FEEDS:
         rows = sorted(TABLES[feed], key=lambda row: (row[1], row[0]))
         part = rows[third * len(rows) // 3 : (third + 1) * len(rows) // 3 + 20]
-        write_rows(Path(source_dir, f"{feed}.parquet", f"{third}.parquet"), feed, part)
+        file = Path(source_dir, f"{feed}.parquet", f"{third}.parquet")
+        draft = file.with_name("_draft")
+        write_rows(draft, feed, part)
+        os.utime(draft, (0, datetime(2021 + third, 1, 1).timestamp()))
+        draft.rename(file)
 
 
 def assert_caught_up(spark, job: str, source_dir: str, warehouse_dir: str) -> None:

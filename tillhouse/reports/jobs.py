@@ -13,7 +13,7 @@ from tillhouse.entities import INVENTORY, PRODUCTS, SALES
 from tillhouse.functions.text import group_label
 from tillhouse.operators.versions import latest_versions
 from tillhouse.plans.warehouse import Warehouse, open_star
-from tillhouse.reports import estimates, periods, products, receipts, stock, stores
+from tillhouse.reports import estimates, periods, products, receipts, stock, stores, views
 from tillhouse.reports.joins import GRAINS
 from tillhouse.sources.copies import Source
 
@@ -207,3 +207,9 @@ def approx_basket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """Products with at least a thousandth of a year's sale lines, with estimated counts."""
     return estimates.best_sellers(open_star(spark, folder).sales)
+
+
+def query(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+    """Any Spark SQL over fact_sales, fact_inventory, dim_calendar, dim_product and dim_store."""
+    views.create_views(open_star(spark, folder))
+    return spark.sql(statement)

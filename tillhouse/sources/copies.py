@@ -20,6 +20,8 @@ from tillhouse.operators.versions import latest_versions, overlay
 
 _REGISTER = "load_batches"
 _REGISTER_SCHEMA = "batch_id bigint, entity string, started_at timestamp_ntz"
+# By default a stream skips a file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 class Star(ABC):
@@ -99,10 +101,11 @@ class Source(Star):
 
     def feed(self, entity: Entity, bytes_per_trigger: int) -> DataFrame:
         """The later copies as a stream that picks up new files."""
-        reader = self.spark.readStream.schema(entity.batch_schema)
+        reader = self.spark.readStream.schema(entity.batch_schema).options(
+            maxBytesPerTrigger=bytes_per_trigger, maxFileAge=_ANY_FILE_AGE
+        )
         # The braces make a pattern of the name, which lets a stream read a single file too.
-        pattern = f"{self.folder}/{{{entity.batch_table}.parquet}}"
-        return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{entity.batch_table}.parquet}}")
 
     @property
     def register(self) -> DataFrame:
