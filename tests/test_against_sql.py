@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.documented import ROOT, assert_has_documented_columns
 from tillhouse.catalog import JOBS
 from tillhouse.plain_sql import plain_sql
 
@@ -49,6 +50,7 @@ UNSCALABLE = r"EvalPython|CartesianProduct|BroadcastNestedLoopJoin|Window.*\n.*\
 
 def assert_equals_its_sql(spark: SparkSession, job: str, folder: str, has_rows: bool) -> None:
     result = JOBS[job](spark, folder)
+    assert_has_documented_columns(job, result)
     assert not re.search(UNSCALABLE, result._jdf.queryExecution().executedPlan().toString())
     statement = job
     if job in PARTLY_FREE:
@@ -81,3 +83,7 @@ def test_job_equals_its_sql(comparisons, job, tables):
 
 def test_every_statement_belongs_to_a_job():
     assert SQL.keys() - JOBS.keys() == {statement for statement, _, _ in PARTLY_FREE.values()}
+
+
+def test_the_readme_lists_every_job():
+    assert JOBS.keys() <= set(re.findall(r"`(\w+)`", (ROOT / "README.md").read_text()))

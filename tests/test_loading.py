@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tests.comparing import rows_of
 from tillhouse.entities import CALENDAR, PRODUCTS, SALES, STORES, Batch, Entity
 from tillhouse.functions.literals import literal_rows
-from tillhouse.plans import loading
+from tillhouse.plans import jobs, loading
 from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.loading import EntityLoad
 from tillhouse.plans.published import PublishedTable
@@ -204,12 +204,18 @@ def test_a_batch_cleared_from_staging_but_not_recorded_is_counted_right(
     assert everything_stored(warehouse) == undisturbed
 
 
-def test_a_reset_entity_loads_from_scratch_and_others_are_unaffected(warehouse, undisturbed):
+def test_rejected_batches_can_be_cleared_singly_or_all_at_once(spark, warehouse):
+    load(warehouse, PRODUCTS, {1: [KITE, KITE], 2: [KITE, KITE]})
+    remaining = jobs.clear_staging(spark, warehouse.folder, PRODUCTS, batch_id=1)
+    assert rows_of(remaining, "row_batch") == [(2,), (2,)]
+    assert jobs.clear_staging(spark, warehouse.folder, PRODUCTS).isEmpty()
+
+
+def test_a_reset_entity_loads_from_scratch_and_others_are_unaffected(spark, warehouse, undisturbed):
     load(warehouse, PRODUCTS, {1: [KITE]})
     load(warehouse, SALES, {1: DIRTY_SALES})
-    warehouse.reset(SALES)
-    warehouse.reset(SALES)
-    assert warehouse.sales.count() == 0
+    for _ in range(2):
+        assert jobs.reset_entity(spark, warehouse.folder, SALES).isEmpty()
     assert warehouse.products.count() == 1
     load(warehouse, SALES, SALES_BATCHES)
     assert everything_stored(warehouse)[:3] == undisturbed[:3]

@@ -104,6 +104,7 @@ class Batch:
         return cls(batch_id, datetime.now(UTC).replace(tzinfo=None))
 
 
+# The first whole copies are not in the register, so their time is declared here.
 FIRST_BATCH = Batch(0, datetime(2023, 1, 1))
 
 CALENDAR = Entity(

@@ -240,10 +240,29 @@ def unused_folders(spark: SparkSession, warehouse_dir: str, name: str) -> DataFr
     return literal_rows(spark, [(path,) for path in paths], "path string")
 
 
+def clear_staging(
+    spark: SparkSession, warehouse_dir: str, entity: Entity, batch_id: int | None = None
+) -> DataFrame:
+    """Take one rejected batch, or all batches, out of staging; returns the rows that remain."""
+    staging = Warehouse(spark, warehouse_dir).staging(entity)
+    staging.drop_partitions(staging.partitions if batch_id is None else [batch_id])
+    return staging.read()
+
+
+def reset_entity(spark: SparkSession, warehouse_dir: str, entity: Entity) -> DataFrame:
+    """Empty one entity's tables, as after a schema change; the next load starts from batch 0."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.reset(entity)
+    return warehouse.published(entity).read()
+
+
 def reset_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Fill all five tables, make both facts anew and refill the sales; returns their sizes."""
+    """Fill all five tables, make both facts anew and refill the sales; returns their sizes.
+
+    Only first copies are filled in, unchecked. The facts' later batches become outstanding again.
+    """
     source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
     side_by_side(spark, lambda entity: loading.adopt_unchecked(source, warehouse, entity), ENTITIES)
     before = warehouse.sizes()
@@ -324,13 +343,16 @@ def merge_monthly_partitions(
 
 
 def refresh_sales_summary(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, after_batch: int = 0
 ) -> DataFrame:
-    """Adjust the stored units per store, product and month by new and corrected sales."""
+    """Adjust the stored units per store, product and month by new and corrected sales.
+
+    Rows that were applied before change nothing; ``after_batch`` saves reading them again.
+    """
     source = Source(spark, source_dir)
     summary = monthly_units_summary(Warehouse(spark, warehouse_dir))
     summary.rows.start_from(source.first_copy(SALES))
-    summary.merge(source.later_copies(SALES))
+    summary.merge(source.later_copies(SALES).where(F.col("batch_id") > after_batch))
     return summary.table.read()
 
 

@@ -119,6 +119,7 @@ class EntityLoad:
         for batch in batches:
             verdict = verdicts[batch.batch_id]
             if error := self._rejection(verdict):
+                logger.warning("%s batch %d: %s", self.entity.name, batch.batch_id, error)
                 self._record(batch.batch_id, FAILED, error=error, source_rows=verdict.source_rows)
                 yield Step(batch.batch_id, FAILED, is_last=False)
             else:
@@ -157,7 +158,8 @@ class EntityLoad:
             self.warehouse.issue_log.add(rows, verdicts)
         if self.policy.quarantine_issues:
             bad_lines = rows.withColumn("issue", first_issue()).dropna(subset="issue")
-            self.warehouse.quarantine.overwrite_partitions(bad_lines)
+            quarantine = self.warehouse.quarantine
+            quarantine.overwrite_partitions(quarantine.clustered(bad_lines))
             rows = rows.where(~has_issue())
         for batch_id in verdicts:
             yield batch_id, LOGGED
