@@ -2,6 +2,7 @@ import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -12,13 +13,16 @@ from tillhouse.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
+MAX_LOSSES = 25
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session that refuses cross joins and, like a cluster, retries a failed task."""
     session = build_session(
         "local[*,2]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.stage.maxConsecutiveAttempts": "100",
@@ -40,6 +44,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -86,6 +92,23 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def losing_shuffles(spark):
+    """Makes Spark forget all shuffle output once a second, as when executors are lost."""
+    environment, finished = spark._jsc.sc().env(), Event()
+
+    def keep_losing() -> None:
+        for _ in range(MAX_LOSSES):
+            if not finished.wait(1):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=keep_losing)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
 @pytest.fixture
 def side_by_side(subtests):
     """Runs a check for each case at once; a tiny Spark job alone leaves most cores idle."""

@@ -1,7 +1,6 @@
 """Results hold under what only a cluster brings: lost executors, and tables beyond every limit."""
 
 from pathlib import Path
-from threading import Event, Thread
 from unittest.mock import Mock
 
 import pytest
@@ -10,25 +9,6 @@ from tests.test_against_sql import assert_equals_its_sql
 from tillhouse.operators import combine, numbering
 from tillhouse.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 
-MAX_LOSSES = 25
-
-
-@pytest.fixture
-def losing_shuffles(spark):
-    """Makes Spark forget all shuffle output once a second, as when executors are lost."""
-    environment, finished = spark._jsc.sc().env(), Event()
-
-    def keep_losing() -> None:
-        for _ in range(MAX_LOSSES):
-            if not finished.wait(1):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=keep_losing)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.usefixtures("losing_shuffles")
 def test_jobs_survive_lost_executors_with_many_parts_and_no_broadcasts(
