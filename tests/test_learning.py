@@ -1,12 +1,13 @@
 """Models beat their baselines on held-out data, never see that data, and cope with odd tables."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, run_sql, sql_rows
+from tests.tables import write_source
 from tillhouse.functions.literals import literal_rows
 from tillhouse.learning import assortment, categories, elasticity, forecast, jobs, segments
 from tillhouse.sources.copies import Source
@@ -198,6 +199,46 @@ def test_there_is_no_elasticity_where_only_the_lowest_price_sold(spark):
     assert rows_of(elasticity.elasticities(levels)) == [("plush", 1, 2, 4, None, None)]
 
 
+def test_a_peak_far_beyond_the_first_grid_is_found(spark):
+    planted = {"games": -0.5, "plush": -37.3, "puzzles": 612.0}
+    levels = [
+        (category, product, price, 1_000 * (price / 100) ** exponent, 10)
+        for product, (category, exponent) in enumerate(planted.items())
+        for price in (100, 101)
+    ]
+    schema = "category string, product_id bigint, price double, units double, traffic double"
+    found = elasticity.elasticities(literal_rows(spark, levels, schema))
+    assert dict(rows_of(found, "category", "elasticity")) == pytest.approx(planted, abs=0.01)
+
+
+def test_one_bulk_order_counts_in_full_in_the_forecast_and_the_elasticity(spark, tmp_path):
+    cut = datetime(2022, 10, 1)
+    days = [date(2022, 9, 5), date(2022, 10, 24)]
+    lines = [(day, 1, product, 1) for day in days for product in (1, 2)] * 100
+
+    def answers(bulk: int) -> tuple[float, float]:
+        source = write_source(
+            tmp_path / str(bulk),
+            stores=[(1, "Hill Toys", "Northport", "Mall")],
+            products=[(product, "Kite", "Outdoor", 1, 10) for product in (1, 2)],
+            product_batches=[(1, 1, cut, 1, "Kite", "Outdoor", 1, 5)],
+            receipt_lines=[(n, *x, "R") for n, x in enumerate([*lines, (days[1], 1, 1, bulk)])],
+        )
+        week = jobs.forecast_weekly_units(spark, source).first()
+        return week.forecast_units, jobs.price_elasticity(spark, source).first().elasticity
+
+    # At half the price, product 1 has 400 of 500 units instead of half: 1.6 times its share.
+    assert answers(0) == pytest.approx((200, 0), abs=0.001)
+    assert answers(300) == pytest.approx((350, -np.log2(1.6)), abs=0.005)
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_PASSES", 0)
+    mixes = literal_rows(spark, [(1, 1, [1.0])], "store_id bigint, units bigint, mix array<double>")
+    with pytest.raises(RuntimeError, match="still move"):
+        segments.segment_stores(mixes, 5)
+
+
 def test_elasticities_and_segments_are_finite_on_any_tables(spark, folder):
     for job in (jobs.price_elasticity, jobs.segment_stores):
         numbers = [v for row in job(spark, folder).collect() for v in row if isinstance(v, float)]

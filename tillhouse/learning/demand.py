@@ -1,21 +1,9 @@
 """The sale lines that models learn from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BULK_QUANTILE = 0.995
-
 
 def purchases(sales: DataFrame) -> DataFrame:
-    """The lines with positive units."""
+    """The lines with positive units, however many."""
     return sales.where(F.col("units_sold") > 0)
-
-
-def tamed_units(lines: DataFrame, frequency: Column | int = 1) -> Column:
-    """``units_sold``, with a quantity that is huge among ``lines`` counted as a large normal one.
-
-    One bulk order or slip of the finger would otherwise outweigh weeks of ordinary demand.
-    ``frequency`` says how many lines each row stands for.
-    """
-    large = lines.agg(F.percentile("units_sold", _BULK_QUANTILE, frequency)).scalar()
-    return F.least("units_sold", large)

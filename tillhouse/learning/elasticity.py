@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import group_label
+from tillhouse.operators.combine import union_all
 from tillhouse.operators.versions import first_per_key
 from tillhouse.reports.products import with_prices_in_force
 from tillhouse.session import checkpointed
 
-# The likelihood is evaluated at elasticities from -10 to 10 in steps of a quarter.
+# The likelihood is first evaluated at elasticities from -10 to 10 in steps of a quarter.
 _GRID_STEP = 0.25
 _GRID_STEPS_EACH_WAY = 40
-_FLAT = 1e-9
 
 
 def price_levels(purchases: DataFrame, changes: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,23 +70,30 @@ def price_levels(purchases: DataFrame, changes: DataFrame, products: DataFrame)
 def _likelihood_slopes(levels: DataFrame) -> DataFrame:
     """Per category and ``trial`` elasticity, the likelihood's ``score`` and ``information``.
 
-    Product effects are solved out exactly, so the sums run over products one by one.
+    Trials lie on the grid that the levels' ``centre`` and ``step`` describe. Product effects are
+    solved out exactly, so the sums run over products one by one.
     """
-    grid = F.sequence(F.lit(-_GRID_STEPS_EACH_WAY), F.lit(_GRID_STEPS_EACH_WAY))
-    log_price = F.log("price")
+    places = F.sequence(F.lit(-_GRID_STEPS_EACH_WAY), F.lit(_GRID_STEPS_EACH_WAY))
+    grid = F.transform(places, lambda place: F.col("centre") + place * F.col("step"))
+    # Prices count from the one that the trial favours, so no weight can overflow.
+    favoured = F.when(F.col("trial") < 0, F.col("lowest")).otherwise(F.col("highest"))
+    log_price = F.log("price") - F.log(favoured)
     weight = F.col("traffic") * F.exp(F.col("trial") * log_price)
     mean = F.sum(weight * log_price) / F.sum(weight)
     variance = F.sum(weight * log_price * log_price) / F.sum(weight) - mean * mean
+    sold = F.col("units") > 0
     return (
-        levels.withColumn("trial", F.explode(F.transform(grid, lambda step: step * _GRID_STEP)))
-        .groupBy("category", "trial", "product_id")
+        levels.withColumn("trial", F.explode(grid))
+        .groupBy("category", "step", "trial", "product_id")
         .agg(
             F.count("*").alias("price_levels"),
             F.sum("units").alias("units_seen"),
             (F.sum(F.col("units") * log_price) - F.sum("units") * mean).alias("own_score"),
             (F.sum("units") * variance).alias("information"),
+            F.bool_or(sold & (F.log("price") > F.log("lowest"))).alias("sold_dear"),
+            F.bool_or(sold & (F.log("price") < F.log("highest"))).alias("sold_cheap"),
         )
-        .groupBy("category", "trial")
+        .groupBy("category", "step", "trial")
         .agg(
             F.count("*").alias("products"),
             F.sum("price_levels").alias("price_levels"),
@@ -94,30 +101,57 @@ def _likelihood_slopes(levels: DataFrame) -> DataFrame:
             F.sum("own_score").alias("score"),
             F.sum(F.col("own_score") ** 2).alias("scatter"),
             F.sum("information").alias("information"),
+            (F.bool_or("sold_dear") & F.bool_or("sold_cheap")).alias("has_peak"),
         )
     )
 
 
+def _nearest_trials(levels: DataFrame) -> DataFrame:
+    """Per category the trial next to the peak, and the ``next_step`` if the search must go on."""
+    score, step = F.col("score"), F.col("step")
+    along = Window.partitionBy("category").orderBy("trial")
+    rises_before, falls_after = F.lag(score).over(along) > 0, F.lead(score).over(along) <= 0
+    # Null at an end of the grid beyond which the peak lies.
+    beside_peak = F.when(score > 0, falls_after).otherwise(rises_before)
+    slopes = _likelihood_slopes(levels).withColumn("bracketed", beside_peak)
+    order = [F.col("bracketed").eqNullSafe(False), F.abs(score), "trial"]
+    next_step = (
+        F.when(~F.col("has_peak"), None)
+        .when(F.col("bracketed").isNull(), step * _GRID_STEPS_EACH_WAY)
+        .when(step > _GRID_STEP, step / _GRID_STEPS_EACH_WAY)
+    )
+    nearest = first_per_key(slopes, ["category"], order)
+    return checkpointed(nearest.withColumn("next_step", next_step))
+
+
 def elasticities(levels: DataFrame) -> DataFrame:
     """Per category, the percent change in units for one percent in price, with its error.
 
-    The likelihood has one peak. A single pass evaluates it on a grid, and one Newton step from
-    the flattest point finishes the job, so nothing iterates. The standard error allows for sales
-    varying more than Poisson counts do. Both are null if the peak lies beyond the grid, as when
-    only the lowest prices ever sold.
+    The likelihood has one peak. A pass evaluates it on a grid, and one Newton step from the point
+    next to the peak finishes the job. Only for a peak beyond the grid is that widened, and then
+    narrowed again. The standard error allows for sales varying more than Poisson counts do. Both
+    are null if there is no finite peak: when only the lowest, or only the highest, prices sold.
     """
-    score, information = F.col("score"), F.col("information")
-    on_grid = Window.partitionBy("category")
-    has_peak = (F.max(score).over(on_grid) > _FLAT) & (F.min(score).over(on_grid) < -_FLAT)
-    slopes = _likelihood_slopes(levels).withColumn("has_peak", has_peak)
+    of_product = Window.partitionBy("product_id")
+    ends = {"lowest": F.min("price").over(of_product), "highest": F.max("price").over(of_product)}
+    levels = levels.withColumns(ends)
+    first_grid = {"centre": F.lit(0.0), "step": F.lit(_GRID_STEP)}
+    passes = [_nearest_trials(levels.withColumns(first_grid))]
+    while not (unsettled := passes[-1].dropna(subset="next_step")).isEmpty():
+        grids = unsettled.selectExpr("category", "trial AS centre", "next_step AS step")
+        passes.append(_nearest_trials(levels.join(grids, "category")))
+    information = F.col("information")
+    estimate = F.col("trial") + F.try_divide("score", information)
     error = F.when(F.col("products") > 1, F.try_divide(F.sqrt("scatter"), information))
-    return first_per_key(slopes, ["category"], [F.abs(score), "trial"]).select(
-        "category",
-        "products",
-        "price_levels",
-        "units",
-        F.when(F.col("has_peak"), F.col("trial") + F.try_divide(score, information)).alias(
-            "elasticity"
-        ),
-        F.when(F.col("has_peak"), error).alias("standard_error"),
+    return (
+        union_all(passes)
+        .where(F.col("next_step").isNull())
+        .select(
+            "category",
+            "products",
+            "price_levels",
+            "units",
+            F.when(F.col("has_peak"), estimate).alias("elasticity"),
+            F.when(F.col("has_peak"), error).alias("standard_error"),
+        )
     )

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.literals import literal_rows
-from tillhouse.learning.demand import purchases, tamed_units
+from tillhouse.learning.demand import purchases
 from tillhouse.reports.joins import in_listed_stores, of_listed_products
 from tillhouse.session import checkpointed
 
@@ -21,10 +21,6 @@ _FITTING_PASSES = 2
 _UNITS_MISSED_WHEN_CLOSED = 30
 
 
-def _weekly_units(quantities: DataFrame, units: Column) -> DataFrame:
-    return quantities.groupBy("store_id", "week").agg(F.sum(units * F.col("count")).alias("units"))
-
-
 def _with_index(weekly: DataFrame, index: Mapping[int, float]) -> DataFrame:
     table = literal_rows(weekly.sparkSession, index.items(), "week int, index double")
     return weekly.join(F.broadcast(table), "week")
@@ -66,19 +62,18 @@ def forecast_weekly_units(
     """Forecasts from ``first_week`` on, beside the actual units and a recent-mean baseline.
 
     Only lines from ``learn_from`` to the day before ``first_week`` affect the forecasts. The fact
-    is read once, into line counts per store, quantity and week; ``first_week`` is week 0.
+    is read once, into units per store and week; ``first_week`` is week 0.
     """
     last_day = first_week + timedelta(weeks=weeks, days=-1)
     week = F.floor(F.datediff("sale_date", F.lit(first_week)) / 7).cast("int")
-    quantities = checkpointed(
+    actual = checkpointed(
         of_listed_products(purchases(sales), products)
         .where(F.col("sale_date").between(learn_from, last_day))
-        .groupBy("store_id", week.alias("week"), "units_sold")
-        .count()
+        .groupBy("store_id", week.alias("week"))
+        .agg(F.sum("units_sold").alias("units"))
         .transform(in_listed_stores, stores)
     )
-    training = quantities.where(F.col("week") < 0)
-    history = checkpointed(_weekly_units(training, tamed_units(training, F.col("count"))))
+    history = actual.where(F.col("week") < 0)
     index = _fit_index(history)
 
     recency = F.pow(0.5, -F.col("week") / _LEVEL_HALF_LIFE_WEEKS)
@@ -90,7 +85,6 @@ def forecast_weekly_units(
         .agg(F.when(closed, 0.0).otherwise(level).alias("level"))
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     )
-    actual = _weekly_units(quantities, F.col("units_sold"))
     baseline = (
         actual.where(F.col("week").between(-_BASELINE_WEEKS, -1))
         .groupBy("store_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import PRODUCTS, SALES
 from tillhouse.learning import assortment, categories, elasticity, forecast, segments
-from tillhouse.learning.demand import purchases, tamed_units
+from tillhouse.learning.demand import purchases
 from tillhouse.plans.warehouse import open_star
 from tillhouse.reports.products import price_changes
 from tillhouse.sources.copies import Source
@@ -57,12 +57,8 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     Sales dated after the newest sales copy cannot have happened yet and are left out.
     """
     source = Source(spark, source_dir)
-    copies = source.all_copies(SALES)
-    sales = (
-        purchases(source.newest_rows(SALES))
-        .where(F.col("sale_date") <= copies.agg(F.max(F.to_date("copied_at"))).scalar())
-        .withColumn("units_sold", tamed_units(purchases(copies)))
-    )
+    last_copy = source.all_copies(SALES).agg(F.max(F.to_date("copied_at"))).scalar()
+    sales = purchases(source.newest_rows(SALES)).where(F.col("sale_date") <= last_copy)
     changes = price_changes(source.products, source.later_copies(PRODUCTS))
     levels = elasticity.price_levels(sales, changes, source.newest_rows(PRODUCTS))
     return elasticity.elasticities(levels)

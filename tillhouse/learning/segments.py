@@ -16,7 +16,7 @@ from tillhouse.reports.joins import in_listed_stores
 from tillhouse.session import checkpointed
 
 _SEEDS = (11, 23)
-_MAX_PASSES = 50
+_MAX_PASSES = 1_000
 _TOLERANCE = 1e-12
 
 Centres = list[list[float]]
@@ -73,8 +73,8 @@ def _settled(mixes: DataFrame, centres: Centres, segments: int) -> Centres:
         if len(centres) < segments and distance > _TOLERANCE:
             centres.append(mix)
         elif len(centres) == len(previous) and np.allclose(centres, previous, 0, _TOLERANCE):
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"The segments' centres still move after {_MAX_PASSES} passes.")
 
 
 def segment_stores(mixes: DataFrame, segments: int) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Quantiles per group that are always one of the group's values; nothing is interpolated.
-
-Both functions return the ``group`` column, its ``count`` of rows and an array of ``quantiles``.
-"""
+"""Quantiles per group that are always one of the group's values; nothing is interpolated."""
 
 from collections.abc import Sequence
 
@@ -9,17 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.large_groups import over_earlier_rows, over_whole_group, sum_of
-from tillhouse.session import checkpointed
-
-# An estimate's rank is off by at most one part in this many.
-_ACCURACY = 1_000
-# The sketch holds doubles, which keep every cent of an amount below this.
-_EXACT_IN_A_DOUBLE = 10**13
 
 
 def exact_quantiles(rows: DataFrame, group: str, value: str, percents: Sequence[int]) -> DataFrame:
     """Per percent p, the least value that p% of the group's rows do not exceed.
 
+    The result has the ``group`` column, its ``count`` of rows and an array of ``quantiles``.
     Spark's own exact percentile holds a group's values in one task's memory. This counts the
     rows below each distinct value instead, which a large group does over many tasks.
     """
@@ -33,16 +25,3 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, percents: Sequence[
         .groupBy(group, "count")
         .agg(F.array(quantiles).alias("quantiles"))
     )
-
-
-def estimated_quantiles(
-    rows: DataFrame, group: str, value: str, percents: Sequence[int]
-) -> DataFrame:
-    """The same from one small sketch per group, or exactly if amounts are too large for it."""
-    quantiles = F.percentile_approx(value, [p / 100 for p in percents], _ACCURACY)
-    estimates = checkpointed(
-        rows.groupBy(group).agg(F.count("*").alias("count"), quantiles.alias("quantiles"))
-    )
-    if estimates.where(F.exists("quantiles", lambda q: F.abs(q) >= _EXACT_IN_A_DOUBLE)).isEmpty():
-        return estimates
-    return exact_quantiles(rows, group, value, percents)

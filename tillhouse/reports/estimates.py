@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import SALES
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.text import group_label
-from tillhouse.operators.quantiles import estimated_quantiles
+from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.receipts import baskets
 
@@ -48,12 +48,16 @@ def receipt_counts(sketches: DataFrame) -> DataFrame:
 def basket_quantiles(
     sales: DataFrame, products: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Quantiles of basket value across the chain per month, each the value of a real basket."""
+    """Quantiles of basket value across the chain per month, each the value of a real basket.
+
+    The summary here is a count of baskets per month and amount. Amounts are whole cents, so it is
+    small, and unlike a sketch of doubles it loses nothing however large they are.
+    """
     dated = sales.dropna(subset="sale_date").withColumn("month", month_start("sale_date"))
     values = baskets(dated, products, within=["month"])
     by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
     return (
-        estimated_quantiles(values, "month", "turnover", percents)
+        exact_quantiles(values, "month", "turnover", percents)
         .select("*", F.explode(by_percent).alias("percent", "basket_value"))
         .withColumnRenamed("count", "baskets")
         .select(month_label("month").alias("sale_month"), "percent", "baskets", "basket_value")
