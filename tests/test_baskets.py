@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tillhouse.baskets.contents import Baskets
-from tillhouse.baskets.pairs import affinity, frequent_pairs
+from tillhouse.baskets.pairs import affinity, frequent_pairs, packed_pairs
 from tillhouse.baskets.sets import frequent_sets
 from tillhouse.functions.literals import literal_rows
 
@@ -36,8 +36,8 @@ def baskets(spark, request) -> Baskets:
 
 
 def test_baskets_are_counted_once(baskets):
-    assert baskets.count() == len(CONTENTS)
-    assert {(key,): n for key, n in baskets.per_product().collect()} == brute_force(1, 1)
+    assert baskets.total == len(CONTENTS)
+    assert {(key,): n for key, n in baskets.per_product.collect()} == brute_force(1, 1)
 
 
 @pytest.mark.parametrize("min_baskets", [1, 8])
@@ -56,6 +56,14 @@ def test_sets_of_every_size_equal_brute_force(baskets):
     assert rows_of(frequent_sets(baskets, 4)) == expected
 
 
+def test_products_below_the_threshold_make_no_pairs(spark):
+    contents = [{1, 2, *range(10 * rare, 10 * rare + 10)} for rare in range(1, 6)] + [{1, 7}, {8}]
+    baskets = Baskets.of(sales_of(spark, contents), spark.range(60).toDF("product_id"), 256, 5)
+    assert rows_of(packed_pairs(baskets), "product_a", "product_b") == [(1, 2)] * 5
+    assert baskets.packed.count() == 5
+    assert rows_of(affinity(baskets, 5), "pair_baskets", "baskets_a", "support") == [(5, 6, 5 / 7)]
+
+
 def test_a_basket_with_billions_of_pairs_counts_without_being_paired(spark):
     products = spark.range(100_000).toDF("product_id")
     contents = [set(range(100_000)), *[{1, 2, 3}] * 9, *[{4, 5}] * 8]

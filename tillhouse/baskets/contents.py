@@ -25,49 +25,49 @@ def basket_lines(sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Baskets:
-    """All baskets, in the form that suits their size.
+    """The baskets that can hold a frequent pair, in the form that suits their size.
 
-    ``packed`` has one row per ordinary basket, with its ``products`` as a sorted array. A basket
-    of more than ``max_packed`` lines, such as a till stuck on one receipt number makes, is never
-    gathered in one place: ``loose`` has one row for each of its products.
+    Products are counted first: ``per_product`` has the ``baskets`` of each, out of ``total``. One
+    that is in fewer than ``min_baskets`` is in no frequent pair, and is left out of the baskets.
+
+    ``packed`` has one row per ordinary basket that keeps two or more ``products``, as a sorted
+    array. A basket of more than ``max_packed`` lines, such as a till stuck on one receipt number
+    makes, is never gathered in one place: ``loose`` has one row for each of its products.
     """
 
     packed: DataFrame
     loose: DataFrame
     has_loose: bool
     max_packed: int
+    per_product: DataFrame
+    total: int
 
     @classmethod
     def of(
-        cls, sales: DataFrame, products: DataFrame, max_packed: int = MAX_PACKED_LINES
+        cls,
+        sales: DataFrame,
+        products: DataFrame,
+        max_packed: int = MAX_PACKED_LINES,
+        min_baskets: int = 1,
     ) -> "Baskets":
-        # Sizes are counted per hash. A collision can only leave an ordinary basket loose.
-        lines = basket_lines(sales).withColumn("hash", F.xxhash64("basket"))
-        sizes = lines.groupBy("hash").count()
-        oversized = broadcast_if_small(sizes.where(F.col("count") > max_packed).select("hash"))
-        has_loose = not oversized.isEmpty()
+        listed = of_listed_products(basket_lines(sales), products)
+        holding = F.count_distinct("basket").alias("baskets")
+        own = checkpointed(listed.groupBy("product_id").agg(holding))
+        frequent = broadcast_if_small(own.where(F.col("baskets") >= min_baskets).drop("baskets"))
+        # Oversized baskets are known by a hash. A collision can only leave an ordinary one loose.
+        hash_if_oversized = F.when(F.col("count") > max_packed, F.xxhash64("basket")).alias("hash")
+        census = checkpointed(listed.groupBy("basket").count().groupBy(hash_if_oversized).count())
+        total, oversized_count = census.agg(F.sum("count"), F.count("hash")).first()
+        lines = basket_lines(sales).join(frequent, "product_id", "left_semi")
+        loose = lines.limit(0)
+        if oversized_count:
+            oversized = broadcast_if_small(census.select("hash").dropna())
+            is_oversized = F.xxhash64("basket") == F.col("hash")
+            loose = checkpointed(lines.join(oversized, is_oversized, "left_semi").distinct())
+            lines = lines.join(oversized, is_oversized, "left_anti")
         packed = (
-            of_listed_products(lines.join(oversized, "hash", "left_anti"), products)
-            .groupBy("basket")
+            lines.groupBy("basket")
             .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+            .where(F.size("products") > 1)
         )
-        loose = (
-            lines.join(oversized, "hash", "left_semi")
-            .select("basket", "product_id")
-            .distinct()
-            .transform(of_listed_products, products)
-        )
-        return cls(
-            checkpointed(packed),
-            checkpointed(loose) if has_loose else loose.limit(0),
-            has_loose,
-            max_packed,
-        )
-
-    def count(self) -> int:
-        return self.packed.select("basket").union(self.loose.select("basket").distinct()).count()
-
-    def per_product(self) -> DataFrame:
-        """How many ``baskets`` hold each ``product_id``."""
-        held = self.loose.select("product_id").union(self.packed.select(F.explode("products")))
-        return held.groupBy("product_id").agg(F.count("*").alias("baskets"))
+        return cls(checkpointed(packed), loose, oversized_count > 0, max_packed, own, total or 0)

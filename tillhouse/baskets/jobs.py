@@ -5,18 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.baskets import pairs, sets
 from tillhouse.baskets.contents import Baskets
 from tillhouse.plans.warehouse import open_star
+from tillhouse.sources.copies import Star
+
+
+def _baskets(star: Star, min_baskets: int) -> Baskets:
+    return Baskets.of(star.sales, star.products, min_baskets=min_baskets)
 
 
 def product_affinity(spark: SparkSession, folder: str, min_baskets: int = 10) -> DataFrame:
     """Pairs of products bought together, with support, confidence and lift."""
-    star = open_star(spark, folder)
-    return pairs.affinity(Baskets.of(star.sales, star.products), min_baskets)
+    return pairs.affinity(_baskets(open_star(spark, folder), min_baskets), min_baskets)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str, min_baskets: int = 20) -> DataFrame:
     """Sets of products of any size that are often bought together: candidates for bundles."""
-    star = open_star(spark, folder)
-    return sets.frequent_sets(Baskets.of(star.sales, star.products), min_baskets)
+    return sets.frequent_sets(_baskets(open_star(spark, folder), min_baskets), min_baskets)
 
 
 def product_groups(
@@ -24,5 +27,4 @@ def product_groups(
 ) -> DataFrame:
     """Products grouped by being bought together, directly or through others, for shelf plans."""
     star = open_star(spark, folder)
-    baskets = Baskets.of(star.sales, star.products)
-    return pairs.product_groups(baskets, star.products, min_baskets, min_lift)
+    return pairs.product_groups(_baskets(star, min_baskets), star.products, min_baskets, min_lift)

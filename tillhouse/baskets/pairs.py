@@ -97,13 +97,13 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 
 def _with_own_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
-    own = checkpointed(baskets.per_product())
+    own = baskets.per_product
     return (
         pairs.join(own.toDF("product_a", "baskets_a"), "product_a")
         .join(own.toDF("product_b", "baskets_b"), "product_b")
         .withColumns(
             {
-                "all_baskets": F.lit(baskets.count()),
+                "all_baskets": F.lit(baskets.total),
                 "observed": F.col("pair_baskets").cast("decimal(19,0)") * F.col("all_baskets"),
                 "by_chance": F.col("baskets_a").cast("decimal(19,0)") * F.col("baskets_b"),
             }
