@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import final_plan
+from tillhouse.baskets.contents import basket_lines
 from tillhouse.catalog import JOBS
 from tillhouse.entities import SALES
 from tillhouse.operators.upsert import classify_changes
 from tillhouse.operators.versions import latest_versions
-from tillhouse.reports import periods, products, receipts
+from tillhouse.quality import integrity
+from tillhouse.reports import estimates, joins, periods, products, receipts
 from tillhouse.sources.copies import Source
 
 
@@ -71,6 +73,10 @@ def test_a_frequent_key_is_split_when_its_dimension_is_too_large_to_broadcast(sa
         periods.average_period_turnover(flooded, sample.calendar, sample.products),
         products.margin_breakdown(flooded, sample.stores, sample.products),
         products.top_products(flooded, sample.stores, sample.products),
+        integrity.reconcile_units(flooded, sample.calendar, sample.products),
+        estimates.receipt_sketches(flooded, sample.products),
+        joins.of_listed_products(basket_lines(flooded), sample.products).groupBy("basket").count(),
+        joins.sales_star(flooded, sample.calendar, sample.products),
         classify_changes(sample.sales, flooded, "sale_id", SALES.attribute_names),
     ):
         assert re.search(r"\(skew=true\) \[(product|sale)_id", final_plan(report))
