@@ -39,8 +39,8 @@ def test_verdicts_equal_replaying_the_lists_up_to_each_fetch(spark, monkeypatch)
     ]
     hosts = ["a.example", "www.a.example", "x.www.a.example", "aa.example", "b.example", "example"]
     paths = ["", "/docs", "/docs2", "/docs/old/1", "/old"]
-    fetches = [(draw.choice(hosts), draw.choice(paths), day(draw.randrange(22))) for _ in range(600)]
-    captures = [(at, f"https://{host}{path}?q", time) for at, (host, path, time) in enumerate(fetches)]
+    fetches = [(draw.choice(hosts), draw.choice(paths), day(n % 22)) for n in range(600)]
+    captures = [(n, f"https://{host}{path}?q", at) for n, (host, path, at) in enumerate(fetches)]
     result = screen_captures(frame(spark, captures, CAPTURES), frame(spark, entries * 2, ENTRIES))
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", final_plan(result))
     assert rows_of(result, "page_id", "blocked", "n_active", "list_name", "pattern") == [
@@ -77,5 +77,6 @@ def test_disguised_and_odd_urls_and_empty_tables(spark):
     captures = with_clashes(frame(spark, rows, CAPTURES))
     found = rows_of(screen_captures(captures, entries), "url", "blocked")
     assert len(found) == 2 * len(blocked) and set(found) == set(blocked.items())
-    assert rows_of(screen_captures(captures, entries.limit(0)), "blocked") == [(False,)] * len(found)
+    unlisted = screen_captures(captures, entries.limit(0))
+    assert rows_of(unlisted, "blocked") == [(False,)] * len(found)
     assert screen_captures(captures.limit(0), entries).isEmpty()

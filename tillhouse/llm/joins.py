@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import shuffle_partitions
 
+SALT = "_salt"
 ROWS_PER_SALT = 1_000
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def salted_join(
+def salted(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: str,
-    how: str = "inner",
     counts: DataFrame | None = None,
-) -> DataFrame:
-    """``rows`` joined to ``lookup``, with the rows of each frequent key dealt over many tasks.
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``SALT`` that deals the rows of each frequent key over many tasks.
 
     They are dealt by the hash of ``spread_by``, and only those keys' ``lookup`` rows are copied.
     ``counts`` holds the ``count`` of rows per key, where that is known already. At most
@@ -36,12 +36,25 @@ def salted_join(
     )
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(frequent, list(keys), "left").select(
-        *rows.columns, F.pmod(F.xxhash64(spread_by), salts).alias("_salt")
+        *rows.columns, F.pmod(F.xxhash64(spread_by), salts).alias(SALT)
     )
     copied = lookup.join(frequent, list(keys), "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(SALT)
     )
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt, copied
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of the two tables as :func:`salted` prepares them."""
+    dealt, copied = salted(rows, lookup, keys, spread_by, counts)
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def _by_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import text_or_empty
-from tillhouse.llm.joins import salted_join
+from tillhouse.llm.joins import SALT, salted
 from tillhouse.session import checkpointed
 
 # An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+)
+_CAPTURE = ["page_id", "url", "fetched_at"]
 
 
 def _parts(url: str) -> dict[str, Column]:
-    """The ``labels`` of the host in lower case, and the percent-decoded ``segments`` of the path."""
+    """The host's ``labels`` in lower case, and the path's percent-decoded ``segments``."""
     host, path = (F.regexp_extract(text_or_empty(url), _URL, group) for group in (1, 2))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
     return {
@@ -41,7 +45,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     listing = ["pattern", "n_labels", "n_segments", "list_name", "effect"]
     history = Window.partitionBy(*listing).orderBy("valid_from")
     return (
-        entries.where(F.col("effect").isin("block", "allow") & F.col("change").isin("add", "remove"))
+        entries.where(F.col("effect").isin("block", "allow"))
+        .where(F.col("change").isin("add", "remove"))
         .select(
             "list_name",
             "effect",
@@ -62,6 +67,56 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
+def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each capture with every ``pattern`` that covers it and is no longer than some entry."""
+    most_labels, most_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).first()
+
+    def lengths(parts: str, least: int, most: int | None) -> Column:
+        longest = F.least(F.size(parts), F.lit(most or 0))
+        return F.explode(F.sequence(F.least(F.lit(least), longest), longest))
+
+    host = F.slice("labels", F.size("labels") - F.col("host_size") + 1, F.col("host_size"))
+    return (
+        captures.withColumns(_parts("url"))
+        .withColumn("host_size", lengths("labels", 1, most_labels))
+        .withColumn("path_size", lengths("segments", 0, most_segments))
+        .select(*_CAPTURE, _pattern(host, F.slice("segments", 1, "path_size")).alias("pattern"))
+    )
+
+
+def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each capture with a ``match`` for every entry that is active for one of its patterns.
+
+    Captures are sorted in among a listing's intervals and take the last one that began. So the
+    work grows with captures plus intervals, however often a pattern was added and removed.
+    """
+    spread = probes.withColumn("spread", F.xxhash64(*_CAPTURE))
+    dealt, copied = salted(spread, intervals, ["pattern"], "spread")
+    listing = ["pattern", SALT, "list_name", "effect"]
+    rank = F.struct(-F.col("n_segments"), -F.col("n_labels"), F.col("effect") == "allow")
+    entry = F.struct("list_name", "effect", "pattern", "valid_from", "valid_to")
+    beginnings = copied.select(
+        *listing,
+        F.col("valid_from").alias("time"),
+        F.struct(rank.alias("rank"), entry.alias("entry")).alias("interval"),
+    )
+    fetches = dealt.join(copied.select(listing).distinct(), ["pattern", SALT])
+    so_far = (
+        Window.partitionBy(listing)
+        .orderBy(F.asc_nulls_last("time"), F.isnull("interval"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    end = F.col("match.entry.valid_to")
+    return (
+        fetches.withColumn("time", F.col("fetched_at"))
+        .unionByName(beginnings, allowMissingColumns=True)
+        .withColumn("match", F.last("interval", ignorenulls=True).over(so_far))
+        .where("interval IS NULL AND match IS NOT NULL")
+        .where(end.isNull() | (F.col("fetched_at") < end))
+        .select(*_CAPTURE, "match")
+    )
+
+
 def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per distinct ``page_id``, ``url`` and ``fetched_at``: whether it is ``blocked``.
 
@@ -73,35 +128,12 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ignored.
     """
     intervals = checkpointed(validity_intervals(entries))
-    most_labels, most_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).first()
-    capture = ["page_id", "url", "fetched_at"]
-
-    def lengths(parts: str, least: int, most: int | None) -> Column:
-        longest = F.least(F.size(parts), F.lit(most or 0))
-        return F.explode(F.sequence(F.least(F.lit(least), longest), longest))
-
-    # No entry is longer than the longest, so no longer part of a URL needs to be tried.
-    host = F.slice("labels", F.size("labels") - F.col("host_size") + 1, F.col("host_size"))
-    probes = (
-        captures.select("page_id", "url", F.col("fetched_at").cast("timestamp"))
-        .withColumns(_parts("url"))
-        .withColumn("host_size", lengths("labels", 1, most_labels))
-        .withColumn("path_size", lengths("segments", 0, most_segments))
-        .select(*capture, _pattern(host, F.slice("segments", 1, "path_size")).alias("pattern"))
-        .withColumn("spread", F.xxhash64(*capture))
-    )
-    fetched, start, end = F.col("fetched_at"), F.col("valid_from"), F.col("valid_to")
-    begun = F.when(fetched.isNull(), start.isNotNull()).otherwise(start <= fetched)
-    active = begun & (end.isNull() | (fetched < end))
-    precedence = [-F.col("n_segments"), -F.col("n_labels"), F.col("effect") == "allow"]
-    entry = F.struct("list_name", "effect", "pattern", "valid_from", "valid_to").alias("entry")
+    captures = captures.select("page_id", "url", F.col("fetched_at").cast("timestamp"))
     return (
-        salted_join(probes, intervals, ["pattern"], "spread", "left")
-        .groupBy(*capture)
-        .agg(
-            F.count_if(active).alias("n_active"),
-            F.min(F.when(active, F.struct(*precedence, entry)))["entry"].alias("entry"),
-        )
+        _as_of(_probes(captures, intervals), intervals)
+        .unionByName(captures, allowMissingColumns=True)
+        .groupBy(_CAPTURE)
+        .agg(F.count("match").alias("n_active"), F.min("match")["entry"].alias("entry"))
         .withColumn("blocked", F.col("entry.effect").eqNullSafe("block"))
-        .select(*capture, "blocked", "n_active", "entry.*")
+        .select(*_CAPTURE, "blocked", "n_active", "entry.*")
     )
