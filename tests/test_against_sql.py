@@ -4,7 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.documented import ROOT, assert_has_documented_columns
@@ -48,10 +48,14 @@ PARTLY_FREE = {
 UNSCALABLE = r"EvalPython|CartesianProduct|BroadcastNestedLoopJoin|Window.*\n.*\n?.*SinglePartition"
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    assert not re.search(UNSCALABLE, rows._jdf.queryExecution().executedPlan().toString())
+    return rows
+
+
 def assert_equals_its_sql(spark: SparkSession, job: str, folder: str, has_rows: bool) -> None:
-    result = JOBS[job](spark, folder)
+    result = scalable(JOBS[job](spark, folder))
     assert_has_documented_columns(job, result)
-    assert not re.search(UNSCALABLE, result._jdf.queryExecution().executedPlan().toString())
     statement = job
     if job in PARTLY_FREE:
         statement, free_column, check_free_column = PARTLY_FREE[job]
@@ -63,7 +67,23 @@ def assert_equals_its_sql(spark: SparkSession, job: str, folder: str, has_rows:
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def guarded_steps(spark):
+    """Holds every plan that a job writes or checkpoints to the same standard as its result."""
+    frame_type = type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def guarded_parquet(writer: DataFrameWriter, *arguments, **options) -> None:
+        scalable(writer._df)
+        parquet(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        patch.setattr(DataFrameWriter, "parquet", guarded_parquet)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, guarded_steps):
     """Starts all selected comparisons in a pool; a tiny Spark job alone leaves most cores idle."""
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     threads, started = ThreadPoolExecutor(6), {}

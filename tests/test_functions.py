@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
-from tillhouse.functions.keys import key_range
+from tillhouse.functions.keys import key_stretch
 from tillhouse.functions.numbers import amount, ratio
 from tillhouse.functions.sales_rules import first_issue, has_empty_field
 from tillhouse.functions.text import is_blank, is_longer_than, text_equals, to_smallint
@@ -83,12 +83,12 @@ def test_the_policies_disagree_on_zero_and_negatives(check):
     )
 
 
-def test_key_ranges_widen_with_the_keys(check):
+def test_key_stretches_widen_with_the_keys(check):
     expected = {0: 0, 2**17 - 1: 0, 2**17: 2**17, -1: -(2**17), -(2**63): -(2**63)}
     wide = {2**40 + 2**34 - 1: 2**40, 2**40 + 2**34: 2**40 + 2**34}
-    check("id bigint", key_range(F.col("id")), expected | wide)
+    check("id bigint", key_stretch(F.col("id")), expected | wide)
 
 
-def test_scattered_keys_give_a_bounded_number_of_ranges(spark):
+def test_scattered_keys_give_a_bounded_number_of_stretches(spark):
     keys = spark.range(500_000).select(F.expr("shiftright(xxhash64(id), int(id % 64))").alias("id"))
-    assert keys.select(key_range(F.col("id"))).distinct().count() < 5_400
+    assert keys.select(key_stretch(F.col("id"))).distinct().count() < 5_400

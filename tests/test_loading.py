@@ -142,6 +142,13 @@ def test_the_strict_policy_logs_its_checks_also_when_it_rejects(warehouse):
     assert warehouse.staging(SALES).partitions == ["1", "3"]
 
 
+def test_the_strict_policy_adopts_the_history_whichever_job_loads_it(spark, odd_dir, warehouse):
+    jobs.load_warehouse(spark, odd_dir, warehouse.folder, loading.STRICT)
+    alone = jobs.load_sales_strict(spark, odd_dir)
+    assert rows_of(warehouse.published(SALES).read()) == rows_of(alone)
+    assert not alone.where("row_batch = 0").isEmpty()
+
+
 def test_a_backlog_published_together_equals_one_batch_after_another(warehouse, undisturbed):
     load(warehouse, SALES, SALES_BATCHES, loading.LENIENT, 1)
     assert everything_stored(warehouse) == undisturbed

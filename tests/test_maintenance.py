@@ -12,6 +12,8 @@ from tillhouse.functions.literals import literal_rows
 from tillhouse.plans import jobs
 from tillhouse.plans.monthly import MonthlyFact, monthly_units_summary
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.reports.jobs import units_store
+from tillhouse.streaming.jobs import stream_sales_upsert
 
 MARCH, APRIL, MAY = (date(2021, month, 15) for month in (3, 4, 5))
 COPIED = datetime(2023, 2, 1)
@@ -93,11 +95,59 @@ def test_an_export_has_a_folder_per_month_and_replaces_the_one_before(spark, war
         export = jobs.export_sales_star(spark, source, warehouse.folder)
     assert rows_of(export, "sale_id") == [(2,)]
     assert [Path(file).parent.name for file in export.inputFiles()] == ["sale_month=2021-04"]
+    assert rows_of(spark.read.parquet(f"{warehouse.folder}/sales_star"), "sale_id") == [(2,)]
+
+
+def test_a_plain_reader_finds_each_merged_sale_once_and_a_folder_per_month(
+    spark, odd_dir, warehouse
+):
+    jobs.merge_monthly_partitions(spark, odd_dir, warehouse.folder)
+    fact, folder = MonthlyFact(warehouse).table, Path(warehouse.folder, "sales_by_month")
+    assert rows_of(spark.read.parquet(str(folder)), *fact.columns) == rows_of(fact.read())
+    assert len(list(folder.rglob("sale_month=*"))) == len(fact.partitions)
+
+
+def test_restarts_leave_no_files_of_a_succeeded_batch_and_a_reset_none_at_all(
+    spark, odd_dir, warehouse
+):
+    outcomes = jobs.resume_stopped_load(spark, odd_dir, warehouse.folder)
+    staged = spark.read.parquet(f"{warehouse.folder}/staging_sales").select("row_batch").distinct()
+    assert rows_of(staged) == rows_of(outcomes.where("status = 'failed'"), "batch_id")
+    jobs.reset_entity(spark, warehouse.folder, SALES)
+    assert not list(Path(warehouse.folder).rglob("*.parquet"))
+
+
+def test_repairs_and_the_feed_reach_the_reports_and_keep_the_ids(spark, warehouse, tmp_path):
+    lines = [
+        (1, 1, MAY, 2, 1, 10, "A"),
+        (1, 2, MAY, 2, 1, 900, "x" * 201),
+        (2, 2, MAY, 2, 1, 20, "B"),
+        (2, 4, MAY, 2, 1, 40, "D"),
+        (3, 3, MAY, 2, 1, 30, "C"),
+    ]
+    source = write_source(
+        tmp_path / "source",
+        receipt_lines=OPENING,
+        receipt_line_batches=[(n, batch, COPIED, *line) for n, (batch, *line) in enumerate(lines)],
+        load_batches=[(1, "sales", datetime(2023, 1, 9)), (2, "sales", COPIED)],
+    )
+    ids = [("1", 1), ("2", 2), ("3", 3), ("4", 4)]
+    # The back-out passes over the line that was never admitted, and the feed respects it.
+    for job, units, sales in [
+        (jobs.load_sales_lenient, 1 + 20 + 3 + 40, 4),
+        (jobs.replay_rejected_batches, 10 + 20 + 3 + 40, 4),
+        (jobs.back_out_sales_batches, 10 + 2 + 3, 3),
+        (stream_sales_upsert, 10 + 900 + 30, 3),
+    ]:
+        job(spark, source, warehouse.folder)
+        assert rows_of(units_store(spark, warehouse.folder, 2)) == [(units,)]
+        assert rows_of(warehouse.published(SALES).read(), "row_key", "row_id") == ids[:sales]
 
 
 def newest_versions_sql(batches_that_count: str) -> str:
     return f"""
-        SELECT sale_id, sale_date, store_id, product_id, units_sold, receipt
+        SELECT sale_id, sale_date, coalesce(store_id, 0), coalesce(product_id, 0),
+               coalesce(units_sold, 0), coalesce(receipt, '0')
         FROM (FROM receipt_lines UNION ALL BY NAME
               FROM receipt_line_batches LEFT JOIN load_batches USING (batch_id)
               WHERE sale_id IS NOT NULL AND {batches_that_count})
@@ -108,14 +158,14 @@ def newest_versions_sql(batches_that_count: str) -> str:
 
 def test_after_a_back_out_the_fact_is_as_if_the_batches_never_came(spark, odd_dir, warehouse):
     jobs.back_out_sales_batches(spark, odd_dir, warehouse.folder)
-    fact = jobs.read_table(spark, warehouse.folder, "corrected_sales")
+    fact = warehouse.sales
     expected = newest_versions_sql("(entity = 'sales' AND month(started_at) = 2) IS NOT TRUE")
     assert rows_of(fact, "sale_id", *SALES.attribute_names) == sql_rows(expected, odd_dir)
 
 
 def test_after_a_replay_the_fact_has_every_newest_usable_version(spark, odd_dir, warehouse):
     outcomes = jobs.replay_rejected_batches(spark, odd_dir, warehouse.folder)
-    fact = jobs.read_table(spark, warehouse.folder, "recovered_sales")
+    fact = warehouse.sales
     expected = newest_versions_sql("entity = 'sales' AND coalesce(length(receipt), 0) <= 200")
     assert rows_of(fact, "sale_id", *SALES.attribute_names) == sql_rows(expected, odd_dir)
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.literals import literal_rows
-from tillhouse.operators import combine
+from tillhouse.operators import combine, numbering
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.large_groups import (
     max_of,
@@ -21,7 +20,7 @@ from tillhouse.operators.large_groups import (
     row_count,
     sum_of,
 )
-from tillhouse.operators.numbering import MAX_PARTS, number_in_order, number_rows, parts_needed
+from tillhouse.operators.numbering import MAX_PARTS, number_groups, number_in_order, parts_needed
 from tillhouse.operators.upsert import near_keys_of, net_effect, new_rows, overwrite_matches
 
 
@@ -81,10 +80,17 @@ def test_numbering_in_order_equals_sorting(skewed):
     assert numbered == [(key, n) for n, (key,) in enumerate(rows_of(keys), start=1)]
 
 
-def test_numbers_are_dense_and_survive_retries_and_another_division_of_the_input(skewed):
-    rows = skewed.select("id", (F.col("id") % 3).alias("batch"), hash_bucket("id", 5).alias("part"))
-    numbered, counts = number_rows(rows, ["batch", "part"], "id", "number", after=100)
-    again, _ = number_rows(rows.repartition(3), ["batch", "part"], "id", "number", after=100)
+@pytest.mark.parametrize("rows_per_part", [200, 2_000])
+def test_numbers_are_dense_and_survive_retries_and_another_division_of_the_input(
+    skewed, monkeypatch, rows_per_part
+):
+    monkeypatch.setattr(numbering, "MIN_ROWS_PER_PART", rows_per_part)
+    rows = skewed.selectExpr("id", "id % 3 AS batch")
+    counts = dict(rows.groupBy("batch").count().collect())
+    numbered, again = (
+        number_groups(divided, ["batch"], [*counts.items()], "id", "number", after=100)
+        for divided in (rows, rows.repartition(3))
+    )
 
     numbers, batches = zip(*rows_of(numbered, "number", "batch"), strict=True)
     assert numbers == tuple(range(101, 3_101))

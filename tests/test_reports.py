@@ -101,12 +101,12 @@ def test_reconciling_finds_what_the_warehouse_has_not_taken_in(spark, loaded, tm
     later = [(row_no, 4, datetime(2023, 1, 8), *row) for row_no, row in enumerate([renamed, added])]
     source_dir = write_source(tmp_path, **SHOP, store_batches=later)
     assert rows_of(JOBS["reconcile_warehouse"](spark, source_dir, loaded)) == [
-        ("calendar", 0, 5, 0, 0),
-        ("inventory", 0, 3, 0, 0),
-        ("products", 0, 3, 0, 0),
-        ("sales", 0, 9, 0, 0),
-        ("stores", 0, 2, 0, 0),
-        ("stores", 4, 2, 1, 1),
+        ("calendar", 0, 5, 0, 0, 5),
+        ("inventory", 0, 3, 0, 0, 3),
+        ("products", 0, 3, 0, 0, 3),
+        ("sales", 0, 9, 0, 0, 9),
+        ("stores", 0, 2, 0, 0, 2),
+        ("stores", 4, 2, 1, 1, 0),
     ]
 
 
@@ -130,6 +130,29 @@ def test_the_command_line_shows_stored_tables_and_the_audit(loaded, capsys):
     assert printed.count("succeeded") == 5
 
 
+def test_sales_break_down_by_store_attributes(spark, loaded):
+    report = jobs.sales_breakdown(spark, loaded, by=["city"], grains=["year"])
+    assert rows_of(report, "period", "city", "units", "turnover") == [
+        ("2021", "northport", 12, Decimal("86.75")),
+        ("2021", "southby", 6, 0),
+        ("2022", "northport", 1, 10),
+    ]
+
+
+def test_a_rejected_batch_fails_the_command_once_the_later_ones_are_loaded(spark, tmp_path):
+    now, folder = datetime(2023, 1, 8), f"{tmp_path}/warehouse"
+    later = [(1, 1, now, 6, "New", None, "Mall"), (2, 2, now, 7, "Bay", "Southby", "Mall")]
+    register = [(batch_id, "stores", now) for batch_id in (1, 2)]
+    source = write_source(tmp_path / "source", store_batches=later, load_batches=register)
+    command = ["load_stores", source, "--warehouse-dir", folder]
+    with pytest.raises(SystemExit, match="stores batch 1"):
+        cli.main(command)
+    assert rows_of(Warehouse(spark, folder).stores, "store_id") == [(7,)]
+    cli.main(command)
+    with pytest.raises(FileNotFoundError, match="fact_sales was never loaded"):
+        jobs.average_turnover(spark, folder)
+
+
 def test_the_command_line_refuses_an_unknown_policy(capsys):
     with pytest.raises(SystemExit):
         cli.main(["load_warehouse", "anywhere", "--sales-policy", "careless"])

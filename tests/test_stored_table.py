@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -76,8 +77,26 @@ def test_dropping_a_partition_removes_the_files_written_in_this_run(table, tmp_p
     assert {path.parent.name for path in data_files(tmp_path)} == {"shelf=1", "shelf=3"}
 
 
-def test_files_of_an_earlier_run_are_listed_as_unused_but_kept(table, reopen, rows, tmp_path):
+def test_a_reset_removes_all_that_this_run_wrote_and_nothing_else(table, reopen, tmp_path):
+    foreign = tmp_path / "write=0-foreign" / "kept.parquet"
+    foreign.parent.mkdir()
+    foreign.touch()
+    reopen().reset()
+    assert data_files(tmp_path) == {foreign}
+
+
+def test_appended_rows_join_their_partitions_without_touching_a_file(table, rows, tmp_path):
+    before = data_files(tmp_path)
+    table.append(rows(("horn", 1), ("yoyo", 4)))
+    assert rows_of(table.read([1, 4])) == [("horn", 1), ("kite", 1), ("yoyo", 4)]
+    assert before < {file for path in table.paths() for file in data_files(Path(path))}
+
+
+def test_files_of_an_earlier_run_are_listed_as_unused_but_kept(
+    table, reopen, rows, tmp_path, monkeypatch
+):
     earlier_files, earlier_paths = data_files(tmp_path), table.paths()
+    monkeypatch.setattr(SparkContext, "applicationId", "a-later-run")
     later_run = reopen()
     later_run.overwrite_partitions(rows(("horn", 1)))
     assert later_run.unused_paths() == earlier_paths[:1]
@@ -99,7 +118,7 @@ def test_a_change_based_on_an_outdated_version_is_refused(table, reopen, rows):
     seen = table.version
     reopen().drop_partitions([1])
     with pytest.raises(FileExistsError, match="another job"):
-        table.overwrite_partitions(rows(("horn", 1)), based_on=seen)
+        table.append(rows(("horn", 1)), based_on=seen)
     assert table.partitions == ["2", "3"]
 
 

@@ -84,13 +84,14 @@ def test_a_crash_within_a_micro_batch_loses_and_repeats_nothing(
         check,
         [
             ("stream_quality_monitor", "after", "sales_quality_windows"),
-            ("stream_sales_upsert", "before", "live_sales"),
+            ("stream_sales_upsert", "before", "fact_sales"),
             ("stream_daily_turnover", "before", "daily_turnover_sales"),
             ("stream_daily_turnover", "before", "daily_turnover"),
             ("stream_daily_turnover", "after", "daily_turnover"),
             ("stream_stockout_alerts", "after", "stockout_alerts"),
             ("stream_stockout_alerts", "after", "stockout_alerts_latest"),
             ("stream_stock_position", "after", "stock_position_counts"),
+            ("stream_stock_position", "after", "stock_position_sold"),
         ],
     )
 

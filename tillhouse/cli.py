@@ -3,13 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from typing import get_args, get_origin
 
 from tillhouse.catalog import JOBS
 from tillhouse.entities import ENTITIES, Entity
-from tillhouse.plans.loading import SALES_POLICIES, Policy
+from tillhouse.plans.loading import SALES_POLICIES, BatchesRejected, Policy, raising_on_rejections
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.database import DatabaseTable
 
@@ -58,21 +61,30 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a retail warehouse job.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    """Run one job. If it rejects a batch, it still finishes, and the exit status is then 1."""
     arguments = vars(build_parser().parse_args(argv))
     job, output, show = (arguments.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    result = JOBS[job](build_session(), **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=False)
+    spark, watch = build_session(), nullcontext()
+    if "warehouse_dir" in arguments:
+        warehouse = Warehouse(spark, arguments["warehouse_dir"])
+        arguments["warehouse_dir"], watch = warehouse.folder, raising_on_rejections(warehouse)
+    try:
+        with watch:
+            result = jobs[job](spark, **arguments)
+            if output:
+                result.write.parquet(output)
+            else:
+                result.show(show, truncate=False)
+    except BatchesRejected as rejection:
+        sys.exit(str(rejection))

@@ -3,20 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NARROWEST_RANGE_BITS = 17
-_RANGES_PER_DOUBLING_BITS = 6
+_NARROWEST_STRETCH_BITS = 17
+_STRETCHES_PER_DOUBLING_BITS = 6
 
 
-def key_range(key: Column) -> Column:
-    """The first key of the range that holds ``key``, for partitioning a table by its ids.
+def key_stretch(key: Column) -> Column:
+    """The first key of the stretch that holds ``key``, for a short summary of where keys lie.
 
-    Ids rise over time, so new and corrected rows fall into few ranges, and an upsert leaves the
-    others alone. Ranges widen with the ids, 64 to each doubling. A table of any size therefore
-    has a workable number of them, never more than about 5,200, and there is nothing to tune.
+    Stretches widen with the ids, 64 to each doubling, so any keys fall into at most about 5,200.
     """
     number = key.cast("bigint")
     magnitude = F.floor(F.log2(F.abs(number.cast("double")))).cast("int")
-    bits = F.greatest(magnitude - _RANGES_PER_DOUBLING_BITS, F.lit(_NARROWEST_RANGE_BITS))
+    bits = F.greatest(magnitude - _STRETCHES_PER_DOUBLING_BITS, F.lit(_NARROWEST_STRETCH_BITS))
     return number.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), bits))
 
 

@@ -17,6 +17,11 @@ INVALID_PRODUCT = "Invalid idProduct"
 INVALID_RECEIPT = "Invalid receipt"
 INVALID_UNITS = "Possible return or invalid unitsSold"
 
+# The rules by which a batch's lines enter the fact.
+ALL_LINES = "all"
+USABLE_LINES = "usable"
+SOUND_LINES = "sound"
+
 
 def _null_or_negative(name: str) -> Column:
     return F.col(name).isNull() | (F.col(name) < 0)
@@ -55,3 +60,9 @@ def has_empty_field() -> Column:
 def has_long_receipt() -> Column:
     """True for a line whose receipt does not fit the fact under any policy."""
     return is_longer_than("receipt", MAX_RECEIPT_LENGTH)
+
+
+def admits(admission: str) -> Column:
+    """True for a keyed line that the named rule lets into the fact."""
+    rules = {ALL_LINES: F.lit(True), USABLE_LINES: ~has_long_receipt(), SOUND_LINES: ~has_issue()}
+    return rules[admission]

@@ -5,13 +5,13 @@ table side by side and add to each part the size of the parts before it.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.literals import literal_rows
 from tillhouse.session import checkpointed
 
@@ -24,31 +24,47 @@ def parts_needed(rows: int, of_all: int) -> int:
     return math.ceil(rows / max(MIN_ROWS_PER_PART, of_all / MAX_PARTS))
 
 
-def number_rows(
-    rows: DataFrame, parts: Sequence[str], key: str, name: str, after: int = 0
-) -> tuple[DataFrame, Counter[int]]:
-    """``rows`` numbered from ``after + 1``, and their count per value of the first part column.
-
-    ``parts`` are whole-number columns that cut the rows into pieces fit for one task each; see
-    :func:`parts_needed`. Numbers rise by part, and within a part by the unique ``key``. They
-    follow from the rows alone, so a retried task or a rerun gives the same ones.
-    """
-    sizes = sorted(rows.groupBy(*parts).count().collect())
-    offsets = accumulate((size["count"] for size in sizes), initial=after)
+def _number_parts(
+    rows: DataFrame, parts: Sequence[str], sizes: Sequence[tuple], key: str, name: str, after: int
+) -> DataFrame:
+    sizes = sorted(sizes)
+    offsets = accumulate((size[-1] for size in sizes), initial=after)
     starts = literal_rows(
         rows.sparkSession,
         [(*size[:-1], offset) for size, offset in zip(sizes, offsets, strict=False)],
         ", ".join(f"{column} bigint" for column in (*parts, "_offset")),
     )
-    numbered = (
+    return (
         rows.withColumn("_place", F.row_number().over(Window.partitionBy(*parts).orderBy(key)))
         .join(F.broadcast(starts), list(parts))
         .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
     )
-    counts = Counter()
-    for size in sizes:
-        counts[size[0]] += size["count"]
-    return numbered, counts
+
+
+def number_groups(
+    rows: DataFrame,
+    groups: Sequence[str],
+    sizes: Sequence[tuple],
+    key: str,
+    name: str,
+    after: int = 0,
+) -> DataFrame:
+    """``rows`` numbered from ``after + 1``, rising by their whole-number ``groups`` columns.
+
+    ``sizes`` has each group's values and its count of rows. Only if a group is too large for one
+    task is it cut up by the hash of the unique ``key``, which takes another count. The numbers
+    follow from the rows alone, so a retried task or a rerun gives the same ones.
+    """
+    all_rows = sum(size[-1] for size in sizes)
+    cuts = [(*size[:-1], parts_needed(size[-1], all_rows)) for size in sizes]
+    if all(cut[-1] <= 1 for cut in cuts):
+        return _number_parts(rows, groups, sizes, key, name, after)
+    schema = ", ".join(f"{column} bigint" for column in (*groups, "_parts"))
+    divided = rows.join(F.broadcast(literal_rows(rows.sparkSession, cuts, schema)), list(groups))
+    divided = divided.withColumn("_part", hash_bucket(key, F.col("_parts")))
+    parts = [*groups, "_part"]
+    part_sizes = divided.groupBy(parts).count().collect()
+    return _number_parts(divided, parts, part_sizes, key, name, after).select(*rows.columns, name)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import key_range
+from tillhouse.functions.keys import key_stretch
 
 _MAX_STRETCHES = 8
 
@@ -19,7 +19,7 @@ def near_keys_of(batch: DataFrame, key: str) -> Column:
     A batch's keys cluster in recent history. Used on a table stored in key order, the filter
     lets the scan skip most files, and keeps their rows out of a join's shuffle.
     """
-    ranges = batch.dropna(subset=key).groupBy(key_range(F.col(key))).agg(F.min(key), F.max(key))
+    ranges = batch.dropna(subset=key).groupBy(key_stretch(F.col(key))).agg(F.min(key), F.max(key))
     spans = sorted((least, greatest) for _, least, greatest in ranges.collect())
     if not spans:
         return F.lit(False)

@@ -17,7 +17,7 @@ INTERRUPTED = "interrupted"
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
-_FINAL_EVENT = re.compile(rf"(?P<batch_id>\d+)-({SUCCEEDED}|{FAILED})-")
+_FINAL_EVENT = re.compile(rf"(?P<batch_id>\d+)-(?P<status>{SUCCEEDED}|{FAILED})-")
 _COUNTS = ("source_rows", "inserted", "updated", "flagged")
 _SCHEMA = (
     "entity string, batch_id bigint, status string, source_rows bigint, inserted bigint, "
@@ -74,8 +74,20 @@ class LoadAudit:
 
     def finished_batches(self, entity: Entity) -> set[int]:
         """The batches that are over. The files' names tell, so this needs no Spark job."""
+        return set(self._final_states(entity))
+
+    def failed_batches(self) -> set[tuple[str, int]]:
+        """The entity and id of every batch that was rejected."""
+        return {
+            (entity.name, batch_id)
+            for entity in ENTITIES
+            for batch_id, status in self._final_states(entity).items()
+            if status == FAILED
+        }
+
+    def _final_states(self, entity: Entity) -> dict[int, str]:
         events = map(_FINAL_EVENT.match, self._folder.names(self._chapter(entity)))
-        return {int(event["batch_id"]) for event in events if event}
+        return {int(event["batch_id"]): event["status"] for event in events if event}
 
     def _chapter(self, entity: Entity, ahead: int = 0) -> str:
         """The folder of the entity's events; starting over opens the next."""

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.functions.keys import key_range
 from tillhouse.operators.upsert import matched_rows
-from tillhouse.operators.versions import VERSION_ORDER, latest_versions, overlay
-from tillhouse.plans.published import KEY_RANGE
+from tillhouse.operators.versions import VERSION_ORDER, latest_versions
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.ranged import KEY_RANGE, KeyRanges
 from tillhouse.sources.stored import StoredTable
 
 SIGN = "sign"
@@ -27,6 +26,7 @@ class CurrentRows:
         schema = f"{entity.batch_schema}, {KEY_RANGE} bigint"
         self._key = entity.source_key
         self._table = warehouse.table(name, schema, KEY_RANGE)
+        self._ranges = KeyRanges(self._table, self._key)
         self._changes = warehouse.table(f"{name}_changes", f"{schema}, {SIGN} int", KEY_RANGE)
 
     @property
@@ -37,9 +37,13 @@ class CurrentRows:
     def read(self) -> DataFrame:
         return self._table.read().drop(KEY_RANGE)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current versions of the keys in ``rows``, read from those keys' ranges alone."""
+        return matched_rows(self._ranges.near(rows), rows, self._key).drop(KEY_RANGE)
+
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows``, which hold each key once, in place of everything."""
-        self._table.overwrite(self._table.clustered(self._placed(rows), self._key))
+        self._ranges.replace(rows)
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the opening rows, unless an earlier run already has."""
@@ -47,31 +51,34 @@ class CurrentRows:
             self.replace(rows)
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Take in versions of any age. Only key ranges in which one wins are rewritten."""
-        if not self.revision:
-            self.replace(latest_versions(arrivals, self._key))
+        """Take in versions of any age. Only key ranges in which one is replaced are rewritten."""
+        if not self._table.partitions:
+            if not arrivals.dropna(subset=self._key).isEmpty():
+                self.replace(latest_versions(arrivals, self._key))
             return
         step = {"since": self.revision}
         self._changes.overwrite(self._changes.clustered(self._changes_from(arrivals)), step)
         if touched := self._changes.partitions:
-            winners = self._changes.read().where(F.col(SIGN) > 0)
-            merged = overlay(self._table.read(touched), winners, self._key)
-            self._table.overwrite_partitions(self._table.clustered(merged, self._key), note=step)
+            winners, losers = (self._changes.read().where(F.col(SIGN) == sign) for sign in (1, -1))
+            self._ranges.change(
+                lambda stored: stored.join(losers, self._key, "left_anti"),
+                self._table.partitions_of(losers),
+                winners,
+                map(int, touched),
+                step,
+            )
 
     def changes_since(self, revision: int) -> DataFrame | None:
         """The rows that came (``sign`` 1) and went (-1) since; None if that is not on record."""
         if revision == self.revision:
             return self._changes.read([])
-        if self._table.note == self._changes.note == {"since": revision}:
+        if self._table.note.get("since") == self._changes.note.get("since") == revision:
             return self._changes.read()
         return None
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(KEY_RANGE, key_range(F.col(self._key))).select(self._table.columns)
-
     def _changes_from(self, arrivals: DataFrame) -> DataFrame:
-        keyed = self._placed(arrivals.dropna(subset=self._key))
-        stored = matched_rows(self._table.read(self._table.partitions_of(keyed)), keyed, self._key)
+        keyed = self._ranges.placed(arrivals.dropna(subset=self._key)).select(self._table.columns)
+        stored = matched_rows(self._ranges.near(keyed), keyed, self._key)
         newest = latest_versions(keyed, self._key)
         rivals = stored.withColumn(SIGN, F.lit(-1)).unionByName(newest.withColumn(SIGN, F.lit(1)))
         # A key has at most two rows here. In a tie the stored one comes first and stays.
@@ -123,7 +130,9 @@ class Summary:
             everything = self._signed(self.rows.read().withColumn(SIGN, F.lit(1)))
             self.table.overwrite(self._summed(everything), note)
             return
-        difference = self._signed(changes)
+        self._adjust(self._signed(changes), note)
+
+    def _adjust(self, difference: DataFrame, note: dict) -> None:
         touched = self.table.partitions_of(difference)
         adjusted = self._summed(self.table.read(touched).unionByName(difference))
         self.table.overwrite_partitions(adjusted, touched, note)
@@ -138,3 +147,15 @@ class Summary:
     def _summed(self, parts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("lines", *self._measures)]
         return self.table.clustered(parts.groupBy(self._group).agg(*sums).where("lines > 0"))
+
+
+class Journal(Summary):
+    """A :class:`Summary` that appends each difference, so that readers must add up a group's rows.
+
+    A partition is summed and rewritten only once it has been appended to many times.
+    """
+
+    def _adjust(self, difference: DataFrame, note: dict) -> None:
+        folded = self.table.fragmented(self.table.partitions_of(difference))
+        balance = self._summed(self.table.read(folded))
+        self.table.append(balance.unionByName(self.table.clustered(difference)), folded, note)

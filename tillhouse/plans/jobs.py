@@ -4,6 +4,7 @@ Each reads the copies in ``source_dir``, writes its tables under ``warehouse_dir
 folder if none is given) and returns rows read back from them.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,30 @@ from tillhouse.entities import (
 )
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.literals import literal_rows
+from tillhouse.functions.sales_rules import USABLE_LINES
+from tillhouse.operators.combine import union_all
 from tillhouse.operators.staging import stage
 from tillhouse.operators.validation import batch_verdicts, loadable
 from tillhouse.plans import dimensions, loading, recovery
-from tillhouse.plans.incremental import CurrentRows
-from tillhouse.plans.loading import EntityLoad, Policy, load_entities, usual_policy
+from tillhouse.plans.loading import BatchesRejected, EntityLoad, Policy, load_entities
 from tillhouse.plans.monthly import MONTH, MonthlyFact, monthly_units_summary
-from tillhouse.plans.published import KEY_RANGE
+from tillhouse.plans.published import HIDDEN_COLUMNS
 from tillhouse.plans.warehouse import Warehouse, open_star
 from tillhouse.reports.joins import sales_star
+from tillhouse.reports.periods import store_attribute_report
 from tillhouse.reports.receipts import turnover_summary
 from tillhouse.reports.stock import valued_stock
-from tillhouse.session import side_by_side
+from tillhouse.session import checkpointed, side_by_side
 from tillhouse.sources.copies import Source
 from tillhouse.sources.database import DatabaseTable, read_database_table, write_database_table
 from tillhouse.sources.stored import StoredTable
+from tillhouse.streaming.sales import SalesUpsert
 
 
 def _load(
     source_dir: str, warehouse: Warehouse, entity: Entity, policy: Policy | None = None
 ) -> DataFrame:
-    source = Source(warehouse.spark, source_dir)
-    EntityLoad(warehouse, entity, policy).run(source.all_copies(entity), source.batches(entity))
+    loading.load_entity(Source(warehouse.spark, source_dir), warehouse, entity, policy)
     return warehouse.published(entity).read()
 
 
@@ -93,12 +96,7 @@ def load_sales_strict(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Adopt the sales history, then load only batches that have rows and no empty field."""
-    source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
-    loading.adopt_unchecked(source, warehouse, SALES)
-    EntityLoad(warehouse, SALES, loading.STRICT).run(
-        source.later_copies(SALES), source.registered_batches(SALES)
-    )
-    return warehouse.published(SALES).read()
+    return _load(source_dir, Warehouse(spark, warehouse_dir), SALES, loading.STRICT)
 
 
 def load_sales_quarantine(
@@ -123,21 +121,77 @@ def load_warehouse(
 ) -> DataFrame:
     """Load all outstanding batches of all five entities; returns the outcome of each batch."""
     warehouse = Warehouse(spark, warehouse_dir)
-    policies = {entity: usual_policy(entity) for entity in ENTITIES} | {SALES: sales_policy}
-    load_entities(Source(spark, source_dir), warehouse, policies)
+    load_entities(Source(spark, source_dir), warehouse, sales_policy=sales_policy)
+    return warehouse.audit.outcomes()
+
+
+def load_due_batches(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    due_before: datetime | None = None,
+    sales_policy: Policy = loading.LENIENT,
+) -> DataFrame:
+    """One scheduled run: load the batches that are newly due, and fail if any is rejected.
+
+    A batch is due if it started before ``due_before``. All due batches are finished first, and only
+    then is ``BatchesRejected`` raised. A run with nothing to take changes no table.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    with loading.raising_on_rejections(warehouse):
+        load_entities(Source(spark, source_dir), warehouse, ENTITIES, sales_policy, due_before)
     return warehouse.audit.outcomes()
 
 
+def run_scheduled_loads(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cut_offs: Sequence[datetime] = (datetime(2023, 1, 20), datetime(2023, 3, 1)),
+) -> DataFrame:
+    """Play a schedule: a run per cut-off time, one for all the rest, and one with nothing to do.
+
+    Returns what each run took, the size of each table after it, and whether it signalled failure.
+    """
+    warehouse, report = Warehouse(spark, warehouse_dir), []
+    for run_no, due_before in enumerate([*cut_offs, None, None], start=1):
+        earlier = {entity: warehouse.audit.finished_batches(entity) for entity in ENTITIES}
+        rejected = []
+        try:
+            load_due_batches(spark, source_dir, warehouse.folder, due_before)
+        except BatchesRejected as signal:
+            rejected = [name for name, _ in signal.batches]
+        sizes = warehouse.sizes()
+        for entity in ENTITIES:
+            taken = warehouse.audit.finished_batches(entity) - earlier[entity]
+            counts = len(taken), rejected.count(entity.name), sizes[entity.published_table][0]
+            report.append((run_no, entity.name, *counts, bool(rejected)))
+    return literal_rows(
+        spark,
+        report,
+        "run_no int, entity string, batches_taken bigint, batches_failed bigint, "
+        "published_rows bigint, run_failed boolean",
+    )
+
+
 def load_and_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load products and sales, then report turnover per receipt from the published tables."""
     warehouse = Warehouse(spark, warehouse_dir)
-    policies = {entity: usual_policy(entity) for entity in (PRODUCTS, SALES)}
-    load_entities(Source(spark, source_dir), warehouse, policies)
+    load_entities(Source(spark, source_dir), warehouse, (PRODUCTS, SALES))
     return turnover_summary(warehouse.sales, warehouse.products)
 
 
+def report_published_star(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the sales star, then report by store name, city and kind of site for every period."""
+    star = Warehouse(spark, warehouse_dir)
+    load_entities(Source(spark, source_dir), star, (CALENDAR, PRODUCTS, STORES, SALES))
+    return store_attribute_report(star.sales, star.calendar, star.products, star.stores)
+
+
 def resume_stopped_load(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -217,7 +271,7 @@ def load_database_table(
 
 def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     """All current rows of a stored table, such as dim_calendar or sales_issue_log."""
-    return StoredTable.open(spark, f"{warehouse_dir}/{name}").read().drop(KEY_RANGE)
+    return StoredTable.open(spark, f"{warehouse_dir}/{name}").read().drop(*HIDDEN_COLUMNS)
 
 
 def export_to_database(
@@ -363,10 +417,9 @@ def back_out_sales_batches(
     started_from: datetime = datetime(2023, 2, 1),
     started_before: datetime = datetime(2023, 3, 1),
 ) -> DataFrame:
-    """Write the sales without the loads of a given time; returns the sales that this alters.
+    """Take the loads of a given time out of the sales fact; returns the sales that this alters.
 
-    The result goes to ``corrected_sales``, so that it can be checked before anything replaces
-    the published fact.
+    A fact that was never loaded is first built from every version in the source.
     """
     source = Source(spark, source_dir)
     withdrawn = [
@@ -374,8 +427,7 @@ def back_out_sales_batches(
         for batch in source.registered_batches(SALES)
         if started_from <= batch.started_at < started_before
     ]
-    fact = CurrentRows(Warehouse(spark, warehouse_dir), "corrected_sales", SALES)
-    return recovery.back_out(source, fact, withdrawn)
+    return recovery.back_out(source, Warehouse(spark, warehouse_dir), withdrawn)
 
 
 def replay_rejected_batches(
@@ -383,8 +435,28 @@ def replay_rejected_batches(
 ) -> DataFrame:
     """Salvage the usable lines of rejected sales batches; returns what became of each line.
 
-    The repaired fact is ``recovered_sales``; unusable lines go to ``sales_replay_quarantine``.
+    They go into the sales fact, and the unusable ones to ``sales_replay_quarantine``. A fact that
+    was never loaded is first built from the accepted batches.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    fact = CurrentRows(warehouse, "recovered_sales", SALES)
-    return recovery.replay_rejected(Source(spark, source_dir), warehouse, fact)
+    return recovery.replay_rejected(Source(spark, source_dir), Warehouse(spark, warehouse_dir))
+
+
+def maintain_sales_fact(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Carry the sales fact through load, replay, live feed and back-out, reporting after each."""
+    source, warehouse = Source(spark, source_dir), Warehouse(spark, warehouse_dir)
+
+    def report(stage_name: str) -> DataFrame:
+        by_store = warehouse.sales.groupBy(F.lit(stage_name).alias("stage"), "store_id")
+        totals = F.count("*").alias("lines"), F.sum("units_sold").alias("units")
+        return checkpointed(by_store.agg(*totals))
+
+    loading.load_entity(source, warehouse, SALES)
+    reports = [report("loaded")]
+    recovery.replay_rejected(source, warehouse)
+    reports.append(report("replayed"))
+    SalesUpsert(source, warehouse, USABLE_LINES).run()
+    reports.append(report("streamed"))
+    back_out_sales_batches(spark, source_dir, warehouse.folder)
+    return union_all([*reports, report("withdrawn")])

@@ -1,14 +1,16 @@
 """Loading batches of an entity: stage, validate, log, upsert, clear, and record the outcome."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.entities import CALENDAR, FIRST_BATCH, SALES, Batch, Entity
-from tillhouse.functions.sales_rules import first_issue, has_issue
+from tillhouse.entities import CALENDAR, ENTITIES, FIRST_BATCH, SALES, Batch, Entity
+from tillhouse.functions.sales_rules import ALL_LINES, SOUND_LINES, admits, first_issue
 from tillhouse.operators.staging import fill_defaults, publishable, stage
 from tillhouse.operators.validation import Verdict, batch_verdicts
 from tillhouse.plans.audit import FAILED, INTERRUPTED, STARTED, SUCCEEDED
@@ -25,13 +27,14 @@ PUBLISHED = "published"
 
 @dataclass(frozen=True)
 class Policy:
-    """How a load treats its rows. The last three fields apply to sales only.
+    """How a load treats its rows. The last four fields apply to sales only.
 
     restamp: the stamps that a known row takes from each batch that holds it again.
     fill_defaults: replace nulls by the entity's defaults.
     log_issues: write each bad line's first issue to the issue log.
     quarantine_issues: keep bad lines out of the fact, and store them whole.
     require_filled: reject a batch with no rows or an empty field, and write the check log.
+    adopt_history: take over a source's first copy as it is, since it predates the rules.
     """
 
     name: str
@@ -40,6 +43,7 @@ class Policy:
     log_issues: bool = False
     quarantine_issues: bool = False
     require_filled: bool = False
+    adopt_history: bool = False
 
     def __str__(self) -> str:
         return self.name
@@ -49,7 +53,7 @@ STANDARD = Policy("standard")
 PLAIN = Policy("plain", restamp=("row_batch", "row_modified"), fill_defaults=False)
 LENIENT = Policy("lenient", restamp=(), log_issues=True)
 QUARANTINE = Policy("quarantine", restamp=(), quarantine_issues=True)
-STRICT = Policy("strict", require_filled=True)
+STRICT = Policy("strict", require_filled=True, adopt_history=True)
 
 SALES_POLICIES = (LENIENT, QUARANTINE, STRICT, PLAIN)
 
@@ -59,6 +63,24 @@ def usual_policy(entity: Entity) -> Policy:
     return {CALENDAR: PLAIN, SALES: LENIENT}.get(entity, STANDARD)
 
 
+class BatchesRejected(Exception):
+    """A run has finished all its batches, but rejected some: ``batches``, by entity and id."""
+
+    def __init__(self, batches: Iterable[tuple[str, int]]):
+        self.batches = sorted(batches)
+        names = ", ".join(f"{entity} batch {batch_id}" for entity, batch_id in self.batches)
+        super().__init__(f"Rejected {names}. The load audit has the reasons.")
+
+
+@contextmanager
+def raising_on_rejections(warehouse: Warehouse) -> Iterator[None]:
+    """Raise :class:`BatchesRejected` at the end of the block if its loads rejected any batch."""
+    before = warehouse.audit.failed_batches()
+    yield
+    if rejected := warehouse.audit.failed_batches() - before:
+        raise BatchesRejected(rejected)
+
+
 class Step(NamedTuple):
     """A point that a batch has reached, and whether it is the run's last batch to publish."""
 
@@ -160,14 +182,15 @@ class EntityLoad:
             bad_lines = rows.withColumn("issue", first_issue()).dropna(subset="issue")
             quarantine = self.warehouse.quarantine
             quarantine.overwrite_partitions(quarantine.clustered(bad_lines))
-            rows = rows.where(~has_issue())
         for batch_id in verdicts:
             yield batch_id, LOGGED
 
+        admission = SOUND_LINES if self.policy.quarantine_issues else ALL_LINES
+        rows = rows.where(admits(admission))
         if self.policy.fill_defaults:
             rows = fill_defaults(rows, self.entity)
         inserted = self.warehouse.published(self.entity).upsert(
-            publishable(rows, self.entity), list(verdicts), self.policy.restamp
+            publishable(rows, self.entity), list(verdicts), self.policy.restamp, admission
         )
         for batch_id, verdict in verdicts.items():
             yield batch_id, PUBLISHED
@@ -187,26 +210,48 @@ class EntityLoad:
         self.warehouse.audit.record(self.entity, batch_id, status, **details)
 
 
-def load_entities(source: Source, warehouse: Warehouse, policies: Mapping[Entity, Policy]) -> None:
-    """Load every outstanding batch of the given entities.
+def load_entity(
+    source: Source,
+    warehouse: Warehouse,
+    entity: Entity,
+    policy: Policy | None = None,
+    due_before: datetime | None = None,
+) -> None:
+    """Load the entity's first copy and its outstanding batches, or those ``due_before`` a time."""
+    load = EntityLoad(warehouse, entity, policy)
+    if load.policy.adopt_history:
+        adopt_unchecked(source, warehouse, entity)
+    later = source.registered_batches(entity)
+    due = [batch for batch in later if due_before is None or batch.started_at < due_before]
+    load.run(source.all_copies(entity), [FIRST_BATCH, *due])
+
+
+def load_entities(
+    source: Source,
+    warehouse: Warehouse,
+    entities: Sequence[Entity] = ENTITIES,
+    sales_policy: Policy = LENIENT,
+    due_before: datetime | None = None,
+) -> None:
+    """:func:`load_entity` for several entities.
 
     Facts refer to source ids, so no entity waits for another and they load side by side.
     """
 
     def load(entity: Entity) -> None:
-        entity_load = EntityLoad(warehouse, entity, policies[entity])
-        entity_load.run(source.all_copies(entity), source.batches(entity))
+        policy = sales_policy if entity == SALES else None
+        load_entity(source, warehouse, entity, policy, due_before)
 
-    side_by_side(source.spark, load, policies)
+    side_by_side(source.spark, load, entities)
 
 
 def adopt_unchecked(source: Source, warehouse: Warehouse, entity: Entity) -> None:
-    """Fill an empty table with the entity's first copy as it is: no checks and no defaults.
+    """Publish the entity's first copy as it is, without checks or defaults, unless it is over.
 
     This takes over history that predates the rules which later batches must meet.
     """
     audit, batch_id = warehouse.audit, FIRST_BATCH.batch_id
-    if audit.finished_batches(entity):
+    if batch_id in audit.finished_batches(entity):
         return
     warehouse.create(entity)
     audit.record(entity, batch_id, STARTED)

@@ -1,5 +1,6 @@
 """The two quality logs of the sales load, and what goes into them."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -7,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_KEY, Batch
-from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.literals import literal_rows
 from tillhouse.functions.sales_rules import first_issue, has_issue
-from tillhouse.operators.numbering import number_rows, parts_needed
+from tillhouse.operators.numbering import number_groups
 from tillhouse.operators.validation import Verdict
 from tillhouse.sources.stored import StoredTable
 
@@ -53,11 +53,11 @@ class _BatchLog:
     def _is_due(self, batch_id: int, verdict: Verdict) -> bool:
         return not verdict.error and not self.table.holds(batch_id)
 
-    def _append(self, entries: DataFrame, key: str, size: int) -> None:
+    def _append(self, entries: DataFrame, key: str, sizes: Mapping[int, int]) -> None:
+        """Number and store entries, of which each batch has as many as ``sizes`` says."""
         last_id = self.table.note.get("last_id", 0)
-        divided = entries.withColumn("part", hash_bucket(key, parts_needed(size, size)))
-        numbered, added = number_rows(divided, ["batch_id", "part"], key, "log_id", after=last_id)
-        self.table.overwrite_partitions(numbered, note={"last_id": last_id + added.total()})
+        numbered = number_groups(entries, ["batch_id"], [*sizes.items()], key, "log_id", last_id)
+        self.table.overwrite_partitions(numbered, note={"last_id": last_id + sum(sizes.values())})
 
 
 class IssueLog(_BatchLog):
@@ -80,7 +80,7 @@ class IssueLog(_BatchLog):
             first_issue().alias("issue"),
             F.col("row_created").alias("logged_at"),
         )
-        self._append(entries, ROW_KEY, sum(flagged.values()))
+        self._append(entries, ROW_KEY, flagged)
 
 
 class CheckLog(_BatchLog):
@@ -101,4 +101,5 @@ class CheckLog(_BatchLog):
         ]
         if entries:
             schema = self.SCHEMA.replace("log_id", "step")
-            self._append(literal_rows(self.table.spark, entries, schema), "step", len(entries))
+            sizes = Counter(batch_id for batch_id, *_ in entries)
+            self._append(literal_rows(self.table.spark, entries, schema), "step", sizes)

@@ -87,6 +87,7 @@ class MonthlyFact:
             self._merge_batch(batch_id, tallies[batch_id])
             self._log_last_batch()
         self._staging.reset()
+        self.table.tidy()
 
     def _merge_batch(self, batch_id: int, tallies: list[list]) -> None:
         months = [month for month, *_ in tallies]

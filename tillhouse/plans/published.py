@@ -1,84 +1,198 @@
 """A dimension or fact as the warehouse publishes it."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_ID, Entity
-from tillhouse.functions.keys import hash_bucket, key_range
-from tillhouse.functions.literals import literal_rows
-from tillhouse.operators.numbering import number_rows, parts_needed
-from tillhouse.operators.upsert import net_effect, new_rows, overwrite_matches
+from tillhouse.functions.sales_rules import ALL_LINES, admits
+from tillhouse.operators.numbering import number_groups
+from tillhouse.operators.staging import fill_defaults
+from tillhouse.operators.upsert import look_up, matched_rows, net_effect, overwrite_matches
+from tillhouse.operators.versions import latest_versions
 from tillhouse.session import checkpointed
+from tillhouse.sources.ranged import KEY_RANGE, KeyRanges
 from tillhouse.sources.stored import StoredTable
 
-KEY_RANGE = "key_range"
+# The batch and row number of the source row that a published row shows.
+SOURCE_VERSION = ("source_batch", "source_row")
+HIDDEN_COLUMNS = (*SOURCE_VERSION, KEY_RANGE)
 
 _STAMPS = ("row_batch", "row_created", "row_modified")
 
 
 class PublishedTable:
-    """An entity's current rows, one per key, stored in ranges of that key.
+    """An entity's current rows, one per key: the newest version that was admitted.
 
-    An upsert reads and rewrites only the ranges that its batch falls into, so its cost follows
-    the batch rather than the table.
+    Loads, streams and repairs all change the same table, each all or nothing. New keys are
+    appended, and only the key ranges that hold an overwritten row are rewritten. A key keeps its
+    ``row_id`` for as long as it stays.
     """
 
     def __init__(self, entity: Entity, table: StoredTable):
         self.entity = entity
         self.table = table
+        self._ranges = KeyRanges(table, entity.key)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(KEY_RANGE)
+        return self.table.read().drop(*HIDDEN_COLUMNS)
+
+    def versions(self, of: DataFrame | None = None) -> DataFrame:
+        """The rows under their source key, each with the ``batch_id`` that it was taken from.
+
+        Given source rows, only the versions ``of`` their keys are read.
+        """
+        rows = self.table.read() if of is None else self._matching(self._as_published(of))
+        return rows.select(
+            F.col(self.entity.key).cast("bigint").alias(self.entity.source_key),
+            *self.entity.attribute_names,
+            F.col("source_batch").alias("batch_id"),
+        )
+
+    def has_taken(self, batch_id: int) -> bool:
+        """Whether rows of the batch were ever offered to the table."""
+        return any(batch_id in batches for batches in self.table.note.get("admitted", {}).values())
 
     def upsert(
-        self, rows: DataFrame, batch_ids: Sequence[int], restamp: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        batch_ids: Sequence[int],
+        restamp: Sequence[str] = (),
+        admission: str = ALL_LINES,
     ) -> dict[int, int]:
-        """Publish batches in one step, all or nothing; returns how many keys each inserted.
+        """Publish whole batches; returns how many keys each inserted.
 
         ``rows`` have the published shape without ``row_id``, and hold a key once per batch. A
-        known key takes the newest batch's attributes and the stamps named in ``restamp``, and
-        keeps its id. New keys get the next ids, those of earlier batches first. Batches that
-        the last step already published are passed over, so repeating a step changes nothing.
+        known key takes the newest batch's attributes and the stamps named in ``restamp``. New keys
+        get the next ids, those of earlier batches first. Batches that the last upsert already
+        published are passed over, so repeating it changes nothing. ``admission`` names the rule by
+        which the caller chose the rows.
         """
-        version, note = self.table.version, self.table.note
-        done, last_id = dict(note.get("inserted", [])), note.get("last_id", 0)
-        inserted = {batch_id: done.get(batch_id, 0) for batch_id in batch_ids}
+        done = dict(self.table.note.get("inserted", []))
+        repeated = {batch_id: done[batch_id] for batch_id in batch_ids if batch_id in done}
         due = [batch_id for batch_id in batch_ids if batch_id not in done]
-        key = self.entity.key
-        incoming = rows.where(F.col("row_batch").isin(due)).withColumns(
-            {KEY_RANGE: key_range(F.col(key)), "first_batch": F.col("row_batch")}
+        if not due:
+            return repeated
+        batch = F.col("row_batch")
+        incoming = offered = rows.where(batch.isin(due) & self._not_withdrawn(batch)).withColumns(
+            {"first_batch": batch, "source_batch": batch, "source_row": F.lit(-1).cast("bigint")}
         )
-        range_sizes = dict(incoming.groupBy(KEY_RANGE).count().collect())
-        if not range_sizes:
-            return inserted
         if len(due) > 1:
             set_once = ["first_batch", *(stamp for stamp in _STAMPS if stamp not in restamp)]
-            incoming = checkpointed(net_effect(incoming, key, "row_batch", set_once))
-
-        target = self.table.read(range_sizes)
-        updated = overwrite_matches(target, incoming, key, [*self.entity.attribute_names, *restamp])
-        added, counts = self._numbered(new_rows(target, incoming, key), range_sizes, last_id)
-        inserted.update(counts)
-        self.table.overwrite_partitions(
-            self.table.clustered(updated, key).union(added.select(updated.columns)),
-            note={"inserted": list(inserted.items()), "last_id": last_id + counts.total()},
-            based_on=version,
+            incoming = net_effect(offered, self.entity.key, "row_batch", set_once)
+        tally = repeated | dict.fromkeys(due, 0)
+        self._apply(incoming, offered, restamp, self._admitting(admission, due), tally)
+        return dict(self.table.note["inserted"])
+
+    def merge(self, copies: DataFrame, admission: str = ALL_LINES) -> None:
+        """Take in source rows of any batches and any age; late and repeated ones change nothing."""
+        key = self.entity.source_key
+        offered = copies.where(F.col(key).isNotNull() & self._not_withdrawn(F.col("batch_id")))
+        batch_ids = [row.batch_id for row in offered.select("batch_id").distinct().collect()]
+        incoming = self._as_published(latest_versions(offered, key))
+        note = self._admitting(admission, batch_ids)
+        self._apply(incoming, self._as_published(offered), (), note)
+
+    def withdraw(self, batch_ids: Collection[int], copies: DataFrame) -> DataFrame:
+        """Make the table as if the batches had never come, and keep them out from now on.
+
+        A row that shows one of them falls back on its newest other admitted version in ``copies``,
+        with defaults, or goes if it has none. Returns those keys with their ``withdrawn_batch``,
+        beside the source row restored.
+        """
+        key, source_key, version = self.entity.key, self.entity.source_key, self.table.version
+        withdrawn = sorted({*self.table.note.get("withdrawn", []), *batch_ids})
+        hit = checkpointed(
+            self.versions()
+            .where(F.col("batch_id").isin(withdrawn))
+            .select(source_key, F.col("batch_id").alias("withdrawn_batch"))
+        )
+        others = copies.where(self._was_admitted() & ~F.col("batch_id").isin(withdrawn))
+        earlier = latest_versions(look_up(others, hit, source_key), source_key)
+        altered = checkpointed(hit.join(earlier, source_key, "left"))
+        restored = self._ranges.placed(self._as_published(fill_defaults(altered, self.entity)))
+
+        def fall_back(stored: DataFrame) -> DataFrame:
+            columns = [*self.entity.attribute_names, *SOURCE_VERSION]
+            return overwrite_matches(stored, restored, key, columns).dropna(subset="source_batch")
+
+        ranges, nothing = self.table.partitions_of(restored), self.table.read([])
+        self._ranges.change(fall_back, ranges, nothing, [], {"withdrawn": withdrawn}, version)
+        return altered
+
+    def _not_withdrawn(self, batch_id: Column) -> Column:
+        return ~batch_id.isin(self.table.note.get("withdrawn", []))
+
+    def _admitting(self, admission: str, batch_ids: Sequence[int]) -> dict:
+        """The note that adds these batches to those admitted, by the rule that they came under."""
+        admitted = self.table.note.get("admitted", {})
+        under_this_rule = sorted({*admitted.get(admission, []), *batch_ids})
+        return {"admitted": admitted | {admission: under_this_rule}}
+
+    def _was_admitted(self) -> Column:
+        condition = F.lit(False)
+        for admission, batch_ids in self.table.note.get("admitted", {}).items():
+            condition |= F.col("batch_id").isin(batch_ids) & admits(admission)
+        return condition
+
+    def _as_published(self, copies: DataFrame) -> DataFrame:
+        entity = self.entity
+        return copies.select(
+            F.col(entity.source_key).cast(entity.key_type).alias(entity.key),
+            *(F.col(a.name).cast(a.published_type) for a in entity.attributes),
+            *(F.col("batch_id").alias(c) for c in ("row_batch", "first_batch", "source_batch")),
+            *(F.col("copied_at").alias(c) for c in ("row_created", "row_modified")),
+            F.col("row_no").alias("source_row"),
+        )
+
+    def _matching(self, rows: DataFrame) -> DataFrame:
+        return matched_rows(self._ranges.near(rows), rows, self.entity.key)
+
+    def _classified(self, incoming: DataFrame, offered: DataFrame) -> DataFrame:
+        """The incoming rows that are newer than what is stored, and whether each key ``is_new``.
+
+        ``offered`` has the same keys and is cheaper to read.
+        """
+        if not self.table.partitions:
+            return incoming.withColumn("is_new", F.lit(True))
+        key, version = self.entity.key, F.struct(*SOURCE_VERSION)
+        stored = self._matching(offered)
+        return checkpointed(
+            incoming.join(stored.select(key, version.alias("stored")), key, "left")
+            .withColumn("is_new", F.col("stored").isNull())
+            .where(F.col("is_new") | (version > F.col("stored")))
+            .drop("stored")
         )
-        return inserted
-
-    def _numbered(
-        self, new: DataFrame, range_sizes: Mapping[int, int], last_id: int
-    ) -> tuple[DataFrame, Counter[int]]:
-        """New rows with their ids. Parts lie within key ranges, so one shuffle also files them."""
-        key, all_rows = self.entity.key, sum(range_sizes.values())
-        part_counts = literal_rows(
-            self.table.spark,
-            [(start, parts_needed(size, all_rows)) for start, size in range_sizes.items()],
-            f"{KEY_RANGE} bigint, parts int",
+
+    def _apply(
+        self,
+        incoming: DataFrame,
+        offered: DataFrame,
+        restamp: Sequence[str],
+        note: dict,
+        tally: dict[int, int] | None = None,
+    ) -> None:
+        """Store rows that hold each key once. A ``tally`` of inserts is completed and noted."""
+        key, version = self.entity.key, self.table.version
+        classified = self._classified(incoming, offered)
+        sizes = self._ranges.sizes(classified, "is_new", "first_batch")
+        new_sizes = [size[1:] for size in sizes if size.is_new]
+        placed = self._ranges.placed(classified)
+        last_id, inserted = self.table.note.get("last_id", 0), Counter()
+        for batch_id, _, count in new_sizes:
+            inserted[batch_id] += count
+        note = note | {"last_id": last_id + inserted.total()}
+        if tally is not None:
+            note["inserted"] = list((tally | dict(inserted)).items())
+        columns = [*self.entity.attribute_names, *restamp, *SOURCE_VERSION]
+        groups = ["first_batch", KEY_RANGE]
+        self._ranges.change(
+            lambda stored: overwrite_matches(stored, placed.where("NOT is_new"), key, columns),
+            [size[KEY_RANGE] for size in sizes if not size.is_new],
+            number_groups(placed.where("is_new"), groups, new_sizes, key, ROW_ID, after=last_id),
+            [start for _, start, _ in new_sizes],
+            note,
+            based_on=version,
         )
-        part = hash_bucket(key, F.col("parts"))
-        divided = new.join(F.broadcast(part_counts), KEY_RANGE).withColumn("part", part)
-        return number_rows(divided, ["first_batch", KEY_RANGE, "part"], key, ROW_ID, after=last_id)

@@ -2,18 +2,17 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import SALES
+from tillhouse.entities import FIRST_BATCH, SALES
 from tillhouse.functions.numbers import total
-from tillhouse.functions.sales_rules import has_long_receipt
-from tillhouse.operators.staging import stage
-from tillhouse.operators.upsert import look_up
+from tillhouse.functions.sales_rules import USABLE_LINES, has_long_receipt
+from tillhouse.operators.staging import fill_defaults, publishable, stage
 from tillhouse.operators.validation import batch_verdicts, loadable
 from tillhouse.operators.versions import latest_versions
-from tillhouse.plans.incremental import CurrentRows
 from tillhouse.plans.loading import LENIENT, LOGGED, PUBLISHED, EntityLoad
+from tillhouse.plans.published import PublishedTable
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.copies import Source
 
@@ -57,32 +56,38 @@ def batch_footprints(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def back_out(source: Source, fact: CurrentRows, batch_ids: Collection[int]) -> DataFrame:
-    """Write ``fact`` as if the given batches had never come; returns the sales that this alters.
+def sales_fact(source: Source, warehouse: Warehouse, among: Column | None = None) -> PublishedTable:
+    """The published sales. If nothing has opened them yet, they are built without checks.
 
-    Such a sale is 'restored' to its last version from any other batch, or 'deleted' if it has
-    none. A sale that a later batch has corrected since keeps that correction.
+    That takes the first copy and the later rows that are ``among`` those wanted, with defaults.
     """
-    copies = source.later_copies(SALES)
-    withdrawn = F.col("batch_id").isin(list(batch_ids))
-    fact.replace(source.newest_rows(SALES, among=~withdrawn))
+    fact = warehouse.published(SALES)
+    if not (warehouse.audit.finished_batches(SALES) or fact.has_taken(FIRST_BATCH.batch_id)):
+        # The first copy goes last: it marks the fact as opened, and overwrites nothing newer.
+        if among is not None:
+            fact.merge(fill_defaults(source.later_copies(SALES).where(among), SALES))
+        history = fill_defaults(stage(source.first_copy(SALES), SALES, [FIRST_BATCH]), SALES)
+        fact.upsert(publishable(history, SALES), [FIRST_BATCH.batch_id])
+    return fact
 
-    altered = latest_versions(copies, "sale_id").where(withdrawn)
-    restored = look_up(fact.read(), copies.where(withdrawn), "sale_id")
-    return (
-        altered.select("sale_id", F.col("batch_id").alias("withdrawn_batch"))
-        .join(restored, "sale_id", "left")
-        .select(
-            "sale_id",
-            "withdrawn_batch",
-            F.when(F.col("batch_id").isNull(), "deleted").otherwise("restored").alias("outcome"),
-            F.col("batch_id").alias("restored_batch"),
-            *SALES.attribute_names,
-        )
+
+def back_out(source: Source, warehouse: Warehouse, batch_ids: Collection[int]) -> DataFrame:
+    """Make the sales fact as if the batches had never come; returns the sales that this alters.
+
+    Such a sale is 'restored' to its last admitted version from any other batch, or 'deleted' if it
+    has none. A sale that a later batch has corrected since keeps that correction.
+    """
+    fact = sales_fact(source, warehouse, among=F.lit(True))
+    return fact.withdraw(batch_ids, source.all_copies(SALES)).select(
+        "sale_id",
+        "withdrawn_batch",
+        F.when(F.col("batch_id").isNull(), "deleted").otherwise("restored").alias("outcome"),
+        F.col("batch_id").alias("restored_batch"),
+        *SALES.attribute_names,
     )
 
 
-def sort_out_rejected(rejected: DataFrame, fact: DataFrame) -> DataFrame:
+def sort_out_rejected(rejected: DataFrame, fact: PublishedTable) -> DataFrame:
     """The distinct rows of rejected batches, each with the ``outcome`` of replaying it.
 
     A row is unusable ('no_key', 'too_long'), 'superseded' by a later usable row or by the fact's
@@ -90,9 +95,7 @@ def sort_out_rejected(rejected: DataFrame, fact: DataFrame) -> DataFrame:
     """
     fault = F.when(F.col("sale_id").isNull(), "no_key").when(has_long_receipt(), "too_long")
     usable = rejected.where(fault.isNull())
-    stored = look_up(fact, usable, "sale_id").select(
-        "sale_id", F.col("batch_id").alias("stored_batch")
-    )
+    stored = fact.versions(of=usable).select("sale_id", F.col("batch_id").alias("stored_batch"))
     recovery = F.when(F.col("stored_batch").isNull(), "inserted").when(
         F.col("stored_batch") < F.col("batch_id"), "updated"
     )
@@ -110,8 +113,8 @@ def sort_out_rejected(rejected: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def replay_rejected(source: Source, warehouse: Warehouse, fact: CurrentRows) -> DataFrame:
-    """Build ``fact`` from the accepted batches, then add what the rejected ones have to offer.
+def replay_rejected(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Add to the sales fact what the rejected batches have to offer.
 
     One faulty line fails a whole batch, and the sound lines with it. They are upserted here
     unless a newer version is known; lines that can never load go to a quarantine.
@@ -120,13 +123,20 @@ def replay_rejected(source: Source, warehouse: Warehouse, fact: CurrentRows) ->
     verdicts = batch_verdicts(stage(copies, SALES, batches), SALES)
     listed = copies.where(F.col("batch_id").isin([batch.batch_id for batch in batches]))
     was_accepted = F.col("batch_id").isin(loadable(verdicts))
-    fact.replace(source.newest_rows(SALES, among=was_accepted))
+    fact = sales_fact(source, warehouse, among=was_accepted)
 
     schema = f"{SALES.batch_schema}, outcome string"
     replay_log = warehouse.table("sales_replay_log", schema)
-    replay_log.overwrite(sort_out_rejected(listed.where(~was_accepted), fact.read()))
+    replay_log.overwrite(sort_out_rejected(listed.where(~was_accepted), fact))
     replayed = replay_log.read()
     quarantine = warehouse.table("sales_replay_quarantine", schema)
-    quarantine.overwrite(replayed.where(F.col("outcome").isin(*_UNUSABLE)))
-    fact.merge(replayed.where(F.col("outcome").isin(*_RECOVERED)))
+    unusable = replayed.where(F.col("outcome").isin(*_UNUSABLE))
+    recovered = replayed.where(F.col("outcome").isin(*_RECOVERED))
+    if (SALES.name, FIRST_BATCH.batch_id) in warehouse.audit.failed_batches():
+        # The first copy holds each key once, so only a long receipt can have failed it.
+        history = source.first_copy(SALES).withColumn("outcome", F.lit("too_long"))
+        unusable = unusable.unionByName(history.where(has_long_receipt()))
+        recovered = recovered.unionByName(history.where(~has_long_receipt()))
+    quarantine.overwrite(unusable)
+    fact.merge(fill_defaults(recovered, SALES), USABLE_LINES)
     return replayed.select("row_no", "batch_id", "sale_id", "outcome")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ENTITIES, ROW_ID, SALES, Entity
 from tillhouse.plans.audit import LoadAudit
 from tillhouse.plans.logs import CheckLog, IssueLog
-from tillhouse.plans.published import KEY_RANGE, PublishedTable
+from tillhouse.plans.published import HIDDEN_COLUMNS, PublishedTable
 from tillhouse.session import scratch_folder
 from tillhouse.sources.copies import Source, Star
 from tillhouse.sources.files import Folder
+from tillhouse.sources.ranged import KEY_RANGE
 from tillhouse.sources.stored import StoredTable
 
 
@@ -36,10 +37,15 @@ class Warehouse(Star):
         return self._tables[name]
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the named table by ``rows``, and return them as stored."""
+        """Replace the named table by ``rows``, and return them as stored.
+
+        What this run saved under the name before is removed, so any Parquet reader finds each row
+        once.
+        """
         schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
         table = self.table(name, schema, partition_by)
         table.overwrite(table.clustered(rows) if partition_by else rows)
+        table.tidy()
         return table.read()
 
     def staging(self, entity: Entity) -> StoredTable:
@@ -47,7 +53,7 @@ class Warehouse(Star):
         return self.table(f"staging_{entity.name}", entity.staged_schema, "row_batch")
 
     def published(self, entity: Entity) -> PublishedTable:
-        schema = f"{entity.published_schema}, {KEY_RANGE} bigint"
+        schema = ", ".join([entity.published_schema, *(f"{c} bigint" for c in HIDDEN_COLUMNS)])
         return PublishedTable(entity, self.table(entity.published_table, schema, KEY_RANGE))
 
     @property
@@ -89,8 +95,12 @@ class Warehouse(Star):
 
     def rows(self, entity: Entity) -> DataFrame:
         """The published rows under their source ids, which are what the facts refer to."""
-        source_id = F.col(entity.key).cast("bigint").alias(entity.source_key)
-        return self.published(entity).read().select(source_id, *entity.attribute_names)
+        if not self.has(entity):
+            raise FileNotFoundError(f"{entity.published_table} was never loaded in {self.folder}.")
+        return self.published(entity).versions().drop("batch_id")
+
+    def has(self, entity: Entity) -> bool:
+        return self.published(entity).table.version > 0
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

@@ -1,5 +1,8 @@
 """Looking at copies of the source before they are published."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from tillhouse.functions.sales_rules import first_issue
 from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.staging import convert_labels, fill_defaults
 from tillhouse.operators.upsert import classify_changes, near_keys_of, new_rows
+from tillhouse.operators.validation import column_rules
 from tillhouse.operators.versions import first_per_key
 
 
@@ -111,16 +115,22 @@ def issue_resolution(accepted: DataFrame) -> DataFrame:
 def unpublished_versions(newest: DataFrame, published: DataFrame, entity: Entity) -> DataFrame:
     """Per batch, the keys it has the ``newest`` version of, and how many are missing or stale.
 
-    Defaults are filled on both sides, so the result does not depend on the load's policy.
+    Defaults are filled on both sides, so the result does not depend on the load's policy. A
+    number label that is no number differs from whatever is published.
     """
-    outcome = F.col("outcome")
-    target, due = (fill_defaults(r, entity) for r in (published, convert_labels(newest, entity)))
+    rules = column_rules(entity, entity.source_key)
+    labels = [rule.broken for rule in rules if rule.problem == "not_smallint"]
+    marked = newest.withColumn("unconvertible", reduce(or_, labels, F.lit(False)))
+    target, due = (fill_defaults(r, entity) for r in (published, convert_labels(marked, entity)))
+    missing = F.col("outcome") == "new"
+    current = (F.col("outcome") == "unchanged") & ~F.col("unconvertible")
     return (
         classify_changes(target, due, entity.source_key, entity.attribute_names)
         .groupBy("batch_id")
         .agg(
-            F.count("*").alias("newest"),
-            F.count_if(outcome == "new").alias("missing"),
-            F.count_if(outcome == "changed").alias("stale"),
+            F.count("*").alias("source_keys"),
+            F.count_if(missing).alias("missing_keys"),
+            F.count_if(~missing & ~current).alias("stale_keys"),
+            F.count_if(current).alias("current_keys"),
         )
     )

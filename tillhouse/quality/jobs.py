@@ -14,6 +14,7 @@ from tillhouse.operators.combine import union_all
 from tillhouse.operators.staging import stage
 from tillhouse.operators.upsert import classify_changes, look_up
 from tillhouse.operators.validation import batch_verdicts, loadable, repeated_keys, rule_violations
+from tillhouse.plans.loading import load_entities
 from tillhouse.plans.warehouse import Warehouse, open_star
 from tillhouse.quality import batches, integrity, lines, returns
 from tillhouse.session import checkpointed
@@ -85,6 +86,15 @@ def reconcile_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str
     return _for_each(ENTITIES, lag)
 
 
+def load_and_reconcile(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load all five entities, then count the keys whose newest version is missing or stale."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_entities(Source(spark, source_dir), warehouse)
+    return reconcile_warehouse(spark, source_dir, warehouse.folder)
+
+
 def sales_issue_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of each batch's logged issues later batches have mended, and how many are open."""
     source = Source(spark, source_dir)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.entities import INVENTORY, PRODUCTS, SALES
+from tillhouse.entities import INVENTORY, PRODUCTS, SALES, STORES
 from tillhouse.functions.text import group_label
 from tillhouse.operators.versions import latest_versions
 from tillhouse.plans.warehouse import Warehouse, open_star
@@ -80,12 +80,14 @@ def sales_breakdown(
     by: Sequence[str] = ("category",),
     grains: Sequence[str] = GRAINS,
 ) -> DataFrame:
-    """Units, turnover and cost per period by any of store_id, product_id and product attributes."""
+    """Units, turnover and cost per period by any of store_id, product_id and their attributes."""
     star = open_star(spark, folder)
+    store_labels = {name: group_label(name) for name in STORES.attribute_names if name in by}
     return periods.sales_report(
         star.sales,
         star.calendar,
         star.products.withColumn("category", group_label("category")),
+        star.stores.withColumns(store_labels) if store_labels else None,
         measures=["units", "turnover", "goods_cost"],
         grains=grains,
         by=by,

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.entities import SALES
+from tillhouse.entities import SALES, STORES
 from tillhouse.functions.numbers import MONEY, ratio, total
-from tillhouse.functions.text import text_equals
+from tillhouse.functions.text import folded, text_equals
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.joins import (
     GRAINS,
@@ -45,6 +45,7 @@ def sales_report(
     sales: DataFrame,
     calendar: DataFrame,
     products: DataFrame | None = None,
+    stores: DataFrame | None = None,
     *,
     measures: Sequence[str] = ("units",),
     grains: Sequence[str] = GRAINS,
@@ -52,26 +53,52 @@ def sales_report(
 ) -> DataFrame:
     """Sums of 'units', 'turnover' or 'goods_cost' per grain, period and the ``by`` columns.
 
-    ``by`` may hold ``store_id``, ``product_id`` and product attributes. Attributes and money need
-    ``products``, which also drops the lines of unlisted products.
+    ``by`` may hold ``store_id``, ``product_id`` and the attributes of either. Money and product
+    attributes need ``products``, and store attributes ``stores``; each drops the lines it lacks.
 
     Lines are summed per day first, and a store and product's days are then brought together, so
     no shuffle carries a row once per grain. Prices come last: whole numbers sum faster.
     """
-    needed = {*by} if products is None else {*by, "product_id"}
-    ids = [name for name in ("store_id", "product_id") if name in needed]
+    dimensions = {"store_id": stores, "product_id": products}
+    ids = [name for name, dimension in dimensions.items() if name in by or dimension is not None]
     units = F.sum("units_sold").alias("units_sold")
     daily = fill_defaults(sales, SALES).groupBy("sale_date", *ids).agg(units)
     dated = with_periods(daily.repartition(*ids) if ids else daily, calendar, grains)
     report = dated.groupBy("grain", "period", *ids).agg(units)
     if products is not None:
         report = with_money(report, products)
+    if stores is not None:
+        report = report.join(stores, "store_id")
     report = report.withColumnRenamed("units_sold", "units")
     if set(by).issuperset(ids):
         return report.select("grain", "period", *by, *measures)
     return report.groupBy("grain", "period", *by).agg(*(F.sum(m).alias(m) for m in measures))
 
 
+def store_attribute_report(
+    sales: DataFrame, calendar: DataFrame, products: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """Units, turnover and cost per grain and period, by each store ``attribute`` and its ``label``.
+
+    Labels that differ only in case or trailing spaces count as one. The lines are summed per store
+    and day before anything multiplies them.
+    """
+    sums = [
+        F.sum("units").alias("units"),
+        *(F.sum(name).cast(MONEY).alias(name) for name in ("turnover", "goods_cost")),
+    ]
+    labels = stores.unpivot("store_id", STORES.attribute_names, "attribute", "label")
+    daily = (
+        with_money(fill_defaults(sales, SALES), products)
+        .withColumnRenamed("units_sold", "units")
+        .groupBy("store_id", "sale_date")
+        .agg(*sums)
+        .join(labels.withColumn("label", folded("label")), "store_id")
+    )
+    dated = with_periods(daily, calendar, GRAINS)
+    return dated.groupBy("grain", "period", "attribute", "label").agg(*sums)
+
+
 def average_period_turnover(
     sales: DataFrame,
     calendar: DataFrame,

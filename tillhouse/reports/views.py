@@ -13,9 +13,9 @@ def create_views(star: Star) -> None:
     """Give the session ``fact_sales``, ``dim_product`` and the other tables, keyed by source id.
 
     Names compare and group as they do in the reports, so ``month_name = 'april'`` finds April.
-    Receipts compare exactly.
+    Receipts compare exactly. A table that was never loaded gets no view.
     """
-    for entity in ENTITIES:
+    for entity in filter(star.has, ENTITIES):
         names = _NAMES.intersection(entity.attribute_names)
         collated = {name: F.collate(name, _WITHOUT_CASE_AND_TRAILING_SPACES) for name in names}
         star.rows(entity).withColumns(collated).createOrReplaceTempView(entity.published_table)

@@ -31,6 +31,10 @@ class Star(ABC):
     def rows(self, entity: Entity) -> DataFrame:
         """One row per source key, with the entity's attributes."""
 
+    def has(self, entity: Entity) -> bool:
+        """Whether the entity's table exists, be it empty."""
+        return True
+
     @property
     def calendar(self) -> DataFrame:
         return self.rows(CALENDAR)

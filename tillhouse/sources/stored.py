@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed overwrite leaves half a
 table. So each change is an ordinary write into a new folder, followed by one small file that
-says which folder now holds each partition::
+says which folders now hold each partition::
 
     fact_sales/
         _versions/7.json
@@ -11,6 +11,9 @@ says which folder now holds each partition::
 
 Readers follow the newest version file. A job that dies before writing it has changed nothing.
 A table has one writer at a time.
+
+Superseded folders are removed only if the same run, that is the same Spark application, wrote
+them. Those of earlier runs are left for a retention job, to which ``unused_paths`` names them.
 """
 
 import json
@@ -24,18 +27,23 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Folder
 
+MAX_FOLDERS_PER_PARTITION = 8
+
 _VERSIONS = "_versions"
 _WHOLE_TABLE = ""
 
 Partition = int | str
 
+# By application and table: the writes made in this run that are still on disk, with their folders.
+_WRITTEN: dict[tuple[str, str], dict[str, dict[str, str]]] = {}
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: str | None = None
     partition_by: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
 
 
@@ -50,7 +58,7 @@ def _newest_version(folder: Folder, known: _Version) -> _Version:
 
 def _unused(writes: dict[str, dict[str, str]], *versions: _Version) -> set[str]:
     """The folders of these writes that no version needs; a whole write where that is all."""
-    needed = {folder for version in versions for folder in version.folders.values()}
+    needed = set().union(*(held for version in versions for held in version.folders.values()))
     unused = set()
     for write, folders in writes.items():
         unused |= {write} if needed.isdisjoint(folders.values()) else set(folders.values()) - needed
@@ -74,7 +82,8 @@ class StoredTable:
         self._struct = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
         self._known = _Version()
-        self._written_here: dict[str, dict[str, str]] = {}
+        run_and_table = spark.sparkContext.applicationId, self._folder.path
+        self._written_here = _WRITTEN.setdefault(run_and_table, {})
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -111,7 +120,12 @@ class StoredTable:
         """The Parquet folders that hold the table, or the given partitions of it."""
         folders = self._current().folders
         wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
-        return [f"{self._folder.path}/{folders[partition]}" for partition in sorted(wanted)]
+        return [f"{self._folder.path}/{name}" for p in sorted(wanted) for name in folders[p]]
+
+    def fragmented(self, partitions: Iterable[Partition]) -> list[Partition]:
+        """Those of the partitions that should be rewritten rather than appended to once more."""
+        folders = self._current().folders
+        return [p for p in partitions if len(folders.get(str(p), [])) >= MAX_FOLDERS_PER_PARTITION]
 
     def unused_paths(self) -> list[str]:
         """Folders that hold no current rows, for a retention job that runs between loads."""
@@ -144,22 +158,38 @@ class StoredTable:
         self._discard_unused(base)
 
     def overwrite_partitions(
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), note: dict | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into, and empty the other ones named."""
+        base = self._current()
+        self._commit(base, self._without(base, partitions) | self._write(rows, base), note)
+        self._discard_unused(base)
+
+    def append(
         self,
         rows: DataFrame,
-        partitions: Iterable[Partition] = (),
+        emptying: Iterable[Partition] = (),
         note: dict | None = None,
         based_on: int | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, and empty the other ones named.
+        """Add ``rows`` to what their partitions hold, after ``emptying`` the ones named.
 
         Rows that are ``based_on`` a version of this table are refused once it has a newer one.
         """
         base = self._current()
         if based_on not in (None, base.number):
             raise FileExistsError(f"{self._folder.path} was changed by another job.")
-        self._commit(base, self._without(base, partitions) | self._write(rows, base), note)
+        folders = self._without(base, emptying)
+        for value, new in self._write(rows, base).items():
+            folders[value] = folders.get(value, []) + new
+        self._commit(base, folders, note)
         self._discard_unused(base)
 
+    def tidy(self) -> None:
+        """Remove the version before the last change too, for tools that read every file."""
+        self._current()
+        self._discard_unused()
+
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:
         """Empty the given partitions without touching the others."""
         base = self._current()
@@ -178,16 +208,16 @@ class StoredTable:
         return self._known
 
     @staticmethod
-    def _without(version: _Version, partitions: Iterable[Partition]) -> dict[str, str]:
+    def _without(version: _Version, partitions: Iterable[Partition]) -> dict[str, list[str]]:
         dropped = set(map(str, partitions))
-        return {value: folder for value, folder in version.folders.items() if value not in dropped}
+        return {value: held for value, held in version.folders.items() if value not in dropped}
 
-    def _write(self, rows: DataFrame, base: _Version) -> dict[str, str]:
+    def _write(self, rows: DataFrame, base: _Version) -> dict[str, list[str]]:
         name = f"write={base.number + 1}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in self._struct])
         typed.write.parquet(f"{self._folder.path}/{name}", partitionBy=self.partition_by)
         self._written_here[name] = self._folders_in(name)
-        return self._written_here[name]
+        return {value: [folder] for value, folder in self._written_here[name].items()}
 
     def _folders_in(self, write: str) -> dict[str, str]:
         if not self.partition_by:
@@ -196,21 +226,20 @@ class StoredTable:
         names = (name for name in self._folder.names(write) if name.startswith(prefix))
         return {name.removeprefix(prefix): f"{write}/{name}" for name in names}
 
-    def _commit(self, base: _Version, folders: dict[str, str], note: dict | None) -> None:
+    def _commit(self, base: _Version, folders: dict[str, list[str]], note: dict | None) -> None:
         version = _Version(base.number + 1, self.schema, self.partition_by, folders, note or {})
         self._folder.add_text(f"{_VERSIONS}/{version.number}.json", json.dumps(asdict(version)))
         self._known = version
 
     def _discard_unused(self, *spared: _Version) -> None:
-        """Remove what this object wrote and has since replaced; nothing else is ever removed.
+        """Remove what this run wrote and has since replaced; nothing else is ever removed.
 
         An overwrite spares the version before it, which running queries may still be reading.
         """
         unused = _unused(self._written_here, self._known, *spared)
         for folder in unused:
             self._folder.discard(folder)
-        self._written_here = {
-            write: {value: folder for value, folder in folders.items() if folder not in unused}
-            for write, folders in self._written_here.items()
-            if write not in unused
-        }
+        for write in list(self._written_here):
+            folders = self._written_here.pop(write)
+            if write not in unused:
+                self._written_here[write] = {v: f for v, f in folders.items() if f not in unused}

@@ -30,7 +30,7 @@ def stream_quality_monitor(
 def stream_sales_upsert(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a sales fact current from new and corrected lines; the newest version always wins."""
+    """Keep the sales fact current from new and corrected lines; the newest version always wins."""
     return SalesUpsert(Source(spark, source_dir), Warehouse(spark, warehouse_dir)).run(every)
 
 

@@ -7,8 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.entities import SALES
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.numbers import MONEY
+from tillhouse.functions.sales_rules import ALL_LINES, admits
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.plans.incremental import CurrentRows, Summary
+from tillhouse.plans.recovery import sales_fact
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports.joins import with_money
 from tillhouse.sources.copies import Source
@@ -16,34 +18,36 @@ from tillhouse.streaming.feed_job import FeedJob
 
 
 class SalesUpsert(FeedJob):
-    """Upserts arriving lines into a fact that starts from the first copy, with defaults filled.
+    """Upserts arriving lines, with defaults filled, into the sales fact that reports read.
 
-    Lines without a key are kept, as they came, in a quarantine.
+    A fact that was never loaded starts from the first copy. Lines without a key, and those that
+    the ``admission`` rule refuses, are kept as they came in a quarantine.
     """
 
     name = "live_sales"
     entities = (SALES,)
 
-    def __init__(self, source: Source, warehouse: Warehouse):
+    def __init__(self, source: Source, warehouse: Warehouse, admission: str = ALL_LINES):
         super().__init__(source, warehouse)
-        self.fact = CurrentRows(warehouse, self.name, SALES)
+        self.admission = admission
         self.quarantine = warehouse.table(f"{self.name}_quarantine", SALES.batch_schema, "batch_id")
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        self.fact.start_from(fill_defaults(self.source.first_copy(SALES), SALES))
+        sales_fact(self.source, self.warehouse)
         return lines.writeStream.foreachBatch(self._take)
 
     def _take(self, arrivals: DataFrame, _epoch: int) -> None:
-        keyless = arrivals.where(F.col("sale_id").isNull())
-        if batches := self.quarantine.partitions_of(keyless):
-            held = self.quarantine.read(batches).unionByName(keyless).distinct()
+        admitted = F.col("sale_id").isNotNull() & admits(self.admission)
+        refused = arrivals.where(~admitted)
+        if batches := self.quarantine.partitions_of(refused):
+            held = self.quarantine.read(batches).unionByName(refused).distinct()
             self.quarantine.overwrite_partitions(self.quarantine.clustered(held))
-        self.fact.merge(fill_defaults(arrivals, SALES))
+        lines = fill_defaults(arrivals.where(admitted), SALES)
+        self.warehouse.published(SALES).merge(lines, self.admission)
 
     def result(self) -> DataFrame:
-        return self.fact.read().select(
-            "sale_id", *SALES.attribute_names, F.col("batch_id").alias("last_batch")
-        )
+        fact = self.warehouse.published(SALES)
+        return fact.versions().withColumnRenamed("batch_id", "last_batch")
 
 
 class DailyTurnover(FeedJob):

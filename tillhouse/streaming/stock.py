@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.entities import INVENTORY, SALES, SHELF
-from tillhouse.functions.numbers import total
+from tillhouse.functions.dates import month_label
+from tillhouse.functions.numbers import or_zero, total
 from tillhouse.operators.combine import broadcast_if_small, union_all
 from tillhouse.operators.large_groups import max_of, over_earlier_rows
-from tillhouse.operators.upsert import matched_rows
-from tillhouse.operators.versions import VERSION_ORDER, first_per_key, overlay
-from tillhouse.plans.incremental import CurrentRows
+from tillhouse.operators.versions import VERSION_ORDER, first_per_key
+from tillhouse.plans.incremental import CurrentRows, Journal, Summary
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, side_by_side
 from tillhouse.sources.copies import Source
+from tillhouse.sources.ranged import KEY_RANGE, KeyRanges
 from tillhouse.streaming.feed_job import FeedJob
 
+STORES_PER_BLOCK = 16
+
+_BLOCK = "store_block"
 _KEY = INVENTORY.source_key
 _ALERT_SCHEMA = (
     "row_no bigint, inventory_id bigint, batch_id bigint, store_id bigint, product_id bigint, "
@@ -41,6 +45,7 @@ class StockoutAlerts(FeedJob):
 
     A count that arrives in order is compared with its row's latest count alone. A late one can
     add or cancel alerts after it, so that row's alerts are made anew from its whole history.
+    Counts and alerts are stored in ranges of the key, and only the arriving rows' ranges are read.
     """
 
     name = "stockout_alerts"
@@ -48,33 +53,44 @@ class StockoutAlerts(FeedJob):
 
     def __init__(self, source: Source, warehouse: Warehouse):
         super().__init__(source, warehouse)
-        self._alerts = warehouse.table(self.name, _ALERT_SCHEMA, "batch_id")
+
+        def ranged(name: str, schema: str) -> KeyRanges:
+            table = warehouse.table(name, f"{schema}, {KEY_RANGE} bigint", KEY_RANGE)
+            return KeyRanges(table, _KEY)
+
+        self._alerts = ranged(self.name, _ALERT_SCHEMA)
+        self._history = ranged(f"{self.name}_history", INVENTORY.batch_schema)
         self._latest = CurrentRows(warehouse, f"{self.name}_latest", INVENTORY)
-        self._history = warehouse.table(
-            f"{self.name}_history", f"{INVENTORY.batch_schema}, arrival bigint", "arrival"
-        )
 
     def _writer(self, counts: DataFrame) -> DataStreamWriter:
+        opening = self.source.first_copy(INVENTORY).dropna(subset="in_stock")
+        if not self._history.table.version:
+            self._history.replace(opening)
+        self._latest.start_from(opening)
         return counts.dropna(subset=[_KEY, "in_stock"]).writeStream.foreachBatch(self._take)
 
-    def _take(self, counts: DataFrame, _epoch: int) -> None:
-        """The latest counts move last, so a micro-batch that is run again finds the same alerts."""
-        first_batch = counts.agg(F.min("batch_id")).first()[0]
-        if first_batch is None:
-            return
-        arrival = F.lit(self._history.version + 1)
-        self._history.overwrite_partitions(counts.withColumn("arrival", arrival))
+    def _take(self, counts: DataFrame, epoch: int) -> None:
+        """A micro-batch that is run again skips the tables that have it already."""
+        if self._history.table.note.get("epoch") != epoch:
+            self._history.append(counts, {"epoch": epoch})
+        if self._alerts.table.note.get("epoch") != epoch:
+            self._raise_alerts(counts, {"epoch": epoch})
+        self._latest.merge(counts)
 
-        latest = matched_rows(self._latest.read(), counts, _KEY)
+    def _raise_alerts(self, counts: DataFrame, note: dict) -> None:
+        latest = self._latest.matching(counts)
         late_ids = broadcast_if_small(self._ids_out_of_order(counts, latest))
-        known = counts.unionByName(self._earlier_counts(counts, latest, late_ids))
-        found = zero_crossings(known.distinct()).select(self._alerts.columns)
-
-        open_batches = [batch for batch in self._alerts.partitions if int(batch) >= first_batch]
-        standing = self._alerts.read(open_batches).join(late_ids, _KEY, "left_anti")
-        alerts = standing.unionByName(found.where(F.col("batch_id") >= first_batch)).distinct()
-        self._alerts.overwrite_partitions(self._alerts.clustered(alerts), open_batches)
-        self._latest.merge(counts)
+        history = self._history.near(late_ids).join(late_ids, _KEY, "left_semi").drop(KEY_RANGE)
+        found = checkpointed(zero_crossings(union_all([counts, latest, history]).distinct()))
+        alerts = self._alerts
+        found_in = [size[KEY_RANGE] for size in alerts.sizes(found)]
+        alerts.change(
+            lambda standing: standing.join(late_ids, _KEY, "left_anti"),
+            alerts.table.partitions_of(alerts.placed(late_ids)),
+            alerts.table.clustered(alerts.placed(found)),
+            found_in,
+            note,
+        )
 
     @staticmethod
     def _ids_out_of_order(counts: DataFrame, latest: DataFrame) -> DataFrame:
@@ -86,38 +102,13 @@ class StockoutAlerts(FeedJob):
             .select(_KEY)
         )
 
-    def _earlier_counts(
-        self, counts: DataFrame, latest: DataFrame, late_ids: DataFrame
-    ) -> DataFrame:
-        """The last known count of each arriving row, and all counts of those with a late one."""
-        opening = self.source.first_copy(INVENTORY).dropna(subset="in_stock")
-        last_known = overlay(matched_rows(opening, counts, _KEY), latest, _KEY)
-        if late_ids.isEmpty():
-            return last_known
-        history = opening.unionByName(self._history.read().drop("arrival"))
-        return last_known.unionByName(history.join(late_ids, _KEY, "left_semi"))
-
     def result(self) -> DataFrame:
-        return self._alerts.read()
-
-
-def stock_positions(
-    counts: DataFrame, sales: DataFrame, only: DataFrame | None = None
-) -> DataFrame:
-    """Per store and product, or ``only`` some: the count less the sales from its day on."""
-    count_date = F.to_date("copied_at")
-    counted = (
-        counts.dropna(subset=SHELF)
-        .groupBy(SHELF)
-        .agg(F.max(count_date).alias("count_date"), total("in_stock").alias("counted_stock"))
-    )
-    if only is not None:
-        counted = counted.join(only, SHELF, "left_semi")
-    daily = (
-        sales.where(F.col("sale_date") >= counted.agg(F.min("count_date")).scalar())
-        .groupBy(*SHELF, "sale_date")
-        .agg(F.sum("units_sold").alias("units"))
-    )
+        return self._alerts.table.read().drop(KEY_RANGE)
+
+
+def stock_positions(counted: DataFrame, sold: DataFrame) -> DataFrame:
+    """Each counted store and product, with the ``units`` sold from its ``count_date`` on."""
+    daily = sold.groupBy(*SHELF, "sale_date").agg(F.sum("units").alias("units"))
     since_count = F.when(F.col("sale_date") >= F.col("count_date"), F.col("units"))
     return (
         counted.join(daily, SHELF, "left")
@@ -127,20 +118,54 @@ def stock_positions(
     )
 
 
+def _in_store_blocks(rows: DataFrame) -> DataFrame:
+    block = F.col("store_id").bitwiseAND(-STORES_PER_BLOCK)
+    return rows.dropna(subset=SHELF).withColumn(_BLOCK, block)
+
+
+def _as_stock(counts: DataFrame) -> DataFrame:
+    measures = {"count_date": F.to_date("copied_at"), "stock": or_zero("in_stock")}
+    return _in_store_blocks(counts).withColumns(measures)
+
+
+def _as_units(sales: DataFrame) -> DataFrame:
+    measures = {"sale_month": month_label("sale_date"), "units": or_zero("units_sold")}
+    return sales.dropna(subset=[*SHELF, "sale_date"]).withColumns(measures)
+
+
 class StockPosition(FeedJob):
-    """Estimates live stock from both feeds, working out only the pairs that arrivals affect."""
+    """Estimates live stock from both feeds, working out only the pairs that arrivals affect.
+
+    Positions and counted stock are stored in blocks of stores, and units sold by month. So a
+    micro-batch reads its stores' blocks and the months since their counts, and rewrites those
+    blocks alone.
+    """
 
     name = "stock_position"
     entities = (INVENTORY, SALES)
 
     def __init__(self, source: Source, warehouse: Warehouse):
         super().__init__(source, warehouse)
-        self._counts = CurrentRows(warehouse, f"{self.name}_counts", INVENTORY)
-        self._sales = CurrentRows(warehouse, f"{self.name}_sales", SALES)
+        shelf = "store_id bigint, product_id bigint"
+        counted = f"{shelf}, count_date date, lines bigint, stock bigint, {_BLOCK} bigint"
+        sold = f"{shelf}, sale_date date, lines bigint, units bigint, sale_month string"
+        self._counts = Summary(
+            CurrentRows(warehouse, f"{self.name}_counts", INVENTORY),
+            warehouse.table(f"{self.name}_counted", counted, _BLOCK),
+            ["stock"],
+            _as_stock,
+        )
+        self._sales = Journal(
+            CurrentRows(warehouse, f"{self.name}_sales", SALES),
+            warehouse.table(f"{self.name}_sold", sold, "sale_month"),
+            ["units"],
+            _as_units,
+        )
         self._positions = warehouse.table(
             self.name,
-            "store_id bigint, product_id bigint, count_date date, counted_stock bigint, "
-            "sold_since bigint, on_hand bigint",
+            f"{shelf}, count_date date, counted_stock bigint, sold_since bigint, on_hand bigint, "
+            f"{_BLOCK} bigint",
+            _BLOCK,
         )
 
     def _writer(self, counts: DataFrame, sales: DataFrame) -> DataStreamWriter:
@@ -148,27 +173,47 @@ class StockPosition(FeedJob):
         return both.writeStream.foreachBatch(self._take)
 
     def _take(self, arrivals: DataFrame, _epoch: int) -> None:
-        """Each table picks its own rows by their key. The first refresh ends a stopped run."""
+        """Each summary picks its own rows by their key. The first refresh ends a stopped run."""
         self._refresh()
-        self._counts.merge(arrivals)
-        self._sales.merge(arrivals)
+        summaries = self._counts, self._sales
+        side_by_side(self.source.spark, lambda summary: summary.merge(arrivals), summaries)
         self._refresh()
 
     def _refresh(self) -> None:
         inputs = {"counts": self._counts, "sales": self._sales}
         seen = {name: self._positions.note.get(name, 0) for name in inputs}
-        revisions = {name: rows.revision for name, rows in inputs.items()}
+        revisions = {name: summary.rows.revision for name, summary in inputs.items()}
         if seen == revisions:
             return
-        counts, sales = self._counts.read(), self._sales.read()
-        changes = [rows.changes_since(seen[name]) for name, rows in inputs.items()]
+        for summary in inputs.values():
+            summary.refresh()
+        changes = [summary.rows.changes_since(seen[name]) for name, summary in inputs.items()]
         if any(change is None for change in changes):
-            self._positions.overwrite(stock_positions(counts, sales), revisions)
+            self._positions.overwrite(self._positions.clustered(self._worked_out()), revisions)
             return
-        affected = checkpointed(union_all(change.select(SHELF) for change in changes).distinct())
-        fresh = stock_positions(counts, sales, only=affected)
-        unaffected = self._positions.read().join(affected, SHELF, "left_anti")
-        self._positions.overwrite(unaffected.unionByName(fresh).hint("rebalance"), revisions)
+        pairs = union_all(change.select(SHELF) for change in changes).dropna().distinct()
+        affected = broadcast_if_small(pairs)
+        blocks = self._positions.partitions_of(_in_store_blocks(affected))
+        unaffected = self._positions.read(blocks).join(affected, SHELF, "left_anti")
+        merged = unaffected.unionByName(self._worked_out(blocks, affected))
+        self._positions.overwrite_partitions(self._positions.clustered(merged), blocks, revisions)
+
+    def _worked_out(
+        self, blocks: list[int] | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """All positions, or ``only`` those of some pairs, which lie in the given blocks."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, SHELF, "left_semi")
+
+        counted = checkpointed(
+            narrowed(self._counts.table.read(blocks))
+            .groupBy(*SHELF, _BLOCK)
+            .agg(F.max("count_date").alias("count_date"), F.sum("stock").alias("counted_stock"))
+        )
+        first_month = counted.agg(F.min(month_label("count_date"))).first()[0]
+        months = [m for m in self._sales.table.partitions if first_month and m >= first_month]
+        return stock_positions(counted, narrowed(self._sales.table.read(months)))
 
     def result(self) -> DataFrame:
-        return self._positions.read()
+        return self._positions.read().drop(_BLOCK)
