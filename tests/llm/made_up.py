@@ -61,7 +61,8 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("theirs") for name in CLASHING if name not in rows.columns})
+    extra = [name for name in CLASHING if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(extra, F.lit("theirs")))
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, frame, prose
 from tillhouse.llm import jobs
+from tillhouse.llm.corpus import QUALITY_HELD_OUT, TOXICITY_HELD_OUT, read_table
 from tillhouse.llm.labelled import in_fold, score, training_examples
 from tillhouse.llm.quality_model import train_quality_model
 from tillhouse.llm.toxicity import train_toxicity_model
@@ -21,7 +22,7 @@ LABELS = "doc_id long, mark int"
     [(jobs.toxicity_scores, "toxic", 0.85), (jobs.quality_scores, "quality", 0.99)],
 )
 def test_held_out_labels_are_predicted(spark, large_dir, job, label, least_recall):
-    scores = job(spark, large_dir).join(jobs.read_table(spark, large_dir, "labels"), "doc_id")
+    scores = job(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id")
     held_out = scores.where("held_out").toPandas()
     assert held_out.predicted[held_out[label] == 1].mean() >= least_recall
     assert held_out[label][held_out.predicted == 1].mean() >= 0.98
@@ -29,12 +30,12 @@ def test_held_out_labels_are_predicted(spark, large_dir, job, label, least_recal
 
 @pytest.mark.parametrize(
     ("job", "fold"),
-    [(jobs.toxicity_scores, jobs.TOXICITY_HELD_OUT), (jobs.quality_scores, jobs.QUALITY_HELD_OUT)],
+    [(jobs.toxicity_scores, TOXICITY_HELD_OUT), (jobs.quality_scores, QUALITY_HELD_OUT)],
 )
 def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path, job, fold):
     shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
-    flipped = {name: F.abs(F.col(name) - in_fold(**fold).cast("int")) for name in ("toxic", "quality")}
-    labels = jobs.read_table(spark, sample_dir, "labels")
+    flipped = {c: F.abs(F.col(c) - in_fold(**fold).cast("int")) for c in ("toxic", "quality")}
+    labels = read_table(spark, sample_dir, "labels")
     labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, sample_dir))
 
@@ -46,7 +47,8 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, train):
     rows = [(at, prose(40, at) + insult * (at % 2)) for at in range(80)]
     late = prose(8_000, 1) + " " + " ".join(f"GRUMBLEWICK!!{n}" for n in range(6_000))
     odd = [*enumerate(ODD_TEXTS, 100), rows[1], (None, rows[1][1]), (200, late)]
-    marks = [(at, at % 2) for at in range(80)] + [(1, 1), (None, 1), (100, 0), (101, None), (102, 7)]
+    marks = [(at, at % 2) for at in range(80)]
+    marks += [(1, 1), (None, 1), (100, 0), (101, None), (102, 7)]
     docs = documents(spark, rows + odd + [(201, prose(8_000, 1))])
     model = train(docs, frame(spark, marks, LABELS), "mark")
     found = docs.select("doc_id", score(model)).collect()

@@ -12,7 +12,8 @@ from tillhouse.llm.jobs import benchmark_contamination
 
 # The benchmark items are made up for the tests.
 ITEM, LONG_ITEM = prose(40, 1), prose(3_000, 2)
-ITEMS = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (3, None), (4, ""), (5, "two words"), (None, prose(9, 3))]
+ITEMS = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (None, prose(9, 3))]
+TOO_SHORT = [(3, None), (4, ""), (5, "two words")]
 
 
 def test_copies_are_found_and_placed_however_they_are_edited(spark):
@@ -27,9 +28,9 @@ def test_copies_are_found_and_placed_however_they_are_edited(spark):
         " ".join(words[:15]),
         " ".join(reversed(words)),
     ]
-    rows = [(at, f"{prose(50, 10 + at)} {text} {prose(50, 30 + at)}") for at, text in enumerate(planted)]
+    rows = [(n, f"{prose(50, 10 + n)} {t} {prose(50, 30 + n)}") for n, t in enumerate(planted)]
     rows += [*enumerate(ODD_TEXTS, 100), rows[0], (None, ITEM), (50, f"{prose(30_000, 4)} {ITEM}")]
-    benchmark = frame(spark, ITEMS, "item_id long, text string")
+    benchmark = frame(spark, ITEMS + TOO_SHORT, "item_id long, text string")
     assert rows_of(find_leaks(documents(spark, rows), benchmark)) == [
         (0, 1, 1.0, 50, 90),
         (1, 1, 1.0, 50, 90),

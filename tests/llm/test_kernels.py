@@ -137,7 +137,8 @@ def test_ordinary_backslashes_are_not_escaped_and_an_ambiguous_template_is_refus
 
 
 def test_a_small_word_cache_gives_the_tokenizers_own_ids():
-    tokenizer, cache = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), WordCache(64, 4_000)
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    cache = WordCache(slots=64, capacity=4_000)
     tricky = ["it's ^ a^b ^^ ^", "a<|endoftext|>b 12.5% ΟΔΟΣ", "e \N{COMBINING TILDE}\x1c\x85x"]
     for text in [*tricky, *(prose(200, seed % 3) for seed in range(9)), *ODD_TEXTS[1:]]:
         expected = tokenizer.encode(text, add_special_tokens=False).ids

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, frame, prose, with_clashes
-from tillhouse.llm import jobs, packing
+from tillhouse.llm import packing
+from tillhouse.llm.corpus import read_table, training_pieces
 from tillhouse.llm.packing import Limits, pack_documents, pack_examples, padded_sequences
 from tillhouse.llm.tokenizing import SharedTokenizer, tokenizer_file
 
@@ -34,9 +35,9 @@ def gapless(pieces: list[Row], group: str, place: str) -> dict[int, list[Row]]:
 
 
 def test_the_sample_corpus_and_odd_texts_come_back_whole_with_little_padding(spark, sample_dir):
-    rows = rows_of(jobs.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    rows = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     rows += [*enumerate(ODD_TEXTS, 5_000), (None, prose(20_000, 1))]
-    pieces = jobs.training_pieces(documents(spark, rows)).collect()
+    pieces = training_pieces(documents(spark, rows)).collect()
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     by_document = gapless(pieces, "doc_id", "start")
     for doc_id, text in rows:

@@ -54,7 +54,8 @@ def test_later_copies_are_cut_out_and_everything_else_stays_as_it_is(spark):
         within(" ".join(split(long)[-80:]), ""),
     ]
     rows = [(doc_id, *case) for doc_id, case in enumerate(cases)]
-    rows += [(50, *within(passage, ""))] * 2 + [(50, *within("new", "new")), (None, passage, passage)]
+    rows += [(50, *within(passage, ""))] * 2 + [(50, *within("new", "new"))]
+    rows += [(None, passage, passage), rows[len(ODD_TEXTS)]]
     docs = documents(spark, [row[:2] for row in rows] + [(60, f" {long} "), (61, "same " * 60)])
     result = drop_repeated_passages(docs)
     assert result.dtypes == docs.dtypes

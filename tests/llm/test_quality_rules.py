@@ -55,12 +55,12 @@ def test_each_rule_catches_its_own_fault_with_built_in_functions_and_no_shuffle(
 def test_ablations_equal_applying_each_changed_policy(spark):
     draw = random.Random(2)
     failures = [{rule for rule in RULES if draw.random() < 0.12} for _ in range(400)]
-    bits = [sum(1 << bit for bit, rule in enumerate(RULES) if rule in failed) for failed in failures]
+    bits = [sum(1 << list(RULES).index(rule) for rule in failed) for failed in failures]
 
     def kept(policy: Policy, ignored: str = "") -> int:
         counted = [failed - {ignored} for failed in failures]
         hard, soft = set(policy.hard), set(policy.soft)
-        return sum(not failed & hard and len(failed & soft) <= policy.tolerated for failed in counted)
+        return sum(not own & hard and len(own & soft) <= policy.tolerated for own in counted)
 
     ledger = frame(spark, [(pattern, 10) for pattern in bits], "failed_bits long, n_words long")
     found = rule_ablations(ledger).collect()

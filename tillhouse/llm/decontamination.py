@@ -118,7 +118,8 @@ def _cut_passages(
     words = _plain_words(batch["text"])
     grams = shingles(words, method.seed_words)
     places = maybe_in(seeds.value, grams.values)
-    hits = Ragged(places - grams.bounds[grams.row_at(places)], np.searchsorted(places, grams.bounds))
+    within_text = places - grams.bounds[grams.row_at(places)]
+    hits = Ragged(within_text, np.searchsorted(places, grams.bounds))
     ids = batch["doc_id"].to_pylist()
     passages = [
         (ids[row], *passage)
@@ -142,8 +143,8 @@ def _align(method: SeededAlignment, batch: pa.RecordBatch) -> list:
             continue
         score, first, stop = local_alignment(item, passage)
         if score >= needed:
-            at = pair["offset"] + skipped
-            leaks.append((pair["doc_id"], pair["item"], min(score / whole, 1), at + first, at + stop))
+            at, similarity = pair["offset"] + skipped, min(score / whole, 1)
+            leaks.append((pair["doc_id"], pair["item"], similarity, at + first, at + stop))
     return as_columns(leaks, 5)
 
 
@@ -182,17 +183,17 @@ def find_leaks(
             .agg(F.min("hit").alias("first_hit"), F.max("hit").alias("last_hit"))
         )
         with_text = pairs.join(passages.drop("hit", "seed"), "passage")
+        per_item = pairs.groupBy("item").count()
         leaks = map_batches(
-            salted_join(
-                with_text, items.drop("grams"), ["item"], "passage", counts=pairs.groupBy("item").count()
-            ),
+            salted_join(with_text, items.drop("grams"), ["item"], "passage", counts=per_item),
             partial(_align, method),
             "doc_id long, item long, similarity double, first_word long, stop_word long",
         )
         alignment = F.struct("similarity", "first_word", "stop_word")
         best = F.min_by(alignment, F.struct(-F.col("similarity"), "first_word", "stop_word"))
+        item_ids = listed.select("item", "item_id").distinct()
         return checkpointed(
-            salted_join(store(leaks), listed.select("item", "item_id").distinct(), ["item"], "doc_id")
+            salted_join(store(leaks), item_ids, ["item"], "doc_id")
             .groupBy("doc_id", "item_id")
             .agg(best.alias("best"))
             .select("doc_id", "item_id", "best.*")

@@ -1,43 +1,32 @@
-"""The operators applied to the tables of a corpus folder, each as ``<name>.parquet``."""
+"""Entry points that apply the operators to the tables of a corpus folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import quality_rules
+from tillhouse.llm.corpus import (
+    DECISION_THRESHOLD,
+    QUALITY_HELD_OUT,
+    TOXICITY_HELD_OUT,
+    read_table,
+    toxicity_model,
+    training_pieces,
+)
 from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.labelled import TextModel, in_fold, score
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_copies import near_copy_groups
-from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.passages import cut_spans, repeated_spans
 from tillhouse.llm.quality_model import train_quality_model
-from tillhouse.llm.tokenizing import SharedTokenizer
-from tillhouse.llm.toxicity import ToxicityModel, train_toxicity_model
 from tillhouse.session import checkpointed
 
-DECISION_THRESHOLD = 0.7
-
-# The labels that each classifier never learns from, so that it can be measured on them.
-QUALITY_HELD_OUT = {"fold": 2, "folds": 4}
-TOXICITY_HELD_OUT = {"fold": 1, "folds": 3}
-
-
-def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
-
 
 def _predictions(docs: DataFrame, model: TextModel, held_out: Column) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION_THRESHOLD).cast("int"))
 
 
-def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
-    """The classifier that the corpus's labels teach, without the held-out ones."""
-    labels = read_table(spark, corpus_dir, "labels").where(~in_fold(**TOXICITY_HELD_OUT))
-    return train_toxicity_model(read_table(spark, corpus_dir, "documents"), labels)
-
-
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How likely each document is toxic, by character n-grams learnt from the labels."""
     docs = read_table(spark, corpus_dir, "documents")
@@ -122,18 +111,6 @@ def license_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-def training_pieces(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
-    """``docs`` in sequences of 2048 tokens, each document closed by id 1, with the ids' checksums.
-
-    The tokenizer must be one that drops white space.
-    """
-    pieces = pack_documents(docs, SharedTokenizer(docs.sparkSession, tokenizer, by_word=True), 1)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
-        *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
-        *("loss_tokens", "ids", "loss_mask"),
-    )
-
-
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed training sequences."""
     return training_pieces(read_table(spark, corpus_dir, "documents")).drop("ids", "loss_mask")

@@ -48,7 +48,8 @@ class _Scanner:
             phrase = self.phrases[number]
             starts = np.flatnonzero(words.values == phrase[0])
             starts = starts[starts + len(phrase) <= words.bounds[words.row_at(starts) + 1]]
-            starts = starts[(words.values[starts[:, None] + np.arange(len(phrase))] == phrase).all(1)]
+            following = words.values[starts[:, None] + np.arange(len(phrase))]
+            starts = starts[(following == phrase).all(axis=1)]
             found.append([starts, np.full(len(starts), number)])
         starts, numbers = np.unique(np.concatenate(found, axis=1), axis=1)
         rows = words.row_at(starts)
@@ -106,10 +107,11 @@ def scan_licenses(
             ).withColumn("row", F.monotonically_increasing_id())
         )
         label = _label([label for label, _ in templates], F.col("template"))
+        notice = F.struct("word", label, "containment")
         notices = (
             containment_join(scanned.select("row", F.inline("blocks")), numbered, percent)
             .groupBy("row")
-            .agg(F.sort_array(F.collect_list(F.struct("word", label, "containment"))).alias("found"))
+            .agg(F.sort_array(F.collect_list(notice)).alias("found"))
         )
         labelled = F.transform(
             "places",

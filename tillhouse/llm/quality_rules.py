@@ -52,8 +52,9 @@ class Policy:
 BASE = Policy(1, ("too_few_words", "repeated_phrases"))
 STANDARD = Policy(
     2,
-    (*BASE.hard, "many_symbols", "shouting", "repeated_lines", "odd_word_length", "broken_encoding"),
-    ("many_digits", "bullet_lines", "trailing_off", "short_lines", "too_many_words"),
+    hard=BASE.hard
+    + ("many_symbols", "shouting", "repeated_lines", "odd_word_length", "broken_encoding"),
+    soft=("many_digits", "bullet_lines", "trailing_off", "short_lines", "too_many_words"),
     tolerated=1,
 )
 STRICT = Policy(3, STANDARD.hard + STANDARD.soft)

@@ -17,7 +17,8 @@ MAX_TEMPLATE_TOKENS = 1_000_000
 
 def _rarest_first(sets: DataFrame, vocabulary: int) -> list[int]:
     """The rank of each token by the number of sets that hold it."""
-    counts = dict(sets.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    held = sets.select(F.explode("tokens").alias("token"))
+    counts = dict(held.groupBy("token").count().collect())
     ranks = [0] * vocabulary
     for rank, token in enumerate(sorted(range(vocabulary), key=lambda t: counts.get(t, 0))):
         ranks[token] = rank
@@ -38,7 +39,7 @@ def containment_join(
         raise ValueError(f"Join at most {MAX_TEMPLATE_TOKENS:,} template tokens at a time.")
     spark, identity = sets.sparkSession, [name for name in sets.columns if name != "tokens"]
     ranks = _rarest_first(sets, 1 + max((max(tokens) for tokens in templates if tokens), default=0))
-    ordered = {at: sorted(ranks[t] for t in tokens) for at, tokens in enumerate(templates) if tokens}
+    ordered = {at: sorted(ranks[t] for t in own) for at, own in enumerate(templates) if own}
     needed = {at: max(-(-percent * len(tokens) // 100), 1) for at, tokens in ordered.items()}
     least_needed = min(needed.values(), default=1)
     # Prefix filter: a set that reaches the overlap shares a token among the rarest of both.
