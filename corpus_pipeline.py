@@ -13,8 +13,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import DECISION_THRESHOLD, read_table, toxicity_model, training_pieces
 from tillhouse.llm.decontamination import drop_contaminated
-from tillhouse.llm.jobs import DECISION_THRESHOLD, read_table, toxicity_model, training_pieces
 from tillhouse.llm.labelled import score
 from tillhouse.llm.near_copies import drop_near_copies
 from tillhouse.llm.passages import drop_repeated_passages
