@@ -127,8 +127,11 @@ class Ragged:
         new[self.bounds] = True
         return self.with_values(values).where(new[:-1])
 
+    def take(self, rows: np.ndarray) -> Self:
+        sizes = self.sizes[rows]
+        return Ragged.of_sizes(self.values[ranges(self.bounds[rows], sizes)], sizes)
+
     def expand(self, table: Self) -> Self:
         """Each value replaced by the row of ``table`` that it numbers."""
-        sizes = table.sizes[self.values]
-        parts = Ragged.of_sizes(table.values[ranges(table.bounds[self.values], sizes)], sizes)
+        parts = table.take(self.values)
         return Ragged(parts.values, parts.bounds[self.bounds])

@@ -65,6 +65,11 @@ class MinHash:
         """A binary column of signatures as a matrix."""
         return Ragged.from_binary(column, SIGNATURE_TYPE).values.reshape(-1, self.hashes)
 
-    def sets_are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        shared = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * shared >= self.similarity_percent * (len(one) + len(other) - shared)
+    def signatures_agree(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Row by row, whether enough minima are the same for the full sets to be compared."""
+        return (one == other).sum(axis=1) >= self.least_agreement
+
+    def are_similar(self, summed_sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets reach the threshold, given the shingles that only one has."""
+        doubled_intersection, doubled_union = summed_sizes - differing, summed_sizes + differing
+        return 100 * doubled_intersection >= self.similarity_percent * doubled_union

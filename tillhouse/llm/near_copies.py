@@ -4,12 +4,17 @@
 2. Each band of a signature names a bucket. A bucket's members are tested against its first.
 3. The links so far make components, which settle nearly every bucket in linear time.
 4. Where a bucket still holds several components, the members outside its largest are compared
-   with all others, tile by tile. So no pair that shares a bucket can be wrongly left apart.
+   with all others, tile by tile. So no pair that shares a bucket can be wrongly left apart. Sets
+   travel to the tiles as their difference from the bucket's first, which is small for near
+   copies, and a tile returns only the links that join components.
 
 A pair is tested on its signatures and then confirmed on its full shingle sets.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,82 +45,94 @@ def _sketches(texts: DataFrame, method: MinHash, with_sets: bool) -> DataFrame:
     return map_batches(texts, partial(_sketch, method, with_sets), schema)
 
 
-def _bucket_members(sets: DataFrame, method: MinHash, store: Store) -> DataFrame:
-    """``doc_id``, ``band``, ``bucket`` and its ``first`` document, for buckets of two or more."""
+def _followers(sets: DataFrame, method: MinHash, store: Store) -> DataFrame:
+    """Each ``bucket`` with its ``first`` document and every other ``doc_id`` in it."""
     width = method.hashes_per_band * SIGNATURE_TYPE.itemsize
     buckets = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(method.bands)
     ]
-    bands = sets.select("doc_id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    bands = sets.select("doc_id", F.explode(F.array(*buckets)).alias("bucket"))
     shared = store(
         bands.groupBy("bucket")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
         .where("count > 1")
     )
-    return store(salted_join(bands, shared.drop("count"), ["bucket"], "doc_id", counts=shared))
+    members = salted_join(bands, shared.drop("count"), ["bucket"], "doc_id", counts=shared)
+    return store(members.where("doc_id > first"))
 
 
-def _verify(method: MinHash, batch: pa.RecordBatch) -> list:
-    one, other = (method.signature_rows(batch[name]) for name in ("signature", "other_signature"))
-    sets, other_sets = (Ragged.from_binary(batch[n], np.uint64) for n in ("shingles", "other_set"))
-    similar = (one == other).sum(axis=1) >= method.least_agreement
-    for row in np.flatnonzero(similar):
-        similar[row] = method.sets_are_similar(sets[row], other_sets[row])
-    return batch.select(["doc_id", "other_id"]).filter(similar).columns
+def _compare_pairs(method: MinHash, batch: pa.RecordBatch) -> list:
+    signatures = (method.signature_rows(batch[name]) for name in ("signature", "first_signature"))
+    sets, first_sets = (Ragged.from_binary(batch[n], np.uint64) for n in ("shingles", "first_set"))
+    deltas = [np.setxor1d(sets[n], first_sets[n], assume_unique=True) for n in range(len(sets))]
+    confirmed = method.are_similar(sets.sizes + first_sets.sizes, np.array([*map(len, deltas)]))
+    linked = method.signatures_agree(*signatures) & confirmed
+    pair = batch["doc_id"], batch["first"], batch["reference"]
+    return [*pair, linked, batch["signature"], sets.sizes, [delta.tobytes() for delta in deltas]]
 
 
-def _verified(pairs: DataFrame, suspects: DataFrame, method: MinHash) -> DataFrame:
-    """Those pairs of ``doc_id`` and ``other_id`` that are near copies."""
-    one = suspects.select("doc_id", "signature", "shingles")
-    other = one.toDF("other_id", "other_signature", "other_set")
-    half = salted_join(pairs, one, ["doc_id"], "other_id")
-    counts = pairs.groupBy("other_id").count()
-    both = salted_join(half, other, ["other_id"], "doc_id", counts=counts)
-    return map_batches(both, partial(_verify, method), "doc_id long, other_id long")
+def _against_firsts(pairs: DataFrame, suspects: DataFrame, method: MinHash) -> DataFrame:
+    """Whether each ``doc_id`` is ``linked`` to a ``first``, and the ``delta`` of their sets.
+
+    ``reference`` tells apart the sets of a first that has several texts.
+    """
+    own = suspects.select("doc_id", "signature", "shingles")
+    firsts = suspects.select(*own.columns, F.xxhash64("digest")).toDF(
+        "first", "first_signature", "first_set", "reference"
+    )
+    counts = pairs.groupBy("first").count()
+    return map_batches(
+        salted_join(pairs.join(own, "doc_id"), firsts, ["first"], "doc_id", counts=counts),
+        partial(_compare_pairs, method),
+        "doc_id long, first long, reference long, linked boolean, signature binary, size long, "
+        "delta binary",
+    )
+
+
+def _bridges_in(tile: pa.StructArray, method: MinHash) -> Iterator[tuple[int, int]]:
+    """Pairs of component roots that a link within the tile joins; none of them is redundant."""
+    roots, sizes, probing = (np.array(tile.field(name)) for name in ("root", "size", "probing"))
+    signatures = method.signature_rows(tile.field("signature"))
+    deltas = Ragged.from_binary(tile.field("delta"), np.uint64)
+    for probe in np.flatnonzero(probing):
+        others = np.flatnonzero(~probing & (roots != roots[probe]))
+        others = others[method.signatures_agree(signatures[others], signatures[probe])]
+        if not len(others):
+            continue
+        # Two sets differ just as their deltas from a third one do.
+        theirs = deltas.take(others)
+        common = theirs.where(np.isin(theirs.values, deltas[probe])).sizes
+        differing = theirs.sizes + len(deltas[probe]) - 2 * common
+        linked = others[method.are_similar(sizes[others] + sizes[probe], differing)]
+        joined = np.unique(roots[linked])
+        yield from ((roots[probe], root) for root in joined)
+        roots[np.isin(roots, joined)] = roots[probe]
 
 
 def _compare_tiles(method: MinHash, batch: pa.RecordBatch) -> list:
-    """Pairs from different components whose signatures agree, each from its first shared band."""
-    pairs = []
-    for band, tile in zip(batch["band"].to_pylist(), batch["members"], strict=True):
-        ids, roots, stray, probing = (
-            tile.values.field(name).to_numpy(zero_copy_only=False)
-            for name in ("doc_id", "root", "stray", "probing")
-        )
-        signatures = method.signature_rows(tile.values.field("signature"))
-        for probe in np.flatnonzero(probing):
-            due = ~probing & (roots != roots[probe]) & (~stray | (ids < ids[probe]))
-            same = signatures[due] == signatures[probe]
-            close = same.sum(axis=1) >= method.least_agreement
-            shared_bands = same[close].reshape(-1, method.bands, method.hashes_per_band).all(axis=2)
-            partners = ids[due][close][shared_bands.argmax(axis=1) == band]
-            pairs += [(partner, ids[probe]) for partner in partners]
-    return as_columns(pairs, 2)
-
-
-def _tiles_of_member() -> Column:
-    """A member is probed by every block of strays, and a stray probes every block of members."""
+    return as_columns([b for tile in batch["tile"] for b in _bridges_in(tile.values, method)], 2)
+
+
+def _tiles_of_member(exhaustive: bool, seed: int) -> Column:
+    """Where a member is probed and a stray probes: against all blocks, or only within its own."""
     rows, columns = (F.ceil(F.col(name) / TILE_SIDE) for name in ("strays", "count"))
-    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), blocks) for blocks in (rows, columns))
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), n) for n in (rows, columns))
 
     def tile(row: Column, column: Column, probing: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(probing).alias("probing"))
 
-    probed = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: tile(row, own_column, False))
-    probing = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: tile(own_row, at, True))
-    return F.when(F.col("stray"), F.concat(probed, probing)).otherwise(probed)
+    if exhaustive:
+        probed = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: tile(at, own_column, False))
+        probing = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: tile(own_row, at, True))
+    else:
+        probed, probing = (F.array(tile(own_column, own_column, role)) for role in (False, True))
+    return F.when(F.col("root") == F.col("main_root"), probed).otherwise(F.concat(probed, probing))
 
 
-def _pairs_across_components(
-    followers: DataFrame, roots: DataFrame, suspects: DataFrame, method: MinHash, store: Store
-) -> DataFrame:
-    placed = store(
-        followers.join(roots, "doc_id", "left").select(
-            "bucket", "band", "doc_id", F.coalesce("root", "doc_id").alias("root")
-        )
-    )
-    divided = store(
+def _divided_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets with ``strays``: members outside the bucket's largest component."""
+    return (
         placed.groupBy("bucket", "root")
         .agg(F.count("*").alias("members"))
         .groupBy("bucket")
@@ -126,16 +143,36 @@ def _pairs_across_components(
         )
         .where("strays > 0")
     )
-    tiles = (
-        salted_join(placed, divided, ["bucket"], "doc_id", counts=divided)
-        .join(suspects.select("doc_id", "signature"), "doc_id")
-        .withColumn("stray", F.col("root") != F.col("main_root"))
-        .select("*", F.inline(_tiles_of_member()))
-        .groupBy("bucket", "band", "row", "column")
-        .agg(F.collect_list(F.struct("doc_id", "root", "stray", "probing", "signature")))
-        .toDF("bucket", "band", "row", "column", "members")
-    )
-    return store(map_batches(tiles, partial(_compare_tiles, method), "doc_id long, other_id long"))
+
+
+def _with_strays_joined(
+    roots: DataFrame, followers: DataFrame, compared: DataFrame, method: MinHash, store: Store
+) -> DataFrame:
+    """``roots`` completed by the links among the followers of each bucket.
+
+    The exhaustive pass costs strays times members. So while some bucket has more strays than a
+    tile holds, linear passes over random blocks go first, for as long as they halve them.
+    """
+    member = F.struct("root", "size", "probing", "signature", "delta")
+    root, earlier_crowd = F.coalesce("root", "doc_id"), math.inf
+    for seed in count():
+        placed = store(followers.join(roots, "doc_id", "left").withColumn("root", root))
+        divided = store(_divided_buckets(placed))
+        crowd = divided.where(F.col("strays") > TILE_SIDE).agg(F.sum("strays")).first()[0]
+        exhaustive = crowd is None or 2 * crowd > earlier_crowd
+        tiles = (
+            salted_join(placed, divided, ["bucket"], "doc_id", counts=divided)
+            .join(compared, ["doc_id", "first"])
+            .select("*", F.inline(_tiles_of_member(exhaustive, seed)))
+            .groupBy("bucket", "reference", "row", "column")
+            .agg(F.collect_list(member).alias("tile"))
+        )
+        bridges = store(map_batches(tiles, partial(_compare_tiles, method), "one long, other long"))
+        if not bridges.isEmpty():
+            roots = component_roots(roots.union(bridges), store)
+        if exhaustive:
+            return roots
+        earlier_crowd = crowd
 
 
 def _roots(texts: DataFrame, sketches: DataFrame, method: MinHash, store: Store) -> DataFrame:
@@ -149,16 +186,13 @@ def _roots(texts: DataFrame, sketches: DataFrame, method: MinHash, store: Store)
         sketches.select("digest", "doc_id"), originals, ["digest"], "doc_id", counts=sets
     ).drop("digest")
 
-    members = _bucket_members(sets, method, store)
-    suspect_texts = only_documents(texts, store(members.select("doc_id").distinct()))
-    suspects = store(_sketches(suspect_texts, method, with_sets=True).distinct())
-    followers = members.where("doc_id > first")
-    to_first = store(followers.select("doc_id", F.col("first").alias("other_id")).distinct())
-    roots = component_roots(copies.union(_verified(to_first, suspects, method)), store)
-
-    across = _pairs_across_components(followers, roots, suspects, method, store)
-    bridges = across if across.isEmpty() else store(_verified(across, suspects, method))
-    return roots if bridges.isEmpty() else component_roots(roots.union(bridges), store)
+    followers = _followers(sets, method, store)
+    pairs = store(followers.select("doc_id", "first").distinct())
+    paired = store(pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct())
+    suspects = store(_sketches(only_documents(texts, paired), method, with_sets=True).distinct())
+    compared = store(_against_firsts(pairs, suspects, method))
+    roots = component_roots(copies.union(compared.where("linked").select(pairs.columns)), store)
+    return _with_strays_joined(roots, followers, compared, method, store)
 
 
 def near_copy_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
