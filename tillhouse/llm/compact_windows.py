@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.arrays import Ragged, find, hash_family, merge_ranges, rolling_hashes
+from tillhouse.llm.arrays import Ragged, hash_family, merge_ranges, mix
 
 # An odd multiplier near 2^32 over the golden ratio, and its inverse modulo 2^32.
 _SCATTER = 0x9E3779B1
@@ -86,8 +86,9 @@ class CompactWindows:
         return np.concatenate(found, axis=1)
 
     def fingerprints(self, tokens: np.ndarray) -> np.ndarray:
-        """A hash of the exact wording of each passage."""
-        return rolling_hashes(tokens.astype(np.uint64), self.width).view(np.int64)
+        """A hash of the exact wording of each passage, of which there must be at least one."""
+        weights = mix(np.arange(1, self.width + 1, dtype=np.uint64))
+        return np.correlate(tokens.astype(np.uint64), weights).view(np.int64)
 
     def copied(self, tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which passages of ``tokens`` stand in ``source`` word for word, and the copied words.
@@ -96,15 +97,25 @@ class CompactWindows:
         Jaccard threshold with the source passage it lines up with, less the ends that they do not
         share, wherever that adds up to a passage's length.
         """
+        nothing = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
         if min(len(tokens), len(source)) < self.width:
-            return np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
-        in_source = find(tokens, source)
-        shared = np.flatnonzero(in_source >= 0)
+            return nothing
+        _, first_place, kind = np.unique(
+            np.concatenate([source, tokens]), return_index=True, return_inverse=True
+        )
+        in_source = first_place[kind[len(source) :]]
+        shared = np.flatnonzero(in_source < len(source))
+        novel = np.sort(first_place) - len(source)
         starts = np.arange(len(tokens) - self.width + 1)
         low, high = np.searchsorted(shared, starts), np.searchsorted(shared, starts + self.width)
-        exact = find(self.fingerprints(tokens), self.fingerprints(source)) >= 0
-
-        unsure = starts[~exact & (high > low)]
+        # Most candidates end here: counting alone shows that no passage can reach the threshold.
+        unshared = np.searchsorted(novel, starts + self.width) - np.searchsorted(novel, starts)
+        possible = 100 * (high - low) >= min(self.similarity_percent, 100) * (high - low + unshared)
+        if not possible.any():
+            return nothing
+        exact = np.isin(self.fingerprints(tokens), self.fingerprints(source))
+
+        unsure = starts[possible & ~exact & (high > low)]
         anchors = shared[low[unsure]]
         lined_up = np.clip(in_source[anchors] - (anchors - unsure), 0, len(source) - self.width)
         ours = sliding_window_view(tokens, self.width)[unsure]

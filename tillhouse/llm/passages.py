@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import Ragged
-from tillhouse.llm.batches import as_columns, ids_and_texts, map_batches, text_or_empty
+from tillhouse.llm.batches import ids_and_texts, map_batches, text_or_empty
 from tillhouse.llm.compact_windows import CompactWindows
 from tillhouse.llm.intervals import deep_stretches, number_islands
 from tillhouse.llm.joins import only_documents, salted_join, with_notes
@@ -98,9 +98,9 @@ def _short_tokens(words: Words, method: CompactWindows) -> Ragged:
 def _blocks(method: CompactWindows, batch: pa.RecordBatch) -> list:
     tokens = _short_tokens(split_words(batch["text"]), method)
     wanted = Ragged.from_lists(batch["blocks"])
-    rows, firsts = wanted.rows, wanted.values * BLOCK_TOKENS
-    blocks = [tokens[row][at:][:BLOCK_TOKENS].tobytes() for row, at in zip(rows, firsts, strict=True)]
-    return [batch["doc_id"].take(rows), batch["text_hash"].take(rows), wanted.values, blocks]
+    places = zip(wanted.rows, wanted.values * BLOCK_TOKENS, strict=True)
+    blocks = [tokens[row][at : at + BLOCK_TOKENS].tobytes() for row, at in places]
+    return [*batch.select(["doc_id", "text_hash"]).take(wanted.rows).columns, wanted.values, blocks]
 
 
 def _with_source_tokens(
@@ -126,18 +126,17 @@ def _with_source_tokens(
     return (
         salted_join(needs, blocks, ["source_id", "block"], "doc_id", counts=demand)
         .unionByName(needs.where("source_id IS NULL"), allowMissingColumns=True)
-        .distinct()
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(check)).alias("checks"))
+        .agg(F.sort_array(F.collect_set(check)).alias("checks"))
     )
 
 
-def _check_document(
-    method: CompactWindows, tokens: np.ndarray, checks: list[dict]
-) -> list[tuple[int, int, int | None, int | None]]:
-    """``(first, stop, source_id, None)`` of copied words, then ``(first, stop, None, fingerprint)``
-    of the passages left to settle by their wording."""
-    found = []
+def _check_document(method: CompactWindows, tokens: np.ndarray, checks: list[dict]) -> np.ndarray:
+    """Rows of ``first`` and ``stop`` word, whether they are ``settled`` as copied, and a reference.
+
+    That is the source of a settled span, and otherwise the fingerprint of a passage.
+    """
+    settled = []
     unsettled = np.zeros(max(len(tokens) - method.width + 1, 0), bool)
     stretch = itemgetter("source_id", "first", "stop", "source_hash", "lane")
     # Checks without a source sort first.
@@ -148,27 +147,28 @@ def _check_document(
         source = np.frombuffer(b"".join(block["tokens"] for block in blocks), tokens.dtype)
         exact, spans = method.copied(tokens[first : stop + method.width - 1], source)
         unsettled[first + exact] = False
-        found += [(*span, source_id, None) for span in (first + spans).tolist()]
-    if (starts := np.flatnonzero(unsettled)).size:
-        wordings = zip(starts.tolist(), method.fingerprints(tokens)[starts].tolist(), strict=True)
-        found += [(at, at + method.passage_words, None, wording) for at, wording in wordings]
-    return found
+        settled += [(*span, True, source_id) for span in (first + spans).tolist()]
+    found = np.array(settled, np.int64).reshape(-1, 4)
+    if not (starts := np.flatnonzero(unsettled)).size:
+        return found
+    ends = starts, starts + method.passage_words
+    wordings = np.column_stack([*ends, np.zeros_like(starts), method.fingerprints(tokens)[starts]])
+    return np.concatenate([found, wordings])
 
 
 def _verify(method: CompactWindows, batch: pa.RecordBatch) -> list:
     words = split_words(batch["text"])
     tokens = _short_tokens(words, method)
-    found = [
-        (row, *finding)
-        for row, checks in enumerate(batch["checks"].to_pylist())
-        for finding in _check_document(method, tokens[row], checks)
-    ]
-    *places, source_ids, fingerprints = as_columns(found, 5)
-    rows, firsts, stops = np.array(places, np.int64)
+    checks = batch["checks"].to_pylist()
+    found = [_check_document(method, tokens[row], own) for row, own in enumerate(checks)]
+    rows = np.repeat(np.arange(len(found)), [len(findings) for findings in found])
+    firsts, stops, settled, references = np.concatenate(found).T
     before = words.hashes.bounds[rows]
-    byte_range = words.starts[before + firsts], words.stops[before + stops - 1]
-    identity = batch["doc_id"].take(rows), batch["text_hash"].take(rows)
-    return [*identity, firsts, stops, *byte_range, source_ids, fingerprints]
+    return [
+        *batch.select(["doc_id", "text_hash"]).take(rows).columns,
+        *(firsts, stops, words.starts[before + firsts], words.stops[before + stops - 1]),
+        *(pa.array(references, mask=settled == unless) for unless in (False, True)),
+    ]
 
 
 def _same_wording(passages: DataFrame, store: Store) -> DataFrame:
@@ -238,10 +238,11 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
     text = text_or_empty("row.text")
     own = F.coalesce(F.try_element_at("by_text", F.xxhash64(text)), F.array())
+    data = text.cast("binary")
     remains = F.zip_with(
         F.concat(F.array(F.lit(0)), F.col("spans.stop_byte")),
         F.concat(F.col("spans.first_byte"), F.array(F.octet_length(text))),
-        lambda first, stop: F.substring(text.cast("binary"), first + 1, stop - first).cast("string"),
+        lambda first, stop: F.substring(data, first + 1, stop - first).cast("string"),
     )
     remaining = F.when(F.size("spans") > 0, F.array_join(remains, "")).otherwise(F.col("row.text"))
     return (
@@ -252,7 +253,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame, method: CompactWindows = CompactWindows()) -> DataFrame:
-    """``docs``, with all its columns, less the repeated spans and the rows that they leave blank."""
+    """``docs``, with all its columns, less the repeated spans and the rows left blank."""
     return (
         cut_spans(docs, repeated_spans(docs, method))
         .where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
