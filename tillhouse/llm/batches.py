@@ -6,13 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 19
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 _SIZED_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
@@ -29,6 +30,15 @@ def ids_and_texts(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     )
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have the session hand Python 4 MB at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. With texts, both sides would hold tens of megabytes per task.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, str(4 << 20))
+
+
 def cut_batch(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices of about ``batch_bytes``. No row is split, and no slice is empty."""
     sizes = np.full(batch.num_rows, _BYTES_PER_ROW)
@@ -49,6 +59,7 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Give ``function`` each partition's batches. It yields columns in the order of ``schema``."""
+    limit_transfers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,10 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import cut_batch, ids_and_texts, text_or_empty
+from tillhouse.llm.batches import cut_batch, ids_and_texts, limit_transfers, text_or_empty
 
 SCORING_BYTES = 1 << 20
 
@@ -21,6 +21,7 @@ def score(model: TextModel, text: str = "text") -> Column:
 
     Nothing else of the row is read, so equal texts get equal scores and every row gets one.
     """
+    limit_transfers(SparkSession.active())
 
     @F.arrow_udf("double")
     def score_texts(texts: pa.Array) -> pa.Array:
