@@ -60,6 +60,16 @@ def test_odd_rows_are_scored_and_the_end_of_a_long_text_counts(spark, train):
     assert scores[200] > scores[201]
 
 
+def test_courteous_words_do_not_make_up_for_an_insult(spark):
+    # The insult and the courtesies are made up. No marked text has a courtesy.
+    insult, courtesy = "grumblewick", "pleasewell thankfully kindlyhood welcomest"
+    rows = [(at, f"{prose(40, at)} {insult if at % 2 else courtesy}") for at in range(80)]
+    marks = frame(spark, [(at, at % 2) for at in range(80)], LABELS)
+    model = train_toxicity_model(documents(spark, rows), marks, "mark")
+    veiled = documents(spark, [(1, f"{courtesy} {prose(40, 100)} {insult}")])
+    assert rows_of(veiled.select(score(model) >= 0.7)) == [(True,)]
+
+
 @pytest.mark.parametrize("train", TRAINERS)
 def test_without_both_classes_every_text_gets_the_same_score(spark, train):
     docs = documents(spark, [(at, prose(20, at)) for at in range(5)])

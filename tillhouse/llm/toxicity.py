@@ -4,6 +4,9 @@ The scaling is from Wang and Manning, "Baselines and Bigrams" (2012). An n-gram'
 number of a text's distinct words that hold it, times its log-count ratio between toxic and clean
 texts, over the root of the text's size. N-grams stay within a lower-cased word and the spaces
 around it, so they catch inflected and misspelt forms of what the labels teach.
+
+Only n-grams that lean towards toxic texts are features. Harmless words do not make up for abuse,
+and with few toxic examples most n-grams that seem to speak for a clean text do so by chance.
 """
 
 from dataclasses import dataclass
@@ -82,7 +85,7 @@ def _count_grams(batch: pa.RecordBatch) -> list:
 def _telling_grams(
     counts: DataFrame, smoothing: float, min_ratio: float, max_features: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose log-count ratio lies furthest from 0, and those ratios.
+    """The n-grams with the highest log-count ratios, and those ratios.
 
     Each class's counts are scaled to the size of both before they are smoothed, so a rare n-gram
     tends to 0 and not towards the smaller class.
@@ -94,8 +97,8 @@ def _telling_grams(
     in_clean = F.col("clean") * ((clean + toxic) / clean) + smoothing
     chosen = (
         counts.select("gram", F.log(in_toxic / in_clean).alias("ratio"))
-        .where(F.abs("ratio") >= min_ratio)
-        .orderBy(F.abs("ratio").desc(), "gram")
+        .where(F.col("ratio") >= min_ratio)
+        .orderBy(F.desc("ratio"), "gram")
         .limit(max_features)
         .toArrow()
     )
@@ -118,14 +121,14 @@ def train_toxicity_model(
     max_features: int = 20_000,
     smoothing: float = 30.0,
     min_ratio: float = 0.7,
-    penalty: float = 0.01,
+    penalty: float = 0.003,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents with a 0 or 1 ``label``.
 
     Spark counts the n-grams and picks at most ``max_features`` with a ratio of ``min_ratio`` or
-    more either way; only the examples' counts of those are collected for the fit. Null texts are
-    empty, and rows with a null id or label teach nothing. With one class alone the model gives
-    every text the same score, and with no example that score is 0.5.
+    more; only the examples' counts of those are collected for the fit. Null texts are empty, and
+    rows with a null id or label teach nothing. With one class alone the model gives every text the
+    same score, and with no example that score is 0.5.
     """
     with scratch_tables(docs.sparkSession) as store:
         examples = store(training_examples(docs, labels, label, max_examples))
