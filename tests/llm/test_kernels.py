@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.made_up import ODD_TEXTS, grams, prose, split
 from tillhouse.llm.additive import fit_additive
 from tillhouse.llm.alignment import GAP, MATCH, MISMATCH, local_alignment
-from tillhouse.llm.arrays import Ragged, hash_family, mix
+from tillhouse.llm.arrays import Ragged, hash_family, mix, overlapping_pairs
 from tillhouse.llm.batches import cut_batch
 from tillhouse.llm.chat_template import ChatTemplate
 from tillhouse.llm.compact_windows import CompactWindows
@@ -136,6 +136,16 @@ def test_ordinary_backslashes_are_not_escaped_and_an_ambiguous_template_is_refus
         ChatTemplate(reserved=("<<SYS>>",))
 
 
+@drawn
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 6)), max_size=12).map(sorted))
+def test_overlapping_pairs_equal_brute_force(spans):
+    starts, sizes = np.array(spans, np.int64).reshape(-1, 2).T
+    covered = [set(range(start, start + size)) for start, size in spans]
+    places = range(len(spans))
+    expected = [[a, b] for a in places for b in places if a < b and covered[a] & covered[b]]
+    assert overlapping_pairs(starts, starts + sizes).T.tolist() == expected
+
+
 def test_a_small_word_cache_gives_the_tokenizers_own_ids():
     tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     cache = WordCache(slots=64, capacity=4_000)

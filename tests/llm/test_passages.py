@@ -63,6 +63,17 @@ def test_later_copies_are_cut_out_and_everything_else_stays_as_it_is(spark):
     assert rows_of(result) == rows_of(expected)
 
 
+def test_near_copies_are_found_although_every_shingle_first_occurs_somewhere_else(spark):
+    passages = [" ".join(f"word{number}.{at}" for at in range(120)) for number in range(12)]
+    chants = [" ".join(shingle * 12) for text in passages for shingle in grams(split(text), 5)]
+    # No fifty words in a row are left as they were.
+    copies = [edited(text, 30, 80) for text in passages]
+    rows = list(enumerate([*chants, *passages, *copies]))
+    spans = rows_of(repeated_spans(documents(spark, rows)), "doc_id", "first_word", "stop_word")
+    assert [span[0] for span in spans] == [doc_id for doc_id, _ in rows[-len(copies) :]]
+    assert all(stop - first >= 110 for _, first, stop in spans)
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
     passage = prose(60, 1)

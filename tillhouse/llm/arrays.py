@@ -48,6 +48,16 @@ def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def overlapping_pairs(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Two rows with the places of each two half-open ranges that overlap, the earlier one first.
+
+    The ranges are sorted by start, and none is empty.
+    """
+    places = np.arange(len(starts))
+    partners = np.searchsorted(starts, stops) - places - 1
+    return np.stack([np.repeat(places, partners), ranges(places + 1, partners)])
+
+
 def find(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """The first place of each value in ``known``, or -1."""
     return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy()

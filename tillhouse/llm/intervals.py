@@ -21,15 +21,17 @@ def number_islands(
 
 
 def deep_stretches(
-    rows: DataFrame, group: Sequence[str], depth: int, *summaries: Column
+    rows: DataFrame, group: Sequence[str], depth: int, *summaries: Column, weight: str | None = None
 ) -> DataFrame:
     """The longest stretches ``first`` to ``stop`` that at least ``depth`` of the rows cover.
 
     ``summaries`` are aggregates over the rows that begin or end within a stretch or at its ends.
+    A row counts once, or as often as its ``weight`` column says.
     """
+    rise = F.col(weight) if weight else F.lit(1)
     ends = [
-        F.struct(F.col(end).alias("_at"), F.lit(step).alias("_step"))
-        for end, step in (("first", 1), ("stop", -1))
+        F.struct(F.col(end).alias("_at"), step.alias("_step"))
+        for end, step in (("first", rise), ("stop", -rise))
     ]
     along = Window.partitionBy(*group).orderBy("_at")
     before = F.sum("_step").over(along.rangeBetween(Window.unboundedPreceding, -1))

@@ -3,11 +3,15 @@
 1. Compact windows group each document's passages by min-hash, under several hash functions.
 2. A window whose min-hash several documents share is joined to the first window that has it, its
    origin. So a passage in a million documents makes a million rows, not all their pairs.
-3. An interval join finds the stretches where enough windows point to the same place in the same
+3. In a large corpus most single shingles have occurred before, so a passage's windows may all point
+   to different places. Where two such windows overlap, they get a joint key and its origin.
+4. An interval join finds the stretches where enough hashes point to the same place in the same
    source. Those are verified against the source's shingles.
-4. A passage's min-hashes can have their origins in many other documents, which hides its true
-   source. Such a passage is nearly covered by shared windows, and is settled by its exact wording.
-   Hence every exact repeat is found.
+5. A passage that is nearly covered by shared windows, but equals none of its sources, is settled
+   by its exact wording.
+
+Hence every exact repeat is found, and a passage is compared with the first holder of any two of
+its min-hashes. A near copy hides only if each two that it shares were first held by an unlike text.
 """
 
 from functools import partial
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged
+from tillhouse.llm.arrays import Ragged, overlapping_pairs
 from tillhouse.llm.batches import ids_and_texts, map_batches, text_or_empty
 from tillhouse.llm.compact_windows import CompactWindows
 from tillhouse.llm.intervals import deep_stretches, number_islands
@@ -30,6 +34,8 @@ from tillhouse.session import checkpointed
 
 BLOCK_TOKENS = 64
 
+_WINDOWS = "key long, doc_id long, span long"
+
 
 def _windows(method: CompactWindows, batch: pa.RecordBatch) -> list:
     tokens = shingles(split_words(batch["text"]).hashes, method.shingle_words)
@@ -44,28 +50,55 @@ def _unpacked(span: str, prefix: str = "") -> list[Column]:
     ]
 
 
-def _echoes(texts: DataFrame, method: CompactWindows, store: Store) -> DataFrame:
-    """Each window whose key is in several documents, beside its origin. Origins have no row.
+def _with_origins(windows: DataFrame, store: Store) -> DataFrame:
+    """Each window whose key is in several documents, with the ``source_id`` and ``source_span``
+    of the first window that has it.
 
     The windows are computed twice, which costs less than to store them all.
     """
-    windows = map_batches(texts, partial(_windows, method), "key long, doc_id long, span long")
     repeated = store(windows.groupBy("key").count().where("count > 1"))
     shared = store(salted_join(windows, repeated.select("key"), ["key"], "doc_id", counts=repeated))
     origins = store(
         shared.groupBy("key")
         .agg(F.min(F.struct("doc_id", "span")).alias("origin"), F.max("doc_id").alias("last_id"))
         .where("origin.doc_id < last_id")
-        .drop("last_id")
+        .select("key", "origin.*")
+        .toDF("key", "source_id", "source_span")
     )
+    return salted_join(shared, origins, ["key"], "doc_id", counts=repeated)
+
+
+def _joint_windows(batch: pa.RecordBatch) -> list:
+    """The overlap of each two windows of a document, unless their origins overlap too."""
+    windows, rows = batch["windows"].flatten(), batch["windows"].value_parent_indices().to_numpy()
+    spans, keys, sources, source_spans = (field.to_numpy() for field in windows.flatten())
+    (firsts, stops), (source_firsts, source_stops) = (
+        (packed >> 32, packed & 0xFFFFFFFF) for packed in (spans, source_spans)
+    )
+    pairs = overlapping_pairs(rows << 32 | firsts, rows << 32 | stops)
+    apart = source_firsts[pairs].max(axis=0) >= source_stops[pairs].min(axis=0)
+    one, later = pairs[:, apart | (sources[pairs[0]] != sources[pairs[1]])]
+    overlaps = firsts[later] << 32 | np.minimum(stops[one], stops[later])
+    return [keys[one] ^ keys[later], batch["doc_id"].take(rows[one]), overlaps]
+
+
+def _echoes(texts: DataFrame, method: CompactWindows, store: Store) -> DataFrame:
+    """The windows that have an origin elsewhere, with the number of ``hashes`` that they share."""
+    singles = _with_origins(map_batches(texts, partial(_windows, method), _WINDOWS), store)
+    window = F.struct("span", "key", "source_id", "source_span")
+    in_order = F.sort_array(F.collect_set(window)).alias("windows")
+    by_document = store(singles.repartition("doc_id").groupBy("doc_id").agg(in_order))
+    joint = _with_origins(store(map_batches(by_document, _joint_windows, _WINDOWS)), store)
     return (
-        salted_join(shared, origins, ["key"], "doc_id", counts=repeated)
-        .where(F.struct("doc_id", "span") != F.col("origin"))
+        by_document.select("doc_id", F.inline("windows"), F.lit(1).alias("hashes"))
+        .unionByName(store(joint).withColumn("hashes", F.lit(2)))
+        .where("doc_id != source_id OR span != source_span")
         .select(
             "doc_id",
+            "hashes",
             *_unpacked("span"),
-            F.col("origin.doc_id").alias("source_id"),
-            *_unpacked("origin.span", "source_"),
+            "source_id",
+            *_unpacked("source_span", "source_"),
         )
     )
 
@@ -84,8 +117,10 @@ def _stretches(echoes: DataFrame, method: CompactWindows) -> DataFrame:
         method.least_hashes,
         F.min("source_first").alias("source_first"),
         F.max("source_stop").alias("source_stop"),
+        weight="hashes",
     )
-    crowded = deep_stretches(echoes, ["doc_id"], method.hashes - method.least_hashes + 1)
+    most_hashes = method.hashes - method.least_hashes + 1
+    crowded = deep_stretches(echoes.where("hashes = 1"), ["doc_id"], most_hashes)
     return with_source.unionByName(crowded, allowMissingColumns=True)
 
 
@@ -196,7 +231,7 @@ def repeated_spans(docs: DataFrame, method: CompactWindows = CompactWindows()) -
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     with scratch_tables(docs.sparkSession) as store:
-        stretches = store(_stretches(store(_echoes(texts, method, store)), method))
+        stretches = store(_stretches(_echoes(texts, method, store), method))
         checks = _with_source_tokens(stretches, hashed, method, store)
         findings = store(
             map_batches(
