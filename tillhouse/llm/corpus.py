@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ``documents`` table, dealt over all cores if at most a quarter of them could read it.
+
+    A Parquet row group is read by a single task, and working on its texts costs far more than
+    moving them. A table of many files or row groups is left where it is.
+    """
+    docs, cores = read_table(spark, corpus_dir, "documents"), spark.sparkContext.defaultParallelism
+    readers = docs.select(F.spark_partition_id()).distinct()
+    if 4 * len(docs.inputFiles()) > cores or 4 * readers.count() > cores:
+        return docs
+    return docs.repartition(cores, "doc_id")
+
+
 def toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
     """The classifier that the corpus's labels teach, without the held-out ones."""
     labels = read_table(spark, corpus_dir, "labels").where(~in_fold(**TOXICITY_HELD_OUT))

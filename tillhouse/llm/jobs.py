@@ -8,6 +8,7 @@ from tillhouse.llm.corpus import (
     DECISION_THRESHOLD,
     QUALITY_HELD_OUT,
     TOXICITY_HELD_OUT,
+    read_documents,
     read_table,
     toxicity_model,
     training_pieces,
@@ -29,20 +30,20 @@ def _predictions(docs: DataFrame, model: TextModel, held_out: Column) -> DataFra
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How likely each document is toxic, by character n-grams learnt from the labels."""
-    docs = read_table(spark, corpus_dir, "documents")
+    docs = read_documents(spark, corpus_dir)
     return _predictions(docs, toxicity_model(spark, corpus_dir), in_fold(**TOXICITY_HELD_OUT))
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How likely each document is of good quality, by an additive model learnt from the labels."""
-    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(**QUALITY_HELD_OUT)
+    docs, held_out = read_documents(spark, corpus_dir), in_fold(**QUALITY_HELD_OUT)
     model = train_quality_model(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
     return _predictions(docs, model, held_out)
 
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, and whether the standard policy keeps it."""
-    ledger = checkpointed(quality_rules.build_ledger(read_table(spark, corpus_dir, "documents")))
+    ledger = checkpointed(quality_rules.build_ledger(read_documents(spark, corpus_dir)))
     return quality_rules.apply_policy(ledger).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality_rules.BASE.keeps(F.col("failed_bits"))).alias("base_failed"),
@@ -52,19 +53,19 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def quality_rule_ablations(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """What each quality rule costs under each policy, in documents and words."""
-    ledger = checkpointed(quality_rules.build_ledger(read_table(spark, corpus_dir, "documents")))
+    ledger = checkpointed(quality_rules.build_ledger(read_documents(spark, corpus_dir)))
     return quality_rules.rule_ablations(ledger)
 
 
 def near_copy_components(spark: SparkSession, corpus_dir: str, shingle_words: int = 4) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that is kept."""
-    docs = read_table(spark, corpus_dir, "documents")
+    docs = read_documents(spark, corpus_dir)
     return near_copy_groups(docs, MinHash(shingle_words)).drop("n_rows")
 
 
 def deduplicated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has."""
-    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, corpus_dir).select("doc_id", "text")
     removed = F.aggregate("spans", F.lit(0), lambda n, s: n + s["stop_word"] - s["first_word"])
     return cut_spans(docs, repeated_spans(docs)).select(
         "doc_id",
@@ -77,7 +78,7 @@ def deduplicated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, and where the closest of them stands in it."""
-    docs = read_table(spark, corpus_dir, "documents")
+    docs = read_documents(spark, corpus_dir)
     leak = F.struct("item_id", "similarity", "first_word", "stop_word")
     closest = F.min_by(leak, F.struct(-F.col("similarity"), "item_id")).alias("closest")
     leaks = find_leaks(docs, read_table(spark, corpus_dir, "benchmark"))
@@ -99,7 +100,7 @@ def license_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
     def joined(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    return scan_licenses(read_table(spark, corpus_dir, "documents")).select(
+    return scan_licenses(read_documents(spark, corpus_dir)).select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),
