@@ -13,7 +13,7 @@ from tests.tables import write_rows, write_source
 from tillhouse.entities import SALES, Batch
 from tillhouse.plain_sql import plain_sql
 from tillhouse.plans.incremental import CurrentRows
-from tillhouse.plans.loading import EntityLoad
+from tillhouse.plans.loading import QUARANTINE, EntityLoad
 from tillhouse.sources import ranged, stored
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming import jobs
@@ -65,6 +65,20 @@ def test_scattered_keys_get_wider_ranges_and_not_a_folder_each(spark, warehouse)
     assert rows_of(fact.read().groupBy("units_sold").count()) == [(2, 2_000)]
 
 
+@pytest.mark.parametrize("spacing", [1, 10**9])
+def test_a_first_load_sized_by_its_checks_leaves_no_gap_for_lines_held_back(
+    spark, warehouse, monkeypatch, spacing
+):
+    monkeypatch.setattr(ranged, "NARROWEST_BITS", 8)
+    is_bad = f"sale_id < {600 * spacing} OR sale_id % 7 = 0"
+    lines = sales(spark.range(0, 2_000 * spacing, spacing), 1)
+    spoilt = lines.withColumn("units_sold", F.expr(f"if({is_bad}, -1, 1)"))
+    EntityLoad(warehouse, SALES, QUARANTINE).run(spoilt, [Batch(1, NOW)])
+    fact = warehouse.published(SALES)
+    assert rows_of(fact.read(), "row_id") == [(row_id,) for row_id in range(1, 1_201)]
+    assert 1 < len(fact.table.partitions) <= 256
+
+
 def test_many_small_appends_keep_the_list_of_folders_short(spark, warehouse, monkeypatch):
     monkeypatch.setattr(stored, "MAX_FOLDERS_PER_PARTITION", 2)
     table = warehouse.table("counts", "id bigint, key_range bigint", "key_range")

@@ -84,34 +84,41 @@ def repeated_keys(copies: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def batch_findings(staged: DataFrame, entity: Entity) -> DataFrame:
-    """One row per staged batch with the fields of its :class:`Verdict`, from a single scan."""
+def batch_findings(staged: DataFrame, entity: Entity, *by: Column) -> DataFrame:
+    """Per ``batch_id``, from a single scan: the counts of a :class:`Verdict` and of all ``faults``.
+
+    Batches can be divided further ``by`` functions of the key; their counts still add up.
+    """
     rules = column_rules(entity, entity.key)
-    tests = {f"{rule.column} {rule.problem}": rule.broken for rule in rules}
-    faults = {name: F.count_if(test) for name, test in tests.items()}
+    faults = [F.count_if(rule.broken).alias(f"{rule.column} {rule.problem}") for rule in rules]
     source_id = F.col(entity.key).cast("bigint")
-    faults[f"{entity.key} repeated"] = F.count(source_id) - F.count_distinct(source_id)
-    complaints = [
-        F.when(rows > 0, F.format_string(f"{fault} in %d row(s)", rows))
-        for fault, rows in faults.items()
-    ]
+    repeats = (F.count(source_id) - F.count_distinct(source_id)).alias(f"{entity.key} repeated")
     is_sales = entity == SALES
-    return staged.groupBy(F.col("row_batch").alias("batch_id")).agg(
+    return staged.groupBy(F.col("row_batch").alias("batch_id"), *by).agg(
         F.count("*").alias("source_rows"),
         F.count_if(has_issue() if is_sales else F.lit(False)).alias("flagged"),
         F.count_if(has_empty_field() if is_sales else F.lit(False)).alias("unfilled"),
-        F.nullif(F.concat_ws("; ", *complaints), F.lit("")).alias("error"),
+        F.struct(*faults, repeats).alias("faults"),
     )
 
 
-def batch_verdicts(staged: DataFrame, entity: Entity) -> Mapping[int, Verdict]:
+def verdicts_on(findings: DataFrame) -> Mapping[int, Verdict]:
     """The verdict on each batch by its id, also on batches that have no rows."""
+    totals = findings.select("*", "faults.*").groupBy("batch_id")
+    names = findings.select("faults.*").columns
     verdicts = defaultdict(Verdict)
-    for row in batch_findings(staged, entity).collect():
-        verdicts[row.batch_id] = Verdict(row.source_rows, row.flagged, row.unfilled, row.error)
+    for row in totals.sum("source_rows", "flagged", "unfilled", *names).collect():
+        batch_id, source_rows, flagged, unfilled, *faults = row
+        complaints = [f"{name} in {n} row(s)" for name, n in zip(names, faults, strict=True) if n]
+        verdicts[batch_id] = Verdict(source_rows, flagged, unfilled, "; ".join(complaints) or None)
     return verdicts
 
 
+def batch_verdicts(staged: DataFrame, entity: Entity) -> Mapping[int, Verdict]:
+    """:func:`verdicts_on` the findings of staged rows."""
+    return verdicts_on(batch_findings(staged, entity))
+
+
 def loadable(verdicts: Mapping[int, Verdict]) -> list[int]:
     """The ids of the judged batches that break no rule, oldest first."""
     return sorted(batch_id for batch_id, verdict in verdicts.items() if not verdict.error)

@@ -8,16 +8,18 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.entities import CALENDAR, ENTITIES, FIRST_BATCH, SALES, Batch, Entity
 from tillhouse.functions.sales_rules import ALL_LINES, SOUND_LINES, admits, first_issue
 from tillhouse.operators.staging import fill_defaults, publishable, stage
-from tillhouse.operators.validation import Verdict, batch_verdicts
+from tillhouse.operators.validation import Verdict, batch_findings, verdicts_on
 from tillhouse.plans.audit import FAILED, INTERRUPTED, STARTED, SUCCEEDED
 from tillhouse.plans.logs import strict_checks
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import side_by_side
+from tillhouse.session import checkpointed, side_by_side
 from tillhouse.sources.copies import Source
+from tillhouse.sources.ranged import range_start
 
 logger = logging.getLogger(__name__)
 
@@ -136,7 +138,10 @@ class EntityLoad:
             raise
 
     def _load(self, copies: DataFrame, batches: Sequence[Batch]) -> Iterator[Step]:
-        verdicts = self._stage_and_check(copies, batches)
+        findings = self._stage_and_check(copies, batches)
+        verdicts, census = verdicts_on(findings), self._census(findings)
+        if self.policy.require_filled:
+            self.warehouse.check_log.add(batches, verdicts)
         accepted = []
         for batch in batches:
             verdict = verdicts[batch.batch_id]
@@ -147,19 +152,22 @@ class EntityLoad:
             else:
                 accepted.append(batch.batch_id)
         for group in self._upsert_groups(accepted):
-            for batch_id, reached in self._publish({member: verdicts[member] for member in group}):
+            for batch_id, reached in self._publish({one: verdicts[one] for one in group}, census):
                 yield Step(batch_id, reached, is_last=batch_id == accepted[-1])
 
-    def _stage_and_check(
-        self, copies: DataFrame, batches: Sequence[Batch]
-    ) -> Mapping[int, Verdict]:
-        """One pass over the source stages all batches, and one over staging judges them."""
+    def _stage_and_check(self, copies: DataFrame, batches: Sequence[Batch]) -> DataFrame:
+        """One pass over the source stages all batches, and one over staging checks and counts."""
         if unstaged := [batch for batch in batches if not self._staging.holds(batch.batch_id)]:
             self._staging.overwrite_partitions(stage(copies, self.entity, unstaged))
-        verdicts = batch_verdicts(self._staging.read(b.batch_id for b in batches), self.entity)
-        if self.policy.require_filled:
-            self.warehouse.check_log.add(batches, verdicts)
-        return verdicts
+        staged, key = self._staging.read(batch.batch_id for batch in batches), self.entity.key
+        return checkpointed(batch_findings(staged, self.entity, range_start(key).alias(key)))
+
+    def _census(self, findings: DataFrame) -> DataFrame:
+        """How many rows the policy admits of each batch and key range."""
+        admitted = F.col("source_rows") - (F.col("flagged") if self.policy.quarantine_issues else 0)
+        return findings.where(admitted > 0).select(
+            F.col("batch_id").alias("row_batch"), self.entity.key, admitted.alias("count")
+        )
 
     def _rejection(self, verdict: Verdict) -> str | None:
         if verdict.error or not self.policy.require_filled:
@@ -174,7 +182,9 @@ class EntityLoad:
         for at in range(start, len(batch_ids), self.batches_per_upsert):
             yield batch_ids[at : at + self.batches_per_upsert]
 
-    def _publish(self, verdicts: Mapping[int, Verdict]) -> Iterator[tuple[int, str]]:
+    def _publish(
+        self, verdicts: Mapping[int, Verdict], census: DataFrame
+    ) -> Iterator[tuple[int, str]]:
         rows = self._staging.read(verdicts)
         if self.policy.log_issues:
             self.warehouse.issue_log.add(rows, verdicts)
@@ -190,7 +200,7 @@ class EntityLoad:
         if self.policy.fill_defaults:
             rows = fill_defaults(rows, self.entity)
         inserted = self.warehouse.published(self.entity).upsert(
-            publishable(rows, self.entity), list(verdicts), self.policy.restamp, admission
+            publishable(rows, self.entity), list(verdicts), self.policy.restamp, admission, census
         )
         for batch_id, verdict in verdicts.items():
             yield batch_id, PUBLISHED

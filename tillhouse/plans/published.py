@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_ID, Entity
@@ -61,6 +61,7 @@ class PublishedTable:
         batch_ids: Sequence[int],
         restamp: Sequence[str] = (),
         admission: str = ALL_LINES,
+        census: DataFrame | None = None,
     ) -> dict[int, int]:
         """Publish whole batches; returns how many keys each inserted.
 
@@ -69,6 +70,9 @@ class PublishedTable:
         get the next ids, those of earlier batches first. Batches that the last upsert already
         published are passed over, so repeating it changes nothing. ``admission`` names the rule by
         which the caller chose the rows.
+
+        A ``census`` spares a first load the passes that size its key ranges. It has the ``count``
+        of rows per ``row_batch`` and narrowest range, whose start stands in the key column.
         """
         done = dict(self.table.note.get("inserted", []))
         repeated = {batch_id: done[batch_id] for batch_id in batch_ids if batch_id in done}
@@ -76,14 +80,19 @@ class PublishedTable:
         if not due:
             return repeated
         batch = F.col("row_batch")
-        incoming = offered = rows.where(batch.isin(due) & self._not_withdrawn(batch)).withColumns(
+        is_due = batch.isin(due) & self._not_withdrawn(batch)
+        incoming = offered = rows.where(is_due).withColumns(
             {"first_batch": batch, "source_batch": batch, "source_row": F.lit(-1).cast("bigint")}
         )
         if len(due) > 1:
             set_once = ["first_batch", *(stamp for stamp in _STAMPS if stamp not in restamp)]
             incoming = net_effect(offered, self.entity.key, "row_batch", set_once)
         tally = repeated | dict.fromkeys(due, 0)
-        self._apply(incoming, offered, restamp, self._admitting(admission, due), tally)
+        sizes = None
+        if census is not None and len(due) == 1 and not self.table.partitions:
+            all_new = census.where(is_due).withColumn("is_new", F.lit(True))
+            sizes = self._ranges.sizes(all_new, "is_new", "row_batch", weight="count")
+        self._apply(incoming, offered, restamp, self._admitting(admission, due), tally, sizes)
         return dict(self.table.note["inserted"])
 
     def merge(self, copies: DataFrame, admission: str = ALL_LINES) -> None:
@@ -173,11 +182,16 @@ class PublishedTable:
         restamp: Sequence[str],
         note: dict,
         tally: dict[int, int] | None = None,
+        sizes: list[Row] | None = None,
     ) -> None:
-        """Store rows that hold each key once. A ``tally`` of inserts is completed and noted."""
+        """Store rows that hold each key once. A ``tally`` of inserts is completed and noted.
+
+        They are counted per ``is_new``, batch and range, unless those ``sizes`` are given.
+        """
         key, version = self.entity.key, self.table.version
         classified = self._classified(incoming, offered)
-        sizes = self._ranges.sizes(classified, "is_new", "first_batch")
+        if sizes is None:
+            sizes = self._ranges.sizes(classified, "is_new", "first_batch")
         new_sizes = [size[1:] for size in sizes if size.is_new]
         placed = self._ranges.placed(classified)
         last_id, inserted = self.table.note.get("last_id", 0), Counter()

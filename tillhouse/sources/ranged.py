@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.sources.stored import StoredTable
@@ -16,6 +16,11 @@ _FEW_RANGES = 256
 _LEAST_ROWS_PER_RANGE = 4_096
 
 
+def range_start(key: str, bits: int | None = None) -> Column:
+    """The first key of a range of ``2 ** bits``; by default of the narrowest there is."""
+    return F.col(key).cast("bigint").bitwiseAND(-1 << (bits or NARROWEST_BITS))
+
+
 class KeyRanges:
     """Reads and changes a table range by range.
 
@@ -34,22 +39,22 @@ class KeyRanges:
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the first key of their range."""
-        number = F.col(self._key).cast("bigint")
-        return rows.withColumn(KEY_RANGE, number.bitwiseAND(-1 << self._bits))
+        return rows.withColumn(KEY_RANGE, range_start(self._key, self._bits))
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the ranges into which ``rows`` fall."""
         ranges = self.table.partitions_of(self.placed(rows)) if self.table.partitions else []
         return self.table.read(ranges)
 
-    def sizes(self, rows: DataFrame, *by: str) -> list[Row]:
-        """The ``count`` of ``rows`` per ``by`` columns and range.
+    def sizes(self, rows: DataFrame, *by: str, weight: str | None = None) -> list[Row]:
+        """The ``count`` of ``rows``, or the sum of their ``weight``, per ``by`` columns and range.
 
         For an empty table this also settles the width: the narrowest that gives a workable number
         of ranges, so that scattered keys do not get a folder each.
         """
+        total = F.sum(weight) if weight else F.count("*")
         while True:
-            counts = self.placed(rows).groupBy(*by, KEY_RANGE).count()
+            counts = self.placed(rows).groupBy(*by, KEY_RANGE).agg(total.alias("count"))
             if self.table.partitions or self._bits > 60:
                 return counts.collect()
             sizes = counts.take(MAX_RANGES + 1)
