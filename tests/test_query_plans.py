@@ -1,6 +1,7 @@
 """The physical plans have the shapes that keep jobs fast on large, skewed tables."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,8 +10,10 @@ from tests.comparing import final_plan
 from tillhouse.baskets.contents import basket_lines
 from tillhouse.catalog import JOBS
 from tillhouse.entities import SALES
+from tillhouse.learning import categories, forecast, segments
 from tillhouse.operators.upsert import classify_changes
 from tillhouse.operators.versions import latest_versions
+from tillhouse.plans import dimensions
 from tillhouse.quality import integrity
 from tillhouse.reports import estimates, joins, periods, products, receipts
 from tillhouse.sources.copies import Source
@@ -80,3 +83,40 @@ def test_a_frequent_key_is_split_when_its_dimension_is_too_large_to_broadcast(sa
         classify_changes(sample.sales, flooded, "sale_id", SALES.attribute_names),
     ):
         assert re.search(r"\(skew=true\) \[(product|sale)_id", final_plan(report))
+
+
+@pytest.mark.parametrize(
+    ("job", "module"),
+    [
+        ("segment_stores", segments),
+        ("forecast_weekly_units", forecast),
+        ("predict_missing_categories", categories),
+    ],
+)
+def test_the_models_split_a_frequent_product_in_their_pass_over_the_sales(
+    spark, sample_dir, flooded, monkeypatch, job, module
+):
+    class SplitJoinSeen(Exception):
+        """Ends the job, whose fit does not matter here."""
+
+    def inspected(rows: DataFrame) -> DataFrame:
+        if "(skew=true) [product_id" in final_plan(rows):
+            raise SplitJoinSeen
+        return rows.checkpoint()
+
+    monkeypatch.setattr(Source, "sales", flooded)
+    monkeypatch.setattr(module, "checkpointed", inspected)
+    with pytest.raises(SplitJoinSeen):
+        JOBS[job](spark, sample_dir)
+
+
+def test_giving_sales_their_surrogate_keys_splits_a_frequent_product(sample, flooded):
+    star = SimpleNamespace(sales=flooded, rows=sample.rows)
+    plans = {}
+
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        plans[name] = final_plan(rows)
+        return rows.checkpoint()
+
+    dimensions.rekey_sales(star, SimpleNamespace(save=save))
+    assert "(skew=true) [product_id" in plans["keyed_sales"]
