@@ -90,6 +90,13 @@ class CompactWindows:
         weights = mix(np.arange(1, self.width + 1, dtype=np.uint64))
         return np.correlate(tokens.astype(np.uint64), weights).view(np.int64)
 
+    def _too_unlike(self, tokens: np.ndarray, source: np.ndarray) -> bool:
+        """Whether all the tokens that both have would be too few, even within one passage."""
+        own = set(tokens.tolist())
+        fewest_in_a_passage = len(own) - (len(tokens) - self.width)
+        needed = min(self.similarity_percent, 100) * fewest_in_a_passage
+        return 100 * len(own.intersection(source.tolist())) < needed
+
     def copied(self, tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which passages of ``tokens`` stand in ``source`` word for word, and the copied words.
 
@@ -100,15 +107,19 @@ class CompactWindows:
         nothing = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
         if min(len(tokens), len(source)) < self.width:
             return nothing
+        starts = np.arange(len(tokens) - self.width + 1)
+        if tokens.tobytes() in source.tobytes():
+            return starts, np.array([[0, starts[-1] + self.passage_words]])
+        if self._too_unlike(tokens, source):
+            return nothing
         _, first_place, kind = np.unique(
             np.concatenate([source, tokens]), return_index=True, return_inverse=True
         )
         in_source = first_place[kind[len(source) :]]
         shared = np.flatnonzero(in_source < len(source))
         novel = np.sort(first_place) - len(source)
-        starts = np.arange(len(tokens) - self.width + 1)
         low, high = np.searchsorted(shared, starts), np.searchsorted(shared, starts + self.width)
-        # Most candidates end here: counting alone shows that no passage can reach the threshold.
+        # Counting alone shows which passages cannot reach the threshold.
         unshared = np.searchsorted(novel, starts + self.width) - np.searchsorted(novel, starts)
         possible = 100 * (high - low) >= min(self.similarity_percent, 100) * (high - low + unshared)
         if not possible.any():
