@@ -18,12 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
 from tillhouse.llm.batches import as_columns, map_batches, map_partitions, text_or_empty
+from tillhouse.llm.byte_pairs import SPLIT_PATTERN, load_encoding, ordinary_ids
 from tillhouse.llm.chat_template import ChatTemplate
-from tillhouse.llm.tokenizing import SharedTokenizer, encode_texts
 
 _INTERVAL = "start: int, stop: int"
 TREES = (
@@ -35,18 +37,24 @@ TREES = (
 
 @dataclass(frozen=True)
 class ChatFormat:
-    """The template, a byte-level tokenizer's file, what bears loss, and the size of a sequence.
+    """The template, a ``tiktoken`` rank file, what bears loss, and the size of a sequence.
 
     The texts of ``loss_role`` bear loss, and with ``learn_to_stop`` so does the marker after them.
     """
 
-    tokenizer: str = "byte_bpe_50k.json"
+    vocabulary: str = "byte_bpe_50k.tiktoken"
+    split_pattern: str = SPLIT_PATTERN
     template: ChatTemplate = ChatTemplate()
     loss_role: str = "assistant"
     learn_to_stop: bool = False
     max_tokens: int = 16_384
     max_conversations: int = 4_096
 
+    def encoding(self) -> Encoding:
+        """The vocabulary, followed by its end-of-text token and the template's markers."""
+        special = "<|endoftext|>", *self.template.markers
+        return load_encoding(self.vocabulary, special, self.split_pattern)
+
 
 class _Turn(NamedTuple):
     said: dict
@@ -93,24 +101,23 @@ def _with_ancestors(turn: dict) -> list[dict]:
     return [*earlier, {"start": start, "stop": turn["stop"]}]
 
 
-def _encode_turn(said: dict, style: ChatFormat, shared: SharedTokenizer) -> _Turn:
-    opening, middle, closing = (shared.marker_ids[marker] for marker in style.template.markers)
-    escaped = [style.template.escape(said[part]) for part in ("role", "text")]
-    role, text = encode_texts(shared.tokenizer, escaped)
+def _encode_turn(said: dict, style: ChatFormat, encoding: Encoding) -> _Turn:
+    opening, middle, closing = map(encoding.encode_single_token, style.template.markers)
+    role, text = (ordinary_ids(encoding, style.template.escape(said[n])) for n in ("role", "text"))
     learnt = said["role"] == style.loss_role
     mask = [False] * (len(role) + 2) + [learnt] * len(text) + [learnt and style.learn_to_stop]
     return _Turn(said, [opening, *role, middle, *text, closing], mask)
 
 
 def _grow_trees(
-    conversations: Iterator[dict], style: ChatFormat, tokenizer: SharedTokenizer
+    conversations: Iterator[dict], style: ChatFormat, encoding: Encoding
 ) -> Iterator[tuple]:
     tree, turns = _Tree(), []
     for conversation in conversations:
         said = conversation["said"]
         alike = takewhile(lambda pair: pair[0].said == pair[1], zip(turns, said, strict=False))
         common = [turn for turn, _ in alike]
-        new = [_encode_turn(turn, style, tokenizer) for turn in said[len(common) :]]
+        new = [_encode_turn(turn, style, encoding) for turn in said[len(common) :]]
         turns, shared = common + new, len(common)
         too_long = new and len(tree.input_ids) + sum(len(t.ids) for t in new) > style.max_tokens
         full = too_long or len(tree.conversations) >= style.max_conversations
@@ -133,10 +140,10 @@ def format_chat_trees(turns: DataFrame, style: ChatFormat = ChatFormat()) -> Dat
     Rows go by ``turn``, null last, then by role and text; repeated rows are repeated turns. A null
     role or text is empty. Rows without a ``conv_id`` are left out, and other columns are ignored.
     """
-    tokenizer = SharedTokenizer(turns.sparkSession, style.tokenizer, markers=style.template.markers)
+    encoding = turns.sparkSession.sparkContext.broadcast(style.encoding())
 
     def grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        trees = _grow_trees((row for b in batches for row in b.to_pylist()), style, tokenizer)
+        trees = _grow_trees((row for b in batches for row in b.to_pylist()), style, encoding.value)
         while some := list(islice(trees, 64)):
             yield as_columns(some, len(some[0]))
 
@@ -154,8 +161,8 @@ def format_chat_trees(turns: DataFrame, style: ChatFormat = ChatFormat()) -> Dat
     return map_partitions(conversations, grow_trees, TREES)
 
 
-def _read_trees(template: ChatTemplate, shared: SharedTokenizer, batch: pa.RecordBatch) -> list:
-    decode = partial(shared.tokenizer.decode, skip_special_tokens=False)
+def _read_trees(template: ChatTemplate, encoding: Broadcast, batch: pa.RecordBatch) -> list:
+    decode = encoding.value.decode
     read = []
     for row, tree in enumerate(batch.select(["sequence_id", "turns", "conversations"]).to_pylist()):
         all_ids, mask = (np.asarray(batch[name][row].values) for name in ("input_ids", "loss_mask"))
@@ -177,10 +184,10 @@ def read_chat_trees(trees: DataFrame, style: ChatFormat = ChatFormat()) -> DataF
     A row has ``conv_id``, ``sequence_id``, the ``formatted`` text, the ``turns`` parsed from it,
     and ``loss_text``, all that lies under the loss mask, unescaped.
     """
-    tokenizer = SharedTokenizer(trees.sparkSession, style.tokenizer, markers=style.template.markers)
+    encoding = trees.sparkSession.sparkContext.broadcast(style.encoding())
     return map_batches(
         trees.select("sequence_id", "input_ids", "loss_mask", "turns", "conversations"),
-        partial(_read_trees, style.template, tokenizer),
+        partial(_read_trees, style.template, encoding),
         "conv_id long, sequence_id long, formatted string, "
         "turns array<struct<role: string, text: string>>, loss_text string",
     )

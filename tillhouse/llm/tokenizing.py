@@ -88,17 +88,12 @@ class SharedTokenizer:
 
     Set ``by_word`` only for a tokenizer that splits at white space and drops it. A text's ids are
     then those of its words in turn, and each worker encodes a word once and remembers it.
-    ``markers`` become special tokens. If there are any, no text can yield a special token.
     """
 
-    def __init__(
-        self, spark: SparkSession, file: str, by_word: bool = False, markers: tuple[str, ...] = ()
-    ):
+    def __init__(self, spark: SparkSession, file: str, by_word: bool = False):
         tokenizer = Tokenizer.from_file(tokenizer_file(file))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        tokenizer.add_special_tokens(list(markers))
-        self.marker_ids = {marker: tokenizer.token_to_id(marker) for marker in markers}
         self._by_word = by_word
         # A worker keeps its copy of a broadcast value from task to task, and the cache with it.
         self._per_worker = spark.sparkContext.broadcast({"tokenizer": tokenizer})
@@ -106,9 +101,7 @@ class SharedTokenizer:
     @property
     def tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = self._per_worker.value["tokenizer"]
-        tokenizer.encode_special_tokens = bool(self.marker_ids)
-        return tokenizer
+        return self._per_worker.value["tokenizer"]
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
