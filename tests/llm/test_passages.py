@@ -4,7 +4,7 @@ import random
 
 from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, edited, grams, prose, split
-from tillhouse.llm import joins
+from tillhouse.llm import joins, origins
 from tillhouse.llm.compact_windows import CompactWindows
 from tillhouse.llm.passages import drop_repeated_passages, repeated_spans
 
@@ -22,6 +22,7 @@ def repeated_words(texts: list[str], length: int) -> set[tuple[int, int]]:
 
 def test_exact_repeats_equal_brute_force_in_a_mosaic_of_shared_pieces(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(origins, "CHUNK_WINDOWS", 50)
     draw = random.Random(4)
     pieces = [prose(draw.randint(6, 28), seed) for seed in range(7)] + ["la " * 30, "do re " * 20]
     texts = [" ".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(120)]

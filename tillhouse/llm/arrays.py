@@ -40,6 +40,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
+def opens_run(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before in any of the columns."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return opens
+
+
 def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Half-open ranges, sorted by start, with those that touch or overlap made one."""
     reach = np.maximum.accumulate(stops)

@@ -86,6 +86,23 @@ def map_batches(
     return map_partitions(rows, each, schema, batch_bytes)
 
 
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Sequence]], schema: str
+) -> DataFrame:
+    """Give ``function`` all rows of one key at a time, for keys whose rows have a bounded size.
+
+    It yields columns in the order of ``schema``.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: pa.Table) -> pa.Table:
+        parts = (pa.record_batch(list(columns), schema=arrow_schema) for columns in function(group))
+        return pa.Table.from_batches(parts, arrow_schema)
+
+    run.__name__ = getattr(function, "func", function).__name__
+    return rows.groupBy(key).applyInArrow(run, schema)
+
+
 def as_columns(rows: Sequence[tuple], width: int) -> list[list]:
     """Rows turned into ``width`` columns, also when there are none."""
     return [[row[column] for row in rows] for column in range(width)]

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import Ragged, opens_run
+
 
 def number_islands(
     rows: DataFrame, group: Sequence[str], start: Column, stop: Column, name: str
@@ -20,27 +23,29 @@ def number_islands(
     )
 
 
+def islands(groups: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """:func:`number_islands` for arrays. Groups are numbered from 0, and the ends fit 32 bits."""
+    starts, stops = (groups << 33) + starts, (groups << 33) + stops
+    order = np.argsort(starts)
+    numbers = np.zeros(len(order), np.int64)
+    numbers[order[1:]] = np.cumsum(starts[order[1:]] > np.maximum.accumulate(stops[order[:-1]]))
+    return numbers
+
+
 def deep_stretches(
-    rows: DataFrame, group: Sequence[str], depth: int, *summaries: Column, weight: str | None = None
-) -> DataFrame:
-    """The longest stretches ``first`` to ``stop`` that at least ``depth`` of the rows cover.
+    groups: np.ndarray, firsts: np.ndarray, stops: np.ndarray, weights: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The longest stretches that intervals of one group cover with a weight of at least ``depth``.
 
-    ``summaries`` are aggregates over the rows that begin or end within a stretch or at its ends.
-    A row counts once, or as often as its ``weight`` column says.
+    Returns their firsts and stops, and the intervals that begin or end within each or at its ends.
     """
-    rise = F.col(weight) if weight else F.lit(1)
-    ends = [
-        F.struct(F.col(end).alias("_at"), step.alias("_step"))
-        for end, step in (("first", rise), ("stop", -rise))
-    ]
-    along = Window.partitionBy(*group).orderBy("_at")
-    before = F.sum("_step").over(along.rangeBetween(Window.unboundedPreceding, -1))
-    return (
-        rows.select("*", F.inline(F.array(*ends)))
-        .withColumns({"_before": F.zeroifnull(before), "_after": F.sum("_step").over(along)})
-        .where(F.greatest("_before", "_after") >= depth)
-        .withColumn("_stretch", F.count_if(F.col("_before") < depth).over(along))
-        .groupBy(*group, "_stretch")
-        .agg(F.min("_at").alias("first"), F.max("_at").alias("stop"), *summaries)
-        .drop("_stretch")
-    )
+    ends = np.concatenate([groups << 32 | firsts, groups << 32 | stops])
+    order = np.argsort(ends)
+    ends, steps = ends[order], np.concatenate([weights, -weights])[order]
+    arrives, cover = opens_run(ends), np.cumsum(steps)
+    place = np.cumsum(arrives) - 1
+    before, after = (cover - steps)[arrives][place], cover[np.roll(arrives, -1)][place]
+    deep = np.maximum(before, after) >= depth
+    ends, opens = ends[deep] & 0xFFFFFFFF, (arrives & (before < depth))[deep]
+    members = Ragged(order[deep] % len(groups), np.append(np.flatnonzero(opens), len(opens)))
+    return ends[opens], ends[np.roll(opens, -1)], members

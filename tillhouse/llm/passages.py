@@ -14,114 +14,117 @@ Hence every exact repeat is found, and a passage is compared with the first hold
 its min-hashes. A near copy hides only if each two that it shares were first held by an unlike text.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, overlapping_pairs
-from tillhouse.llm.batches import ids_and_texts, map_batches, text_or_empty
+from tillhouse.llm import origins
+from tillhouse.llm.arrays import Ragged, opens_run, overlapping_pairs
+from tillhouse.llm.batches import ids_and_texts, map_batches, map_partitions, text_or_empty
 from tillhouse.llm.compact_windows import CompactWindows
-from tillhouse.llm.intervals import deep_stretches, number_islands
+from tillhouse.llm.intervals import deep_stretches, islands, number_islands
 from tillhouse.llm.joins import only_documents, salted_join, with_notes
 from tillhouse.llm.scratch import Store, scratch_tables
 from tillhouse.llm.words import Words, shingles, split_words
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, shuffle_partitions
 
 BLOCK_TOKENS = 64
+TEXT_BYTES_PER_BUCKET = 8 << 20
 
-_WINDOWS = "key long, doc_id long, span long"
+_STRETCHES = "doc_id long, first int, stop int, source_id long, source_first int, source_stop int"
 
 
-def _windows(method: CompactWindows, batch: pa.RecordBatch) -> list:
+def _ends(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``first`` and ``stop``, which are the two halves of a span."""
+    return spans >> 32, spans & 0xFFFFFFFF
+
+
+def _windows(method: CompactWindows, batch: pa.RecordBatch) -> np.ndarray:
     tokens = shingles(split_words(batch["text"]).hashes, method.shingle_words)
     keys, rows, firsts, stops = method.windows(tokens)
-    return [keys, batch["doc_id"].take(rows), firsts << 32 | stops]
+    return np.column_stack([keys, batch["doc_id"].to_numpy()[rows], firsts << 32 | stops])
 
 
-def _unpacked(span: str, prefix: str = "") -> list[Column]:
-    return [
-        F.shiftright(span, 32).alias(f"{prefix}first"),
-        F.col(span).bitwiseAND(0xFFFFFFFF).alias(f"{prefix}stop"),
-    ]
+def _ask_for_singles(
+    method: CompactWindows, chunk_windows: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[list]:
+    found = (_windows(method, batch) for batch in batches)
+    for chunk, windows in origins.chunks_of(found, chunk_windows):
+        yield from origins.ask(chunk, windows, buckets)
 
 
-def _with_origins(windows: DataFrame, store: Store) -> DataFrame:
-    """Each window whose key is in several documents, with the ``source_id`` and ``source_span``
-    of the first window that has it.
-
-    The windows are computed twice, which costs less than to store them all.
-    """
-    repeated = store(windows.groupBy("key").count().where("count > 1"))
-    shared = store(salted_join(windows, repeated.select("key"), ["key"], "doc_id", counts=repeated))
-    origins = store(
-        shared.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "span")).alias("origin"), F.max("doc_id").alias("last_id"))
-        .where("origin.doc_id < last_id")
-        .select("key", "origin.*")
-        .toDF("key", "source_id", "source_span")
-    )
-    return salted_join(shared, origins, ["key"], "doc_id", counts=repeated)
-
-
-def _joint_windows(batch: pa.RecordBatch) -> list:
+def _joint_windows(singles: np.ndarray) -> np.ndarray:
     """The overlap of each two windows of a document, unless their origins overlap too."""
-    windows, rows = batch["windows"].flatten(), batch["windows"].value_parent_indices().to_numpy()
-    spans, keys, sources, source_spans = (field.to_numpy() for field in windows.flatten())
-    (firsts, stops), (source_firsts, source_stops) = (
-        (packed >> 32, packed & 0xFFFFFFFF) for packed in (spans, source_spans)
-    )
+    keys, ids, spans, sources, source_spans = singles.T
+    (firsts, stops), (source_firsts, source_stops) = _ends(spans), _ends(source_spans)
+    rows = np.cumsum(opens_run(ids))
     pairs = overlapping_pairs(rows << 32 | firsts, rows << 32 | stops)
     apart = source_firsts[pairs].max(axis=0) >= source_stops[pairs].min(axis=0)
     one, later = pairs[:, apart | (sources[pairs[0]] != sources[pairs[1]])]
     overlaps = firsts[later] << 32 | np.minimum(stops[one], stops[later])
-    return [keys[one] ^ keys[later], batch["doc_id"].take(rows[one]), overlaps]
+    return np.column_stack([keys[one] ^ keys[later], ids[one], overlaps])
 
 
-def _echoes(texts: DataFrame, method: CompactWindows, store: Store) -> DataFrame:
-    """The windows that have an origin elsewhere, with the number of ``hashes`` that they share."""
-    singles = _with_origins(map_batches(texts, partial(_windows, method), _WINDOWS), store)
-    window = F.struct("span", "key", "source_id", "source_span")
-    in_order = F.sort_array(F.collect_set(window)).alias("windows")
-    by_document = store(singles.repartition("doc_id").groupBy("doc_id").agg(in_order))
-    joint = _with_origins(store(map_batches(by_document, _joint_windows, _WINDOWS)), store)
-    return (
-        by_document.select("doc_id", F.inline("windows"), F.lit(1).alias("hashes"))
-        .unionByName(store(joint).withColumn("hashes", F.lit(2)))
-        .where("doc_id != source_id OR span != source_span")
-        .select(
-            "doc_id",
-            "hashes",
-            *_unpacked("span"),
-            "source_id",
-            *_unpacked("source_span", "source_"),
-        )
-    )
+def _ask_for_joints(buckets: int, received: pa.Table) -> Iterator[list]:
+    chunk, singles = received["chunk"][0].as_py(), origins.with_origins(received)
+    keys, ids, spans = singles.T[:3]
+    singles = singles[np.lexsort((keys, spans, ids))]
+    singles = singles[opens_run(*singles.T[:3])]
+    yield origins.parcels("singles", singles, chunk)
+    yield from origins.ask(chunk, _joint_windows(singles), buckets)
 
 
-def _stretches(echoes: DataFrame, method: CompactWindows) -> DataFrame:
-    """Ranges of passage starts to look at: against a source, or without one by their wording."""
-    echoes = echoes.repartition("doc_id")
+def _against_sources(method: CompactWindows, echoes: np.ndarray, hashes: np.ndarray) -> list:
+    """The stretches in which enough hashes point to the same place in the same source."""
+    order = np.lexsort((echoes[:, 3], echoes[:, 1]))
+    _, ids, spans, sources, source_spans = echoes[order].T
+    (firsts, stops), (source_firsts, source_stops) = _ends(spans), _ends(source_spans)
     # Windows can stand for the same pair of passages only if they allow the same shift.
-    shifts = F.col("source_first") - F.col("stop"), F.col("source_stop") - F.col("first")
-    lanes = number_islands(
-        echoes.where("source_id < doc_id"), ["doc_id", "source_id"], *shifts, "lane"
-    )
-    with_source = deep_stretches(
-        lanes,
-        ["doc_id", "source_id", "lane"],
-        method.least_hashes,
-        F.min("source_first").alias("source_first"),
-        F.max("source_stop").alias("source_stop"),
-        weight="hashes",
-    )
+    shifts = source_firsts - stops, source_stops - firsts
+    lanes = islands(np.cumsum(opens_run(ids, sources)), *shifts)
+    *ends, members = deep_stretches(lanes, firsts, stops, hashes[order], method.least_hashes)
+    starts = members.bounds[:-1]
+    return [
+        *(ids[members.values[starts]], *ends, sources[members.values[starts]]),
+        np.minimum.reduceat(source_firsts[members.values], starts),
+        np.maximum.reduceat(source_stops[members.values], starts),
+    ]
+
+
+def _crowded(method: CompactWindows, echoes: np.ndarray) -> list:
+    """The stretches in which nearly every hash has an origin, wherever that is."""
+    ids, rows = np.unique(echoes[:, 1], return_inverse=True)
     most_hashes = method.hashes - method.least_hashes + 1
-    crowded = deep_stretches(echoes.where("hashes = 1"), ["doc_id"], most_hashes)
-    return with_source.unionByName(crowded, allowMissingColumns=True)
+    *ends, members = deep_stretches(rows, *_ends(echoes[:, 2]), np.ones_like(rows), most_hashes)
+    no_source = [pa.nulls(len(members), pa.int64())] * 3
+    return [ids[rows[members.values[members.bounds[:-1]]]], *ends, *no_source]
+
+
+def _chunk_stretches(method: CompactWindows, received: pa.Table) -> Iterator[list]:
+    singles, joints = origins.unpacked(received, "singles", 5), origins.with_origins(received)
+    windows, hashes = np.vstack([singles, joints]), np.repeat([1, 2], [len(singles), len(joints)])
+    later = windows[:, 3] < windows[:, 1]
+    yield _against_sources(method, windows[later], hashes[later])
+    yield _crowded(method, singles[(singles[:, 1:3] != singles[:, 3:]).any(axis=1)])
+
+
+def _stretches(texts: DataFrame, method: CompactWindows, store: Store) -> DataFrame:
+    """Ranges of passage starts to look at: against a source, or without one by their wording."""
+    spark = texts.sparkSession
+    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    buckets = max(text_bytes // TEXT_BYTES_PER_BUCKET, shuffle_partitions(spark))
+    ask = partial(_ask_for_singles, method, origins.CHUNK_WINDOWS, buckets)
+    with scratch_tables(spark) as briefly:
+        singles = briefly(map_partitions(texts, ask, origins.PARCELS))
+        joints = origins.exchange(singles, partial(_ask_for_joints, buckets), origins.PARCELS)
+        found = origins.exchange(briefly(joints), partial(_chunk_stretches, method), _STRETCHES)
+        return store(found)
 
 
 def _short_tokens(words: Words, method: CompactWindows) -> Ragged:
@@ -157,7 +160,7 @@ def _with_source_tokens(
         partial(_blocks, method),
         "source_id long, source_hash long, block long, tokens binary",
     )
-    check = F.struct("source_id", "source_hash", "lane", "first", "stop", "block", "tokens")
+    check = F.struct("source_id", "source_hash", "source_first", "first", "stop", "block", "tokens")
     return (
         salted_join(needs, blocks, ["source_id", "block"], "doc_id", counts=demand)
         .unionByName(needs.where("source_id IS NULL"), allowMissingColumns=True)
@@ -173,7 +176,7 @@ def _check_document(method: CompactWindows, tokens: np.ndarray, checks: list[dic
     """
     settled = []
     unsettled = np.zeros(max(len(tokens) - method.width + 1, 0), bool)
-    stretch = itemgetter("source_id", "first", "stop", "source_hash", "lane")
+    stretch = itemgetter("source_id", "first", "stop", "source_hash", "source_first")
     # Checks without a source sort first.
     for (source_id, first, stop, *_), blocks in groupby(checks, stretch):
         if source_id is None:
@@ -231,7 +234,7 @@ def repeated_spans(docs: DataFrame, method: CompactWindows = CompactWindows()) -
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     with scratch_tables(docs.sparkSession) as store:
-        stretches = store(_stretches(_echoes(texts, method, store), method))
+        stretches = _stretches(texts, method, store)
         checks = _with_source_tokens(stretches, hashed, method, store)
         findings = store(
             map_batches(
