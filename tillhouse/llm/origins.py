@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import find, opens_run
 from tillhouse.llm.batches import map_groups
+from tillhouse.llm.scratch import Store, scratch_tables
 
 CHUNK_WINDOWS = 1 << 18
 PARCEL_WINDOWS = 1 << 12
@@ -100,12 +101,15 @@ def with_origins(received: pa.Table) -> np.ndarray:
 
 
 def exchange(
-    stored: DataFrame, on_chunk: Callable[[pa.Table], Iterable[list]], schema: str
+    stored: DataFrame, on_chunk: Callable[[pa.Table], Iterable[list]], schema: str, store: Store
 ) -> DataFrame:
-    """Have the buckets answer, then give ``on_chunk`` each chunk's answers and other parcels.
+    """Have the buckets answer, and store what ``on_chunk`` makes of each chunk's parcels.
 
     The parcels must come from a stored table: a task that is run again may cut other chunks.
+    The answers are stored too, so that the first shuffle is freed before the second is written.
     """
     asking = F.col("kind") == "asking"
-    answers = map_groups(stored.where(asking), "bucket", answer, PARCELS)
-    return map_groups(answers.unionByName(stored.where(~asking)), "chunk", on_chunk, schema)
+    with scratch_tables(stored.sparkSession) as briefly:
+        answers = briefly(map_groups(stored.where(asking), "bucket", answer, PARCELS))
+        received = answers.unionByName(stored.where(~asking))
+        return store(map_groups(received, "chunk", on_chunk, schema))

@@ -122,9 +122,9 @@ def _stretches(texts: DataFrame, method: CompactWindows, store: Store) -> DataFr
     ask = partial(_ask_for_singles, method, origins.CHUNK_WINDOWS, buckets)
     with scratch_tables(spark) as briefly:
         singles = briefly(map_partitions(texts, ask, origins.PARCELS))
-        joints = origins.exchange(singles, partial(_ask_for_joints, buckets), origins.PARCELS)
-        found = origins.exchange(briefly(joints), partial(_chunk_stretches, method), _STRETCHES)
-        return store(found)
+        ask_again = partial(_ask_for_joints, buckets)
+        joints = origins.exchange(singles, ask_again, origins.PARCELS, briefly)
+        return origins.exchange(joints, partial(_chunk_stretches, method), _STRETCHES, store)
 
 
 def _short_tokens(words: Words, method: CompactWindows) -> Ragged:
