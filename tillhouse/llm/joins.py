@@ -57,9 +57,13 @@ def salted_join(
     return dealt.join(copied, [*keys, SALT], how).drop(SALT)
 
 
+def broadcast_if_few(rows: DataFrame, ids: int) -> DataFrame:
+    """``rows``, marked for broadcast only if the number of ``ids`` in them is within the bound."""
+    return F.broadcast(rows) if ids <= MAX_BROADCAST_IDS else rows
+
+
 def _by_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = listed.select("doc_id")
-    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    ids = broadcast_if_few(listed.select("doc_id"), listed.count())
     return docs.alias("docs").join(ids.alias("ids"), F.expr("docs.doc_id = ids.doc_id"), how)
 
 

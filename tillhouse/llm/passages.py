@@ -29,7 +29,7 @@ from tillhouse.llm.arrays import Ragged, opens_run, overlapping_pairs
 from tillhouse.llm.batches import ids_and_texts, map_batches, map_partitions, text_or_empty
 from tillhouse.llm.compact_windows import CompactWindows
 from tillhouse.llm.intervals import deep_stretches, islands, number_islands
-from tillhouse.llm.joins import only_documents, salted_join, with_notes
+from tillhouse.llm.joins import broadcast_if_few, only_documents, salted_join, with_notes
 from tillhouse.llm.scratch import Store, scratch_tables
 from tillhouse.llm.words import Words, shingles, split_words
 from tillhouse.session import checkpointed, shuffle_partitions
@@ -156,7 +156,7 @@ def _with_source_tokens(
         F.collect_list("block").alias("blocks")
     )
     blocks = map_batches(
-        only_documents(texts, demand.toDF("doc_id", "block", "count")).join(wanted, "doc_id"),
+        texts.join(broadcast_if_few(wanted, demand.count()), "doc_id"),
         partial(_blocks, method),
         "source_id long, source_hash long, block long, tokens binary",
     )
