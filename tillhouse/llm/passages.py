@@ -9,9 +9,11 @@
    source. Those are verified against the source's shingles.
 5. A passage that is nearly covered by shared windows, but equals none of its sources, is settled
    by its exact wording.
+6. The passages that share two min-hashes with a first holder, but not its wording, are variants.
+   They are compared with the variants of all earlier documents.
 
-Hence every exact repeat is found, and a passage is compared with the first holder of any two of
-its min-hashes. A near copy hides only if each two that it shares were first held by an unlike text.
+Hence every exact repeat is found, and a passage is tested against every earlier one with which it
+shares ``least_hashes`` min-hashes, whichever document held them first.
 """
 
 from collections.abc import Iterator
@@ -26,11 +28,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import origins
 from tillhouse.llm.arrays import Ragged, opens_run, overlapping_pairs
-from tillhouse.llm.batches import ids_and_texts, map_batches, map_partitions, text_or_empty
+from tillhouse.llm.batches import (
+    as_columns,
+    ids_and_texts,
+    map_batches,
+    map_partitions,
+    text_or_empty,
+)
 from tillhouse.llm.compact_windows import CompactWindows
 from tillhouse.llm.intervals import deep_stretches, islands, number_islands
 from tillhouse.llm.joins import broadcast_if_few, only_documents, salted_join, with_notes
 from tillhouse.llm.scratch import Store, scratch_tables
+from tillhouse.llm.variants import TOKEN_TYPE, copies_among, pieces_of
 from tillhouse.llm.words import Words, shingles, split_words
 from tillhouse.session import checkpointed, shuffle_partitions
 
@@ -38,6 +47,11 @@ BLOCK_TOKENS = 64
 TEXT_BYTES_PER_BUCKET = 8 << 20
 
 _STRETCHES = "doc_id long, first int, stop int, source_id long, source_first int, source_stop int"
+_SPANS = (
+    "doc_id long, text_hash long, first_word int, stop_word int, first_byte int, stop_byte int, "
+    "source_id long"
+)
+_TEXT = ["doc_id", "text_hash"]
 
 
 def _ends(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,16 +120,25 @@ def _crowded(method: CompactWindows, echoes: np.ndarray) -> list:
     return [ids[rows[members.values[members.bounds[:-1]]]], *ends, *no_source]
 
 
+def _unpaired(echoes: np.ndarray) -> list:
+    """Windows as stretches that are only variants: with a ``source_first``, but no source."""
+    nulls = pa.nulls(len(echoes), pa.int64())
+    return [echoes[:, 1], *_ends(echoes[:, 2]), nulls, _ends(echoes[:, 4])[0], nulls]
+
+
 def _chunk_stretches(method: CompactWindows, received: pa.Table) -> Iterator[list]:
     singles, joints = origins.unpacked(received, "singles", 5), origins.with_origins(received)
     windows, hashes = np.vstack([singles, joints]), np.repeat([1, 2], [len(singles), len(joints)])
     later = windows[:, 3] < windows[:, 1]
     yield _against_sources(method, windows[later], hashes[later])
-    yield _crowded(method, singles[(singles[:, 1:3] != singles[:, 3:]).any(axis=1)])
+    follows = (windows[:, 1:3] != windows[:, 3:]).any(axis=1)
+    yield _crowded(method, singles[follows[: len(singles)]])
+    # Origins give no source within a document, nor for more hashes than a joint key stands for.
+    yield _unpaired(windows[follows & (~later | (method.least_hashes > 2))])
 
 
 def _stretches(texts: DataFrame, method: CompactWindows, store: Store) -> DataFrame:
-    """Ranges of passage starts to look at: against a source, or without one by their wording."""
+    """Ranges of passage starts to look at: against a source, by wording or as variants."""
     spark = texts.sparkSession
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     buckets = max(text_bytes // TEXT_BYTES_PER_BUCKET, shuffle_partitions(spark))
@@ -130,7 +153,7 @@ def _stretches(texts: DataFrame, method: CompactWindows, store: Store) -> DataFr
 def _short_tokens(words: Words, method: CompactWindows) -> Ragged:
     """Shingles in 32 bits, which is ample for comparing one passage with another."""
     tokens = shingles(words.hashes, method.shingle_words)
-    return tokens.with_values(tokens.values.astype("<u4"))
+    return tokens.with_values(tokens.values.astype(TOKEN_TYPE))
 
 
 def _blocks(method: CompactWindows, batch: pa.RecordBatch) -> list:
@@ -169,46 +192,97 @@ def _with_source_tokens(
     )
 
 
-def _check_document(method: CompactWindows, tokens: np.ndarray, checks: list[dict]) -> np.ndarray:
-    """Rows of ``first`` and ``stop`` word, whether they are ``settled`` as copied, and a reference.
+def _check_document(
+    method: CompactWindows, tokens: np.ndarray, checks: list[dict]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The document's findings, and the starts of its passages that are variants.
 
-    That is the source of a settled span, and otherwise the fingerprint of a passage.
+    A finding has a ``first`` and ``stop`` word, whether they are ``settled`` as copied, and a
+    reference. That is the source of a settled span, and otherwise the fingerprint of a passage.
     """
     settled = []
-    unsettled = np.zeros(max(len(tokens) - method.width + 1, 0), bool)
+    unsettled, following, repeated = np.zeros((3, max(len(tokens) - method.width + 1, 0)), bool)
     stretch = itemgetter("source_id", "first", "stop", "source_hash", "source_first")
-    # Checks without a source sort first.
-    for (source_id, first, stop, *_), blocks in groupby(checks, stretch):
+    for (source_id, first, stop, _, source_first), blocks in groupby(checks, stretch):
+        (unsettled if source_first is None else following)[first:stop] = True
         if source_id is None:
-            unsettled[first:stop] = True
             continue
         source = np.frombuffer(b"".join(block["tokens"] for block in blocks), tokens.dtype)
         exact, spans = method.copied(tokens[first : stop + method.width - 1], source)
-        unsettled[first + exact] = False
+        repeated[first + exact] = True
         settled += [(*span, True, source_id) for span in (first + spans).tolist()]
     found = np.array(settled, np.int64).reshape(-1, 4)
-    if not (starts := np.flatnonzero(unsettled)).size:
-        return found
+    varying = np.flatnonzero(following & ~repeated)
+    if not (starts := np.flatnonzero(unsettled & ~repeated)).size:
+        return found, varying
     ends = starts, starts + method.passage_words
     wordings = np.column_stack([*ends, np.zeros_like(starts), method.fingerprints(tokens)[starts]])
-    return np.concatenate([found, wordings])
+    return np.concatenate([found, wordings]), varying
 
 
-def _verify(method: CompactWindows, batch: pa.RecordBatch) -> list:
-    words = split_words(batch["text"])
-    tokens = _short_tokens(words, method)
-    checks = batch["checks"].to_pylist()
-    found = [_check_document(method, tokens[row], own) for row, own in enumerate(checks)]
-    rows = np.repeat(np.arange(len(found)), [len(findings) for findings in found])
-    firsts, stops, settled, references = np.concatenate(found).T
+def _placed(
+    batch: pa.RecordBatch, words: Words, rows: np.ndarray, firsts: np.ndarray, stops: np.ndarray
+) -> list:
+    """The columns of ``_SPANS`` but the last, for ranges of words in the given rows."""
     before = words.hashes.bounds[rows]
     return [
-        *batch.select(["doc_id", "text_hash"]).take(rows).columns,
+        *batch.select(_TEXT).take(rows).columns,
         *(firsts, stops, words.starts[before + firsts], words.stops[before + stops - 1]),
-        *(pa.array(references, mask=settled == unless) for unless in (False, True)),
     ]
 
 
+def _verify(method: CompactWindows, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Copied spans with a source, passages with a fingerprint, and variants with their tokens."""
+    for batch in batches:
+        words = split_words(batch["text"])
+        tokens = _short_tokens(words, method)
+        found, pieces = [], []
+        for row, own in enumerate(batch.select([*_TEXT, "checks"]).to_pylist()):
+            findings, varying = _check_document(method, tokens[row], own["checks"])
+            found.append(findings)
+            pieces += [
+                (own["doc_id"], own["text_hash"], first, stop, *[None] * 4, piece)
+                for first, stop, piece in pieces_of(method, tokens[row], varying)
+            ]
+        rows = np.repeat(np.arange(len(found)), [len(findings) for findings in found])
+        firsts, stops, settled, references = np.concatenate(found).T
+        yield [
+            *_placed(batch, words, rows, firsts, stops),
+            *(pa.array(references, mask=settled == unless) for unless in (False, True)),
+            pa.nulls(len(rows), pa.binary()),
+        ]
+        yield as_columns(pieces, 9)
+
+
+def _locate(batch: pa.RecordBatch) -> list:
+    spans, rows = batch["spans"].flatten(), batch["spans"].value_parent_indices().to_numpy()
+    firsts, stops, sources = (column.to_numpy() for column in spans.flatten())
+    return [*_placed(batch, split_words(batch["text"]), rows, firsts, stops), sources]
+
+
+def _with_bytes(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """Spans of words, with the bytes at which they stand in their texts."""
+    span = F.struct("first_word", "stop_word", "source_id")
+    listed = spans.groupBy(*_TEXT).agg(F.collect_list(span).alias("spans"))
+    return map_batches(only_documents(texts, spans).join(listed, _TEXT), _locate, _SPANS)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The spans of each text with those that touch made one, under their least source."""
+    return (
+        number_islands(spans, _TEXT, F.col("first_word"), F.col("stop_word"), "island")
+        .groupBy(*_TEXT, "island")
+        .agg(
+            F.min("first_word").alias("first_word"),
+            F.max("stop_word").alias("stop_word"),
+            F.min("first_byte").alias("first_byte"),
+            F.max("stop_byte").alias("stop_byte"),
+            F.min("source_id").alias("source_id"),
+        )
+        .drop("island")
+    )
+
+
 def _same_wording(passages: DataFrame, store: Store) -> DataFrame:
     """The passages whose fingerprint a lesser ``doc_id`` has too, with that as ``source_id``."""
     firsts = store(
@@ -237,28 +311,18 @@ def repeated_spans(docs: DataFrame, method: CompactWindows = CompactWindows()) -
         stretches = _stretches(texts, method, store)
         checks = _with_source_tokens(stretches, hashed, method, store)
         findings = store(
-            map_batches(
+            map_partitions(
                 only_documents(hashed, stretches).join(checks, "doc_id"),
                 partial(_verify, method),
-                "doc_id long, text_hash long, first_word int, stop_word int, first_byte int, "
-                "stop_byte int, source_id long, fingerprint long",
-            )
-        )
-        by_wording = _same_wording(findings.where("source_id IS NULL").drop("source_id"), store)
-        spans = findings.where("source_id IS NOT NULL").unionByName(by_wording)
-        text = ["doc_id", "text_hash"]
-        return checkpointed(
-            number_islands(spans, text, F.col("first_word"), F.col("stop_word"), "island")
-            .groupBy(*text, "island")
-            .agg(
-                F.min("first_word").alias("first_word"),
-                F.max("stop_word").alias("stop_word"),
-                F.min("first_byte").alias("first_byte"),
-                F.max("stop_byte").alias("stop_byte"),
-                F.min("source_id").alias("source_id"),
+                f"{_SPANS}, fingerprint long, tokens binary",
             )
-            .drop("island")
         )
+        pieces = findings.where("tokens IS NOT NULL").drop("source_id")
+        findings = findings.drop("tokens")
+        worded = _same_wording(findings.where("fingerprint IS NOT NULL").drop("source_id"), store)
+        spans = store(_merged(findings.where("source_id IS NOT NULL").unionByName(worded)))
+        of_variants = _with_bytes(copies_among(pieces, spans, method, store), hashed)
+        return checkpointed(_merged(spans.unionByName(of_variants)))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
