@@ -75,6 +75,13 @@ def test_near_copies_are_found_although_every_shingle_first_occurs_somewhere_els
     assert all(stop - first >= 110 for _, first, stop in spans)
 
 
+def test_a_near_copy_is_found_although_its_source_has_the_opening_line_twice(spark):
+    line, rest = (" ".join(f"{n}{at}" for at in range(size)) for n, size in (("a", 10), ("b", 45)))
+    rows = [(0, f"{line} {line} {rest}"), (1, edited(f"{line} {rest}", 27))]
+    spans = repeated_spans(documents(spark, rows))
+    assert rows_of(spans, "doc_id", "first_word", "stop_word", "source_id") == [(1, 0, 55, 0)]
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 0)
     passage = prose(60, 1)

@@ -11,12 +11,15 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.arrays import Ragged, hash_family, merge_ranges, mix
+from tillhouse.llm.arrays import Ragged, hash_family, merge_ranges, mix, opens_run
 
 # An odd multiplier near 2^32 over the golden ratio, and its inverse modulo 2^32.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 1 << 32)
 
+_STARTS_AT_ONCE = 128
+_PLACES_AT_ONCE = 4096
+
 
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.stack([even, odd], axis=1).ravel()
@@ -97,12 +100,37 @@ class CompactWindows:
         needed = min(self.similarity_percent, 100) * fewest_in_a_passage
         return 100 * len(own.intersection(source.tolist())) < needed
 
+    def _similar_anywhere(self, passages: np.ndarray, source: np.ndarray) -> np.ndarray:
+        """Whether each row of ``passages`` reaches the threshold with any passage of ``source``.
+
+        Tokens are numbered from 0 here. All overlaps come from one product of incidence matrices.
+        """
+        own = np.unique(passages)
+        column = np.zeros(max(own[-1], source.max()) + 1, np.int64)
+        column[own] = np.arange(1, len(own) + 1)
+
+        def incidence(rows: np.ndarray) -> np.ndarray:
+            matrix = np.zeros((len(rows), len(own) + 1), np.float32)
+            matrix[np.arange(len(rows))[:, None], column[rows]] = 1
+            return matrix[:, 1:]
+
+        ours, similar = incidence(passages), np.zeros(len(passages), bool)
+        sizes, held = np.count_nonzero(ours, axis=1), np.append(0, np.cumsum(column[source] > 0))
+        most_shared = held[self.width :] - held[: -self.width]
+        places = np.flatnonzero(100 * most_shared >= self.similarity_percent * sizes.min())
+        for at in range(0, len(places), _PLACES_AT_ONCE):
+            theirs = source[places[at : at + _PLACES_AT_ONCE, None] + np.arange(self.width)]
+            both = (ours @ incidence(theirs).T).astype(np.int64)
+            either = sizes[:, None] + _distinct_per_row(theirs) - both
+            similar |= (100 * both >= self.similarity_percent * either).any(axis=1)
+        return similar
+
     def copied(self, tokens: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which passages of ``tokens`` stand in ``source`` word for word, and the copied words.
 
         The words come as pairs of ``first`` and ``stop``. They cover each passage that reaches the
-        Jaccard threshold with the source passage it lines up with, less the ends that they do not
-        share, wherever that adds up to a passage's length.
+        Jaccard threshold with any passage of the source, less the ends that the source does not
+        have, wherever that adds up to a passage's length.
         """
         nothing = np.zeros(0, np.int64), np.zeros((0, 2), np.int64)
         if min(len(tokens), len(source)) < self.width:
@@ -121,20 +149,25 @@ class CompactWindows:
         low, high = np.searchsorted(shared, starts), np.searchsorted(shared, starts + self.width)
         # Counting alone shows which passages cannot reach the threshold.
         unshared = np.searchsorted(novel, starts + self.width) - np.searchsorted(novel, starts)
-        possible = 100 * (high - low) >= min(self.similarity_percent, 100) * (high - low + unshared)
+        fewest_in_source = self.width - len(source) + np.searchsorted(novel, 0)
+        least_union = np.maximum(high - low, fewest_in_source) + unshared
+        possible = 100 * (high - low) >= min(self.similarity_percent, 100) * least_union
         if not possible.any():
             return nothing
         exact = np.isin(self.fingerprints(tokens), self.fingerprints(source))
 
         unsure = starts[possible & ~exact & (high > low)]
+        ours, similar = sliding_window_view(kind[len(source) :], self.width), exact.copy()
+        # Most copies line up at their first shared token. The rest are tried at every place.
         anchors = shared[low[unsure]]
         lined_up = np.clip(in_source[anchors] - (anchors - unsure), 0, len(source) - self.width)
-        ours = sliding_window_view(tokens, self.width)[unsure]
-        theirs = sliding_window_view(source, self.width)[lined_up]
-        either = _distinct_per_row(np.hstack([ours, theirs]))
-        both = _distinct_per_row(ours) + _distinct_per_row(theirs) - either
-        similar = exact.copy()
+        theirs = kind[lined_up[:, None] + np.arange(self.width)]
+        either = _distinct_per_row(np.hstack([ours[unsure], theirs]))
+        both = _distinct_per_row(ours[unsure]) + _distinct_per_row(theirs) - either
         similar[unsure] = 100 * both >= self.similarity_percent * either
+        unsure = unsure[~similar[unsure]]
+        for near in np.split(unsure, np.flatnonzero(opens_run(unsure // _STARTS_AT_ONCE)))[1:]:
+            similar[near] = self._similar_anywhere(ours[near], kind[: len(source)])
 
         ends = shared[low[similar]], shared[high[similar] - 1] + self.shingle_words
         spans = np.column_stack(merge_ranges(*ends))
