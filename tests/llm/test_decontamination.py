@@ -13,7 +13,7 @@ from tillhouse.llm.jobs import benchmark_contamination
 # The benchmark items are made up for the tests.
 ITEM, LONG_ITEM = prose(40, 1), prose(3_000, 2)
 ITEMS = [(1, ITEM), (1, ITEM), (2, LONG_ITEM), (None, prose(9, 3))]
-TOO_SHORT = [(3, None), (4, ""), (5, "two words")]
+SHORT_ITEMS = [(3, None), (4, ""), (5, "two words")]
 
 
 def test_copies_are_found_and_placed_however_they_are_edited(spark):
@@ -30,7 +30,7 @@ def test_copies_are_found_and_placed_however_they_are_edited(spark):
     ]
     rows = [(n, f"{prose(50, 10 + n)} {t} {prose(50, 30 + n)}") for n, t in enumerate(planted)]
     rows += [*enumerate(ODD_TEXTS, 100), rows[0], (None, ITEM), (50, f"{prose(30_000, 4)} {ITEM}")]
-    benchmark = frame(spark, ITEMS + TOO_SHORT, "item_id long, text string")
+    benchmark = frame(spark, ITEMS + SHORT_ITEMS, "item_id long, text string")
     assert rows_of(find_leaks(documents(spark, rows), benchmark)) == [
         (0, 1, 1.0, 50, 90),
         (1, 1, 1.0, 50, 90),
@@ -39,6 +39,23 @@ def test_copies_are_found_and_placed_however_they_are_edited(spark):
         (4, 2, 0.6, 50, 110),
         (5, None, 1.0, 50, 59),
         (50, 1, 1.0, 30_000, 30_040),
+        (100 + ODD_TEXTS.index("Two WORDS"), 5, 1.0, 0, 2),
+    ]
+
+
+def test_short_items_are_found_as_a_whole_unless_chance_explains_them(spark):
+    # The items are made up for the test: one of each length from two to seven words.
+    short = {size: " ".join(f"q{size}w{at}" for at in range(size)) for size in range(2, 8)}
+    rows = [(size, f"{prose(50, size)} {text.upper()}?") for size, text in short.items()]
+    rows += [(10, edited(short[7], 6)), (11, short[7].replace("w3", "w3 and"))]
+    rows += [(12, "it is so " * 3_000), (13, f"{short[5]} {ITEM} {short[2]}")]
+    items = [*short.items(), (1, ITEM), (8, "it is so"), (9, "so")]
+    leaks = find_leaks(documents(spark, rows), frame(spark, items, "item_id long, text string"))
+    assert sorted(rows_of(leaks)) == [
+        *((size, size, 1.0, 50, 50 + size) for size in short),
+        (13, 1, 1.0, 5, 45),
+        (13, 2, 1.0, 45, 47),
+        (13, 5, 1.0, 0, 5),
     ]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import MATCH, local_alignment
-from tillhouse.llm.arrays import Ragged, find, merge_ranges
+from tillhouse.llm.arrays import Ragged, find, merge_ranges, rolling_hashes
 from tillhouse.llm.batches import as_columns, ids_and_texts, map_batches
 from tillhouse.llm.bloom import bloom_filter, maybe_in
 from tillhouse.llm.joins import salted_join, without_documents
@@ -38,7 +38,8 @@ class SeededAlignment:
     words, or if it is in the rarer half of its item. Similarity is the alignment's score over that
     of the item with itself, so 0.5 is half an item as it stands, or all of it with every third word
     changed. For an item beyond ``ample_words`` that many words count as the whole. Any leak must
-    score as much as ``least_words`` equal words, so a shorter item is never found.
+    score as much as ``least_words`` equal words. A shorter item leaks only as its whole word
+    sequence, which is its one seed if chance makes that less than once in ``2 ** seed_bits`` words.
     """
 
     seed_words: int = 3
@@ -60,7 +61,12 @@ def _signed_lists(hashes: Ragged) -> pa.Array:
 
 def _split_items(method: SeededAlignment, batch: pa.RecordBatch) -> list:
     words = _plain_words(batch["text"])
-    return [batch["item"], _signed_lists(words), _signed_lists(shingles(words, method.seed_words))]
+    grams = shingles(words, method.seed_words)
+    seeds = [
+        rolling_hashes(words[row], size) if 0 < size < method.least_words else grams[row]
+        for row, size in enumerate(words.sizes)
+    ]
+    return [batch["item"], _signed_lists(words), [own.view(np.int64) for own in seeds]]
 
 
 def _count_words(wanted: Broadcast, batch: pa.RecordBatch) -> list:
@@ -88,12 +94,14 @@ def _rare_seeds(
     surprise = F.log2((corpus_words + 1) / (F.zeroifnull("uses") + 1))
     in_item = Window.partitionBy("item")
     in_gram = in_item.orderBy("pos").rowsBetween(0, method.seed_words - 1)
+    whole, of_gram = (F.sum(surprise).over(window) for window in (in_item, in_gram))
     return store(
         salted_join(words, counts, ["word"], "item", "left")
-        .withColumn("bits", F.sum(surprise).over(in_gram))
+        .withColumn("short", F.count("*").over(in_item) < method.least_words)
+        .withColumn("bits", F.when(F.col("short"), whole).otherwise(of_gram))
         .where(F.col("seed").isNotNull())
         .withColumn("rank", F.percent_rank().over(in_item.orderBy(F.desc("bits"))))
-        .where((F.col("bits") >= method.seed_bits) | (F.col("rank") <= 0.5))
+        .where((F.col("bits") >= method.seed_bits) | (~F.col("short") & (F.col("rank") <= 0.5)))
         .select("seed", "item")
         .distinct()
     )
@@ -105,22 +113,27 @@ def _reach(item_words: int) -> int:
 
 
 def _passages_of(
-    words: np.ndarray, grams: np.ndarray, hits: np.ndarray, reach: int
+    words: np.ndarray, seeds: np.ndarray, hits: np.ndarray, reach: int
 ) -> Iterator[tuple]:
     for first, stop in zip(*merge_ranges(np.maximum(hits - reach, 0), hits + reach), strict=True):
-        inside = hits[np.searchsorted(hits, first) : np.searchsorted(hits, stop)]
-        yield first, words[first:stop].tobytes(), inside - first, grams[inside].view(np.int64)
+        inside = slice(*np.searchsorted(hits, [first, stop]))
+        yield first, words[first:stop].tobytes(), hits[inside] - first, seeds[inside]
 
 
-def _cut_passages(
-    method: SeededAlignment, seeds: Broadcast, reach: int, batch: pa.RecordBatch
-) -> list:
-    words = _plain_words(batch["text"])
-    grams = shingles(words, method.seed_words)
+def _hits(words: Ragged, size: int, seeds: Broadcast) -> np.ndarray:
+    """Rows ``text``, ``word`` and ``seed`` of the n-grams of one size that pass the filter."""
+    grams = shingles(words, size)
     places = maybe_in(seeds.value, grams.values)
-    within_text = places - grams.bounds[grams.row_at(places)]
-    hits = Ragged(within_text, np.searchsorted(places, grams.bounds))
-    ids = batch["doc_id"].to_pylist()
+    rows = grams.row_at(places)
+    return np.stack([rows, places - grams.bounds[rows], grams.values[places].view(np.int64)])
+
+
+def _cut_passages(sizes: set[int], seeds: Broadcast, reach: int, batch: pa.RecordBatch) -> list:
+    words = _plain_words(batch["text"])
+    found = np.hstack([_hits(words, size, seeds) for size in sorted(sizes)])
+    rows, within_text, values = found[:, np.lexsort((found[1], found[0]))]
+    hits = Ragged.of_sizes(within_text, np.bincount(rows, minlength=len(words)))
+    grams, ids = hits.with_values(values), batch["doc_id"].to_pylist()
     passages = [
         (ids[row], *passage)
         for row in np.flatnonzero(hits.sizes)
@@ -138,7 +151,7 @@ def _align(method: SeededAlignment, batch: pa.RecordBatch) -> list:
         skipped = max(pair["first_hit"] - reach, 0)
         passage = passages[row][skipped : pair["last_hit"] + reach]
         whole = MATCH * min(len(item), method.ample_words)
-        needed = max(method.min_similarity * whole, MATCH * method.least_words)
+        needed = max(method.min_similarity * whole, MATCH * min(method.least_words, len(item)))
         if MATCH * np.count_nonzero(find(item, passage) >= 0) < needed:
             continue
         score, first, stop = local_alignment(item, passage)
@@ -165,14 +178,17 @@ def find_leaks(
                 listed.select("item", "text").distinct(),
                 partial(_split_items, method),
                 "item long, words array<long>, grams array<long>",
-            ).where(F.size("words") >= method.least_words)
+            ).where(F.size("words") > 0)
         )
         seeds = _rare_seeds(items, texts, method, store)
-        reach = _reach(items.agg(F.max(F.size("words"))).first()[0] or 0)
+        size = F.size("words")
+        short_sizes = F.collect_set(F.when(size < method.least_words, size))
+        longest, short = items.agg(F.max(size), short_sizes).first()
+        sizes, reach = {method.seed_words, *short}, _reach(longest or 0)
         passages = store(
             map_batches(
                 texts,
-                partial(_cut_passages, method, bloom_filter(seeds, "seed"), reach),
+                partial(_cut_passages, sizes, bloom_filter(seeds, "seed"), reach),
                 "doc_id long, offset long, text binary, hit array<long>, seed array<long>",
             ).withColumn("passage", F.monotonically_increasing_id())
         )
