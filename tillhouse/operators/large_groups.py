@@ -5,16 +5,19 @@ a large share of the rows. These operators split every group, work on the pieces
 pass only one summary row per piece between them.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.numbers import or_zero
 from tillhouse.session import checkpointed, shuffle_partitions
 
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -104,3 +107,20 @@ def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by their input, and would otherwise give so few rows to a single one.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def tasks_needed(spark: SparkSession, size: int) -> int:
+    """Enough tasks to keep their shares of ``size`` rows small: one, or at least one per core."""
+    if size <= ROWS_PER_TASK:
+        return 1
+    return max(math.ceil(size / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def spread_by_size(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """About ``size`` rows brought together by ``keys``, in more tasks the more rows there are.
+
+    Spark sizes tasks by compressed bytes and never makes more than the session's shuffle
+    partitions, so left alone, what a task holds while it sorts or sums grows with the table.
+    """
+    tasks = tasks_needed(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)

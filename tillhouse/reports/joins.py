@@ -53,9 +53,11 @@ def within_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     return sales.where(F.col("sale_date").between(first, last))
 
 
-def with_money(sales: DataFrame, products: DataFrame) -> DataFrame:
+def with_money(
+    sales: DataFrame, products: DataFrame, on: Sequence[str] = ("product_id",)
+) -> DataFrame:
     """The lines of listed products, with their attributes, ``turnover`` and ``goods_cost``."""
-    return sales.join(products, "product_id").withColumns(
+    return sales.join(products, list(on)).withColumns(
         {
             "turnover": amount("units_sold", "unit_price"),
             "goods_cost": amount("units_sold", "unit_cost"),

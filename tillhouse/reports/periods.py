@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import SALES, STORES
 from tillhouse.functions.numbers import MONEY, ratio, total
 from tillhouse.functions.text import folded, text_equals
+from tillhouse.operators.large_groups import spread_by_size
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.reports.joins import (
     GRAINS,
@@ -57,18 +58,31 @@ def sales_report(
     attributes need ``products``, and store attributes ``stores``; each drops the lines it lacks.
 
     Lines are summed per day first, and a store and product's days are then brought together, so
-    no shuffle carries a row once per grain. Prices come last: whole numbers sum faster.
+    no shuffle carries a row once per grain. Prices come last: whole numbers sum faster. The lines
+    are counted beforehand, so that more of them make more tasks rather than larger ones.
     """
     dimensions = {"store_id": stores, "product_id": products}
     ids = [name for name, dimension in dimensions.items() if name in by or dimension is not None]
     units = F.sum("units_sold").alias("units_sold")
-    daily = fill_defaults(sales, SALES).groupBy("sale_date", *ids).agg(units)
-    dated = with_periods(daily.repartition(*ids) if ids else daily, calendar, grains)
+    lines = fill_defaults(sales, SALES)
+    size = lines.count() if ids else 0
+
+    def spread(rows: DataFrame, *keys: str) -> DataFrame:
+        return spread_by_size(rows, size, *keys) if ids else rows
+
+    def beside_the_sums(dimension: DataFrame, key: str) -> DataFrame:
+        """The dimension per store and product that sold, so the far larger report stays put."""
+        if ids == [key]:
+            return dimension
+        return spread(lines.select(ids).distinct().join(dimension, key), *ids).hint("shuffle_hash")
+
+    daily = spread(lines, "sale_date", *ids).groupBy("sale_date", *ids).agg(units)
+    dated = with_periods(spread(daily, *ids), calendar, grains)
     report = dated.groupBy("grain", "period", *ids).agg(units)
     if products is not None:
-        report = with_money(report, products)
+        report = with_money(report, beside_the_sums(products, "product_id"), on=ids)
     if stores is not None:
-        report = report.join(stores, "store_id")
+        report = report.join(beside_the_sums(stores, "store_id"), ids)
     report = report.withColumnRenamed("units_sold", "units")
     if set(by).issuperset(ids):
         return report.select("grain", "period", *by, *measures)
