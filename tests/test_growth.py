@@ -78,3 +78,23 @@ def test_turnover_stays_in_small_tasks_when_the_products_are_too_many_to_broadca
     )
     assert largest_share(report) < 2 / TASKS
     assert_same_table(report, run_sql(plain_sql()["turnover_cost_by_period"], shop.folder))
+
+
+@pytest.mark.parametrize(("limit", "shuffles_months"), [(3, False), (1, True), (0, True)])
+def test_stored_months_are_shuffled_only_if_their_outdated_ids_are_many(
+    spark, shop, warehouse, configure, monkeypatch, writes, limit, shuffles_months
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(monthly, "MAX_BROADCAST_NUMBERS", limit, raising=False)
+    fact = monthly.MonthlyFact(warehouse)
+    fact.start_from(shop.sales.where("sale_id < 61"))
+    batch = [(n, 1, COPIED, n, DAYS[-1], 1, 1, 10, "R") for n in (0, 1, 60, 99)]
+    fact.merge(literal_rows(spark, batch, SALES.batch_schema))
+
+    plan = [plan for path, plan, _ in writes if "/sales_by_month/" in path][-1]
+    assert plan.index("Union") < plan.index("Exchange")
+    assert bool(re.search(r"hashpartitioning\(sale_id", plan)) == shuffles_months
+    assert rows_of(fact.log.read()) == [
+        (1, "2021-03", 0, 0, 0, 2, 29, 29),
+        (1, "2021-04", 1, 1, 2, 0, 33, 69),
+    ]

@@ -1,6 +1,7 @@
 """Sales tables that are stored with one folder per month."""
 
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from tillhouse.entities import SALES
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.literals import literal_rows
 from tillhouse.functions.numbers import total
+from tillhouse.operators.combine import MAX_BROADCAST_NUMBERS, union_all
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.operators.upsert import look_up
-from tillhouse.operators.versions import latest_versions, overlay
+from tillhouse.operators.versions import latest_versions
 from tillhouse.plans.incremental import CurrentRows, Summary
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import checkpointed
@@ -90,10 +92,24 @@ class MonthlyFact:
         self.table.tidy()
 
     def _merge_batch(self, batch_id: int, tallies: list[list]) -> None:
-        months = [month for month, *_ in tallies]
-        merged = overlay(self.table.read(months), self._staging.read([batch_id]), "sale_id")
+        """Rewrite the touched months without the sales that the batch outdates, and with its own.
+
+        Stored sales lie by month already, so they go from file to file past a broadcast of the
+        outdated ids. Only months whose outdated ids no longer fit into it are shuffled.
+        """
+        batch = self._staging.read([batch_id])
+        outdated = {month: replaced + moved_out for month, _, replaced, _, moved_out in tallies}
+        months = sorted(outdated, key=outdated.get)
+        fit = sum(ids <= MAX_BROADCAST_NUMBERS for ids in accumulate(map(outdated.get, months)))
+
+        def remaining(some_months: list[str], strategy: str) -> DataFrame:
+            ids = batch.where(F.col("old_month").isin(some_months)).select("sale_id")
+            return self.table.read(some_months).join(ids.hint(strategy), "sale_id", "left_anti")
+
+        kept = remaining(months[:fit], "broadcast"), remaining(months[fit:], "merge")
+        arriving = self.table.clustered(batch.select(self.table.columns))
         note = {"batch_id": batch_id, "tallies": tallies}
-        self.table.overwrite_partitions(self.table.clustered(merged), months, note)
+        self.table.overwrite_partitions(union_all([*kept, arriving]), months, note)
 
     def _log_last_batch(self) -> None:
         """Log the last merge from the note stored with it, and from the months as they now are."""
