@@ -98,3 +98,9 @@ def test_stored_months_are_shuffled_only_if_their_outdated_ids_are_many(
         (1, "2021-03", 0, 0, 0, 2, 29, 29),
         (1, "2021-04", 1, 1, 2, 0, 33, 69),
     ]
+
+
+def test_units_by_period_are_summed_in_small_tasks(spark, shop):
+    report = JOBS["units_by_period"](spark, shop.folder)
+    assert largest_share(report) < 2 / TASKS
+    assert_same_table(report, run_sql(plain_sql()["units_by_period"], shop.folder))
