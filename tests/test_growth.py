@@ -104,3 +104,21 @@ def test_units_by_period_are_summed_in_small_tasks(spark, shop):
     report = JOBS["units_by_period"](spark, shop.folder)
     assert largest_share(report) < 2 / TASKS
     assert_same_table(report, run_sql(plain_sql()["units_by_period"], shop.folder))
+
+
+def test_corrections_and_their_withdrawal_shuffle_each_side_once(
+    spark, shop, warehouse, configure, writes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    fact, opening = warehouse.published(SALES), shop.first_copy(SALES)
+    fact.merge(opening)
+    before = rows_of(fact.read())
+    batch = [(n, 1, COPIED, n, None, 1, 1, 9, "R") for n in range(0, LINES, 1_000)]
+    fact.merge(literal_rows(spark, batch, SALES.batch_schema))
+    assert fact.read().where("units_sold = 9 AND sale_date IS NULL").count() == len(batch)
+    fact.withdraw([1], opening)
+
+    assert rows_of(fact.read()) == before
+    (_, correcting, _), (_, withdrawing, _) = writes[1:]
+    assert "REBALANCE" not in correcting and "SortMergeJoin" not in correcting
+    assert withdrawing.count("Exchange") == 2

@@ -64,15 +64,16 @@ def net_effect(batches: DataFrame, key: str, order: str, from_first: Sequence[st
 
 
 def overwrite_matches(
-    target: DataFrame, batch: DataFrame, key: str, columns: Sequence[str]
+    target: DataFrame, batch: DataFrame, key: str, columns: Sequence[str], *dealt_by: str
 ) -> DataFrame:
     """Every target row, with ``columns`` taken from the batch wherever it holds the key.
 
-    The match decides, not the value: an incoming null overwrites too.
+    The match decides, not the value: an incoming null overwrites too. If both sides are already
+    ``dealt_by`` a column that follows from the key, naming it spares the join its shuffle.
     """
-    incoming = F.col("_incoming")
+    incoming, on = F.col("_incoming"), [key, *dealt_by]
     return (
-        target.join(batch.select(key, F.struct(*columns).alias("_incoming")), key, "left")
+        target.join(batch.select(*on, F.struct(*columns).alias("_incoming")), on, "left")
         .withColumns(
             {c: F.when(incoming.isNotNull(), incoming[c]).otherwise(F.col(c)) for c in columns}
         )

@@ -10,7 +10,7 @@ from tillhouse.entities import ROW_ID, Entity
 from tillhouse.functions.sales_rules import ALL_LINES, admits
 from tillhouse.operators.numbering import number_groups
 from tillhouse.operators.staging import fill_defaults
-from tillhouse.operators.upsert import look_up, matched_rows, net_effect, overwrite_matches
+from tillhouse.operators.upsert import look_up, matched_rows, net_effect
 from tillhouse.operators.versions import latest_versions
 from tillhouse.session import checkpointed
 from tillhouse.sources.ranged import KEY_RANGE, KeyRanges
@@ -111,7 +111,7 @@ class PublishedTable:
         with defaults, or goes if it has none. Returns those keys with their ``withdrawn_batch``,
         beside the source row restored.
         """
-        key, source_key, version = self.entity.key, self.entity.source_key, self.table.version
+        source_key, version = self.entity.source_key, self.table.version
         withdrawn = sorted({*self.table.note.get("withdrawn", []), *batch_ids})
         hit = checkpointed(
             self.versions()
@@ -122,13 +122,10 @@ class PublishedTable:
         earlier = latest_versions(look_up(others, hit, source_key), source_key)
         altered = checkpointed(hit.join(earlier, source_key, "left"))
         restored = self._ranges.placed(self._as_published(fill_defaults(altered, self.entity)))
-
-        def fall_back(stored: DataFrame) -> DataFrame:
-            columns = [*self.entity.attribute_names, *SOURCE_VERSION]
-            return overwrite_matches(stored, restored, key, columns).dropna(subset="source_batch")
-
+        columns = [*self.entity.attribute_names, *SOURCE_VERSION]
         ranges, nothing = self.table.partitions_of(restored), self.table.read([])
-        self._ranges.change(fall_back, ranges, nothing, [], {"withdrawn": withdrawn}, version)
+        note, is_gone = {"withdrawn": withdrawn}, F.col("source_batch").isNull()
+        self._ranges.correct(restored, columns, ranges, nothing, [], note, version, is_gone)
         return altered
 
     def _not_withdrawn(self, batch_id: Column) -> Column:
@@ -202,8 +199,9 @@ class PublishedTable:
             note["inserted"] = list((tally | dict(inserted)).items())
         columns = [*self.entity.attribute_names, *restamp, *SOURCE_VERSION]
         groups = ["first_batch", KEY_RANGE]
-        self._ranges.change(
-            lambda stored: overwrite_matches(stored, placed.where("NOT is_new"), key, columns),
+        self._ranges.correct(
+            placed.where("NOT is_new"),
+            columns,
             [size[KEY_RANGE] for size in sizes if not size.is_new],
             number_groups(placed.where("is_new"), groups, new_sizes, key, ROW_ID, after=last_id),
             [start for _, start, _ in new_sizes],

@@ -1,13 +1,16 @@
 """Stored tables that are divided into equally wide ranges of a whole-number key."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.operators.large_groups import tasks_needed
+from tillhouse.operators.upsert import overwrite_matches
 from tillhouse.sources.stored import StoredTable
 
 KEY_RANGE = "key_range"
+TASK = "_task"
 
 NARROWEST_BITS = 17
 MAX_RANGES = 1 << 17
@@ -21,6 +24,18 @@ def range_start(key: str, bits: int | None = None) -> Column:
     return F.col(key).cast("bigint").bitwiseAND(-1 << (bits or NARROWEST_BITS))
 
 
+def dealt_by_range(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """``rows`` over as many tasks as ``size`` rows need, each narrowest range whole in its task.
+
+    Tables dealt for the same size join on key and ``TASK`` without another shuffle. Ranges go
+    round the tasks in turn, each lap from a hashed start, so that evenly spaced ones spread too.
+    """
+    tasks = tasks_needed(rows.sparkSession, size)
+    number = F.shiftright(F.col(key).cast("bigint"), NARROWEST_BITS)
+    task = F.pmod(number + F.hash(number - F.pmod(number, tasks)), tasks).cast("int")
+    return rows.withColumn(TASK, task).repartitionById(tasks, F.col(TASK))
+
+
 class KeyRanges:
     """Reads and changes a table range by range.
 
@@ -86,11 +101,52 @@ class KeyRanges:
         """
         ranges = {*rewritten, *self.table.fragmented(added_to)}
         kept = self.table.clustered(rewrite(self.table.read(ranges)), self._key)
-        note = self.table.note | (note or {}) | {"range_bits": self._bits}
-        self.table.append(kept.unionByName(added.select(kept.columns)), ranges, note, based_on)
+        self._store(kept, added, ranges, note, based_on)
+
+    def correct(
+        self,
+        corrections: DataFrame,
+        columns: Sequence[str],
+        corrected: Iterable[int],
+        added: DataFrame,
+        added_to: Iterable[int],
+        note: dict | None = None,
+        based_on: int | None = None,
+        dropping: Column | None = None,
+    ) -> None:
+        """A :meth:`change` that takes ``columns`` from corrections, which hold each key once.
+
+        Ranges meet their corrections in the task that writes them, so they are shuffled only once.
+        A widened range may be too large for a task, and is joined by key and then filed again.
+        Rows for which ``dropping`` holds after the correction are left out.
+        """
+        key, ranges = self._key, {*corrected, *self.table.fragmented(added_to)}
+        kept = self.table.read(ranges)
+        if self._bits > NARROWEST_BITS:
+            kept = self.table.clustered(overwrite_matches(kept, corrections, key, columns), key)
+        elif ranges:
+            size = len(ranges) << self._bits
+            old, new = (dealt_by_range(rows, key, size) for rows in (kept, corrections))
+            kept = overwrite_matches(old, new.hint("shuffle_hash"), key, columns, TASK).drop(TASK)
+        if dropping is not None:
+            kept = kept.where(~dropping)
+        self._store(kept, added, ranges, note, based_on)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add ``rows`` to whatever their ranges hold."""
         ranges = [size[KEY_RANGE] for size in self.sizes(rows)]
         filed = self.table.clustered(self.placed(rows))
         self.change(lambda stored: stored, [], filed, ranges, note)
+
+    def _store(
+        self,
+        kept: DataFrame,
+        added: DataFrame,
+        emptying: set[int],
+        note: dict | None,
+        based_on: int | None,
+    ) -> None:
+        note = self.table.note | (note or {}) | {"range_bits": self._bits}
+        # Even an empty union would hide the order of the added rows, and have them sorted again.
+        rows = kept.unionByName(added.select(kept.columns)) if emptying else added
+        self.table.append(rows, emptying, note, based_on)
