@@ -122,3 +122,15 @@ def test_corrections_and_their_withdrawal_shuffle_each_side_once(
     (_, correcting, _), (_, withdrawing, _) = writes[1:]
     assert "REBALANCE" not in correcting and "SortMergeJoin" not in correcting
     assert withdrawing.count("Exchange") == 2
+
+
+def test_reconciling_keeps_neighbouring_keys_together_and_reads_compact_files(shop, warehouse):
+    fact, newest = warehouse.published(SALES), shop.first_copy(SALES)
+    outdated = newest.withColumn("units_sold", F.expr("if(sale_id < 150, 7, units_sold)"))
+    fact.merge(outdated.where("sale_id >= 100"))
+    lag = unpublished_versions(newest, warehouse.sales.hint("merge"), SALES)
+
+    assert "hashpartitioning(sale_id" not in final_plan(lag)
+    assert rows_of(lag) == [(0, LINES, 100, 50, LINES - 150)]
+    files = Path(warehouse.folder).rglob("*.parquet")
+    assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}

@@ -82,14 +82,15 @@ def overwrite_matches(
 
 
 def classify_changes(
-    target: DataFrame, batch: DataFrame, key: str, columns: Sequence[str]
+    target: DataFrame, batch: DataFrame, key: str, columns: Sequence[str], *dealt_by: str
 ) -> DataFrame:
     """The batch's rows with what an upsert would do to the target.
 
     ``outcome`` is 'no_key', 'new', 'changed' or 'unchanged'. ``changed_columns`` names the
     columns that differ, separated by commas, and is null unless the row is changed.
+    ``dealt_by`` is as in :func:`overwrite_matches`.
     """
-    stored = F.col("_stored")
+    stored, on = F.col("_stored"), [key, *dealt_by]
     differing = F.concat_ws(",", *(F.when(~F.col(c).eqNullSafe(stored[c]), c) for c in columns))
     outcome = (
         F.when(F.col(key).isNull(), "no_key")
@@ -98,7 +99,7 @@ def classify_changes(
         .otherwise("unchanged")
     )
     return (
-        batch.join(target.select(key, F.struct(*columns).alias("_stored")), key, "left")
+        batch.join(target.select(*on, F.struct(*columns).alias("_stored")), on, "left")
         .withColumn("outcome", outcome)
         .withColumn("changed_columns", F.when(F.col("outcome") == "changed", differing))
         .drop("_stored")

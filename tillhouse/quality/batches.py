@@ -14,6 +14,7 @@ from tillhouse.operators.staging import convert_labels, fill_defaults
 from tillhouse.operators.upsert import classify_changes, near_keys_of, new_rows
 from tillhouse.operators.validation import column_rules
 from tillhouse.operators.versions import first_per_key
+from tillhouse.sources.ranged import TASK, dealt_by_range
 
 
 def profile_columns(copies: DataFrame, entity: Entity) -> DataFrame:
@@ -112,20 +113,29 @@ def issue_resolution(accepted: DataFrame) -> DataFrame:
     )
 
 
-def unpublished_versions(newest: DataFrame, published: DataFrame, entity: Entity) -> DataFrame:
+def unpublished_versions(
+    newest: DataFrame, published: DataFrame, entity: Entity, size: int | None = None
+) -> DataFrame:
     """Per batch, the keys it has the ``newest`` version of, and how many are missing or stale.
 
     Defaults are filled on both sides, so the result does not depend on the load's policy. A
     number label that is no number differs from whatever is published.
+
+    The sides meet range by range: neighbouring rows travel together, and so compress better than
+    when scattered by key. A rough ``size`` of ``newest`` spares counting it.
     """
-    rules = column_rules(entity, entity.source_key)
+    key, size = entity.source_key, newest.count() if size is None else size
+    rules = column_rules(entity, key)
     labels = [rule.broken for rule in rules if rule.problem == "not_smallint"]
     marked = newest.withColumn("unconvertible", reduce(or_, labels, F.lit(False)))
-    target, due = (fill_defaults(r, entity) for r in (published, convert_labels(marked, entity)))
+    target, due = (
+        dealt_by_range(fill_defaults(rows, entity), key, size)
+        for rows in (published, convert_labels(marked, entity))
+    )
     missing = F.col("outcome") == "new"
     current = (F.col("outcome") == "unchanged") & ~F.col("unconvertible")
     return (
-        classify_changes(target, due, entity.source_key, entity.attribute_names)
+        classify_changes(target, due, key, entity.attribute_names, TASK)
         .groupBy("batch_id")
         .agg(
             F.count("*").alias("source_keys"),

@@ -81,7 +81,8 @@ def reconcile_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str
 
     def lag(entity: Entity) -> DataFrame:
         newest, published = source.newest_rows(entity), warehouse.rows(entity)
-        return batches.unpublished_versions(newest, published, entity)
+        size = source.all_copies(entity).count()
+        return batches.unpublished_versions(newest, published, entity, size)
 
     return _for_each(ENTITIES, lag)
 

@@ -28,6 +28,8 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.files import Folder
 
 MAX_FOLDERS_PER_PARTITION = 8
+# Rows are written again and again, and text keys shrink far more under this than under Snappy.
+COMPRESSION = "zstd"
 
 _VERSIONS = "_versions"
 _WHOLE_TABLE = ""
@@ -215,7 +217,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, base: _Version) -> dict[str, list[str]]:
         name = f"write={base.number + 1}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in self._struct])
-        typed.write.parquet(f"{self._folder.path}/{name}", partitionBy=self.partition_by)
+        path = f"{self._folder.path}/{name}"
+        typed.write.parquet(path, partitionBy=self.partition_by, compression=COMPRESSION)
         self._written_here[name] = self._folders_in(name)
         return {value: [folder] for value, folder in self._written_here[name].items()}
 
