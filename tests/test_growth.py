@@ -134,3 +134,9 @@ def test_reconciling_keeps_neighbouring_keys_together_and_reads_compact_files(sh
     assert rows_of(lag) == [(0, LINES, 100, 50, LINES - 150)]
     files = Path(warehouse.folder).rglob("*.parquet")
     assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_prices_are_restated_in_small_tasks(spark, shop):
+    report = JOBS["price_restatement"](spark, shop.folder)
+    assert largest_share(report) < 2 / TASKS
+    assert_same_table(report, run_sql(plain_sql()["price_restatement"], shop.folder))

@@ -140,7 +140,8 @@ def price_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far turnover at current prices departs from turnover at the prices of the day."""
     source = Source(spark, source_dir)
     changes = products.price_changes(source.products, source.later_copies(PRODUCTS))
-    return products.price_restatement(source.newest_rows(SALES), changes)
+    size = sum(source.all_copies(entity).count() for entity in (SALES, PRODUCTS))
+    return products.price_restatement(source.newest_rows(SALES), changes, size)
 
 
 def same_store_growth(spark: SparkSession, folder: str) -> DataFrame:

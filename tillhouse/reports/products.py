@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.numbers import MONEY, amount, or_zero, ratio, total
 from tillhouse.functions.text import group_label
-from tillhouse.operators.large_groups import over_earlier_rows, row_count, sum_of
+from tillhouse.operators.large_groups import over_earlier_rows, row_count, spread_by_size, sum_of
 from tillhouse.operators.versions import first_per_key
 from tillhouse.reports.joins import in_listed_stores, with_money
 
@@ -111,33 +111,40 @@ def price_changes(products: DataFrame, later_copies: DataFrame) -> DataFrame:
     )
 
 
-def with_prices_in_force(days: DataFrame, changes: DataFrame) -> DataFrame:
+def with_prices_in_force(days: DataFrame, changes: DataFrame, size: int | None = None) -> DataFrame:
     """Rows with one ``product_id`` and ``day`` each, given ``price_then`` and ``price_now``.
 
     This is an as-of join without pairing: both kinds of row are sorted into one timeline per
     product, at most two rows a day, and prices are carried along it. Rows from before a
-    product's first price drop out.
+    product's first price drop out. A rough ``size`` of both together spares counting them.
     """
+    rows = days.unionByName(changes, allowMissingColumns=True)
     timeline = Window.partitionBy("product_id").orderBy("day", F.col("unit_price").isNull())
     whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     price = F.last("unit_price", ignorenulls=True)
     return (
-        days.unionByName(changes, allowMissingColumns=True)
+        spread_by_size(rows, rows.count() if size is None else size, "product_id")
         .withColumns({"price_then": price.over(timeline), "price_now": price.over(whole_timeline)})
         .where(F.col("unit_price").isNull() & F.col("price_then").isNotNull())
         .drop("unit_price")
     )
 
 
-def price_restatement(sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """Monthly turnover per product at the prices of the time and at today's, and the gap."""
+def price_restatement(sales: DataFrame, changes: DataFrame, size: int | None = None) -> DataFrame:
+    """Monthly turnover per product at the prices of the time and at today's, and the gap.
+
+    The number of tasks follows the rows of both inputs. A rough ``size`` spares counting them.
+    """
+    if size is None:
+        size = sales.count() + changes.count()
     daily = (
         sales.dropna(subset=["product_id", "sale_date"])
+        .transform(spread_by_size, size, "product_id", "sale_date")
         .groupBy("product_id", F.col("sale_date").alias("day"))
         .agg(total("units_sold").alias("units"))
     )
     return (
-        with_prices_in_force(daily, changes)
+        with_prices_in_force(daily, changes, size)
         .groupBy("product_id", month_label("day").alias("sale_month"))
         .agg(
             F.sum("units").alias("units"),
