@@ -140,3 +140,8 @@ def test_prices_are_restated_in_small_tasks(spark, shop):
     report = JOBS["price_restatement"](spark, shop.folder)
     assert largest_share(report) < 2 / TASKS
     assert_same_table(report, run_sql(plain_sql()["price_restatement"], shop.folder))
+
+
+def test_the_first_copy_is_staged_without_sorting_it_by_batch(spark, shop, writes):
+    assert JOBS["load_sales_quarantine"](spark, shop.folder).count() == LINES
+    assert [divided_by for path, _, divided_by in writes if "/staging_sales/" in path] == [None]

@@ -156,8 +156,15 @@ class EntityLoad:
                 yield Step(batch_id, reached, is_last=batch_id == accepted[-1])
 
     def _stage_and_check(self, copies: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-        """One pass over the source stages all batches, and one over staging checks and counts."""
-        if unstaged := [batch for batch in batches if not self._staging.holds(batch.batch_id)]:
+        """Stage all batches, then check and count them in one pass over staging.
+
+        The first copy is written by itself, so that its many rows need no sorting by batch.
+        """
+        unstaged = [batch for batch in batches if not self._staging.holds(batch.batch_id)]
+        if unstaged and unstaged[0].batch_id == FIRST_BATCH.batch_id:
+            first = unstaged.pop(0)
+            self._staging.overwrite_partition(stage(copies, self.entity, [first]), first.batch_id)
+        if unstaged:
             self._staging.overwrite_partitions(stage(copies, self.entity, unstaged))
         staged, key = self._staging.read(batch.batch_id for batch in batches), self.entity.key
         return checkpointed(batch_findings(staged, self.entity, range_start(key).alias(key)))

@@ -167,6 +167,13 @@ class StoredTable:
         self._commit(base, self._without(base, partitions) | self._write(rows, base), note)
         self._discard_unused(base)
 
+    def overwrite_partition(self, rows: DataFrame, partition: Partition) -> None:
+        """Replace one partition by ``rows``. They all belong to it, so no task sorts its share."""
+        base = self._current()
+        written = {} if rows.isEmpty() else self._write(rows, base, partition)
+        self._commit(base, self._without(base, [partition]) | written, None)
+        self._discard_unused(base)
+
     def append(
         self,
         rows: DataFrame,
@@ -214,11 +221,17 @@ class StoredTable:
         dropped = set(map(str, partitions))
         return {value: held for value, held in version.folders.items() if value not in dropped}
 
-    def _write(self, rows: DataFrame, base: _Version) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, base: _Version, only: Partition | None = None
+    ) -> dict[str, list[str]]:
         name = f"write={base.number + 1}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in self._struct])
         path = f"{self._folder.path}/{name}"
-        typed.write.parquet(path, partitionBy=self.partition_by, compression=COMPRESSION)
+        if only is None:
+            typed.write.parquet(path, partitionBy=self.partition_by, compression=COMPRESSION)
+        else:
+            folder = f"{path}/{self.partition_by}={only}"
+            typed.drop(self.partition_by).write.parquet(folder, compression=COMPRESSION)
         self._written_here[name] = self._folders_in(name)
         return {value: [folder] for value, folder in self._written_here[name].items()}
 
