@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import hash_bucket
 from tillhouse.functions.literals import literal_rows
+from tillhouse.operators.large_groups import tasks_needed
 from tillhouse.session import checkpointed
 
 MIN_ROWS_PER_PART = 250_000
@@ -28,17 +29,21 @@ def _number_parts(
     rows: DataFrame, parts: Sequence[str], sizes: Sequence[tuple], key: str, name: str, after: int
 ) -> DataFrame:
     sizes = sorted(sizes)
-    offsets = accumulate((size[-1] for size in sizes), initial=after)
+    *offsets, all_rows = accumulate((size[-1] for size in sizes), initial=0)
     starts = literal_rows(
         rows.sparkSession,
         [(*size[:-1], offset) for size, offset in zip(sizes, offsets, strict=False)],
         ", ".join(f"{column} bigint" for column in (*parts, "_offset")),
     )
-    return (
-        rows.withColumn("_place", F.row_number().over(Window.partitionBy(*parts).orderBy(key)))
-        .join(F.broadcast(starts), list(parts))
-        .select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(name))
-    )
+    # With the finest division first, a write that is divided by it need not sort again.
+    placed, part = rows.join(F.broadcast(starts), list(parts)), [*reversed(parts)]
+    if (tasks := tasks_needed(rows.sparkSession, all_rows)) > 1:
+        # Each task takes a run of whole parts, so its share does not grow with the table.
+        task = (F.col("_offset") / all_rows * tasks).cast("int")
+        placed = placed.withColumn("_task", task).repartitionById(tasks, F.col("_task"))
+        part.append("_task")
+    place = F.row_number().over(Window.partitionBy(*part).orderBy(key))
+    return placed.select(*rows.columns, (F.col("_offset") + place + after).alias(name))
 
 
 def number_groups(
