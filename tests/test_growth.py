@@ -124,6 +124,13 @@ def test_corrections_and_their_withdrawal_shuffle_each_side_once(
     assert withdrawing.count("Exchange") == 2
 
 
+def test_a_breakdown_sums_its_products_in_small_tasks(spark, shop):
+    report = JOBS["sales_breakdown"](spark, shop.folder)
+    tasks = re.findall(r"hashpartitioning\([^)]*product_id#\d+L, (\d+)\)", final_plan(report))
+    assert min(map(int, tasks)) >= TASKS
+    assert_same_table(report, run_sql(plain_sql()["sales_breakdown"], shop.folder))
+
+
 def test_reconciling_keeps_neighbouring_keys_together_and_reads_compact_files(shop, warehouse):
     fact, newest = warehouse.published(SALES), shop.first_copy(SALES)
     outdated = newest.withColumn("units_sold", F.expr("if(sale_id < 150, 7, units_sold)"))
