@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_table, final_plan, rows_of, run_sql
 from tests.tables import write_source
 from tillhouse.catalog import JOBS
-from tillhouse.entities import FIRST_BATCH, SALES
+from tillhouse.entities import FIRST_BATCH, SALES, Batch
 from tillhouse.functions.literals import literal_rows
 from tillhouse.operators import large_groups
 from tillhouse.operators.numbering import number_groups
-from tillhouse.operators.staging import stage
+from tillhouse.operators.staging import publishable, stage
 from tillhouse.operators.validation import batch_findings, verdicts_on
 from tillhouse.plain_sql import plain_sql
-from tillhouse.plans import monthly
+from tillhouse.plans import monthly, published
 from tillhouse.quality.batches import unpublished_versions
 from tillhouse.reports.periods import sales_report
 from tillhouse.sources import ranged
@@ -172,3 +172,55 @@ def test_more_rows_are_numbered_by_more_tasks(shop):
     numbered = number_groups(rows, ["hundred"], sizes, "sale_id", "number", after=7)
     assert largest_share(numbered) < 2 / TASKS
     assert rows_of(numbered, "sale_id", "number") == [(n, n + 8) for n in range(LINES)]
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, shop, tmp_path_factory) -> Source:
+    """The shop with two overlapping batches of new and corrected sales, many of them returns."""
+    firsts = {1: LINES // 2, 2: LINES * 3 // 4}
+    folder = write_source(
+        tmp_path_factory.mktemp("backlog"),
+        receipt_lines=rows_of(shop.sales),
+        calendar_days=rows_of(shop.calendar),
+        products=rows_of(shop.products),
+        stores=[(n, f"Shop {n}", f"Town {n % 500}", f"Site {n % 400}") for n in range(1_000)],
+        receipt_line_batches=[
+            (batch * 2 * LINES + n, batch, COPIED, n, DAYS[n % 61], n % 997, 7, n % 4 - batch, "R")
+            for batch, first in firsts.items()
+            for n in range(first, first + LINES // 2)
+        ],
+        load_batches=[(batch, "sales", COPIED) for batch in firsts],
+    )
+    return Source(spark, folder)
+
+
+@pytest.fixture
+def merges(monkeypatch) -> list[tuple[str, float]]:
+    """The plan and the busiest task's share, each time that a backlog meets the stored rows."""
+    seen, checkpointed = [], published.checkpointed
+
+    def noting(rows: DataFrame) -> DataFrame:
+        kept = checkpointed(rows)
+        seen.append((final_plan(rows), largest_share(kept)))
+        return kept
+
+    monkeypatch.setattr(published, "checkpointed", noting)
+    return seen
+
+
+def assert_merged_in_small_tasks(merges: list[tuple[str, float]]) -> None:
+    ((plan, share),) = merges
+    assert "Broadcast" not in plan
+    assert re.findall(r"hashpartitioning\(row_key#\d+, (\d+)\)", plan) == [str(TASKS)] * 2
+    assert share < 2 / TASKS
+
+
+def test_a_large_batch_meets_the_stored_rows_in_small_tasks(shop, warehouse, merges):
+    fact, later = warehouse.published(SALES), Batch(1, COPIED)
+    fact.merge(shop.first_copy(SALES))
+    moved = {"sale_id": F.col("sale_id") + 100, "units_sold": F.lit(9), "batch_id": F.lit(1)}
+    rows = publishable(stage(shop.sales.withColumns(moved), SALES, [later]), SALES)
+
+    assert fact.upsert(rows, [1]) == {1: 100}
+    assert rows_of(fact.read().groupBy("units_sold").count()) == [(1, 100), (9, LINES)]
+    assert_merged_in_small_tasks(merges)

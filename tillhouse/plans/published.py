@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ROW_ID, Entity
 from tillhouse.functions.sales_rules import ALL_LINES, admits
+from tillhouse.operators.large_groups import spread_by_size, tasks_needed
 from tillhouse.operators.numbering import number_groups
 from tillhouse.operators.staging import fill_defaults
 from tillhouse.operators.upsert import look_up, matched_rows, net_effect
@@ -159,12 +160,21 @@ class PublishedTable:
     def _classified(self, incoming: DataFrame, offered: DataFrame) -> DataFrame:
         """The incoming rows that are newer than what is stored, and whether each key ``is_new``.
 
-        ``offered`` has the same keys and is cheaper to read.
+        ``offered`` has the same keys and is cheaper to read. Few keys are looked up where the
+        stored rows lie. Many are divided among tasks, past which the stored rows stream: keys
+        compress so well that Spark would otherwise broadcast millions of them.
         """
         if not self.table.partitions:
             return incoming.withColumn("is_new", F.lit(True))
         key, version = self.entity.key, F.struct(*SOURCE_VERSION)
-        stored = self._matching(offered)
+        sizes = self._ranges.sizes(offered)
+        all_rows = sum(size["count"] for size in sizes)
+        stored = self.table.read(size[KEY_RANGE] for size in sizes)
+        if tasks_needed(self.table.spark, all_rows) == 1:
+            stored = matched_rows(stored, offered, key)
+        else:
+            stored = spread_by_size(stored, all_rows, key)
+            incoming = spread_by_size(incoming, all_rows, key).hint("shuffle_hash")
         return checkpointed(
             incoming.join(stored.select(key, version.alias("stored")), key, "left")
             .withColumn("is_new", F.col("stored").isNull())
