@@ -224,3 +224,9 @@ def test_a_large_batch_meets_the_stored_rows_in_small_tasks(shop, warehouse, mer
     assert fact.upsert(rows, [1]) == {1: 100}
     assert rows_of(fact.read().groupBy("units_sold").count()) == [(1, 100), (9, LINES)]
     assert_merged_in_small_tasks(merges)
+
+
+def test_a_lenient_backlog_is_netted_and_merged_in_small_tasks(spark, backlog, merges):
+    fact = JOBS["load_sales_lenient"](spark, backlog.folder).drop("row_id")
+    assert_same_table(fact, run_sql(plain_sql()["published_sales_lenient"], backlog.folder))
+    assert_merged_in_small_tasks(merges)

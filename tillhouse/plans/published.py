@@ -87,7 +87,8 @@ class PublishedTable:
         )
         if len(due) > 1:
             set_once = ["first_batch", *(stamp for stamp in _STAMPS if stamp not in restamp)]
-            incoming = net_effect(offered, self.entity.key, "row_batch", set_once)
+            backlog = spread_by_size(offered, offered.count(), self.entity.key)
+            incoming = net_effect(backlog, self.entity.key, "row_batch", set_once)
         tally = repeated | dict.fromkeys(due, 0)
         sizes = None
         if census is not None and len(due) == 1 and not self.table.partitions:
