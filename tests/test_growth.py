@@ -230,3 +230,9 @@ def test_a_lenient_backlog_is_netted_and_merged_in_small_tasks(spark, backlog, m
     fact = JOBS["load_sales_lenient"](spark, backlog.folder).drop("row_id")
     assert_same_table(fact, run_sql(plain_sql()["published_sales_lenient"], backlog.folder))
     assert_merged_in_small_tasks(merges)
+
+
+def test_a_plain_backlog_is_restamped_in_small_tasks(spark, backlog, merges):
+    fact = JOBS["load_sales_plain"](spark, backlog.folder).drop("row_id")
+    assert_same_table(fact, run_sql(plain_sql()["published_sales_plain"], backlog.folder))
+    assert_merged_in_small_tasks(merges)
