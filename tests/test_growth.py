@@ -236,3 +236,9 @@ def test_a_plain_backlog_is_restamped_in_small_tasks(spark, backlog, merges):
     fact = JOBS["load_sales_plain"](spark, backlog.folder).drop("row_id")
     assert_same_table(fact, run_sql(plain_sql()["published_sales_plain"], backlog.folder))
     assert_merged_in_small_tasks(merges)
+
+
+def test_the_audit_counts_a_backlog_that_is_merged_in_small_tasks(spark, backlog, merges):
+    audit = JOBS["load_warehouse"](spark, backlog.folder).drop("error")
+    assert_same_table(audit, run_sql(plain_sql()["load_outcomes"], backlog.folder))
+    assert_merged_in_small_tasks(merges)
