@@ -242,3 +242,9 @@ def test_the_audit_counts_a_backlog_that_is_merged_in_small_tasks(spark, backlog
     audit = JOBS["load_warehouse"](spark, backlog.folder).drop("error")
     assert_same_table(audit, run_sql(plain_sql()["load_outcomes"], backlog.folder))
     assert_merged_in_small_tasks(merges)
+
+
+def test_store_labels_are_summed_in_small_tasks(spark, backlog):
+    report = JOBS["report_published_star"](spark, backlog.folder)
+    assert_same_table(report, run_sql(plain_sql()["report_published_star"], backlog.folder))
+    assert largest_share(report) < 2 / TASKS

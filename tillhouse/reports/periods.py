@@ -95,19 +95,26 @@ def store_attribute_report(
     """Units, turnover and cost per grain and period, by each store ``attribute`` and its ``label``.
 
     Labels that differ only in case or trailing spaces count as one. The lines are summed per store
-    and day before anything multiplies them.
+    and day before anything multiplies them, and per label and day before the grains do. Each sum
+    is taken in as many tasks as the count of lines calls for.
     """
     sums = [
         F.sum("units").alias("units"),
         *(F.sum(name).cast(MONEY).alias(name) for name in ("turnover", "goods_cost")),
     ]
     labels = stores.unpivot("store_id", STORES.attribute_names, "attribute", "label")
+    size = sales.count()
     daily = (
         with_money(fill_defaults(sales, SALES), products)
         .withColumnRenamed("units_sold", "units")
+        .transform(spread_by_size, size, "store_id", "sale_date")
         .groupBy("store_id", "sale_date")
         .agg(*sums)
         .join(labels.withColumn("label", folded("label")), "store_id")
+        .transform(spread_by_size, size, "attribute", "label", "sale_date")
+        .groupBy("attribute", "label", "sale_date")
+        .agg(*sums)
+        .transform(spread_by_size, size, "attribute", "label")
     )
     dated = with_periods(daily, calendar, GRAINS)
     return dated.groupBy("grain", "period", "attribute", "label").agg(*sums)
