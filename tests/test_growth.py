@@ -248,3 +248,9 @@ def test_store_labels_are_summed_in_small_tasks(spark, backlog):
     report = JOBS["report_published_star"](spark, backlog.folder)
     assert_same_table(report, run_sql(plain_sql()["report_published_star"], backlog.folder))
     assert largest_share(report) < 2 / TASKS
+
+
+def test_a_restarted_load_merges_its_backlog_once_in_small_tasks(spark, backlog, merges):
+    counts = JOBS["resume_stopped_load"](spark, backlog.folder)
+    assert_same_table(counts, run_sql(plain_sql()["resume_stopped_load"], backlog.folder))
+    assert_merged_in_small_tasks(merges)
