@@ -254,3 +254,9 @@ def test_a_restarted_load_merges_its_backlog_once_in_small_tasks(spark, backlog,
     counts = JOBS["resume_stopped_load"](spark, backlog.folder)
     assert_same_table(counts, run_sql(plain_sql()["resume_stopped_load"], backlog.folder))
     assert_merged_in_small_tasks(merges)
+
+
+def test_a_scheduled_run_merges_what_is_due_in_small_tasks(spark, backlog, merges):
+    runs = JOBS["run_scheduled_loads"](spark, backlog.folder)
+    assert_same_table(runs, run_sql(plain_sql()["run_scheduled_loads"], backlog.folder))
+    assert_merged_in_small_tasks(merges)
