@@ -156,7 +156,7 @@ class EntityLoad:
                 yield Step(batch_id, reached, is_last=batch_id == accepted[-1])
 
     def _stage_and_check(self, copies: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-        """Stage all batches, then check and count them in one pass over staging.
+        """Stage all batches, then check and count them together.
 
         The first copy is written by itself, so that its many rows need no sorting by batch.
         """
