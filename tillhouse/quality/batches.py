@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.sales_rules import first_issue
-from tillhouse.operators.combine import broadcast_if_small, union_all
+from tillhouse.operators.combine import union_all
+from tillhouse.operators.large_groups import tasks_needed
 from tillhouse.operators.staging import convert_labels, fill_defaults
 from tillhouse.operators.upsert import classify_changes, near_keys_of, new_rows
 from tillhouse.operators.validation import column_rules
 from tillhouse.operators.versions import first_per_key
+from tillhouse.session import checkpointed
 from tillhouse.sources.ranged import TASK, dealt_by_range
 
 
@@ -98,13 +100,21 @@ def issue_resolution(accepted: DataFrame) -> DataFrame:
     """Per batch and issue, the ``flagged`` lines and how many of those sales are ``mended``.
 
     ``accepted`` holds the rows of accepted sales batches. A sale is mended if its newest version
-    has no issue at all. Only sales that were ever flagged have their versions compared.
+    has no issue at all. Only sales that were ever flagged have their versions compared. If they
+    are too many for one task, they meet the versions range by range instead of being broadcast.
     """
     versions = accepted.select("batch_id", "sale_id", first_issue().alias("issue"))
-    ever_flagged = broadcast_if_small(versions.dropna().select("sale_id").distinct())
-    newest_issue = F.first("issue").over(Window.partitionBy("sale_id").orderBy(F.desc("batch_id")))
+    flagged, sale = checkpointed(versions.dropna().select("sale_id")), ["sale_id"]
+    if tasks_needed(accepted.sparkSession, flagged.count()) == 1:
+        flagged = F.broadcast(flagged.distinct())
+    else:
+        size, sale = accepted.count(), ["sale_id", TASK]
+        versions = dealt_by_range(versions, "sale_id", size)
+        flagged = dealt_by_range(flagged, "sale_id", size).distinct().hint("shuffle_hash")
+    newest_issue = F.first("issue").over(Window.partitionBy(*sale).orderBy(F.desc("batch_id")))
     return (
-        versions.join(ever_flagged, "sale_id", "left_semi")
+        # Spark would move a semi join ahead of the dealing, and shuffle for it once more.
+        versions.join(flagged, sale)
         .withColumn("is_mended", newest_issue.isNull())
         .dropna(subset="issue")
         .groupBy("batch_id", "issue")
