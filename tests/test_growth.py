@@ -20,7 +20,7 @@ from tillhouse.operators.numbering import number_groups
 from tillhouse.operators.staging import publishable, stage
 from tillhouse.operators.validation import batch_findings, verdicts_on
 from tillhouse.plain_sql import plain_sql
-from tillhouse.plans import monthly, published
+from tillhouse.plans import loading, monthly, published
 from tillhouse.quality.batches import unpublished_versions
 from tillhouse.reports.periods import sales_report
 from tillhouse.sources import ranged
@@ -286,3 +286,20 @@ def test_many_flagged_sales_meet_their_versions_in_small_tasks(spark, tmp_path):
     assert_same_table(issues, run_sql(plain_sql()["sales_issue_resolution"], folder))
     plan = final_plan(issues)
     assert "Broadcast" not in plan and "hashpartitioning(sale_id" not in plan
+
+
+def test_a_task_reads_few_staged_rows_however_well_they_compress(
+    shop, warehouse, configure, monkeypatch
+):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    monkeypatch.setattr("tillhouse.plans.warehouse.ROWS_PER_STAGED_FILE", 100, raising=False)
+    load = loading.EntityLoad(warehouse, SALES, loading.PLAIN)
+    steps = load.steps(shop.all_copies(SALES), [FIRST_BATCH])
+
+    assert next(steps).reached == loading.LOGGED
+    assert largest_share(warehouse.staging(SALES).read()) <= 32 * 100 / LINES
+    assert [step.reached for step in steps] == [loading.PUBLISHED, loading.SUCCEEDED]
+    fact = warehouse.published(SALES).read()
+    assert rows_of(fact, "row_id") == [(n + 1,) for n in range(LINES)]
+    expected = run_sql(plain_sql()["published_sales_plain"], shop.folder)
+    assert_same_table(fact.drop("row_id"), expected)

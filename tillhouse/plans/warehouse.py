@@ -15,6 +15,10 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.ranged import KEY_RANGE
 from tillhouse.sources.stored import StoredTable
 
+# Spark fills a read task by compressed bytes plus a fixed cost per file, by default up to 32 files.
+# Short files thus limit its rows, all of which it holds when it shuffles them to very many tasks.
+ROWS_PER_STAGED_FILE = 125_000
+
 
 class Warehouse(Star):
     """Staging, dimensions, facts and logs under one folder.
@@ -29,11 +33,17 @@ class Warehouse(Star):
         self.audit = LoadAudit(spark, f"{self.folder}/load_audit")
         self._tables: dict[str, StoredTable] = {}
 
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> StoredTable:
+    def table(
+        self,
+        name: str,
+        schema: str,
+        partition_by: str | None = None,
+        rows_per_file: int | None = None,
+    ) -> StoredTable:
         """The named table. It reads as empty until something is written to it."""
         if name not in self._tables:
             path = f"{self.folder}/{name}"
-            self._tables[name] = StoredTable(self.spark, path, schema, partition_by)
+            self._tables[name] = StoredTable(self.spark, path, schema, partition_by, rows_per_file)
         return self._tables[name]
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -50,7 +60,8 @@ class Warehouse(Star):
 
     def staging(self, entity: Entity) -> StoredTable:
         """Batches that are copied but not published, side by side."""
-        return self.table(f"staging_{entity.name}", entity.staged_schema, "row_batch")
+        name = f"staging_{entity.name}"
+        return self.table(name, entity.staged_schema, "row_batch", ROWS_PER_STAGED_FILE)
 
     def published(self, entity: Entity) -> PublishedTable:
         schema = ", ".join([entity.published_schema, *(f"{c} bigint" for c in HIDDEN_COLUMNS)])

@@ -72,15 +72,21 @@ class StoredTable:
 
     Partition values are whole numbers or plain labels such as ``2021-04``, never null. Each
     change may carry a ``note``: a few values, such as the last id given out, that are stored
-    with the change or not at all.
+    with the change or not at all. A write begins a new file after every ``rows_per_file`` rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str | None = None,
+        rows_per_file: int | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
+        self.rows_per_file = rows_per_file
         self._struct = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
         self._known = _Version()
@@ -227,11 +233,14 @@ class StoredTable:
         name = f"write={base.number + 1}-{uuid.uuid4().hex[:12]}"
         typed = rows.select([F.col(f.name).cast(f.dataType) for f in self._struct])
         path = f"{self._folder.path}/{name}"
+        options = {"compression": COMPRESSION}
+        if self.rows_per_file:
+            options["maxRecordsPerFile"] = self.rows_per_file
         if only is None:
-            typed.write.parquet(path, partitionBy=self.partition_by, compression=COMPRESSION)
+            typed.write.options(**options).parquet(path, partitionBy=self.partition_by)
         else:
             folder = f"{path}/{self.partition_by}={only}"
-            typed.drop(self.partition_by).write.parquet(folder, compression=COMPRESSION)
+            typed.drop(self.partition_by).write.options(**options).parquet(folder)
         self._written_here[name] = self._folders_in(name)
         return {value: [folder] for value, folder in self._written_here[name].items()}
 
