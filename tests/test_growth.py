@@ -303,3 +303,36 @@ def test_a_task_reads_few_staged_rows_however_well_they_compress(
     assert rows_of(fact, "row_id") == [(n + 1,) for n in range(LINES)]
     expected = run_sql(plain_sql()["published_sales_plain"], shop.folder)
     assert_same_table(fact.drop("row_id"), expected)
+
+
+@pytest.fixture(scope="module")
+def uneven_dir(tmp_path_factory) -> str:
+    """Batches 1 and 5 overfill a task, 2 to 4 fit one together, and 5 repeats a key."""
+    sizes = {1: 900, 2: 200, 3: 0, 4: 300, 5: 700, 6: 100}
+    lines = [
+        (batch * 1_000 + n, batch, COPIED, batch * 50 + n, DAYS[0], 1, 1, n % 9 - batch, "R")
+        for n in range(900)
+        for batch, size in sizes.items()
+        if n < size
+    ]
+    return write_source(
+        tmp_path_factory.mktemp("uneven"),
+        receipt_lines=[(n, DAYS[0], 1, 1, 1, "R") for n in range(300)],
+        receipt_line_batches=[*lines, next(line for line in lines if line[1] == 5)],
+        load_batches=[(batch, "sales", datetime(2023, 1, 4 * batch)) for batch in sizes],
+    )
+
+
+def staged_alone(writes: list[tuple[str, str, str | None]]) -> list[int | None]:
+    """For each write to the staged sales, its one batch, or None if it sorts several apart."""
+    return [
+        None if divided_by else int(path.rpartition("=")[2])
+        for path, _, divided_by in writes
+        if "/staging_sales/" in path
+    ]
+
+
+def test_batches_are_staged_together_only_if_one_task_could_sort_them(spark, uneven_dir, writes):
+    audit = JOBS["load_warehouse"](spark, uneven_dir).drop("error")
+    assert_same_table(audit, run_sql(plain_sql()["load_outcomes"], uneven_dir))
+    assert staged_alone(writes) == [0, 1, None, 5, 6]

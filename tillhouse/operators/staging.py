@@ -1,14 +1,15 @@
 """The shapes a row takes between the source and the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from tillhouse.entities import Batch, Entity
+from tillhouse.entities import FIRST_BATCH, Batch, Entity
 from tillhouse.functions.literals import literal_array
 from tillhouse.functions.text import to_smallint
+from tillhouse.operators.large_groups import tasks_needed
 
 
 def stage(copies: DataFrame, entity: Entity, batches: Sequence[Batch]) -> DataFrame:
@@ -30,6 +31,31 @@ def stage(copies: DataFrame, entity: Entity, batches: Sequence[Batch]) -> DataFr
     )
 
 
+def staging_groups(copies: DataFrame, batches: Sequence[Batch]) -> Iterator[list[Batch]]:
+    """The ordered ``batches``, divided into the groups that one write each should stage.
+
+    A write of several batches has every task sort its share by batch. So they go together only
+    while one task could hold all their rows. A larger batch goes alone and needs no sorting; the
+    first copy does so without being counted.
+    """
+    waiting = list(batches)
+    if waiting and waiting[0].batch_id == FIRST_BATCH.batch_id:
+        yield [waiting.pop(0)]
+    sizes = dict.fromkeys((batch.batch_id for batch in waiting), 0)
+    if len(waiting) > 1:
+        wanted = copies.where(F.col("batch_id").isin(list(sizes)))
+        sizes.update(wanted.groupBy("batch_id").count().collect())
+    group, group_size = [], 0
+    for batch in waiting:
+        if group and tasks_needed(copies.sparkSession, group_size + sizes[batch.batch_id]) > 1:
+            yield group
+            group, group_size = [], 0
+        group.append(batch)
+        group_size += sizes[batch.batch_id]
+    if group:
+        yield group
+
+
 def fill_defaults(rows: DataFrame, entity: Entity, only: Sequence[str] | None = None) -> DataFrame:
     """``rows`` with the entity's declared defaults for nulls, in all columns or ``only`` some."""
     defaults = {a.name: a.default for a in entity.attributes if a.default is not None}
