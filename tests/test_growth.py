@@ -336,3 +336,20 @@ def test_batches_are_staged_together_only_if_one_task_could_sort_them(spark, une
     audit = JOBS["load_warehouse"](spark, uneven_dir).drop("error")
     assert_same_table(audit, run_sql(plain_sql()["load_outcomes"], uneven_dir))
     assert staged_alone(writes) == [0, 1, None, 5, 6]
+
+
+def test_a_load_that_broke_off_while_staging_stages_only_the_rest(
+    spark, uneven_dir, warehouse, writes
+):
+    source = Source(spark, uneven_dir)
+    unreadable = F.when(F.col("batch_id") == 5, F.raise_error("lost")).otherwise(F.col("receipt"))
+    copies = source.all_copies(SALES).withColumn("receipt", unreadable)
+    with pytest.raises(Exception, match="lost"):
+        loading.EntityLoad(warehouse, SALES).run(copies, source.batches(SALES))
+    assert warehouse.staging(SALES).partitions == ["0", "1", "2", "4"]
+    writes.clear()
+
+    counts = JOBS["resume_stopped_load"](spark, uneven_dir, warehouse.folder)
+    assert_same_table(counts, run_sql(plain_sql()["resume_stopped_load"], uneven_dir))
+    assert staged_alone(writes) == [5, 6]
+    assert warehouse.staging(SALES).partitions == ["5"]
