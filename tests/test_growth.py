@@ -353,3 +353,9 @@ def test_a_load_that_broke_off_while_staging_stages_only_the_rest(
     assert_same_table(counts, run_sql(plain_sql()["resume_stopped_load"], uneven_dir))
     assert staged_alone(writes) == [5, 6]
     assert warehouse.staging(SALES).partitions == ["5"]
+
+
+def test_each_scheduled_run_stages_its_large_batches_without_sorting(spark, uneven_dir, writes):
+    runs = JOBS["run_scheduled_loads"](spark, uneven_dir)
+    assert_same_table(runs, run_sql(plain_sql()["run_scheduled_loads"], uneven_dir))
+    assert staged_alone(writes) == [0, 1, None, 5, 6]
