@@ -1,6 +1,7 @@
 """What one task holds, and what a change moves, stays small as the tables grow."""
 
 import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -359,3 +360,32 @@ def test_each_scheduled_run_stages_its_large_batches_without_sorting(spark, unev
     runs = JOBS["run_scheduled_loads"](spark, uneven_dir)
     assert_same_table(runs, run_sql(plain_sql()["run_scheduled_loads"], uneven_dir))
     assert staged_alone(writes) == [0, 1, None, 5, 6]
+
+
+@pytest.mark.parametrize("close_ids", [0, LINES - 1_000])
+def test_a_restart_corrects_widened_ranges_in_small_tasks(
+    spark, warehouse, tmp_path, monkeypatch, close_ids
+):
+    monkeypatch.setattr("tillhouse.plans.warehouse.ROWS_PER_PUBLISHED_FILE", 300, raising=False)
+    ids = [*range(close_ids), *(-1_000 * n for n in range(1, LINES - close_ids + 1))]
+    later = [(n, 1, COPIED, key, None, 1, 1, 9, "R") for n, key in enumerate([*ids[::7], -1])]
+    folder = write_source(
+        tmp_path / "source",
+        receipt_lines=[(key, DAYS[0], 1, 1, 1, "R") for key in ids],
+        receipt_line_batches=later,
+        load_batches=[(1, "sales", COPIED)],
+    )
+    counts = JOBS["resume_stopped_load"](spark, folder, warehouse.folder)
+
+    assert_same_table(counts, run_sql(plain_sql()["resume_stopped_load"], folder))
+    fact = warehouse.published(SALES)
+    expected = run_sql(plain_sql()["published_sales_lenient"], folder)
+    assert_same_table(fact.read().drop("row_id"), expected)
+    assert rows_of(fact.read(), "row_id") == [(n + 1,) for n in range(LINES + 1)]
+    assert fact.table.note["range_bits"] > ranged.NARROWEST_BITS
+    files = [file for path in fact.table.paths() for file in Path(path).glob("*.parquet")]
+    lengths, by_task = [pq.read_metadata(file).num_rows for file in files], Counter()
+    for file, length in zip(files, lengths, strict=True):
+        by_task[file.name.split("-")[1]] += length
+    assert max(by_task.values()) < 2 * LINES / TASKS
+    assert max(lengths) <= 300

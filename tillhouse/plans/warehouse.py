@@ -12,12 +12,13 @@ from tillhouse.plans.published import HIDDEN_COLUMNS, PublishedTable
 from tillhouse.session import scratch_folder
 from tillhouse.sources.copies import Source, Star
 from tillhouse.sources.files import Folder
-from tillhouse.sources.ranged import KEY_RANGE
+from tillhouse.sources.ranged import KEY_RANGE, NARROWEST_BITS
 from tillhouse.sources.stored import StoredTable
 
 # Spark fills a read task by compressed bytes plus a fixed cost per file, by default up to 32 files.
 # Short files thus limit its rows, all of which it holds when it shuffles them to very many tasks.
 ROWS_PER_STAGED_FILE = 125_000
+ROWS_PER_PUBLISHED_FILE = 1 << NARROWEST_BITS
 
 
 class Warehouse(Star):
@@ -65,7 +66,8 @@ class Warehouse(Star):
 
     def published(self, entity: Entity) -> PublishedTable:
         schema = ", ".join([entity.published_schema, *(f"{c} bigint" for c in HIDDEN_COLUMNS)])
-        return PublishedTable(entity, self.table(entity.published_table, schema, KEY_RANGE))
+        table = self.table(entity.published_table, schema, KEY_RANGE, ROWS_PER_PUBLISHED_FILE)
+        return PublishedTable(entity, table)
 
     @property
     def issue_log(self) -> IssueLog:

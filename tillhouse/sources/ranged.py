@@ -1,10 +1,13 @@
 """Stored tables that are divided into equally wide ranges of a whole-number key."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import hash_bucket
+from tillhouse.functions.literals import literal_rows
 from tillhouse.operators.large_groups import tasks_needed
 from tillhouse.operators.upsert import overwrite_matches
 from tillhouse.sources.stored import StoredTable
@@ -36,6 +39,29 @@ def dealt_by_range(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.withColumn(TASK, task).repartitionById(tasks, F.col(TASK))
 
 
+def _dealt_by_count(placed: DataFrame, key: str, sizes: Mapping[int, int]) -> DataFrame:
+    """Like :func:`dealt_by_range`, for rows in ranges of any width whose ``sizes`` are known.
+
+    The ranges are laid end to end and each task takes an equal stretch. A range stays whole in
+    the task where it begins, unless it is longer than a stretch: then its keys spread by hash.
+    """
+    *offsets, all_rows = accumulate(sizes.values(), initial=0)
+    tasks = tasks_needed(placed.sparkSession, all_rows)
+    layout = literal_rows(
+        placed.sparkSession,
+        list(zip(sizes, sizes.values(), offsets, strict=True)),
+        f"{KEY_RANGE} bigint, _size bigint, _offset bigint",
+    )
+    size = F.col("_size")
+    within = F.when(size > all_rows / tasks, hash_bucket(key, size)).otherwise(0)
+    task = ((F.col("_offset") + within) / all_rows * tasks).cast("int")
+    return (
+        placed.join(F.broadcast(layout), KEY_RANGE)
+        .select(*placed.columns, task.alias(TASK))
+        .repartitionById(tasks, F.col(TASK))
+    )
+
+
 class KeyRanges:
     """Reads and changes a table range by range.
 
@@ -117,16 +143,12 @@ class KeyRanges:
         """A :meth:`change` that takes ``columns`` from corrections, which hold each key once.
 
         Ranges meet their corrections in the task that writes them, so they are shuffled only once.
-        A widened range may be too large for a task, and is joined by key and then filed again.
         Rows for which ``dropping`` holds after the correction are left out.
         """
         key, ranges = self._key, {*corrected, *self.table.fragmented(added_to)}
         kept = self.table.read(ranges)
-        if self._bits > NARROWEST_BITS:
-            kept = self.table.clustered(overwrite_matches(kept, corrections, key, columns), key)
-        elif ranges:
-            size = len(ranges) << self._bits
-            old, new = (dealt_by_range(rows, key, size) for rows in (kept, corrections))
+        if ranges:
+            old, new = self._dealt_alike(kept, corrections, len(ranges))
             kept = overwrite_matches(old, new.hint("shuffle_hash"), key, columns, TASK).drop(TASK)
         if dropping is not None:
             kept = kept.where(~dropping)
@@ -138,6 +160,17 @@ class KeyRanges:
         filed = self.table.clustered(self.placed(rows))
         self.change(lambda stored: stored, [], filed, ranges, note)
 
+    def _dealt_alike(self, stored: DataFrame, incoming: DataFrame, ranges: int) -> list[DataFrame]:
+        """The ``stored`` rows of so many ``ranges`` and the rows that meet them, in the same tasks.
+
+        The narrowest width limits a range's rows. A greater one tells nothing, so they are counted.
+        """
+        sides = stored, incoming
+        if self._bits <= NARROWEST_BITS:
+            return [dealt_by_range(rows, self._key, ranges << self._bits) for rows in sides]
+        sizes = dict(sorted(stored.groupBy(KEY_RANGE).count().collect()))
+        return [_dealt_by_count(self.placed(rows), self._key, sizes) for rows in sides]
+
     def _store(
         self,
         kept: DataFrame,
