@@ -389,3 +389,21 @@ def test_a_restart_corrects_widened_ranges_in_small_tasks(
         by_task[file.name.split("-")[1]] += length
     assert max(by_task.values()) < 2 * LINES / TASKS
     assert max(lengths) <= 300
+
+
+def test_a_small_scheduled_batch_finds_its_sales_without_shuffling_the_rest(
+    spark, shop, tmp_path, configure, merges
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    later = [(n, 1, COPIED, n, DAYS[0], 1, 1, 9, "R") for n in range(0, LINES + 500, 50)]
+    folder = write_source(
+        tmp_path,
+        receipt_lines=rows_of(shop.sales),
+        receipt_line_batches=later,
+        load_batches=[(1, "sales", COPIED)],
+    )
+    runs = JOBS["run_scheduled_loads"](spark, folder)
+
+    assert_same_table(runs, run_sql(plain_sql()["run_scheduled_loads"], folder))
+    ((plan, _),) = merges
+    assert re.findall(r"(\w+Join) .*LeftSemi", plan) == ["BroadcastHashJoin"]

@@ -161,9 +161,10 @@ class PublishedTable:
     def _classified(self, incoming: DataFrame, offered: DataFrame) -> DataFrame:
         """The incoming rows that are newer than what is stored, and whether each key ``is_new``.
 
-        ``offered`` has the same keys and is cheaper to read. Few keys are looked up where the
-        stored rows lie. Many are divided among tasks, past which the stored rows stream: keys
-        compress so well that Spark would otherwise broadcast millions of them.
+        ``offered`` has the same keys and is cheaper to read. Keys that fit one task are sent to
+        where the stored rows lie, which may be the whole table and so must not be sorted. More are
+        divided among tasks, past which the stored rows stream: keys compress so well that Spark
+        would otherwise broadcast millions of them.
         """
         if not self.table.partitions:
             return incoming.withColumn("is_new", F.lit(True))
@@ -172,7 +173,7 @@ class PublishedTable:
         all_rows = sum(size["count"] for size in sizes)
         stored = self.table.read(size[KEY_RANGE] for size in sizes)
         if tasks_needed(self.table.spark, all_rows) == 1:
-            stored = matched_rows(stored, offered, key)
+            stored = matched_rows(stored, F.broadcast(offered), key)
         else:
             stored = spread_by_size(stored, all_rows, key)
             incoming = spread_by_size(incoming, all_rows, key).hint("shuffle_hash")
